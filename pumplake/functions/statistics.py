@@ -1,0 +1,24 @@
+"""Aggregates used by several reports."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def describe(value: Column) -> dict[str, Column]:
+    """The count, least, greatest and mean of the non-null values."""
+    return {
+        "value_count": F.count(value),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.avg(value),
+    }
+
+
+def median(value: Column) -> Column:
+    """The exact median. It holds a group's distinct values, so groups must be bounded, as a well's day is."""
+    return F.median(value)
+
+
+def latest(value: Column, time: str) -> Column:
+    """A struct of ``latest_ts`` and ``latest_value``: the last non-null value, the greatest if instants tie."""
+    return F.max(F.when(value.isNotNull(), F.struct(F.col(time).alias("latest_ts"), value.alias("latest_value"))))
