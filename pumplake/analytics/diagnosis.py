@@ -1,17 +1,17 @@
 """Readings set against stoppages and pump changes, for finding out what happened in a well."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.analytics.downtime import stopped_intervals
 from pumplake.analytics.timeseries import covered_days
 from pumplake.functions.clock import DAY, MINUTE, SECOND, elapsed, local_day, periods
 from pumplake.functions.columns import finite, is_unplanned, named
-from pumplake.functions.statistics import latest, median
 from pumplake.operators.intervals import without_overlap
 from pumplake.operators.joins import fits_broadcast, interval_join
 from pumplake.operators.reshape import aggregate_sensors
-from pumplake.operators.running import greatest_as_of
+from pumplake.operators.rolling import stats_before
+from pumplake.operators.running import totals_as_of
 from pumplake.operators.series import gaps, streaks
 from pumplake.plans.attribution import RunPeriods
 from pumplake.plans.gold import document_id
@@ -38,23 +38,27 @@ def flag_stopped(readings: DataFrame, stoppages: DataFrame) -> DataFrame:
 
     Each report is first trimmed to what no earlier one covers, so a reading matches at most one.
     """
-    reports = stopped_intervals(stoppages, F.col(STOP_START).alias("stopped_since")).withColumn("end", F.expr("end - 1"))
-    trimmed = without_overlap(reports, [WELL]).withColumnsRenamed({"start": "_start", "end": "_end"})
-    at, first, last = F.unix_micros(TIME), F.col("_start"), F.col("_end")
-    joined = interval_join(readings, trimmed, [WELL], at, first, last, how="left", small=fits_broadcast(reports, [WELL]))
+    reports = stopped_intervals(stoppages, F.col(STOP_START).alias("stopped_since"))
+    small = fits_broadcast(reports, [WELL])
+    closed = reports.withColumn("end", F.expr("end - 1"))
+    trimmed = without_overlap(closed, [WELL], small).withColumnsRenamed({"start": "_start", "end": "_end"})
+    first, last = F.col("_start"), F.col("_end")
+    joined = interval_join(readings, trimmed, [WELL], F.unix_micros(TIME), first, last, how="left", small=small)
     return joined.select(*map(named, readings.columns), first.isNotNull().alias("stopped"), "stopped_since")
 
 
-def telemetry_outages(readings: DataFrame, runs: DataFrame, stoppages: DataFrame, longer_than: int = OUTAGE) -> DataFrame:
+def telemetry_outages(
+    readings: DataFrame, runs: DataFrame, stoppages: DataFrame, longer_than: int = OUTAGE
+) -> DataFrame:
     """The silences inside each run, and whether a reported stoppage overlaps them."""
-    silences = gaps(RunPeriods(runs).assign(readings.select(WELL, TIME)), RUN_KEY, TIME, longer_than)
-    looked_up = greatest_as_of(
+    silences = gaps(RunPeriods.of(runs).assign(readings.select(WELL, TIME)), RUN_KEY, TIME, longer_than)
+    looked_up = totals_as_of(
         materialize(silences, "gaps"),
         stopped_intervals(stoppages),
         [WELL],
         F.unix_micros("gap_end") - 1,
         F.col("start"),
-        stopped_until=F.col("end"),
+        maxima={"stopped_until": F.col("end")},
     )
     return looked_up.select(
         *silences.columns,
@@ -71,31 +75,22 @@ def unreported_stops(readings: DataFrame, stoppages: DataFrame, at_least: int =
         .where((F.col("valor") == 0) & (elapsed("first_ts", "last_ts") >= at_least))
         .select(WELL, "first_ts", "last_ts", "points")
     )
-    looked_up = greatest_as_of(
+    looked_up = totals_as_of(
         materialize(spells, "idle-spells"),
         stoppages.where(F.col(STOP_START) <= F.col(STOP_END)),
         [WELL],
         F.unix_micros("last_ts"),
         F.unix_micros(STOP_START),
-        stopped_until=F.col(STOP_END),
+        maxima={"stopped_until": F.col(STOP_END)},
     )
     return looked_up.where("stopped_until IS NULL OR stopped_until < first_ts").drop("stopped_until")
 
 
 def lead_up_to_stops(readings: DataFrame, stoppages: DataFrame, length: int = DAY) -> DataFrame:
     """Per stop and sensor, the mean and the last finite value in the ``length`` microseconds before it."""
-
-    def measures(sensor: str) -> dict[str, Column]:
-        value = finite(sensor)
-        return {"points": F.count(value), "mean_value": F.avg(value), "latest": latest(value, TIME)}
-
-    stops = stoppages.select(WELL, F.unix_micros(STOP_START).alias("_stop")).distinct()
-    lead_ups = interval_join(readings, stops, [WELL], F.unix_micros(TIME), F.col("_stop") - length, F.col("_stop") - 1)
-    return (
-        aggregate_sensors(lead_ups, ["_stop", WELL], sensor_columns(readings), measures)
-        .where("points > 0")
-        .select(WELL, F.timestamp_micros("_stop").alias(STOP_START), "sensor", "points", "mean_value", "latest.*")
-    )
+    stops = stoppages.select(WELL, F.col(STOP_START).alias(TIME))
+    figures = stats_before(readings, stops, [WELL], TIME, sensor_columns(readings), length)
+    return figures.withColumnRenamed(TIME, STOP_START)
 
 
 def pump_changes(runs: DataFrame) -> DataFrame:
@@ -104,9 +99,8 @@ def pump_changes(runs: DataFrame) -> DataFrame:
     # A run precedes an installation if it started strictly earlier and had ended by then.
     precedes_from = F.greatest(F.unix_micros(RUN_END), F.unix_micros(RUN_START) + 1)
     finished = runs.dropna(subset=[RUN_START, RUN_END])
-    return greatest_as_of(
-        installations, finished, [WELL], F.unix_micros("installed_at"), precedes_from, removed_at=F.col(RUN_END)
-    ).dropna()
+    installed, removal = F.unix_micros("installed_at"), {"removed_at": F.col(RUN_END)}
+    return totals_as_of(installations, finished, [WELL], installed, precedes_from, maxima=removal).dropna()
 
 
 def levels_around_changes(readings: DataFrame, runs: DataFrame, length: int = DAY) -> DataFrame:
@@ -123,7 +117,8 @@ def levels_around_changes(readings: DataFrame, runs: DataFrame, length: int = DA
         nearby,
         [WELL, "installed_at", "removed_at", "_side"],
         sensor_columns(readings),
-        lambda sensor: {"points": F.count(finite(sensor)), "median": median(finite(sensor))},
+        points="count({finite})",
+        median="median({finite})",
     )
     side_by_side = [
         F.expr(f"max(if(_side = '{side}', {figure}, null)) AS {figure}_{side}")
@@ -140,7 +135,7 @@ def context_documents(silver_readings: DataFrame, silver_stoppages: DataFrame, z
     Lines are counted from the silver rows that they come from, so no text is built or read.
     """
     documents = (
-        covered_days(silver_readings, lambda sensor: {}, zone)
+        covered_days(silver_readings, zone)
         .groupBy(*RUN_KEY, "fecha")
         .agg(F.sum("day_rows").alias("line_count"), F.expr("sum(day_rows - day_valid) AS null_lines"))
     )

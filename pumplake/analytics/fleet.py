@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pumplake.analytics.downtime import merged_stoppages, stopped_intervals
 from pumplake.functions.clock import DAY, epoch_micros, exact_total, in_hours, local_day, micros_or_never, periods
-from pumplake.functions.columns import finite, label_or_unknown
+from pumplake.functions.columns import label_or_unknown
 from pumplake.operators.intervals import merge_intervals
-from pumplake.operators.joins import interval_join
 from pumplake.operators.reshape import aggregate_sensors
+from pumplake.operators.running import totals_as_of
 from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import FIELD_ZONE, RUN_END, RUN_START, TIME, WELL, sensor_columns
+from pumplake.sources.scratch import materialize
 
 # A rank error of at most 1 / 2000 leaves room within a half-percent bound for merging many partial summaries.
 QUANTILE_ACCURACY = 2_000
@@ -68,7 +69,8 @@ def installed_by_day(runs: DataFrame, as_of: datetime, zone: str = FIELD_ZONE) -
 def reliability(runs: DataFrame, stoppages: DataFrame, as_of: datetime) -> DataFrame:
     """Mean time between unplanned episodes and mean time to restart: per model, per brand and for the fleet.
 
-    A run is exposed only from the first reported stoppage in the field, as nothing earlier was observed.
+    A run is exposed only from the first reported stoppage in the field, as nothing earlier was observed. Its
+    failures are those that its well had had by its end, less those by its start, so no run is joined to an episode.
     """
     now = epoch_micros(as_of)
     (observed_from,) = stopped_intervals(stoppages).agg(F.coalesce(F.min("start"), F.lit(now))).first()
@@ -83,18 +85,20 @@ def reliability(runs: DataFrame, stoppages: DataFrame, as_of: datetime) -> DataF
         )
         .where("since < until")
     )
-    unplanned = merged_stoppages(stoppages).where("unplanned")
-    failures = interval_join(unplanned, exposures, [WELL], F.col("start"), F.col("since"), F.col("until") - 1)
+    bounds = exposures.selectExpr(
+        WELL, "brand", "model", "inline(array(struct(since AS at, -1 AS sign), struct(until AS at, 1 AS sign)))"
+    )
+    unplanned = materialize(merged_stoppages(stoppages).where("unplanned"), "episodes")
+    so_far = {"failed": F.lit(1), "down": F.expr("end - start")}
     level = F.when(F.col("brand").isNull(), "fleet").when(F.col("model").isNull(), "brand").otherwise("model")
     return (
-        exposures.selectExpr("brand", "model", "until - since AS exposed")
-        .unionByName(failures.selectExpr("brand", "model", "end - start AS down"), allowMissingColumns=True)
+        totals_as_of(bounds, unplanned, [WELL], F.col("at") - 1, F.col("start"), sums=so_far)
         .rollup("brand", "model")
         .agg(
-            F.count("exposed").alias("runs"),
-            in_hours(exact_total(F.col("exposed"))).alias("exposure_hours"),
-            F.count("down").alias("failures"),
-            in_hours(exact_total(F.col("down"))).alias("down_hours"),
+            F.expr("count_if(sign > 0) AS runs"),
+            in_hours(exact_total(F.expr("sign * at"))).alias("exposure_hours"),
+            F.expr("sum(sign * failed) AS failures"),
+            in_hours(exact_total(F.expr("sign * down"))).alias("down_hours"),
         )
         .select(
             level.alias("level"),
@@ -127,14 +131,10 @@ def survival_curves(runs: DataFrame, as_of: datetime) -> DataFrame:
 
 def operating_envelopes(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each sensor per pump model, from mergeable summaries."""
-
-    def measures(sensor: str) -> dict[str, Column]:
-        value = finite(sensor)
-        return {"value_count": F.count(value), "p": F.percentile_approx(value, [0.05, 0.5, 0.95], QUANTILE_ACCURACY)}
-
-    pairs = RunPeriods(runs.withColumn("_model", label_or_unknown("modelo_bomba")), ["_model"]).pair(readings)
+    pairs = RunPeriods.of(runs.withColumn("_model", label_or_unknown("modelo_bomba")), ["_model"]).pair(readings)
+    percentiles = f"percentile_approx({{finite}}, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY})"
     return (
-        aggregate_sensors(pairs, ["_model"], sensor_columns(readings), measures)
+        aggregate_sensors(pairs, ["_model"], sensor_columns(readings), value_count="count({finite})", p=percentiles)
         .where("value_count > 0")
         .selectExpr("_model AS model", "sensor", "value_count", "p[0] AS p05", "p[1] AS p50", "p[2] AS p95")
     )
@@ -148,7 +148,7 @@ def reporting_wells(readings: DataFrame, zone: str = FIELD_ZONE) -> DataFrame:
     days = readings.where(F.col(TIME).isNotNull()).withColumn("_day", local_day(TIME, zone))
     trailing = Window.partitionBy("sensor").orderBy(F.unix_date("fecha")).rangeBetween(-29, 0)
     return (
-        aggregate_sensors(days, [WELL, "_day"], sensor_columns(readings), lambda name: {"count": F.count(finite(name))})
+        aggregate_sensors(days, [WELL, "_day"], sensor_columns(readings), count="count({finite})")
         .where("count > 0")
         .groupBy(F.col("_day").alias("fecha"), "sensor")
         .agg(F.sum("count").alias("value_count"), F.hll_sketch_agg(F.xxhash64(WELL), SKETCH_BITS).alias("sketch"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pumplake.analytics import diagnosis, downtime, fleet, sensors, timeseries
 from pumplake.plans import silver
+from pumplake.plans.attribution import RunPeriods
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
@@ -108,8 +109,9 @@ def pump_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def stoppage_context_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily documents to read about each unplanned stoppage."""
     snapshot = Snapshot(spark, data_dir)
-    stoppages = silver.stoppages_by_run(snapshot.stoppages, snapshot.runs)
-    return diagnosis.context_documents(_silver_readings(snapshot), stoppages)
+    periods = RunPeriods.of(snapshot.runs)
+    readings = silver.RunSeries(snapshot.readings, periods).grid().interpolated()
+    return diagnosis.context_documents(readings, silver.stoppages_by_run(snapshot.stoppages, periods))
 
 
 def stoppage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import DAY
-from pumplake.functions.columns import delivered_name, finite, named
+from pumplake.functions.columns import finite, is_finite
 from pumplake.operators.clipping import sigma_clip
-from pumplake.operators.reshape import aggregate_sensors, to_long
+from pumplake.operators.reshape import aggregate_sensors, sensor_names, to_long
 from pumplake.operators.series import spikes, streaks
 from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import RUN_KEY, TIME, WELL, sensor_columns
@@ -19,28 +19,23 @@ MAD_TO_SIGMA = 1.4826
 
 def while_turning(readings: DataFrame) -> DataFrame:
     """The readings taken while the pump drew current."""
-    return readings.where(finite("corriente") > 0)
+    return readings.where((F.col("corriente") > 0) & is_finite("corriente"))
 
 
 def profile(readings: DataFrame) -> DataFrame:
     """Per well and sensor: how many values are null, not finite or finite, and the spread of the finite ones."""
-
-    def measures(sensor: str) -> dict[str, Column]:
-        value = finite(sensor)
-        present, usable, least, greatest = F.count(named(sensor)), F.count(value), F.min(value), F.max(value)
-        return {
-            "null_count": F.count("*") - present,
-            "nonfinite_count": present - usable,
-            "finite_count": usable,
-            "min_value": least,
-            "max_value": greatest,
-            "mean_value": F.avg(value),
-            "stddev_value": F.stddev_samp(value),
-        }
-
-    exact_when_flat = F.expr("if(finite_count > 1 AND min_value = max_value, 0, stddev_value)")
-    figures = aggregate_sensors(readings, [WELL], sensor_columns(readings), measures)
-    return figures.withColumn("stddev_value", exact_when_flat)
+    return aggregate_sensors(
+        readings,
+        [WELL],
+        sensor_columns(readings),
+        null_count="count(*) - count({value})",
+        nonfinite_count="count({value}) - count({finite})",
+        finite_count="count({finite})",
+        min_value="min({finite})",
+        max_value="max({finite})",
+        mean_value="avg({finite})",
+        stddev_value="if(count({finite}) > 1 AND min({finite}) = max({finite}), 0, stddev_samp({finite}))",
+    )
 
 
 def flatlines(readings: DataFrame, min_points: int = 12) -> DataFrame:
@@ -55,55 +50,51 @@ def isolated_spikes(readings: DataFrame, reach: int = 5, sigmas: float = 6) -> D
 
 def normal_bands(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     """Per well and sensor, the values of a turning pump that remain once all outliers are discarded."""
-    values = to_long(while_turning(readings), [WELL], sensor_columns(readings)).where(finite("valor").isNotNull())
+    values = to_long(while_turning(readings), [WELL], sensor_columns(readings)).where(is_finite("valor"))
     return sigma_clip(values, [WELL, "sensor"], "valor", sigmas)
 
 
 def trends(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each sensor's least-squares drift per day over a run, while the pump is turning."""
-    turning = RunPeriods(runs).assign(while_turning(readings)).withColumn("_at", F.unix_micros(TIME))
-
-    def measures(sensor: str) -> dict[str, Column]:
-        value = finite(sensor)
-        at = F.when(value.isNotNull(), F.col("_at"))
-        return {
-            "points": F.count(value),
-            "mean_value": F.avg(value),
-            "slope": F.regr_slope(value, "_at"),
-            "is_flat": F.min(value) == F.max(value),
-            "spans_time": F.min(at) < F.max(at),
-        }
-
+    turning = RunPeriods.of(runs).assign(while_turning(readings))
     return (
-        aggregate_sensors(turning, RUN_KEY, sensor_columns(readings), measures)
+        to_long(turning, [*RUN_KEY, TIME], sensor_columns(readings))
+        .where(is_finite("valor"))
+        .groupBy(*RUN_KEY, "sensor")
+        .agg(
+            F.count("*").alias("points"),
+            F.avg("valor").alias("mean_value"),
+            F.expr(f"if(min(valor) = max(valor), 0, regr_slope(valor, unix_micros({TIME})) * {DAY}) AS slope_per_day"),
+            (F.min(TIME) < F.max(TIME)).alias("spans_time"),
+        )
         .where("spans_time")
-        .selectExpr(*RUN_KEY, "sensor", "points", "mean_value", f"if(is_flat, 0, slope * {DAY}) AS slope_per_day")
+        .drop("spans_time")
     )
 
 
 def correlations(readings: DataFrame) -> DataFrame:
     """Pearson's correlation of every two sensors of a well, over the rows in which both are finite.
 
-    It is null where either sensor never varies.
+    It is null where either sensor never varies. The pairs are formed within a row and summed before the shuffle.
     """
-    sensors = sorted(sensor_columns(readings), key=delivered_name)
-    names = F.lit([delivered_name(sensor) for sensor in sensors])
-    values = readings.select(WELL, F.array(*map(finite, sensors)).alias("values"))
-    pairs = F.expr(f"array({', '.join(f'struct({a} AS a, {b} AS b)' for a, b in combinations(range(len(sensors)), 2))})")
+    sensors = sensor_columns(readings)
+    pairs = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(sensors)), 2))
     return (
-        values.select(WELL, "values", F.inline(pairs))
+        readings.select(WELL, F.array(*map(finite, sensors)).cast("array<double>").alias("values"))
+        .selectExpr("*", f"inline(cast(array({pairs}) AS array<struct<a int, b int>>))")
         .selectExpr(WELL, "a", "b", "values[a] AS x", "values[b] AS y")
-        .dropna(subset=["x", "y"])
+        .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy(WELL, "a", "b")
         .agg(
             F.count("*").alias("points"),
             F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
             F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS ratio"),
         )
+        .where("points >= 2")
         .select(
             WELL,
-            names[F.col("a")].alias("sensor_a"),
-            names[F.col("b")].alias("sensor_b"),
+            F.get(sensor_names(sensors), "a").alias("sensor_a"),
+            F.get(sensor_names(sensors), "b").alias("sensor_b"),
             "points",
             F.expr("if(varies, greatest(-1, least(1, ratio)), null) AS correlation"),
         )

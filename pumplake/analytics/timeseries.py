@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import DAY, HOUR, local_day, truncate
-from pumplake.functions.columns import finite, named
-from pumplake.functions.statistics import describe, median
+from pumplake.functions.columns import finite
 from pumplake.operators.curves import align_to_clock, level_segments, thin
 from pumplake.operators.grid import GRID_STEP
-from pumplake.operators.reshape import Fields, aggregate_sensors
+from pumplake.operators.reshape import aggregate_sensors
 from pumplake.operators.rolling import trailing_stats
 from pumplake.plans.gold import MIN_VALID_SHARE, valid_share
 from pumplake.schema import FIELD_ZONE, RUN_KEY, TIME, WELL, sensor_columns
@@ -49,7 +48,7 @@ def by_hour(readings: DataFrame, **aggregates: Column) -> DataFrame:
 
 def steady_speeds(readings: DataFrame, min_hours: int = 3, min_gain: float = 2.0) -> DataFrame:
     """Each well's periods of steady drive frequency, found in its hourly medians."""
-    hourly = by_hour(readings.where(finite("frecuencia") > 0), speed=median(F.col("frecuencia")))
+    hourly = by_hour(readings.where(finite("frecuencia") > 0), speed=F.median("frecuencia"))
     segments = level_segments(hourly, [WELL], "hour_start", "speed", min_hours, min_gain)
     return segments.toDF(WELL, "first_hour", "last_hour", "hours", "mean_frecuencia")
 
@@ -60,20 +59,17 @@ def thinned(readings: DataFrame, sensor: str = "temperatura", tolerance: float =
 
 
 def covered_days(
-    silver: DataFrame, measures: Fields, zone: str = FIELD_ZONE, threshold: float = MIN_VALID_SHARE
+    silver: DataFrame, zone: str = FIELD_ZONE, threshold: float = MIN_VALID_SHARE, **measures: str
 ) -> DataFrame:
     """``measures``, ``day_rows`` and ``day_valid`` per run, local day and sensor that gold coverage lists.
 
-    Coverage is summed from the daily counts themselves, so the silver rows are read only once.
+    Coverage is summed from a run's daily counts, one row per day, so the silver rows are read only once.
     """
-
-    def with_counts(sensor: str) -> dict[str, Column]:
-        return {**measures(sensor), "day_rows": F.count("*"), "day_valid": F.count(named(sensor))}
-
     days = silver.withColumn("_day", local_day(TIME, zone))
+    counts = {"day_rows": "count(*)", "day_valid": "count({value})"}
     whole_run = Window.partitionBy(*RUN_KEY, "sensor")
     return (
-        aggregate_sensors(days, [*RUN_KEY, "_day"], sensor_columns(silver), with_counts)
+        aggregate_sensors(days, [*RUN_KEY, "_day"], sensor_columns(silver), **measures, **counts)
         .withColumn("_share", valid_share(F.sum("day_valid").over(whole_run), F.sum("day_rows").over(whole_run)))
         .where(F.col("_share") >= threshold)
         .drop("_share")
@@ -83,9 +79,13 @@ def covered_days(
 
 def daily_stats(silver: DataFrame, zone: str = FIELD_ZONE) -> DataFrame:
     """Figures on the finite silver values per run, local day and well-covered sensor."""
-
-    def measures(sensor: str) -> dict[str, Column]:
-        value = finite(sensor)
-        return {**describe(value), "median_value": median(value)}
-
-    return covered_days(silver, measures, zone).where("value_count > 0").drop("day_rows", "day_valid")
+    figures = covered_days(
+        silver,
+        zone,
+        value_count="count({finite})",
+        min_value="min({finite})",
+        max_value="max({finite})",
+        mean_value="avg({finite})",
+        median_value="median({finite})",
+    )
+    return figures.where("value_count > 0").drop("day_rows", "day_valid")

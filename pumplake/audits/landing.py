@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumplake.functions.clock import utc_day
 from pumplake.functions.columns import delivered_name, named
 from pumplake.functions.parsing import parse_instant
 from pumplake.operators.joins import lookup_join
+from pumplake.operators.reshape import sensor_names
 from pumplake.schema import FIELD_NAME, TIME, WELL, sensor_columns
-from pumplake.sources.csv_files import record_cells, sound_files, typed_records
+from pumplake.sources.csv_files import cells, date_headers, sound_files, typed_records
 from pumplake.sources.deliveries import FAMILIES, READING_FILES, newest_ids, well_of
 from pumplake.sources.scratch import materialize
 
@@ -49,29 +51,30 @@ def reconcile_ledger(
 
 
 def date_errors(deliveries: DataFrame, field: str = FIELD_NAME) -> DataFrame:
-    """Per sound delivery and date column, the empty cells and those that a load would turn into nulls."""
-    headers = [name for family in FAMILIES for name in family.dates]
-    files = sound_files(deliveries, field=field).withColumn("record_count", F.array_size("records").cast("long"))
-    # A file with only a header gets one blank record, so that it is reported too.
-    padded = files.withColumn("records", F.expr("if(record_count = 0, array(''), records)"))
-    records = record_cells(padded, ["delivery_id", "file_name", "bronze_table", "record_count"], dict(zip(headers, headers)))
-
-    def judged(name: str, allows_t: bool):
-        cell = F.col(name)
-        is_bad = cell.isNotNull() & parse_instant(cell, allows_t).isNull()
-        return F.struct(F.lit(name).alias("column_name"), cell.alias("cell"), is_bad.alias("is_bad"))
-
-    own_dates = [
-        F.when(F.col("bronze_table") == family.table, F.array(*[judged(name, family.allows_t) for name in family.dates]))
-        for family in FAMILIES
-    ]
+    """Per sound delivery and date column, the empty cells and those that a load would turn into nulls.
+
+    A file is judged within its own row, so nothing is shuffled.
+    """
+    allows_t = F.col("bronze_table").isin([family.table for family in FAMILIES if family.allows_t])
+
+    def is_bad(cell: Column) -> Column:
+        return F.when(allows_t, parse_instant(cell, allow_t=True)).otherwise(parse_instant(cell)).isNull()
+
+    in_column = F.transform("records", lambda record: F.get(cells(record), "place"))
     return (
-        records.select("*", F.inline(F.coalesce(*own_dates)))
-        .groupBy("delivery_id", "column_name", "file_name", "record_count")
-        .agg(
-            F.expr("count_if(cell IS NULL AND record_count > 0) AS empty_cells"),
-            F.expr("count_if(is_bad) AS bad_cells"),
-            F.expr("min_by(cell, if(is_bad, _record, null)) AS first_bad_cell"),
+        sound_files(deliveries, field=field)
+        .withColumn("column_name", F.explode(date_headers()))
+        .withColumn("place", F.expr("int(array_position(header, column_name)) - 1"))
+        .withColumn("filled", F.filter(in_column, lambda cell: cell != ""))
+        .withColumn("bad", F.filter("filled", is_bad))
+        .selectExpr(
+            "delivery_id",
+            "column_name",
+            "file_name",
+            "bigint(array_size(records)) AS record_count",
+            "bigint(array_size(records) - array_size(filled)) AS empty_cells",
+            "bigint(array_size(bad)) AS bad_cells",
+            "get(bad, 0) AS first_bad_cell",
         )
     )
 
@@ -83,7 +86,7 @@ def schema_drift(deliveries: DataFrame, readings: DataFrame, field: str = FIELD_
     and 'dropped' one that they had and the file does not.
     """
     sensors = sensor_columns(readings)
-    known = F.lit([delivered_name(sensor) for sensor in sensors]).cast("array<string>")
+    known = sensor_names(sensors)
     seen = [F.when(F.count(named(sensor)) > 0, delivered_name(sensor)) for sensor in sensors]
     wells = readings.groupBy(WELL).agg(F.array_compact(F.array(*seen).cast("array<string>")).alias("had"))
     delivered = F.array_except("header", F.lit(list(READING_FILES.dates)))
@@ -114,7 +117,8 @@ def redelivered_changes(deliveries: DataFrame, readings: DataFrame, field: str =
     reading = ["source_file", TIME, *map(named, sensors)]
     columns = {delivered_name(sensor): (sensor, "double") for sensor in sensors}
     new = typed_records(files, READING_FILES, ["source_file"], columns)
-    old = lookup_join(readings, files.select("source_file"), ["source_file"], F.unix_micros(TIME), how="left_semi")
+    dated = readings.where(F.col(TIME).isNotNull()).withColumn("_day", utc_day(TIME))
+    old = lookup_join(dated, files.select("source_file"), ["source_file"], spread_by="_day", how="left_semi")
     old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
     change = F.when(old_rows == 0, "added").when(new_rows == 0, "removed").otherwise("changed")
     return (
@@ -124,7 +128,11 @@ def redelivered_changes(deliveries: DataFrame, readings: DataFrame, field: str =
         .groupBy(*reading)
         .agg(F.expr("count_if(NOT _is_new) AS _old"), F.expr("count_if(_is_new) AS _new"))
         .groupBy("source_file", TIME)
-        .agg(F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"), F.expr("min(least(_old, _new)) = 0 differs"))
+        .agg(
+            F.sum("_old").alias("old_rows"),
+            F.sum("_new").alias("new_rows"),
+            F.expr("bool_or(_old = 0 OR _new = 0) AS differs"),
+        )
         .where("differs")
         .select("source_file", TIME, change.alias("change"), old_rows, new_rows)
     )

@@ -3,77 +3,91 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pumplake.audits import keys, landing, readings, runs
-from pumplake.plans import silver
+from pumplake.plans.attribution import RunPeriods
+from pumplake.plans.silver import RunSeries
 from pumplake.schema import LEDGER, SILVER_CATALOG, SILVER_READINGS, SILVER_RUNS
 from pumplake.sources.snapshot import Snapshot
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and repeated keys in the ledger and in the silver readings, catalog and runs."""
+    """The keys that a SQL database would refuse in the ledger and in the silver readings, catalog and runs.
+
+    One row per table and key value that is repeated or has a null part. A clean table gives no rows.
+    """
     snapshot = Snapshot(spark, data_dir)
+    series = RunSeries(snapshot.readings, RunPeriods.of(snapshot.runs))
     return keys.broken_keys(
         {
             LEDGER: snapshot.ledger,
-            SILVER_READINGS: silver.reading_grid(snapshot.readings, snapshot.runs, sensors=[]).resampled(),
-            SILVER_CATALOG: silver.sensor_catalog(snapshot.readings, snapshot.runs),
+            SILVER_READINGS: series.grid(sensors=[]).resampled(),
+            SILVER_CATALOG: series.catalog(),
             SILVER_RUNS: snapshot.runs,
         }
     )
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file name's state across the ledger, bronze and the drop folder."""
+    """One row per file name in the ledger, bronze or the drop folder, to find interrupted loads and waiting files."""
     snapshot = Snapshot(spark, data_dir)
     tables = [snapshot.readings, snapshot.runs, snapshot.stoppages]
     return landing.reconcile_ledger(snapshot.ledger, tables, snapshot.deliveries)
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensors that delivered readings files introduce, add or drop compared with bronze."""
+    """Before a load: one row per delivered readings file and sensor that it introduces, adds or drops."""
     snapshot = Snapshot(spark, data_dir)
     return landing.schema_drift(snapshot.deliveries, snapshot.readings)
 
 
 def landing_date_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered date cells that a load would turn into nulls."""
+    """Per delivery and date column, the cells that a load would silently turn into nulls, with the first of them."""
     return landing.date_errors(Snapshot(spark, data_dir).deliveries)
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that a re-delivered file adds, removes or corrects."""
+    """The instants that a re-delivered file adds, removes or corrects. The daily load would skip it unseen."""
     snapshot = Snapshot(spark, data_dir)
     return landing.redelivered_changes(snapshot.deliveries, snapshot.readings)
 
 
 def readings_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well's bronze readings: kept in silver, or lost and to which rule."""
+    """One row per well that accounts for every bronze reading: kept in silver, or lost and to which rule."""
     snapshot = Snapshot(spark, data_dir)
     return readings.loss_by_rule(snapshot.readings, snapshot.runs)
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instants reported more than once, as harmless copies or with conflicting values."""
+    """One row per instant that a well reported more than once, telling harmless copies from conflicting values."""
     return readings.repeated_instants(Snapshot(spark, data_dir).readings)
 
 
 def grid_phase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each run its 10-minute grid keeps, against the best possible grid."""
+    """Per run, how many instants its 10-minute grid keeps and how many the best grid would.
+
+    The grid starts at the first reading, so one that is out of step makes silver discard most of the run.
+    """
     snapshot = Snapshot(spark, data_dir)
     return readings.grid_phases(snapshot.readings, snapshot.runs)
 
 
 def sensor_coverage_measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's silver values split into measured, interpolated and missing."""
+    """Per run and sensor, the silver values that were measured, interpolated or stay missing.
+
+    Gold coverage counts interpolated values as valid, so a sensor can pass it with very few measurements.
+    """
     snapshot = Snapshot(spark, data_dir)
     return readings.measured_coverage(snapshot.readings, snapshot.runs)
 
 
 def stoppages_unassigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stoppages that silver drops, with the reason."""
+    """The stoppages that silver drops because no run contains them, each with the reason."""
     snapshot = Snapshot(spark, data_dir)
     return runs.unassigned_stoppages(snapshot.stoppages, snapshot.runs)
 
 
 def run_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undated, reversed and overlapping runs, and the idle time before each."""
+    """Each run row with its state, overlaps and the idle time before it.
+
+    Undated and reversed runs lose readings, and overlapping ones double them.
+    """
     return runs.interval_faults(Snapshot(spark, data_dir).runs)

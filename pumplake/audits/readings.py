@@ -7,7 +7,7 @@ from pumplake.functions.clock import SECOND, periods
 from pumplake.functions.columns import delivered_name, named
 from pumplake.operators.grid import GRID_STEP, on_grid
 from pumplake.plans.attribution import RunPeriods
-from pumplake.plans.silver import MIN_SERIES_ROWS, reading_grid
+from pumplake.plans.silver import MIN_SERIES_ROWS, RunSeries
 from pumplake.schema import RUN_KEY, TIME, WELL, sensor_columns
 from pumplake.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ FATES = ["undated", "outside_runs", "short_run", "off_grid", "kept"]
 
 def loss_by_rule(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each well's readings counted by their fate. One that lies in several runs takes the best of its fates."""
-    run_periods = RunPeriods(runs)
+    run_periods = RunPeriods.of(runs)
     instants = readings.groupBy(WELL, TIME).agg(F.count("*").alias("copies"))
     progress = (
         F.when(F.col(TIME).isNull(), 0)
@@ -28,7 +28,8 @@ def loss_by_rule(readings: DataFrame, runs: DataFrame) -> DataFrame:
     )
     counts = [F.expr(f"sum(if(fate = {index}, copies, 0)) AS {name}") for index, name in enumerate(FATES)]
     return (
-        run_periods.pair_with_spans(instants, run_periods.spans(readings), how="left")
+        run_periods.with_spans(run_periods.spans(readings))
+        .pair(instants, how="left")
         .groupBy(WELL, TIME, "copies")
         .agg(F.max(progress).alias("fate"))
         .groupBy(WELL)
@@ -41,7 +42,7 @@ def repeated_instants(readings: DataFrame) -> DataFrame:
 
     Repeats are found from wells and times alone; only their rows' values are shuffled.
     """
-    sensors = sorted(sensor_columns(readings), key=delivered_name)
+    sensors = sensor_columns(readings)
     repeated = readings.where(F.col(TIME).isNotNull()).groupBy(WELL, TIME).count().where("count > 1").select(WELL, TIME)
     conflicts = [F.when(F.min(named(name)) != F.max(named(name)), delivered_name(name)) for name in sensors]
     return (
@@ -61,7 +62,7 @@ def grid_phases(readings: DataFrame, runs: DataFrame, step: int = GRID_STEP) ->
     """Per run, the phase in seconds that its first reading gives the grid, against the phase that keeps most."""
     phase = F.pmod(periods(F.unix_micros(TIME), SECOND), F.lit(step // SECOND)).cast("int")
     return (
-        RunPeriods(runs)
+        RunPeriods.of(runs)
         .assign(readings.select(WELL, TIME).distinct())
         .groupBy(*RUN_KEY, phase.alias("phase"))
         .agg(F.count("*").alias("hits"), F.min(TIME).alias("first_ts"))
@@ -79,7 +80,8 @@ def grid_phases(readings: DataFrame, runs: DataFrame, step: int = GRID_STEP) ->
 
 def measured_coverage(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's silver values per sensor, split into measured, interpolated and still missing."""
-    return reading_grid(readings, runs).fill_counts().selectExpr(
+    counts = RunSeries(readings, RunPeriods.of(runs)).grid().fill_counts()
+    return counts.selectExpr(
         *RUN_KEY,
         "sensor",
         "total_rows",

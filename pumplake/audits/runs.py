@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import SECOND, micros_or_never, periods
-from pumplake.operators.running import greatest_as_of, running
+from pumplake.operators.running import running, totals_as_of
 from pumplake.schema import RUN_END, RUN_KEY, RUN_START, STOP_END, STOP_START, WELL
 from pumplake.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ def unassigned_stoppages(stoppages: DataFrame, runs: DataFrame) -> DataFrame:
     )
     dated = reports.where(began.isNotNull())
     return (
-        greatest_as_of(dated, runs, [WELL], began, F.unix_micros(RUN_START), reach=micros_or_never(RUN_END))
+        totals_as_of(dated, runs, [WELL], began, F.unix_micros(RUN_START), maxima={"reach": micros_or_never(RUN_END)})
         .where(reach.isNull() | (reach < micros_or_never(STOP_END)))
         .join(runs.select(WELL, F.lit(True).alias("has_runs")).distinct(), WELL, "left")
         .select(*reports.columns, reason.alias("reason"))

@@ -24,9 +24,14 @@ def is_finite(name: str) -> Column:
     return F.expr(f"abs({quoted(name)}) < double('Infinity')")
 
 
+def finite_sql(value: str) -> str:
+    """SQL for the given SQL value where it is finite, else null."""
+    return f"if(abs({value}) < double('Infinity'), {value}, null)"
+
+
 def finite(name: str) -> Column:
     """The column's value where it is finite, else null."""
-    return F.expr(f"if(abs({quoted(name)}) < double('Infinity'), {quoted(name)}, null)")
+    return F.expr(finite_sql(quoted(name)))
 
 
 def label(name: str) -> Column:

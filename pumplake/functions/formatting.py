@@ -3,30 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pumplake.functions.columns import quoted
 
-
-def decimal_text(name: str) -> Column:
-    """A double column as the shortest decimal that reads back unchanged, or as null, nan, inf or -inf.
+def decimal_text(value: Column) -> Column:
+    """A double as the shortest decimal that reads back unchanged, or as null, nan, inf or -inf.
 
     Magnitudes from 0.0001 up to 1e16 are written out with at least one decimal place; others look like
-    2.5e-05 and 1e+16.
+    2.5e-05 and 1e+16. A plain cast already gives this between 0.001 and 1e7, where nearly all readings lie.
+    """
+    size, scientific = F.abs(value), _shortest_scientific(value)
+    written_out = F.regexp_replace(scientific.cast("decimal(38, 21)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    return (
+        F.when(((size >= 1e-3) & (size < 1e7)) | (size == 0.0), value.cast("string"))
+        .when(value.isNull(), "null")
+        .when(F.isnan(value), "nan")
+        .when(size == float("inf"), F.when(value > 0, "inf").otherwise("-inf"))
+        .when((size >= 1e-4) & (size < 1e16), written_out)
+        .otherwise(scientific)
+    )
+
+
+def _shortest_scientific(value: Column) -> Column:
+    """Java 17 can print surplus digits outside the plain range, so shorter forms are tried first.
 
-    A plain cast already gives this between 0.001 and 1e7, where nearly all readings lie. Beyond that range
-    Java 17 uses its own exponent form and can print surplus digits, so those values take their digits from the
-    shortest-form printer in the Jackson library that Spark ships with.
+    Any form of up to 15 digits shows as the 15-digit one with trailing zeros.
     """
-    value = quoted(name)
-    digits = f"reflect('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {value}, true)"
-    written_out = f"regexp_replace(string(cast({digits} as decimal(38, 21))), '([.][0-9]+?)0*$', '$1')"
-    signed_exponent = f"replace(regexp_replace({digits}, '([.]0)?E', 'e+'), '+-', '-')"
-    scientific = f"regexp_replace({signed_exponent}, 'e-([0-9])$', 'e-0$1')"
-    return F.expr(f"""
-        CASE
-            WHEN abs({value}) >= 1e-3 AND abs({value}) < 1e7 OR {value} = 0 THEN string({value})
-            WHEN {value} IS NULL THEN 'null'
-            WHEN isnan({value}) THEN 'nan'
-            WHEN abs({value}) = double('Infinity') THEN if({value} > 0, 'inf', '-inf')
-            WHEN abs({value}) >= 1e-4 AND abs({value}) < 1e16 THEN {written_out}
-            ELSE {scientific}
-        END""")
+    *shorter, full = (F.format_string(f"%.{digits - 1}e", value) for digits in (1, 15, 16, 17))
+    shortest = F.coalesce(*[F.when(text.cast("double") == value, text) for text in shorter], full)
+    return F.regexp_replace(shortest, r"\.?0*e", "e")

@@ -7,10 +7,14 @@ to an exact form first, so that a doubtful cell never turns into a plausible val
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A plain decimal with optional sign and exponent, or NaN.
+NUMBER = r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)"
+
+# A whole number that is sure to fit 64 bits.
+INTEGER = r"(?:[+-]?0*[0-9]{1,18})"
+
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_WITH_OFFSET = r"[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}(?::?[0-9]{2})?"
-_NUMBER = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
-_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def parse_instant(text: Column, allow_t: bool = False) -> Column:
@@ -23,10 +27,5 @@ def parse_instant(text: Column, allow_t: bool = False) -> Column:
 
 
 def is_number(text: Column) -> Column:
-    """Whether the text is a plain decimal, with optional sign and exponent, or NaN."""
-    return text.rlike(_NUMBER)
-
-
-def is_integer(text: Column) -> Column:
-    """Whether the text is a whole number that fits 64 bits."""
-    return text.rlike(_INTEGER) & text.try_cast("long").isNotNull()
+    """Whether the whole text is a ``NUMBER``."""
+    return text.rlike(rf"\A{NUMBER}\z")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pumplake.analytics.timeseries import VITAL_SENSORS, by_hour
 from pumplake.functions.clock import utc_day
 from pumplake.functions.columns import finite, is_finite
-from pumplake.functions.statistics import median
 from pumplake.operators.joins import lookup_join
 from pumplake.operators.nearest import nearest_in_other_groups
 from pumplake.schema import TIME, WELL
@@ -61,7 +60,7 @@ def anomaly_scores(lake: Lake, readings: DataFrame) -> DataFrame:
          + 2 * z0 * z1 * (r02 * r12 - r01) + 2 * z0 * z2 * (r01 * r12 - r02) + 2 * z1 * z2 * (r01 * r02 - r12))
         / determinant""")
     return (
-        lookup_join(used, wells.where("usable"), [WELL], F.unix_micros(TIME), how="left")
+        lookup_join(used.withColumn("day", utc_day(TIME)), wells.where("usable"), [WELL], spread_by="day", how="left")
         .withColumns(standard)
         .select(*used.columns, distance.alias("score"))
         .withColumn("anomalous", (F.col("score") > ANOMALY_THRESHOLD).eqNullSafe(True))
@@ -70,7 +69,7 @@ def anomaly_scores(lake: Lake, readings: DataFrame) -> DataFrame:
 
 def operating_modes(lake: Lake, readings: DataFrame, modes: int = 6) -> DataFrame:
     """Each well-hour's median vital sensors and its ``mode_id``, a k-means cluster of the standardized values."""
-    medians = {name: median(F.when(finite(name) >= 0, F.col(name))) for name in VITAL_SENSORS}
+    medians = {name: F.median(F.when(finite(name) >= 0, F.col(name))) for name in VITAL_SENSORS}
     hours = materialize(by_hour(readings, **medians).dropna(), "well-hours")
     means, deviations = hours.agg(F.array(*map(F.avg, VITAL_SENSORS)), F.array(*map(F.stddev_pop, VITAL_SENSORS))).first()
     if means[0] is None:
@@ -103,7 +102,7 @@ def _mode_centres(hours: DataFrame, standard: list[Column], modes: int) -> list[
 
 def daily_curves(readings: DataFrame, sensor: str = "temperatura") -> DataFrame:
     """Per well and UTC day with values in all 24 hours, the ``curve`` of hourly medians less their mean."""
-    hours = by_hour(readings.where(is_finite(sensor)), level=median(F.col(sensor)))
+    hours = by_hour(readings.where(is_finite(sensor)), level=F.median(F.col(sensor)))
     levels = F.sort_array(F.collect_list(F.struct("hour_start", "level")))["level"]
     return (
         hours.groupBy(WELL, utc_day("hour_start").alias("fecha"))

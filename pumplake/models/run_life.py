@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pumplake.analytics.fleet import run_lives
 from pumplake.functions.clock import DAY, epoch_micros, micros_or_never, utc_day
-from pumplake.functions.statistics import median
 from pumplake.models.training import bounded, learn, turning_value
 from pumplake.operators.joins import interval_join, lookup_join
 from pumplake.operators.slices import result_schema, result_table
@@ -39,7 +38,7 @@ def weibull_by_brand(runs: DataFrame, as_of: datetime) -> DataFrame:
     longest = lives.groupBy("brand").agg(F.max("life").alias("longest"))
     bin_middle = F.exp((F.floor(F.log("depth") / _BIN_WIDTH) + 0.5) * _BIN_WIDTH)
     bins = (
-        lookup_join(lives, longest, ["brand"], F.col("life"))
+        lookup_join(lives.withColumn("days", F.expr(f"life div {DAY}")), longest, ["brand"], spread_by="days")
         .withColumn("depth", F.expr("log1p((longest - life) / life)"))
         .withColumn("middle", F.when(F.col("depth") > 0, bin_middle).otherwise(0.0))
         .groupBy("brand", "longest", "middle")
@@ -89,7 +88,7 @@ def remaining_days(lake: Lake, readings: DataFrame, runs: DataFrame, as_of: date
     days = (
         interval_join(readings, periods, [WELL], F.unix_micros(TIME), F.col("_start"), F.col("_end"))
         .groupBy(WELL, "_start", "_end", utc_day(TIME).alias("fecha"))
-        .agg(F.max(F.unix_micros(TIME)).alias("seen"), *[median(turning_value(name)).alias(name) for name in sensors])
+        .agg(F.max(F.unix_micros(TIME)).alias("seen"), *[F.median(turning_value(name)).alias(name) for name in sensors])
     )
     age, survived = (F.col("seen") - F.col("_start")) / DAY, (F.least("_end", F.lit(now)) - F.col("seen")) / DAY
     has_ended = F.col("_end") <= now

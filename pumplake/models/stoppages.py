@@ -3,6 +3,7 @@
 import unicodedata
 from functools import cache
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -76,8 +77,8 @@ def causes(lake: Lake, stoppages: DataFrame) -> DataFrame:
         HashingTF(inputCol="words", outputCol="features", numFeatures=2**14, binary=True),
         NaiveBayes(smoothing=0.05),
     ]
-    model = fit_and_store(lake, "stoppage_causes", stages, training.withColumnRenamed("cause", "known_cause"))
-    indexer, hasher, classifier = model.stages
+    labelled = training.withColumnRenamed("cause", "known_cause")
+    indexer, hasher, classifier = fit_and_store(lake, "stoppage_causes", Pipeline(stages=stages), labelled).stages
     predicted = F.lit(indexer.labels)[F.col("prediction").cast("int")]
     return classifier.transform(hasher.transform(examples)).select(*reports.columns, predicted.alias("predicted_cause"))
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.columns import finite
-from pumplake.functions.statistics import median
 from pumplake.models.training import bounded, daily_cycle, hours_back, learn, well_hours
 from pumplake.schema import WELL
 from pumplake.sources.lake import Lake
@@ -25,7 +24,7 @@ def forecast(lake: Lake, readings: DataFrame, hours_ahead: int = 3) -> DataFrame
     The model learns the change: the daily cycle while the pump turns, and the return to its level after a stop.
     """
     current = F.col("current_value")
-    hours = well_hours(readings, ["temperatura"], current_value=median(finite("temperatura"))).where(current.isNotNull())
+    hours = well_hours(readings, ["temperatura"], current_value=F.median(finite("temperatura"))).where(current.isNotNull())
     hours = hours.withColumns(
         {
             "future_value": F.max(current).over(hours_back(-hours_ahead, -hours_ahead)),
@@ -51,7 +50,7 @@ def forecast(lake: Lake, readings: DataFrame, hours_ahead: int = 3) -> DataFrame
 def estimate(lake: Lake, readings: DataFrame) -> DataFrame:
     """Each well-hour's temperature as estimated without the temperature gauge, beside the measured one."""
     others = ["corriente", "frecuencia", "presion", "vibracion"]
-    hours = well_hours(readings, others, measured=median(finite("temperatura"))).where("turning IS NOT NULL")
+    hours = well_hours(readings, others, measured=F.median(finite("temperatura"))).where("turning IS NOT NULL")
     turning, past_day = F.col("turning"), hours_back(24, 0)
     hours = hours.withColumns(
         {

@@ -3,15 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pumplake.analytics.timeseries import by_hour
 from pumplake.functions.clock import HOUR, periods
 from pumplake.functions.columns import finite
-from pumplake.functions.statistics import median
 from pumplake.schema import IDLE_CURRENT, WELL
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
@@ -32,7 +31,7 @@ def turning_value(sensor: str) -> Column:
 def well_hours(readings: DataFrame, sensors: Sequence[str], **extra: Column) -> DataFrame:
     """Per well and hour: each sensor's median while turning, the share of readings ``turning``, and ``extra``."""
     turning = F.avg((finite("corriente") >= IDLE_CURRENT).cast("int"))
-    hours = by_hour(readings, **{name: median(turning_value(name)) for name in sensors}, turning=turning, **extra)
+    hours = by_hour(readings, **{name: F.median(turning_value(name)) for name in sensors}, turning=turning, **extra)
     return hours.withColumn("hour", periods(F.unix_micros("hour_start"), HOUR))
 
 
@@ -52,10 +51,11 @@ def bounded(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.lit(float(low)), F.least(F.lit(float(high)), F.coalesce(value.cast("double"), F.lit(0.0))))
 
 
-def fit_and_store(lake: Lake, name: str, stages: Sequence, training: DataFrame) -> PipelineModel:
-    """Fit a pipeline, store it in the lake, and return the stored model, so that scores come from what was kept."""
-    Pipeline(stages=list(stages)).fit(training).write().overwrite().save(lake.model(name))
-    return PipelineModel.load(lake.model(name))
+def fit_and_store(lake: Lake, name: str, estimator: Estimator, training: DataFrame) -> Model:
+    """Fit a model, store it in the lake, and return the stored one, so that scores come from what was kept."""
+    model = estimator.fit(training)
+    model.write().overwrite().save(lake.model(name))
+    return type(model).load(lake.model(name))
 
 
 def learn(
@@ -73,12 +73,11 @@ def learn(
     Returns the kept columns, ``held_out`` and ``learned``: the model's prediction or the given ``output``.
     It is null if there was nothing to learn from.
     """
-    inputs = {f"feature_{feature}": value for feature, value in features.items()}
-    columns = [*keep, held_out(), target.cast("double").alias("target"), *[v.alias(n) for n, v in inputs.items()]]
-    examples = materialize(rows.select(*columns), "features")
+    inputs = F.array(*features.values()).cast("array<double>").alias("features")
+    stored = materialize(rows.select(*keep, held_out(), target.cast("double").alias("target"), inputs), "features")
+    examples = stored.withColumn("features", array_to_vector("features"))
     training = examples.where("NOT held_out AND target IS NOT NULL")
     if training.isEmpty():
         return examples.withColumn("learned", F.lit(None).cast("double"))
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    model = fit_and_store(lake, name, [assembler, estimator.setLabelCol("target")], training)
+    model = fit_and_store(lake, name, estimator.setLabelCol("target"), training)
     return model.transform(examples).withColumn("learned", F.col("prediction") if output is None else output)

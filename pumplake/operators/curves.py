@@ -8,21 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumplake.functions.clock import DAY
-from pumplake.operators.slices import SLICE_ROWS, Slice, map_slices, result_schema, result_table
+from pumplake.operators.slices import Slice, map_slices, result_schema, result_table
 
 # Gains closer than this count as equal, so that floating-point noise never decides a cut.
 GAIN_TOLERANCE = 1e-9
 
 
 def align_to_clock(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    columns: Sequence[str],
-    step: int,
-    max_gap: int,
-    slice_rows: int = SLICE_ROWS,
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], step: int, max_gap: int
 ) -> DataFrame:
     """Values at the multiples of ``step``, interpolated in time between points at most ``max_gap`` apart.
 
@@ -30,7 +23,7 @@ def align_to_clock(
     """
     fields = {"at": "long", **{f"v{index}": "double" for index in range(len(columns))}}
     align = partial(_align, step=step, max_gap=max_gap)
-    aligned = map_slices(rows, keys, time, columns, align, fields, margin=max_gap, slice_rows=slice_rows)
+    aligned = map_slices(rows, keys, time, columns, align, fields, margin=max_gap)
     values = [F.col(f"v{index}").alias(column) for index, column in enumerate(columns)]
     return aligned.select(*keys, F.timestamp_micros("at").alias(time), *values)
 
@@ -38,8 +31,8 @@ def align_to_clock(
 def _align(piece: Slice, step: int, max_gap: int) -> Iterator[list]:
     next_ticks = np.unique(-(-piece.at // step))
     ticks = np.unique(next_ticks[:, None] + np.arange(max_gap // step + 1)) * step
-    if piece.day is not None:
-        ticks = ticks[ticks // DAY == piece.day]
+    if not piece.is_whole:
+        ticks = ticks[(ticks >= piece.start) & (ticks < piece.end)]
     aligned = np.full((len(piece.columns), len(ticks)), np.nan)
     for column, result in enumerate(aligned):
         at, values = piece.means(column)
@@ -53,16 +46,14 @@ def _align(piece: Slice, step: int, max_gap: int) -> Iterator[list]:
     yield [ticks[has_value], *[pa.array(result[has_value], from_pandas=True) for result in aligned]]
 
 
-def thin(
-    rows: DataFrame, keys: Sequence[str], time: str, column: str, tolerance: float, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
+def thin(rows: DataFrame, keys: Sequence[str], time: str, column: str, tolerance: float) -> DataFrame:
     """Mark as ``kept`` enough points that lines between them pass within ``tolerance`` of all the others.
 
     A point is an instant's greatest finite value. Each line is extended for as long as it fits. A crowded
-    series also keeps each day's first and last point.
+    series also keeps each slice's first and last point.
     """
     fields = {"at": "long", "value": "double", "kept": "boolean"}
-    points = map_slices(rows, keys, time, [column], partial(_thin, tolerance=tolerance), fields, slice_rows=slice_rows)
+    points = map_slices(rows, keys, time, [column], partial(_thin, tolerance=tolerance), fields)
     return points.select(*keys, F.timestamp_micros("at").alias(time), F.col("value").alias(column), "kept")
 
 

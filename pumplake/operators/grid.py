@@ -1,24 +1,24 @@
 """Regular time grids, with gaps filled by linear interpolation.
 
-A series' grid starts at its first reading and never passes its last. Interpolation goes by row position:
-each grid point takes one position, or one per row where an instant was reported several times.
+A series' grid starts at its first reading and never passes its last. Interpolation goes by row *position*: each
+grid point takes one position, or one per row where an instant was reported several times.
 
-An ordinary series is one slice. A long or dense one is cut into slices of at most a day, and the nearest value
-before and after each slice, its *anchors*, reach it through a window over one summary row per slice. A slice is
-filled with numpy, which takes a third of the time of four window functions per column.
+Only the reported rows are shuffled and sorted, once. Window functions find the known values on either side of
+each, and the empty grid points are generated last, by the row before them.
+
+A crowded series is cut into slices of at most a day. Each slice gets an *anchor* row at either end that carries
+the nearest known values outside it, so the same windows give the same result as for the whole series.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumplake import settings
 from pumplake.functions.clock import DAY, MINUTE
 from pumplake.functions.columns import quoted
-from pumplake.operators.slices import SLICE_ROWS, result_schema, result_table, sensor_name
+from pumplake.operators.reshape import aggregate_sensors, repeat_rows
 
 GRID_STEP = 10 * MINUTE
 
@@ -37,7 +37,7 @@ def on_grid(time: str, step: int = GRID_STEP) -> Column:
 
 
 class Grid:
-    """The grids of the series in ``spans``.
+    """The grids of the series in ``spans``, a stored result of ``series_spans``.
 
     ``rows`` holds the keys, the time, the value columns and the span of its series. Rows off the grid are
     discarded. Rows of one instant are ordered by ``columns``, nulls first. NaN is a value, not a gap.
@@ -51,162 +51,114 @@ class Grid:
         time: str,
         columns: Sequence[str],
         step: int = GRID_STEP,
-        slice_rows: int = SLICE_ROWS,
     ):
         self._keys, self._time, self._columns, self._step = list(keys), time, list(columns), step
-        self._values = [f"v{index}" for index in range(len(columns))]
-
-        points = f"((_span_last - _span_first) div {step} + 1)"
-        is_cut = f"greatest(_span_rows, {points}) > {slice_rows}"
-        by_density = f"ceil(double({points}) * {slice_rows} / _span_rows)"
-        per_slice = f"if({is_cut}, least({by_density}, {max(DAY // step, 1)}), {points})"
-        point = f"((unix_micros({quoted(time)}) - _span_first) div {step})"
+        self._values = [f"_v{index}" for index in range(len(columns))]
 
+        most_rows = settings.slice_rows(rows.sparkSession)
+        is_crowded = f"_span_rows > {most_rows}"
+        width = f"least(ceil((_span_last - _span_first + 1) / _span_rows * {most_rows}), {DAY})"
+        self._has_slices = not spans.where(is_crowded).isEmpty()
+        self._partition = [*keys, "_slice"] if self._has_slices else self._keys
         self._rows = rows.where(on_grid(time, step)).selectExpr(
             *keys,
-            f"{point} div {per_slice} AS _slice",
-            f"{is_cut} AS _is_cut",
-            f"{point} % {per_slice} AS point",
+            f"if({is_crowded}, (unix_micros({quoted(time)}) - _span_first) div {width}, null) AS _slice",
+            f"unix_micros({quoted(time)}) AS _at",
+            "_span_last",
             *[f"double({quoted(column)}) AS {value}" for column, value in zip(columns, self._values)],
         )
-        self._slices = spans.selectExpr(
-            "*", f"explode(sequence(0L, ({points} - 1) div {per_slice})) AS _slice"
-        ).selectExpr(
-            *keys,
-            "_slice",
-            f"{is_cut} AS _is_cut",
-            f"_span_first + _slice * {per_slice} * {step} AS start",
-            f"least({per_slice}, {points} - _slice * {per_slice}) AS points",
-        )
 
     def resampled(self) -> DataFrame:
         """Every on-grid row, plus one row of nulls for each empty grid point."""
-        return self._grid_rows(self._slices, interpolate=False)
+        return self._grid_rows([f"if(_ahead = 0, {value}, null)" for value in self._values])
 
     def interpolated(self) -> DataFrame:
         """The resampled rows with each null between two values filled in; leading and trailing nulls stay."""
-        return self._grid_rows(self._anchored_slices(), interpolate=True)
+        filled = """
+            if(_position + _ahead = _left_position{0}, _left{0},
+               _left{0} + (_position + _ahead - _left_position{0})
+                          * ((_right{0} - _left{0}) / (_right_position{0} - _left_position{0})))"""
+        return self._grid_rows([filled.format(index) for index in range(len(self._values))])
 
     def fill_counts(self) -> DataFrame:
-        """Per series and column (``sensor``): ``total_rows``, ``measured``, ``interpolated``, ``longest_fill``."""
-        additive = ["total_rows", "measured", "interpolated"]
-        fields = dict.fromkeys(["column", *additive, "longest_fill"], "long")
-        return (
-            self._per_slice(self._rows, self._anchored_slices(), _count_fills, fields)
-            .groupBy(*self._keys, sensor_name(self._columns))
-            .agg(*[F.sum(name).alias(name) for name in additive], F.max("longest_fill").alias("longest_fill"))
+        """Per series and column (``sensor``): ``total_rows``, ``measured``, ``interpolated``, ``longest_fill``.
+
+        They follow from the distances between known values, so no grid row is generated.
+        """
+        fill = "if({value} IS NULL, 0, coalesce(_right_position{index} - _position - 1, 0))"
+        return aggregate_sensors(
+            self._bracketed().withColumnsRenamed(dict(zip(self._values, self._columns))),
+            self._keys,
+            self._columns,
+            total_rows="sum(_empty_points + 1)",
+            measured="count({value})",
+            interpolated=f"sum({fill})",
+            longest_fill=f"max({fill})",
         )
 
-    def _grid_rows(self, slices: DataFrame, interpolate: bool) -> DataFrame:
-        fields = {"at": "long", **dict.fromkeys(self._values, "double")}
-        emit = partial(_emit_rows, step=self._step, interpolate=interpolate)
-        return self._per_slice(self._rows, slices, emit, fields).selectExpr(
-            *self._keys,
-            f"timestamp_micros(at) AS {quoted(self._time)}",
-            *[f"{value} AS {quoted(column)}" for value, column in zip(self._values, self._columns)],
+    def _grid_rows(self, values: Sequence[str]) -> DataFrame:
+        """Each reported row and the empty points ``_ahead`` of it, with the given SQL for the value columns."""
+        rows = repeat_rows(self._bracketed(), "_empty_points + 1", "_ahead")
+        instant = f"timestamp_micros(_at + _ahead * {self._step})"
+        return rows.selectExpr(*self._keys, instant, *values).toDF(*self._keys, self._time, *self._columns)
+
+    def _window(self, *order: str) -> str:
+        return f"PARTITION BY {', '.join(self._partition)} ORDER BY {', '.join(order)}"
+
+    def _positioned(self, rows: DataFrame) -> DataFrame:
+        """Adds ``_position``: the number of the row's grid point, plus the ``_repeats`` so far in its slice."""
+        return (
+            rows.selectExpr("*", f"row_number() OVER ({self._window('_at', *self._values)}) AS _row")
+            .selectExpr("*", f"_row - dense_rank() OVER ({self._window('_at')}) AS _repeats")
+            .selectExpr("*", f"(_at - pmod(_at, {self._step})) div {self._step} + _repeats AS _position")
         )
 
-    def _anchored_slices(self) -> DataFrame:
-        """The slices; those of a cut series once per column, with anchors counted from the slice's first row."""
-        fields = {
-            **dict.fromkeys(["start", "points", "size", "column", "first_pos", "last_pos"], "long"),
-            **dict.fromkeys(["first", "last"], "double"),
-        }
-        edges = self._per_slice(self._rows.where("_is_cut"), self._slices.where("_is_cut"), _find_edges, fields)
-        in_order = Window.partitionBy(*self._keys, "column").orderBy("_slice")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        offset = F.col("offset")
-        anchored = edges.withColumn("offset", F.coalesce(F.sum("size").over(earlier), F.lit(0))).select(
-            *self._keys,
-            "_slice",
-            "start",
-            "points",
-            "column",
-            F.expr("last(last) IGNORE NULLS").over(earlier).alias("before"),
-            (F.expr("last(last_pos + offset) IGNORE NULLS").over(earlier) - offset).alias("before_pos"),
-            F.expr("lead(first) IGNORE NULLS").over(in_order).alias("after"),
-            (F.expr("lead(first_pos + offset) IGNORE NULLS").over(in_order) - offset).alias("after_pos"),
+    def _bracketed(self) -> DataFrame:
+        """The reported rows with the ``_empty_points`` that follow each, and with two known values per column.
+
+        ``_left<i>`` is the nearest one at or before the row and ``_right<i>`` the nearest after it.
+        """
+        rows = self._rows.unionByName(self._anchors(), allowMissingColumns=True) if self._has_slices else self._rows
+        in_order = self._window("_at", *self._values)
+        so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+        found = [f"(coalesce(lead(_at) OVER ({in_order}) - 1, _span_last) - _at) div {self._step} AS _empty_points"]
+        for index, value in enumerate(self._values):
+            position = f"coalesce(_anchor_positions[{index}], _position)" if self._has_slices else "_position"
+            if_known = f"if({value} IS NULL, null, {position})"
+            found += [
+                f"last({value}) IGNORE NULLS OVER ({so_far}) AS _left{index}",
+                f"last({if_known}) IGNORE NULLS OVER ({so_far}) AS _left_position{index}",
+                f"lead({value}) IGNORE NULLS OVER ({in_order}) AS _right{index}",
+                f"lead({if_known}) IGNORE NULLS OVER ({in_order}) AS _right_position{index}",
+            ]
+        bracketed = self._positioned(rows).selectExpr("*", *found)
+        return bracketed.where("_anchor_positions IS NULL") if self._has_slices else bracketed
+
+    def _anchors(self) -> DataFrame:
+        """For each slice, one row for the series before it and one for the series after it.
+
+        An anchor's values come from different rows, so each has its own place in ``_anchor_positions``, counted
+        as the slice counts. Only one summary row per slice is brought together per series.
+        """
+        summary = ["max(_repeats) AS _repeats"]
+        for end in ("min", "max"):
+            summary.append(f"{end}(_at) AS {end}_at")
+            for value in self._values:
+                if_known = f"if({value} IS NULL, null, _position)"
+                summary += [f"{end}_by({value}, {if_known}) AS {end}{value}", f"{end}({if_known}) AS {end}{value}_at"]
+        slices = self._positioned(self._rows.where("_slice IS NOT NULL")).groupBy(*self._partition)
+        across = f"OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _slice)"
+
+        def anchor(look: str, end: str) -> str:
+            values = [f"{look}({end}{value}) IGNORE NULLS {across} AS {value}" for value in self._values]
+            positions = [f"{look}({end}{value}_at + _shift) IGNORE NULLS {across} - _shift" for value in self._values]
+            places = f"cast(array({', '.join(positions)}) AS array<bigint>) AS _anchor_positions"
+            return f"struct({', '.join([f'{look}({end}_at) {across} AS _at', places, *values])})"
+
+        return (
+            slices.agg(*map(F.expr, summary))
+            .selectExpr("*", f"sum(_repeats) {across} - _repeats AS _shift")
+            .selectExpr(*self._partition, f"array({anchor('lag', 'max')}, {anchor('lead', 'min')}) AS anchors")
+            .selectExpr(*self._partition, "inline(anchors)")
+            .where("_at IS NOT NULL")
         )
-        return self._slices.where("NOT _is_cut").unionByName(anchored, allowMissingColumns=True)
-
-    def _per_slice(self, rows: DataFrame, slices: DataFrame, compute: Callable, fields: dict) -> DataFrame:
-        """Run ``compute`` on each slice, also on one without rows, and put the slice's key before its fields."""
-        group, values = [*self._keys, "_slice"], self._values
-
-        def run(key: tuple, found: pa.Table, described: pa.Table) -> pa.Table:
-            return result_table(dict(zip(group, key)), fields, compute(_Layout(found, described.to_pylist(), values)))
-
-        aliases = {name: f"{name}_" for name in group}
-        described = slices.drop("_is_cut").withColumnsRenamed(aliases).groupBy(*aliases.values())
-        paired = rows.drop("_is_cut").groupBy(*group).cogroup(described)
-        return paired.applyInArrow(run, result_schema(slices, group, fields))
-
-
-class _Layout:
-    """One slice laid out by position: ``point`` per position, ``values`` and ``known`` per column and position."""
-
-    def __init__(self, rows: pa.Table, description: list[dict], columns: list[str]):
-        self.start, self.points = description[0]["start"], description[0]["points"]
-        self._anchors = {entry.get("column"): entry for entry in description}
-
-        shape = (len(columns), len(rows))
-        point = rows["point"].to_numpy()
-        values = np.array([rows[name].to_numpy() for name in columns], float).reshape(shape)
-        known = np.array([rows[name].is_valid().to_numpy() for name in columns], bool).reshape(shape)
-
-        reports = np.bincount(point, minlength=self.points)
-        order = np.argsort(point, kind="stable")
-        is_tied = reports[point[order]] > 1
-        tied = order[is_tied]
-        by_value = [key for pair in zip(known[:, tied], values[:, tied]) for key in pair]
-        order[is_tied] = tied[np.lexsort([*reversed(by_value), point[tied]])]
-
-        self.point = np.repeat(np.arange(self.points), np.maximum(reports, 1))
-        reported = np.flatnonzero(reports[self.point])
-        self.values = np.zeros((len(columns), len(self.point)))
-        self.known = np.zeros(self.values.shape, bool)
-        self.values[:, reported], self.known[:, reported] = values[:, order], known[:, order]
-
-    def supports(self, column: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and values of a column's known cells, between the anchors outside the slice."""
-        positions = np.flatnonzero(self.known[column])
-        values = self.values[column, positions]
-        anchors = self._anchors.get(column, {})
-        if anchors.get("before_pos") is not None:
-            positions, values = np.append(anchors["before_pos"], positions), np.append(anchors["before"], values)
-        if anchors.get("after_pos") is not None:
-            positions, values = np.append(positions, anchors["after_pos"]), np.append(values, anchors["after"])
-        return positions, values
-
-    def gaps(self, column: int, positions: np.ndarray) -> np.ndarray:
-        """The positions of a column's nulls that lie between two of its supports."""
-        nulls = np.flatnonzero(~self.known[column])
-        return nulls[(nulls > positions[0]) & (nulls < positions[-1])] if len(positions) else nulls[:0]
-
-
-def _emit_rows(layout: _Layout, step: int, interpolate: bool) -> Iterator[list]:
-    for column in range(len(layout.values) if interpolate else 0):
-        positions, values = layout.supports(column)
-        gaps = layout.gaps(column, positions)
-        right = np.searchsorted(positions, gaps)
-        left = right - 1
-        with np.errstate(all="ignore"):
-            slope = (values[right] - values[left]) / (positions[right] - positions[left])
-            layout.values[column, gaps] = values[left] + (gaps - positions[left]) * slope
-        layout.known[column, gaps] = True
-    columns = [pa.array(values, mask=~known) for values, known in zip(layout.values, layout.known)]
-    yield [layout.start + layout.point * step, *columns]
-
-
-def _find_edges(layout: _Layout) -> Iterator[list]:
-    for column in range(len(layout.values)):
-        positions, values = layout.supports(column)
-        edges = [*positions[[0, -1]], *values[[0, -1]]] if len(positions) else [None] * 4
-        yield [layout.start, layout.points, len(layout.point), column, *edges]
-
-
-def _count_fills(layout: _Layout) -> Iterator[list]:
-    for column in range(len(layout.values)):
-        positions, _ = layout.supports(column)
-        filled, longest = len(layout.gaps(column, positions)), np.diff(positions).max(initial=1) - 1
-        yield [column, len(layout.point), layout.known[column].sum(), filled, longest]

@@ -1,4 +1,4 @@
-"""Merging intervals and cutting them at calendar boundaries.
+"""Merging intervals, counting what lies in them, and cutting them at calendar boundaries.
 
 An interval is a row with the columns ``start`` and ``end``, both microseconds since the epoch unless a
 function says otherwise.
@@ -6,7 +6,7 @@ function says otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import DAY, day_start, local_day, local_month, periods
@@ -20,12 +20,43 @@ def _with_reach(intervals: DataFrame, keys: Sequence[str], width: int) -> DataFr
     )
 
 
-def without_overlap(intervals: DataFrame, keys: Sequence[str], width: int = DAY) -> DataFrame:
-    """Trim closed intervals so that each instant that a key covers lies in exactly one of them."""
-    trimmed = _with_reach(intervals, keys, width).withColumn("start", F.greatest("start", F.col("reach") + 1))
+def without_overlap(intervals: DataFrame, keys: Sequence[str], small: bool = False) -> DataFrame:
+    """Trim closed intervals so that each instant that a key covers lies in exactly one of them: the earliest.
+
+    ``small`` says that every key was measured to have few intervals, so that one window per key will do.
+    """
+    if small:
+        earlier = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+        reached = intervals.withColumn("reach", F.max("end").over(earlier))
+    else:
+        reached = _with_reach(intervals, keys, DAY)
+    trimmed = reached.withColumn("start", F.greatest("start", F.col("reach") + 1))
     return trimmed.where("start <= end").select(*intervals.columns)
 
 
+def counts_within(
+    intervals: DataFrame, facts: DataFrame, keys: Sequence[str], at: Column, **conditions: Column
+) -> DataFrame:
+    """For each of the distinct, half-open intervals, count its key's facts inside it that meet each condition.
+
+    A count is the running count at the interval's end less that at its start, taken day by day. Facts are never
+    paired with intervals, so it does not matter how many intervals overlap.
+    """
+    days = F.sequence(periods(F.col("start"), DAY), periods(F.col("end") - 1, DAY))
+    pieces = intervals.withColumn("_day", F.explode(days))
+    bounds = pieces.selectExpr("*", "inline(array(struct(start AS _at, -1 AS _sign), struct(end AS _at, 1 AS _sign)))")
+    hits = [condition.alias(name) for name, condition in conditions.items()]
+    marks = facts.select(*keys, at.alias("_at"), periods(at, DAY).alias("_day"), *hits)
+    before = Window.partitionBy(*keys, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        bounds.unionByName(marks.join(pieces, [*keys, "_day"], "left_semi"), allowMissingColumns=True)
+        .withColumns({name: F.count_if(name).over(before) * F.col("_sign") for name in conditions})
+        .where("_sign IS NOT NULL")
+        .groupBy(*intervals.columns)
+        .agg(*[F.sum(name).alias(name) for name in conditions])
+    )
+
+
 def merge_intervals(
     intervals: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), width: int = DAY
 ) -> DataFrame:
@@ -71,7 +102,7 @@ def cut_by_month(intervals: DataFrame, zone: str, name: str) -> DataFrame:
     return _clip(intervals.withColumn(name, F.explode(months)), F.col(name), F.add_months(name, 1), zone)
 
 
-def _clip(pieces: DataFrame, first_day, next_day, zone: str) -> DataFrame:
+def _clip(pieces: DataFrame, first_day: Column, next_day: Column, zone: str) -> DataFrame:
     bounds = {
         "start": F.greatest("start", F.unix_micros(day_start(first_day, zone))),
         "end": F.least("end", F.unix_micros(day_start(next_day, zone))),

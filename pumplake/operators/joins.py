@@ -1,66 +1,53 @@
 """Joins of a large table to a smaller one that stay balanced when a single key dominates.
 
 The smaller side is measured. If it is small enough it is broadcast and the large side is not shuffled at all.
-Otherwise each of its rows is copied to the time slices in which its key has facts, and the two sides meet on
-key and slice.
+Otherwise its rows are copied to the days on which their key has facts, and the two sides meet on key and day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumplake import settings
 from pumplake.functions.clock import DAY, periods
-from pumplake.functions.columns import named
+from pumplake.functions.columns import named, quoted
 
-BROADCAST_MAX_BYTES = 64 * 2**20
-
-# A broadcast join tests every row of a fact's key, so long lists per key are better narrowed down by slice.
+# A broadcast join tests every row of a fact's key, so long lists per key are better narrowed down by day.
 BROADCAST_MAX_ROWS_PER_KEY = 512
 
+# An interval of fewer days than this is copied to all of them without asking which ones have facts.
+SHORT_INTERVAL_DAYS = 32
+
 
 def fits_broadcast(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Measure, with one aggregation, whether flat rows are few and small enough to send to every executor."""
-    texts = [F.coalesce(F.octet_length(named(name)), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
-    per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(row_bytes).alias("_bytes"))
-    most_rows, total_bytes = per_key.agg(F.max("_rows"), F.sum("_bytes")).first()
-    return (most_rows or 0) <= BROADCAST_MAX_ROWS_PER_KEY and (total_bytes or 0) <= BROADCAST_MAX_BYTES
+    """Measure, with one aggregation, whether rows are few and small enough to send to every executor."""
+    row_bytes = " + ".join(["8L", *[_bytes_sql(quoted(name), kind) for name, kind in rows.dtypes]])
+    per_key = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes"))
+    most_rows, total_bytes = per_key.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_bytes), 0)").first()
+    return most_rows <= BROADCAST_MAX_ROWS_PER_KEY and total_bytes <= settings.broadcast_bytes(rows.sparkSession)
 
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
     """An inner or left-sided join on keys in which null equals null, keeping the left side's key columns."""
-    aliases = {key: f"_right{index}" for index, key in enumerate(keys)}
-    tests = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    if condition is not None:
-        tests.append(condition)
-    return left.join(right.withColumnsRenamed(aliases), reduce(and_, tests), how).drop(*aliases.values())
+    return _join(left, right, keys, how, condition, same=lambda one, other: one.eqNullSafe(other))
 
 
 def lookup_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    at: Column,
-    *,
-    how: str = "inner",
-    small: bool | None = None,
-    width: int = DAY,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join facts to the dimension rows of their key.
+    """Join facts to the dimension rows of their non-null key.
 
-    ``at`` is each fact's time in microseconds and only serves to spread a dominant key. Pass ``small`` if the
-    size of ``dimension`` is already known; otherwise it is measured.
+    ``spread_by`` is a non-null column of the facts, such as their day, that splits a dominant key.
     """
-    if fits_broadcast(dimension, keys) if small is None else small:
-        return join_on(facts, F.broadcast(dimension), keys, how)
-    facts = facts.withColumn("_slice", periods(at, width))
-    copies = join_on(facts.select(*keys, "_slice").distinct(), dimension, keys)
-    return join_on(facts, copies, [*keys, "_slice"], how).drop("_slice")
+    if fits_broadcast(dimension, keys):
+        return _join(facts, F.broadcast(dimension), keys, how)
+    copies = _join(facts.select(*keys, spread_by).distinct(), dimension, keys)
+    return _join(facts, copies, [*keys, spread_by], how)
 
 
 def interval_join(
@@ -73,18 +60,46 @@ def interval_join(
     *,
     how: str = "inner",
     small: bool | None = None,
-    width: int = DAY,
 ) -> DataFrame:
-    """Pair each fact with every interval of its key for which ``first <= at <= last``, all in microseconds.
+    """Pair each fact with every interval of its non-null key for which ``first <= at <= last``, in microseconds.
 
-    Intervals are copied only to slices that hold facts, so open ends and absurd dates cost nothing extra.
-    The two sides must share no column names besides the keys. ``small`` is as in ``lookup_join``.
+    Long intervals are copied only to days that hold facts, so open ends and absurd dates cost nothing extra.
+    The two sides must share no column names besides the keys. ``small`` is the answer of ``fits_broadcast`` for
+    the intervals, if the caller already has it.
     """
     inside = at.between(first, last)
     intervals = intervals.where(first <= last)
-    if fits_broadcast(intervals, keys) if small is None else small:
-        return join_on(facts, F.broadcast(intervals), keys, how, inside)
-    facts = facts.withColumn("_slice", periods(at, width))
-    reaches_slice = F.col("_slice").between(periods(first, width), periods(last, width))
-    copies = join_on(facts.select(*keys, "_slice").distinct(), intervals, keys, condition=reaches_slice)
-    return join_on(facts, copies, [*keys, "_slice"], how, inside).drop("_slice")
+    if small is None:
+        small = fits_broadcast(intervals, keys)
+    if small:
+        return _join(facts, F.broadcast(intervals), keys, how, inside)
+
+    facts = facts.withColumn("_day", periods(at, DAY))
+    first_day, last_day = periods(first, DAY), periods(last, DAY)
+    is_short = last_day - first_day < SHORT_INTERVAL_DAYS
+    short = intervals.where(is_short).withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    occupied = facts.select(*keys, "_day").distinct()
+    long = _join(occupied, intervals.where(~is_short), keys, condition=F.col("_day").between(first_day, last_day))
+    return _join(facts, short.unionByName(long), [*keys, "_day"], how, inside).drop("_day")
+
+
+def _bytes_sql(value: str, kind: str) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if kind.startswith("array"):
+        return f"16 + coalesce(8 * array_size({value}) + octet_length(string({value})), 0)"
+    return f"8 + coalesce(octet_length({value}), 0)" if kind == "string" else "8"
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    same: Callable[[Column, Column], Column] = eq,
+) -> DataFrame:
+    aliases = {key: f"_right{index}" for index, key in enumerate(keys)}
+    tests = [same(named(key), F.col(alias)) for key, alias in aliases.items()]
+    if condition is not None:
+        tests.append(condition)
+    return left.join(right.withColumnsRenamed(aliases), reduce(and_, tests), how).drop(*aliases.values())

@@ -1,52 +1,59 @@
-"""Moving from one column per sensor to one row per sensor.
+"""Moving from one column per sensor to one row per sensor, and from one row to many."""
 
-Aggregating first and reshaping afterwards scans the table once and shuffles one row per group, however many
-sensors there are.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumplake.functions.columns import delivered_name, named
-
-Fields = Callable[[str], Mapping[str, Column]]
+from pumplake.functions.columns import delivered_name, finite_sql, named
 
+# A row is repeated this many times at once, so that it never expands into one huge array.
+_REPEAT_CHUNK = 65_536
 
-def stack(
-    wide: DataFrame, keep: Sequence[str], sensors: Sequence[str], fields: Fields, empty: Mapping[str, str]
-) -> DataFrame:
-    """One row per input row and sensor, with the kept columns, ``sensor`` and that sensor's ``fields``.
 
-    ``empty`` gives the fields' types, so that the result has its columns even without any sensor.
-    """
-    if not sensors:
-        blanks = [F.lit(None).cast(kind).alias(name) for name, kind in {"sensor": "string", **empty}.items()]
-        return wide.select(*keep, *blanks).where(F.lit(False))
-    entries = [
-        F.struct(
-            F.lit(delivered_name(sensor)).alias("sensor"),
-            *[value.alias(name) for name, value in fields(sensor).items()],
-        )
-        for sensor in sensors
-    ]
-    return wide.select(*keep, F.inline(F.array(*entries)))
+def sensor_names(columns: Sequence[str]) -> Column:
+    """An array of the names under which the sensors in ``columns`` are reported."""
+    return F.lit([delivered_name(column) for column in columns]).cast("array<string>")
 
 
 def to_long(wide: DataFrame, keep: Sequence[str], sensors: Sequence[str]) -> DataFrame:
     """One row per sensor value, in ``sensor`` and ``valor``. Null values stay."""
-    return stack(wide, keep, sensors, lambda sensor: {"valor": named(sensor).cast("double")}, {"valor": "double"})
+    if not sensors:
+        return wide.select(*keep).selectExpr("*", "string(null) AS sensor", "double(null) AS valor").where("false")
+    values = [named(sensor).cast("double").alias(delivered_name(sensor)) for sensor in sensors]
+    return wide.unpivot(list(keep), values, "sensor", "valor")
 
 
-def aggregate_sensors(rows: DataFrame, keys: Sequence[str], sensors: Sequence[str], measures: Fields) -> DataFrame:
-    """Group by ``keys`` and return one row per group and sensor, with that sensor's aggregate ``measures``."""
-    if not sensors:
-        blank = rows.where(F.lit(False)).withColumn("_blank", F.lit(None).cast("double"))
-        return aggregate_sensors(blank, keys, ["_blank"], measures)
-    aggregates, fields = [], {}
-    for index, sensor in enumerate(sensors):
-        wanted = measures(sensor)
-        aggregates += [value.alias(f"_{index}_{name}") for name, value in wanted.items()]
-        fields[sensor] = {name: F.col(f"_{index}_{name}") for name in wanted}
-    return stack(rows.groupBy(*keys).agg(*aggregates), keys, sensors, fields.__getitem__, {})
+def aggregate_sensors(rows: DataFrame, keys: Sequence[str], sensors: Sequence[str], **measures: str) -> DataFrame:
+    """Group by ``keys`` and return one row per group and ``sensor``, with that sensor's ``measures``.
+
+    A measure is a SQL aggregate in which ``{value}`` stands for the sensor's column, ``{finite}`` for its finite
+    values and ``{index}`` for its place in ``sensors``. Aggregating before reshaping scans the table once and
+    shuffles one row per group, however many sensors there are.
+    """
+    values = [f"_value{index}" for index in range(len(sensors))]
+
+    def figures(index: int, value: str) -> str:
+        fields = [f"{measure} AS {name}" for name, measure in {"_index": "{index}", **measures}.items()]
+        return f"struct({', '.join(fields)})".format(index=index, value=value, finite=finite_sql(value))
+
+    # Without sensors, one blank entry gives the result its types and is then left out.
+    entries = [figures(index, value) for index, value in enumerate(values or ["double(null)"])]
+    return (
+        rows.withColumnsRenamed(dict(zip(sensors, values)))
+        .groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(entries)}) AS _figures"))
+        .selectExpr(*keys, "inline(_figures)")
+        .where(f"_index < {len(sensors)}")
+        .select(*keys, F.get(sensor_names(sensors), "_index").alias("sensor"), *measures)
+    )
+
+
+def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
+    """Each row as often as the positive SQL expression ``times`` says, counted from 0 in the column ``name``."""
+    return (
+        rows.selectExpr("*", f"{times} - 1 AS _last")
+        .selectExpr("*", f"explode(sequence(0L, _last, {_REPEAT_CHUNK}L)) AS _from")
+        .selectExpr("*", f"explode(sequence(_from, least(_from + {_REPEAT_CHUNK - 1}, _last), 1L)) AS {name}")
+        .drop("_from", "_last")
+    )

@@ -1,17 +1,19 @@
 """Trailing time windows in linear time.
 
-Spark's sliding frames aggregate every window from scratch, which is quadratic in how often a key reports. Here
-time is cut into periods as long as the window. A window is then the start of one period plus the end of the
-period before, and both parts are running aggregates (van Herk 1992).
+Spark's sliding frames aggregate every window from scratch, and a join repeats each row for every window that it
+lies in. Both are quadratic in how often a key reports. Here time is cut into *periods* as long as the window. A
+window is then the start of one period plus the end of the period before, and both parts are running aggregates
+(van Herk 1992). Each period is a partition of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import periods
 from pumplake.functions.columns import finite
+from pumplake.operators.reshape import sensor_names
 
 
 def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], length: int) -> DataFrame:
@@ -19,41 +21,93 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, columns: Seq
 
     The window holds the rows later than the instant minus ``length`` microseconds, up to the instant itself.
     """
-    micros = F.unix_micros(time)
-    values = [f"v{index}" for index in range(len(columns))]
-    copies = (
-        rows.where(F.col(time).isNotNull())
-        .withColumn("lagged", F.explode(F.lit([False, True])))
-        .select(
+    indexes = range(len(columns))
+    totals = _trailing(
+        _in_two_periods(rows, keys, time, columns, length),
+        keys,
+        sums={"window_rows": "1", **_counts_and_sums(indexes)},
+        maxima={f"max{index}": f"value{index}" for index in indexes},
+    )
+    nth_of_instant = f"row_number() OVER (PARTITION BY {', '.join(keys)}, period, phase ORDER BY lagged)"
+    figures = [sql for index in indexes for sql in (f"try_divide(sum{index}, count{index})", f"max{index}")]
+    names = [f"{column}_{figure}" for column in columns for figure in ("mean", "max")]
+    return (
+        totals.where("NOT lagged")
+        .selectExpr(*keys, "timestamp_micros(at)", "window_rows", *figures, f"{nth_of_instant} AS nth")
+        .where("nth = 1")
+        .drop("nth")
+        .toDF(*keys, time, "window_rows", *names)
+    )
+
+
+def stats_before(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], length: int
+) -> DataFrame:
+    """For each distinct key and ``time`` in ``events``, the finite values in the ``length`` microseconds before.
+
+    One row per event and column (``sensor``) with such values: ``points``, ``mean_value``, ``latest_ts`` and
+    ``latest_value``, which is the greatest if the last instant has several.
+    """
+    indexes = range(len(columns))
+    last_instant = F.unix_micros(time) - 1
+    probes = events.select(*keys, time, *_place(last_instant, length)).dropna().distinct()
+    nearby = _in_two_periods(rows, keys, time, columns, length).join(probes, [*keys, "period"], "left_semi")
+    totals = _trailing(
+        nearby.unionByName(probes, allowMissingColumns=True),
+        keys,
+        sums=_counts_and_sums(indexes),
+        maxima={f"last{i}": f"if(value{i} IS NULL, null, struct(at, value{i} AS value))" for i in indexes},
+    )
+    figures = ", ".join(f"struct({i} AS index, count{i} AS points, sum{i} AS total, last{i} AS last)" for i in indexes)
+    return (
+        totals.where("lagged IS NULL")
+        .selectExpr(*keys, time, f"inline(array({figures}))")
+        .where("points > 0")
+        .withColumn("sensor", F.get(sensor_names(columns), "index"))
+        .selectExpr(
             *keys,
-            (periods(micros, length) + F.col("lagged").cast("int")).alias("period"),
-            F.pmod(micros, F.lit(length)).alias("phase"),
-            "lagged",
-            *[finite(column).alias(value) for column, value in zip(columns, values)],
+            time,
+            "sensor",
+            "points",
+            "total / points AS mean_value",
+            "timestamp_micros(last.at) AS latest_ts",
+            "last.value AS latest_value",
         )
     )
 
-    def totals(part: str, belongs: str, window) -> dict:
-        figures = {f"{part}_rows": F.expr(f"count_if({belongs})").over(window)}
-        for value in values:
-            for function in ("count", "sum", "max"):
-                figures[f"{part}_{function}_{value}"] = F.expr(f"{function}(if({belongs}, {value}, null))").over(window)
-        return figures
-
-    # Among rows of one phase the lagged come first, so a frame that ends at the last own row excludes them
-    # from the tail and includes every own row in the head.
-    period = Window.partitionBy("period", *keys)
-    forward = period.orderBy("phase", F.desc("lagged"))
-    backward = period.orderBy(F.desc("phase"), "lagged").rowsBetween(Window.unboundedPreceding, 0)
-    head = totals("head", "NOT lagged", forward.rowsBetween(Window.unboundedPreceding, 0))
-    results = ["head_rows + tail_rows AS window_rows"]
-    for column, v in zip(columns, values):
-        total = f"coalesce(head_sum_{v}, 0) + coalesce(tail_sum_{v}, 0)"
-        results.append(f"try_divide({total}, head_count_{v} + tail_count_{v}) AS `{column}_mean`")
-        results.append(f"greatest(head_max_{v}, tail_max_{v}) AS `{column}_max`")
+
+def _place(at: Column, length: int) -> list[Column]:
+    return [periods(at, length).alias("period"), F.pmod(at, F.lit(length)).alias("phase")]
+
+
+def _in_two_periods(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], length: int) -> DataFrame:
+    """Each dated row's finite values once in their own period and once, ``lagged``, in the next."""
+    at = F.unix_micros(time)
+    values = [finite(column).alias(f"value{index}") for index, column in enumerate(columns)]
     return (
-        copies.withColumns(totals("tail", "lagged", backward))
-        .withColumns({**head, "next_phase": F.lead("phase").over(forward)})
-        .where("NOT lagged AND NOT phase <=> next_phase")
-        .selectExpr(*keys, f"timestamp_micros(period * {length} + phase) AS {time}", *results)
+        rows.where(F.col(time).isNotNull())
+        .select(*keys, at.alias("at"), *_place(at, length), *values)
+        .selectExpr("*", "explode(array(false, true)) AS lagged")
+        .withColumn("period", F.expr("period + int(lagged)"))
+    )
+
+
+def _counts_and_sums(indexes: range) -> dict[str, str]:
+    counts = {f"count{index}": f"int(value{index} IS NOT NULL)" for index in indexes}
+    return {**counts, **{f"sum{index}": f"value{index}" for index in indexes}}
+
+
+def _trailing(parts: DataFrame, keys: Sequence[str], sums: Mapping[str, str], maxima: Mapping[str, str]) -> DataFrame:
+    """Add sums and maxima over a period's own rows up to each row's phase, and its lagged rows beyond it."""
+    period = f"PARTITION BY {', '.join(keys)}, period"
+    head = f"OVER ({period} ORDER BY phase RANGE UNBOUNDED PRECEDING)"
+    tail = f"OVER ({period} ORDER BY phase DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def both(function: str, value: str) -> tuple[str, str]:
+        return f"{function}(if(NOT lagged, {value}, null)) {head}", f"{function}(if(lagged, {value}, null)) {tail}"
+
+    return parts.selectExpr(
+        "*",
+        *["coalesce({}, 0) + coalesce({}, 0) AS {}".format(*both("sum", value), name) for name, value in sums.items()],
+        *["greatest({}, {}) AS {}".format(*both("max", value), name) for name, value in maxima.items()],
     )

@@ -52,21 +52,32 @@ def running(
     return rows.join(carried, ["_slice", "_key"], "left").withColumns(results).drop(*[f"_{name}" for name in totals])
 
 
-def greatest_as_of(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], probe_at: Column, mark_at: Column, **values: Column
+def totals_as_of(
+    probes: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    probe_at: Column,
+    mark_at: Column,
+    *,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Give each probe the greatest of each of ``values`` among its key's marks at or before it.
+    """Give each probe the sums and maxima over its key's marks at or before it.
 
     Times are microseconds. Both sides go onto one timeline, so the cost is their sum and not their product.
     """
+    sums, maxima = dict(sums or {}), dict(maxima or {})
+    values = [value.alias(name) for name, value in {**sums, **maxima}.items()]
     timeline = probes.withColumns({"_at": probe_at, "_is_probe": F.lit(True)}).unionByName(
-        marks.where(mark_at.isNotNull()).select(
-            *keys,
-            mark_at.alias("_at"),
-            F.lit(False).alias("_is_probe"),
-            *[value.alias(name) for name, value in values.items()],
-        ),
+        marks.where(mark_at.isNotNull()).select(*keys, mark_at.alias("_at"), F.lit(False).alias("_is_probe"), *values),
         allowMissingColumns=True,
     )
-    looked_up = running(timeline, keys, F.col("_at"), maxima={name: F.col(name) for name in values}, ties=["_is_probe"])
+    looked_up = running(
+        timeline,
+        keys,
+        F.col("_at"),
+        sums={name: F.col(name) for name in sums},
+        maxima={name: F.col(name) for name in maxima},
+        ties=["_is_probe"],
+    )
     return looked_up.where("_is_probe").drop("_at", "_is_probe", "_slice", "_key")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import NEVER, elapsed, periods
-from pumplake.operators.slices import SLICE_ROWS, Slice, map_slices, result_schema, result_table, sensor_name
+from pumplake.operators.slices import Slice, map_slices, result_schema, result_table, sensor_name
 from pumplake.sources.scratch import materialize
 
 
@@ -55,13 +55,7 @@ def sessions(rows: DataFrame, keys: Sequence[str], time: str, value: str, silenc
 
 
 def streaks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    columns: Sequence[str],
-    min_points: int,
-    max_gap: int = NEVER,
-    slice_rows: int = SLICE_ROWS,
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], min_points: int, max_gap: int = NEVER
 ) -> DataFrame:
     """Maximal stretches of equal values: ``sensor``, ``first_ts``, ``last_ts``, ``points`` and ``valor``.
 
@@ -74,7 +68,7 @@ def streaks(
         **dict.fromkeys(["is_first", "is_last"], "boolean"),
     }
     find = partial(_find_stretches, min_points=min_points, max_gap=max_gap)
-    pieces = map_slices(rows, keys, time, columns, find, fields, slice_rows=slice_rows)
+    pieces = map_slices(rows, keys, time, columns, find, fields)
 
     in_order = Window.partitionBy(*keys, "column", "_home").orderBy("first_at")
     continues = (
@@ -114,13 +108,7 @@ _SPIKE, _UNTESTED, _NEIGHBOUR = range(3)
 
 
 def spikes(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    columns: Sequence[str],
-    reach: int,
-    factor: float,
-    slice_rows: int = SLICE_ROWS,
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], reach: int, factor: float
 ) -> DataFrame:
     """Hampel's test: points more than ``factor`` median absolute deviations from their window's median.
 
@@ -129,7 +117,7 @@ def spikes(
     """
     fields = {"column": "long", "role": "long", **_SPIKE_FIELDS}
     test = partial(_test_slice, reach=reach, factor=factor)
-    found = materialize(map_slices(rows, keys, time, columns, test, fields, slice_rows=slice_rows), "spikes")
+    found = materialize(map_slices(rows, keys, time, columns, test, fields), "spikes")
     group = [*keys, "column"]
 
     def test_cuts(key: tuple, edges: pa.Table) -> pa.Table:
@@ -164,7 +152,7 @@ def _test_slice(piece: Slice, reach: int, factor: float) -> Iterator[list]:
         at, values = piece.greatest(column)
         hits, median, mad = _hampel(values, reach, factor)
         yield [column, _SPIKE, at[hits], values[hits], median, mad]
-        if piece.day is not None:
+        if not piece.is_whole:
             from_edge = np.minimum(np.arange(len(at)), np.arange(len(at))[::-1])
             near = from_edge < 2 * reach
             yield [column, np.where(from_edge[near] < reach, _UNTESTED, _NEIGHBOUR), at[near], values[near], None, None]

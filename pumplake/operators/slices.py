@@ -1,7 +1,7 @@
 """Handing time series to numpy in pieces of bounded size.
 
-Most series are small enough to be one slice. Only crowded ones are cut, by day, and the operators built on this
-module mend the cuts afterwards.
+Most series are small enough to be one slice. Only crowded ones are cut, into stretches of time sized by their
+busiest day, and the operators built on this module mend the cuts afterwards.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -13,48 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pumplake import settings
 from pumplake.functions.clock import DAY, periods
-from pumplake.functions.columns import delivered_name, finite
+from pumplake.functions.columns import finite
 from pumplake.operators.joins import lookup_join
-
-# A series with more rows than this is cut into slices.
-SLICE_ROWS = 100_000
+from pumplake.operators.reshape import sensor_names
+from pumplake.sources.scratch import materialize
 
 _ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
 
-def result_schema(rows: DataFrame, group: Sequence[str], fields: Mapping[str, str]) -> StructType:
-    """The ``group`` columns of ``rows`` followed by ``fields``, each of them long, double or boolean."""
-    kinds = {**{name: dict(rows.dtypes)[name] for name in group}, **fields}
-    return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
-
-
-def result_table(key: Mapping[str, pa.Scalar], fields: Mapping[str, str], blocks: Iterable[Sequence]) -> pa.Table:
-    """The rows of one group. A block has an entry per field: an array, or one value to repeat along the arrays."""
-    chunks = [[] for _ in fields]
-    for block in blocks:
-        length = next((len(entry) for entry in block if hasattr(entry, "__len__")), 1)
-        for chunk, entry, kind in zip(chunks, block if length else (), fields.values()):
-            chunk.append(pa.array(entry if hasattr(entry, "__len__") else np.full(length, entry), _ARROW_TYPES[kind]))
-    columns = [pa.chunked_array(chunk, _ARROW_TYPES[kind]) for chunk, kind in zip(chunks, fields.values())]
-    repeated = [pa.repeat(part, len(columns[0])) for part in key.values()]
-    return pa.table([*repeated, *columns], names=[*key, *fields]).combine_chunks()
-
-
-def sensor_name(columns: Sequence[str]) -> Column:
-    """``sensor``: the name behind the index in the field ``column``."""
-    names = F.lit([delivered_name(column) for column in columns]).cast("array<string>")
-    return names[F.col("column")].alias("sensor")
-
-
 @dataclass(frozen=True)
 class Slice:
-    """The rows of one slice in time order. ``day`` is null for a whole series; NaN marks a missing value."""
+    """The rows of one slice in time order; NaN marks a missing value.
+
+    The slice answers for the instants from ``start`` up to ``end``. Both are None for a whole series.
+    """
 
-    day: int | None
+    start: int | None
+    end: int | None
     at: np.ndarray
     columns: list[np.ndarray]
 
+    @property
+    def is_whole(self) -> bool:
+        return self.start is None
+
     def greatest(self, column: int) -> tuple[np.ndarray, np.ndarray]:
         """A column's instants with a value, and the greatest value at each."""
         at, values, firsts = self._present(column)
@@ -78,31 +62,66 @@ def map_slices(
     columns: Sequence[str],
     compute: Callable[[Slice], Iterable[Sequence]],
     fields: Mapping[str, str],
-    *,
     margin: int = 0,
-    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Apply ``compute`` to the dated, finite values of every slice; it yields blocks as ``result_table`` takes.
 
     With a ``margin``, in microseconds, the slice of a cut series also sees that much of its neighbours. The
-    result has the keys, ``_slice`` (null for a whole series) and the fields.
+    result has the keys and the ``fields``.
     """
-    at = F.col("at")
     values = [f"v{index}" for index in range(len(columns))]
     dated = rows.where(F.col(time).isNotNull()).select(
-        *keys, F.unix_micros(time).alias("at"), *[finite(name).cast("double").alias(v) for name, v in zip(columns, values)]
-    )
-    crowded = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > slice_rows)
-    days = F.when(F.col("_rows").isNotNull(), F.sequence(periods(at - margin, DAY), periods(at + margin, DAY)))
-    sliced = lookup_join(dated, crowded, keys, at, how="left").select(
-        *keys, F.explode_outer(days).alias("_slice"), "at", *values
+        *keys, F.unix_micros(time), *[finite(column).cast("double") for column in columns]
     )
-    group = [*keys, "_slice"]
+    sliced = _with_bounds(dated.toDF(*keys, "at", *values), keys, margin)
 
     def run(key: tuple, found: pa.Table) -> pa.Table:
-        instants = found["at"].to_numpy()
-        order = np.argsort(instants, kind="stable")
-        piece = Slice(key[-1].as_py(), instants[order], [found[name].to_numpy()[order] for name in values])
-        return result_table(dict(zip(group, key)), fields, compute(piece))
+        *series, start, end = key
+        at = found["at"].to_numpy()
+        order = np.argsort(at, kind="stable")
+        piece = Slice(start.as_py(), end.as_py(), at[order], [found[name].to_numpy()[order] for name in values])
+        return result_table(dict(zip(keys, series)), fields, compute(piece))
+
+    return sliced.groupBy(*keys, "start", "end").applyInArrow(run, result_schema(sliced, keys, fields))
+
+
+def result_schema(rows: DataFrame, keys: Sequence[str], fields: Mapping[str, str]) -> StructType:
+    """The ``keys`` columns of ``rows`` followed by ``fields``, each of them long, double or boolean."""
+    kinds = {**{name: dict(rows.dtypes)[name] for name in keys}, **fields}
+    return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
+
+
+def result_table(key: Mapping[str, pa.Scalar], fields: Mapping[str, str], blocks: Iterable[Sequence]) -> pa.Table:
+    """The rows of one group. A block has an entry per field: an array, or one value to repeat along the arrays."""
+    chunks = [[] for _ in fields]
+    for block in blocks:
+        length = next((len(entry) for entry in block if hasattr(entry, "__len__")), 1)
+        for chunk, entry, kind in zip(chunks, block if length else (), fields.values()):
+            chunk.append(pa.array(entry if hasattr(entry, "__len__") else np.full(length, entry), _ARROW_TYPES[kind]))
+    columns = [pa.chunked_array(chunk, _ARROW_TYPES[kind]) for chunk, kind in zip(chunks, fields.values())]
+    repeated = [pa.repeat(part, len(columns[0])) for part in key.values()]
+    return pa.table([*repeated, *columns], names=[*key, *fields]).combine_chunks()
+
 
-    return sliced.groupBy(*group).applyInArrow(run, result_schema(sliced, group, fields))
+def sensor_name(columns: Sequence[str]) -> Column:
+    """``sensor``: the name behind the index in the field ``column``."""
+    return sensor_names(columns)[F.col("column")].alias("sensor")
+
+
+def _with_bounds(dated: DataFrame, keys: Sequence[str], margin: int) -> DataFrame:
+    """Each row with the ``start`` and ``end`` of every slice that needs it."""
+    most_rows = settings.slice_rows(dated.sparkSession)
+    by_day = dated.withColumn("day", periods(F.col("at"), DAY))
+    days = by_day.groupBy(*keys, "day").count()
+    sizes = days.groupBy(*keys).agg(F.sum("count").alias("total"), F.max("count").alias("busiest"))
+    width = f"greatest(ceil({DAY} / busiest * {most_rows}), {margin}) AS width"
+    crowded = materialize(sizes.where(f"total > {most_rows}").selectExpr(*keys, width), "crowded-series")
+    if crowded.isEmpty():
+        return dated.selectExpr("*", "bigint(null) AS start", "bigint(null) AS end")
+
+    first, last = (f"{at} - pmod({at}, width)" for at in (f"at - {margin}", f"at + {margin}"))
+    return (
+        lookup_join(by_day, crowded, keys, spread_by="day", how="left")
+        .selectExpr("*", f"explode_outer(sequence({first}, {last}, width)) AS start")
+        .selectExpr(*dated.columns, "start", "start + width AS end")
+    )

@@ -5,6 +5,7 @@ installed, and a run without a start covers nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,45 +17,56 @@ from pumplake.operators.joins import fits_broadcast, interval_join, join_on
 from pumplake.schema import RUN_END, RUN_KEY, RUN_START, STOP_END, STOP_START, TIME, WELL
 
 
+@dataclass(frozen=True, eq=False)
 class RunPeriods:
     """The periods of a runs table, measured once so that every join to them picks the same strategy.
 
-    Joined rows gain the run's number, the given ``attributes``, and its ``_start`` and ``_end`` in microseconds.
+    Joined rows gain the run's number, its attributes, and its ``_start`` and ``_end`` in microseconds.
     """
 
-    def __init__(self, runs: DataFrame, attributes: Sequence[str] = ()):
-        self._periods = runs.where(F.col(RUN_START).isNotNull()).select(
+    periods: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, runs: DataFrame, attributes: Sequence[str] = ()) -> "RunPeriods":
+        periods = runs.where(F.col(RUN_START).isNotNull()).select(
             *RUN_KEY, *attributes, F.unix_micros(RUN_START).alias("_start"), micros_or_never(RUN_END).alias("_end")
         )
-        self._small = fits_broadcast(self._periods, [WELL])
+        return cls(periods, fits_broadcast(periods, [WELL]))
+
+    def only(self, runs: DataFrame) -> "RunPeriods":
+        """The periods of the runs whose key appears in ``runs``."""
+        return RunPeriods(join_on(self.periods, runs.select(*RUN_KEY), RUN_KEY, "left_semi"), self.is_small)
 
-    def pair(self, readings: DataFrame) -> DataFrame:
+    def with_spans(self, spans: DataFrame) -> "RunPeriods":
+        """The periods of the runs in ``spans``, whose three numbers then reach the readings in the same join."""
+        return RunPeriods(join_on(self.periods, spans, RUN_KEY), self.is_small)
+
+    def pair(self, readings: DataFrame, how: str = "inner") -> DataFrame:
         """Each reading once for every run row that covers it."""
-        return self._join(readings, self._periods, F.unix_micros(TIME))
+        return self._join(readings, self.periods, F.unix_micros(TIME), how)
 
     def assign(self, readings: DataFrame) -> DataFrame:
         """Each reading once for every distinct run that covers it, however many rows describe that run."""
-        bounds = {"_start": "start", "_end": "end"}
-        disjoint = without_overlap(self._periods.withColumnsRenamed(bounds).where("start <= end"), RUN_KEY)
-        periods = disjoint.withColumnsRenamed({new: old for old, new in bounds.items()})
+        intervals = self.periods.withColumnsRenamed({"_start": "start", "_end": "end"}).where("start <= end")
+        disjoint = without_overlap(intervals, RUN_KEY, small=self.is_small)
+        periods = disjoint.withColumnsRenamed({"start": "_start", "end": "_end"})
         return self._join(readings, periods, F.unix_micros(TIME))
 
     def spans(self, readings: DataFrame) -> DataFrame:
         """Each run's first and last paired instant and its number of pairs; only wells and times are read."""
         return series_spans(self.pair(readings.select(WELL, TIME)), RUN_KEY, TIME)
 
-    def pair_with_spans(self, readings: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-        """Like ``pair`` for the runs in ``spans``, whose columns reach the readings in the same join."""
-        return self._join(readings, join_on(self._periods, spans, RUN_KEY), F.unix_micros(TIME), how)
-
     def contain(self, stoppages: DataFrame) -> DataFrame:
         """Each stoppage once for every run row that starts no later and ends no earlier than it does."""
         began, ended = F.unix_micros(STOP_START), micros_or_never(STOP_END)
-        ends_in_time = ended <= F.col("_end")
-        forward = self._join(stoppages.where(began <= ended), self._periods, began).where(ends_in_time)
-        # A report that ends before it starts can match a run that was over when it began, so no slice bounds it.
-        matches = (began >= F.col("_start")) & ends_in_time
-        return forward.unionByName(join_on(stoppages.where(began > ended), self._periods, [WELL], condition=matches))
+        contains = (began >= F.col("_start")) & (ended <= F.col("_end"))
+        if self.is_small:
+            return stoppages.join(F.broadcast(self.periods), WELL).where(contains)
+        forward = self._join(stoppages.where(began <= ended), self.periods, began)
+        # A report that ends before it starts can match a run that was over when it began, so no day bounds it.
+        backward = stoppages.where(began > ended).join(self.periods, WELL)
+        return forward.unionByName(backward).where(contains)
 
     def _join(self, facts: DataFrame, periods: DataFrame, at: Column, how: str = "inner") -> DataFrame:
-        return interval_join(facts, periods, [WELL], at, F.col("_start"), F.col("_end"), how=how, small=self._small)
+        return interval_join(facts, periods, [WELL], at, F.col("_start"), F.col("_end"), how=how, small=self.is_small)

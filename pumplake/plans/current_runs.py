@@ -1,5 +1,7 @@
 """One current row per pump run, kept by upserting every delivered runs file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,35 +10,41 @@ from pumplake.sources.csv_files import sound_files, typed_records
 from pumplake.sources.deliveries import RUN_FILES
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
-from pumplake.sources.table import Table
+from pumplake.sources.table import Table, by_hash
 
 CURRENT_RUNS = "equipos_actuales"
 UNNUMBERED_RUNS = "equipos_sin_numero"
 
+# Where a row came from, in the order that makes one row newer than another. Null for rows taken from bronze.
+VERSION = {"arrived_at": "timestamp_ltz", "delivery_id": "long", "record": "int"}
+
+_BRONZE_PREFERENCE = [RUN_START, RUN_END, "modelo_bomba", "marca_bomba", "modelo_motor"]
+
 
 def current_runs(lake: Lake) -> Table:
-    return lake.silver(CURRENT_RUNS, lake.by_well())
+    return lake.silver(CURRENT_RUNS, by_hash(WELL))
 
 
 def initialize(lake: Lake, runs: DataFrame) -> None:
-    """Write the keyed table from bronze, where each run's latest-starting row wins, and quarantine the rest."""
-    rows = runs.select(*RUN_COLUMNS, F.lit(None).cast("long").alias("delivery_id"))
-    preference = [RUN_START, RUN_END, "modelo_bomba", "marca_bomba", "modelo_motor"]
-    current_runs(lake).overwrite(_greatest_per_run(rows, preference))
-    unnumbered = rows.where(F.col(RUN_NUMBER).isNull()).withColumn("record", F.lit(None).cast("int"))
-    lake.silver(UNNUMBERED_RUNS).overwrite(unnumbered)
+    """Write the keyed table from bronze, where a run's latest-starting row wins. Unnumbered rows are set aside."""
+    rows = runs.select(*RUN_COLUMNS, *[F.lit(None).cast(kind).alias(name) for name, kind in VERSION.items()])
+    current_runs(lake).overwrite(_greatest_per_run(rows, _BRONZE_PREFERENCE))
+    lake.silver(UNNUMBERED_RUNS).overwrite(rows.where(F.col(RUN_NUMBER).isNull()))
 
 
 def apply_deliveries(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) -> None:
-    """Upsert the records of all sound runs files. A run's last record, in order of arrival, replaces its row."""
+    """Upsert the records of all sound runs files. A run's last record, in order of arrival, replaces its row.
+
+    Rows keep their version, so applying old deliveries again never undoes newer ones.
+    """
     files = sound_files(deliveries, [RUN_FILES], field)
     typed = typed_records(files, RUN_FILES, [WELL, "arrived_at", "delivery_id"]).withColumnRenamed("_record", "record")
-    records = materialize(typed, "run-records")
-    current_runs(lake).upsert(_greatest_per_run(records, ["arrived_at", "delivery_id", "record"]), RUN_KEY)
-    unnumbered = records.where(F.col(RUN_NUMBER).isNull()).select(*RUN_COLUMNS, "delivery_id", "record")
-    lake.silver(UNNUMBERED_RUNS).insert_missing(unnumbered, ["delivery_id", "record"])
+    records = materialize(typed.select(*RUN_COLUMNS, *VERSION), "run-records")
+    current_runs(lake).merge(records, lambda rows: _greatest_per_run(rows, list(VERSION)))
+    lake.silver(UNNUMBERED_RUNS).insert_missing(records.where(F.col(RUN_NUMBER).isNull()), ["delivery_id", "record"])
+    current_runs(lake).publish()
 
 
-def _greatest_per_run(rows: DataFrame, order: list[str]) -> DataFrame:
-    winner = F.max_by(F.struct(*RUN_COLUMNS, "delivery_id"), F.struct(*order))
+def _greatest_per_run(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    winner = F.max_by(F.struct(*rows.columns), F.struct(*order))
     return rows.where(F.col(RUN_NUMBER).isNotNull()).groupBy(*RUN_KEY).agg(winner.alias("row")).select("row.*")

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumplake.functions.clock import local_day, wall_clock
+from pumplake.functions.clock import local_day, utc_day, wall_clock
 from pumplake.functions.columns import delivered_name, named
 from pumplake.functions.formatting import decimal_text
 from pumplake.operators.joins import lookup_join
 from pumplake.operators.quality import not_null_results, unique_result
-from pumplake.operators.reshape import aggregate_sensors, stack
+from pumplake.operators.reshape import aggregate_sensors, sensor_names
 from pumplake.schema import (
     FIELD_ZONE,
     GOLD_COVERAGE,
@@ -40,14 +40,10 @@ def valid_share(valid: Column, total: Column) -> Column:
 
 def column_coverage(silver: DataFrame) -> DataFrame:
     """Rows, non-null rows and their ratio, for every run and every column besides the run's key."""
-    counts = aggregate_sensors(
-        silver.withColumnRenamed(TIME, "_time"),
-        RUN_KEY,
-        ["_time", *sensor_columns(silver)],
-        lambda name: {"total_registros": F.count("*"), "registros_validos": F.count(named(name))},
-    )
+    columns = [TIME, *sensor_columns(silver)]
+    counts = aggregate_sensors(silver, RUN_KEY, columns, total_registros="count(*)", registros_validos="count({value})")
     share = valid_share(F.col("registros_validos"), F.col("total_registros"))
-    return counts.replace("_time", TIME_AS_SENSOR, "sensor").withColumn("porcentaje_valido", share)
+    return counts.replace(TIME, TIME_AS_SENSOR, "sensor").withColumn("porcentaje_valido", share)
 
 
 def sensor_coverage(silver: DataFrame, threshold: float = MIN_VALID_SHARE) -> DataFrame:
@@ -58,16 +54,11 @@ def sensor_coverage(silver: DataFrame, threshold: float = MIN_VALID_SHARE) -> Da
 def covered_readings(silver: DataFrame, coverage: DataFrame) -> DataFrame:
     """The values that go into documents, one row each: those of numbered runs' well-covered sensors."""
     sensors = sensor_columns(silver)
+    rows = silver.select(*RUN_KEY, TIME, utc_day(TIME).alias("fecha"), _values(sensors))
     return (
-        stack(
-            _flag_covered(silver, coverage, sensors),
-            [*RUN_KEY, TIME],
-            sensors,
-            lambda sensor: {"valor": named(sensor), "_covered": F.col(f"_covered{sensors.index(sensor)}")},
-            empty={"valor": "double", "_covered": "boolean"},
-        )
-        .where("_covered")
-        .drop("_covered")
+        _with_covered(rows, coverage, sensors)
+        .selectExpr(*RUN_KEY, TIME, "inline(arrays_zip(covered, values)) AS (sensor, valor)")
+        .where("sensor IS NOT NULL")
     )
 
 
@@ -77,41 +68,36 @@ def document_id(day: Column) -> Column:
     return F.concat(WELL, F.lit("-"), F.col(RUN_NUMBER).cast("string"), F.lit("-"), digits)
 
 
+def reading_line(clock: Column, sensor: Column, value: Column) -> Column:
+    """One line of a document, like ``2022-03-08 14:20 | corriente: 41.0``; null without a sensor."""
+    return F.when(sensor.isNotNull(), F.concat(clock, F.lit(" | "), sensor, F.lit(": "), decimal_text(value)))
+
+
 def daily_documents(silver: DataFrame, coverage: DataFrame, zone: str = FIELD_ZONE) -> DataFrame:
-    """One document per numbered run and local day, with lines like ``2022-03-08 14:20 | corriente: 41.0``.
+    """One document per numbered run and local day, with a line per silver row and well-covered sensor.
 
-    Lines are ordered by instant, sensor and text. Rows are shuffled once, as numbers, and become text only in
-    the task that assembles their document.
+    Lines are ordered by instant, sensor and text. A day's rows are shuffled once, as numbers, and meet the
+    coverage as one row. They become text, ten times as large, only on their way to the output.
     """
-    sensors = sorted(sensor_columns(silver), key=delivered_name)
-    document = ["_day", *RUN_KEY]
-    same_instant = Window.partitionBy(*document).orderBy(TIME)
-    rows = (
-        _flag_covered(silver, coverage, sensors)
-        .withColumn("_day", local_day(TIME, zone))
-        .withColumn("_tied", F.col(TIME).isin(F.lag(TIME).over(same_instant), F.lead(TIME).over(same_instant)))
-        .withColumn("_clock", wall_clock(TIME, zone))
-    )
-    lines = [
-        F.when(F.col(f"_covered{index}"), F.concat("_clock", F.lit(f" | {delivered_name(name)}: "), decimal_text(name)))
-        for index, name in enumerate(sensors)
-    ]
-    # A row's lines stay together as one piece, unless rows of the same instant have to interleave by sensor.
-    pieces = rows.select(*document, TIME, "_tied", F.array(*lines).cast("array<string>").alias("lines")).selectExpr(
-        *document, TIME, "posexplode(if(_tied, lines, array(concat_ws('\\n', lines)))) AS (place, text)"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(TIME, "place", "text")))
-    return (
-        pieces.groupBy(*document)
-        .agg(F.concat_ws("\n", in_order["text"]).alias("content"))
-        .select(document_id(F.col("_day")).alias("id"), "content", *RUN_KEY, F.col("_day").alias("fecha"))
+    sensors = sensor_columns(silver)
+    row = F.struct(F.col(TIME).alias("at"), wall_clock(TIME, zone).alias("clock"), _values(sensors))
+    days = silver.groupBy(*RUN_KEY, local_day(TIME, zone).alias("fecha")).agg(F.collect_list(row).alias("rows"))
+
+    def sortable_lines(row: Column) -> Column:
+        def sortable(value: Column, place: Column) -> Column:
+            return F.struct(row["at"], place, reading_line(row["clock"], F.get("covered", place), value).alias("line"))
+
+        return F.transform(row["values"], sortable)
+
+    lines = F.sort_array(F.flatten(F.transform("rows", sortable_lines)))["line"]
+    return _with_covered(days, coverage, sensors).select(
+        document_id(F.col("fecha")).alias("id"), F.concat_ws("\n", lines).alias("content"), *RUN_KEY, "fecha"
     )
 
 
 def line_count(content: Column | str) -> Column:
     """The number of lines in a document."""
-    without_breaks = F.replace(content, F.lit("\n"), F.lit(""))
-    return (F.octet_length(content) - F.octet_length(without_breaks) + 1).cast("long")
+    return F.array_size(F.split(content, "\n")).cast("long")
 
 
 def run_tests(silver: DataFrame, coverage: DataFrame, documents: DataFrame) -> DataFrame:
@@ -131,7 +117,7 @@ def write_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the coverage table and then the documents, which depend on it; return both as stored."""
     coverage = lake.gold(GOLD_COVERAGE).create_or_replace(sensor_coverage(silver, threshold))
-    return coverage, lake.gold(GOLD_DOCUMENTS).create_or_replace(daily_documents(silver, coverage, zone))
+    return coverage, lake.documents().create_or_replace(daily_documents(silver, coverage, zone))
 
 
 def build(lake: Lake, zone: str = FIELD_ZONE, threshold: float = MIN_VALID_SHARE) -> DataFrame:
@@ -141,10 +127,13 @@ def build(lake: Lake, zone: str = FIELD_ZONE, threshold: float = MIN_VALID_SHARE
     return lake.gold(TEST_RESULTS).create_or_replace(run_tests(silver, coverage, documents))
 
 
-def _flag_covered(silver: DataFrame, coverage: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """The rows of numbered runs with a well-covered sensor, and a flag ``_covered<i>`` for each of ``sensors``."""
-    names = [delivered_name(sensor) for sensor in sensors]
-    listed = coverage.where(F.col(RUN_NUMBER).isNotNull() & F.col("sensor").isin(names))
-    flags = [F.bool_or(F.col("sensor") == name).alias(f"_covered{index}") for index, name in enumerate(names)]
-    per_run = listed.groupBy(*RUN_KEY).agg(*flags) if flags else listed.select(*RUN_KEY)
-    return lookup_join(silver, per_run, RUN_KEY, F.unix_micros(TIME))
+def _values(sensors: Sequence[str]) -> Column:
+    return F.array(*map(named, sensors)).cast("array<double>").alias("values")
+
+
+def _with_covered(days: DataFrame, coverage: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The rows of numbered runs with a well-covered sensor. ``covered`` has each sensor's name, or null if not."""
+    listed = coverage.where(F.col("sensor").isin([delivered_name(sensor) for sensor in sensors]))
+    per_run = listed.groupBy(*RUN_KEY).agg(F.collect_set("sensor").alias("listed"))
+    covered = F.transform(sensor_names(sensors), lambda name: F.when(F.array_contains("listed", name), name))
+    return lookup_join(days, per_run.select(*RUN_KEY, covered.alias("covered")), RUN_KEY, spread_by="fecha")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from pumplake.plans import bronze, gold, silver
-from pumplake.schema import FIELD_NAME, FIELD_ZONE, GOLD_DOCUMENTS
+from pumplake.schema import FIELD_NAME, FIELD_ZONE
 from pumplake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -29,4 +29,4 @@ def run(lake: Lake, drop_folder: str, as_of: datetime, zone: str = FIELD_ZONE, f
     tests = gold.build(lake, zone)
     for test in tests.where("NOT passed").collect():
         log.warning("%s.%s fails %s: %d failures", test.table_name, test.column_name, test.test_name, test.failures)
-    return RunReport(deliveries, tests, lake.gold(GOLD_DOCUMENTS).published())
+    return RunReport(deliveries, tests, lake.documents().published())

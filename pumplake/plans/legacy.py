@@ -113,6 +113,7 @@ def _parse_once(envelopes: DataFrame) -> DataFrame:
 
 def _as_readings(parsed: DataFrame, table: Table) -> DataFrame:
     """Parsed envelopes as wide rows for ``table``, with a column for every sensor that they name."""
-    names = [*STANDARD_SENSORS, *distinct_names(parsed.select(F.explode(F.map_keys("sensors"))))]
+    found = distinct_names(parsed.select(F.explode(F.map_keys("sensors"))))
+    names = [*STANDARD_SENSORS, *[name for (name,) in found]]
     columns = {name: column for name, (column, _) in extra_columns(table, READING_FILES, names).items()}
     return parsed.select(WELL, TIME, *sensor_values(columns), *LINEAGE)

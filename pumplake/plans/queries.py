@@ -6,7 +6,7 @@ Jobs that write do so in a new scratch lake and answer from what they stored. Th
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import SECOND, periods
@@ -18,12 +18,9 @@ from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import (
     FIELD_ZONE,
     GOLD_COVERAGE,
-    GOLD_DOCUMENTS,
     LEDGER,
-    READINGS,
     RUN_COLUMNS,
     RUN_KEY,
-    RUNS,
     SILVER_CATALOG,
     SILVER_READINGS,
     SILVER_RUNS,
@@ -37,35 +34,60 @@ from pumplake.schema import (
     sensor_columns,
 )
 from pumplake.session import concurrently
-from pumplake.sources.database import Database
-from pumplake.sources.deliveries import FAMILIES, READING_FILES, RUN_FILES, STOPPAGE_FILES, Family
+from pumplake.sources.database import open_database
+from pumplake.sources.deliveries import FAMILIES, READING_FILES, RUN_FILES, STOPPAGE_FILES, Family, identify
 from pumplake.sources.lake import Lake
-from pumplake.sources.snapshot import DELIVERIES, SNAPSHOT_AS_OF, Snapshot
+from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
+
+
+def scan_file_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An inventory of the drop folder: the bronze table and well that each delivery's name points to.
+
+    Both are null for a stray file. No file is opened.
+    """
+    return identify(Snapshot(spark, data_dir).deliveries).drop("csv_text")
+
+
+def new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily load: the deliveries that it would open, with their size.
+
+    These are the newest deliveries of the valid names that the ledger does not know.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    waiting = bronze.triage(snapshot.deliveries, snapshot.ledger).where("outcome IS NULL")
+    size = F.octet_length("csv_text").cast("long").alias("size_bytes")
+    return waiting.select("delivery_id", "file_name", "bronze_table", WELL, "arrived_at", size)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily bronze load on top of the snapshot's lake: each delivery's outcome and rows loaded."""
+    """The daily bronze load: new CSV files go into three typed tables and the ledger.
+
+    One row per delivery, with its outcome and the rows loaded from it. See ``bronze.ingest`` for the outcomes.
+    """
     snapshot = Snapshot(spark, data_dir)
-    lake = bronze.restore(Lake.scratch(spark), snapshot)
-    return bronze.ingest(lake, snapshot.path(DELIVERIES)).select(*bronze.OUTCOME_COLUMNS)
+    return bronze.ingest(snapshot.branch(), snapshot.drop_folder).select(*bronze.OUTCOME_COLUMNS)
 
 
 def bronze_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new readings files as loaded: one row per record and per sensor in that file's own header."""
+    """Load the new readings files, whose sensor columns differ, into one wide table.
+
+    One row per record and per sensor in that file's own header, as read back from the table.
+    """
     staged, rows = _load_family(spark, data_dir, READING_FILES)
     headers = bronze.loaded_files(staged).select(F.col("file_name").alias("source_file"), "header")
-    values = to_long(rows.join(headers, "source_file"), ["source_file", WELL, TIME, "header"], sensor_columns(rows))
-    return values.where(F.array_contains("header", F.col("sensor"))).drop("header")
+    with_header = rows.join(headers.withColumnRenamed("header", "_header"), "source_file")
+    values = to_long(with_header, ["source_file", WELL, TIME, "_header"], sensor_columns(rows))
+    return values.where("array_contains(_header, sensor)").drop("_header")
 
 
 def bronze_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the new pump installation files as loaded."""
+    """Load the new pump installation files. One row per record, with both dates typed."""
     _, rows = _load_family(spark, data_dir, RUN_FILES)
     return rows.select("source_file", *RUN_COLUMNS)
 
 
 def bronze_ingest_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the new stoppage files as loaded."""
+    """Load the new stoppage files, whose quoted comments can span lines. One row per record."""
     _, rows = _load_family(spark, data_dir, STOPPAGE_FILES)
     return rows.select(
         "source_file", WELL, "categoria_principal", "categoria_secundaria", STOP_START, STOP_END, "comentario"
@@ -73,70 +95,72 @@ def bronze_ingest_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: a load stops before it reaches the ledger and is run again. Rows and entries per file."""
+    """A recovery drill: a load stops before it reaches the ledger, and is run again from the stored lake alone.
+
+    One row per file name with its stored rows and ledger entries, which show that nothing was lost or doubled.
+    """
     snapshot = Snapshot(spark, data_dir)
-    interrupted = bronze.restore(Lake.scratch(spark), snapshot)
-    bronze.write_rows(interrupted, bronze.stage_newest(interrupted, snapshot.deliveries))
+    interrupted = snapshot.branch()
+    entries = interrupted.bronze(LEDGER).overwrite(snapshot.ledger)
+    bronze.write_rows(interrupted, bronze.stage(bronze.triage(snapshot.deliveries, entries)))
 
-    lake = Lake(spark, interrupted.root, interrupted.namespace)
-    outcomes = bronze.ingest(lake, snapshot.path(DELIVERIES))
+    lake = Lake(spark, interrupted.root, namespace=interrupted.namespace)
+    outcomes = bronze.ingest(lake, snapshot.drop_folder)
     evidence = [
-        *[lake.bronze(each.table).published().selectExpr("source_file", "'row'") for each in FAMILIES],
-        lake.bronze(LEDGER).published().selectExpr("file_name", "'entry'"),
+        lake.bronze(LEDGER).published().selectExpr("file_name", "'entry' AS kind"),
         bronze.loaded_files(outcomes).selectExpr("file_name", "'load'"),
+        *[lake.bronze(each.table).published().selectExpr("source_file", "'row'") for each in FAMILIES],
     ]
-    kind = F.col("kind")
     return (
         reduce(DataFrame.union, evidence)
-        .toDF("file_name", "kind")
         .groupBy("file_name")
         .agg(
-            F.count_if(kind == "row").alias("bronze_rows"),
-            F.count_if(kind == "entry").alias("ledger_entries"),
-            F.bool_or(kind == "load").alias("newly_loaded"),
+            F.expr("count_if(kind = 'row') AS bronze_rows"),
+            F.expr("count_if(kind = 'entry') AS ledger_entries"),
+            F.expr("bool_or(kind = 'load') AS newly_loaded"),
         )
     )
 
 
 def bronze_reingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake after re-delivered exports replace their earlier rows: what became of each file."""
+    """Reload re-delivered exports, each in place of its earlier rows, whether or not the ledger knows it.
+
+    One row per file in bronze afterwards: whether it was 'kept', 'replaced' or 'added', its rows and their dates.
+    """
     snapshot = Snapshot(spark, data_dir)
-    lake = bronze.restore(Lake.scratch(spark), snapshot)
-    outcomes = bronze.ingest(lake, snapshot.path(DELIVERIES), reload=True)
-
-    def file_times(rows: DataFrame, family: Family) -> DataFrame:
-        return rows.select(F.lit(family.table).alias("bronze_table"), "source_file", F.col(family.time_column).alias("at"))
-
-    file = ["bronze_table", "source_file"]
-    now = reduce(DataFrame.union, [file_times(lake.bronze(each.table).published(), each) for each in FAMILIES])
-    earlier = reduce(DataFrame.union, [file_times(snapshot.read(each.table), each) for each in FAMILIES])
-    actions = (
-        bronze.loaded_files(outcomes)
-        .select("bronze_table", F.col("file_name").alias("source_file"))
-        .join(earlier.select(*file, F.lit("replaced").alias("action")).distinct(), file, "left")
-        .fillna({"action": "added"})
-    )
+    lake, file = snapshot.branch(), ["bronze_table", "source_file"]
+
+    def stored_rows() -> DataFrame:
+        tables = [
+            lake.bronze(each.table).read().select(F.lit(each.table), "source_file", each.time_column)
+            for each in FAMILIES
+        ]
+        return reduce(DataFrame.union, tables).toDF(*file, "at")
+
+    earlier = stored_rows().select(*file, F.lit("replaced").alias("action")).distinct()
+    loaded = bronze.loaded_files(bronze.ingest(lake, snapshot.drop_folder, reload=True))
+    actions = loaded.select("bronze_table", "file_name").toDF(*file).join(earlier, file, "left").fillna("added")
     figures = {
         "row_count": F.count("*"),
         "dated_rows": F.count("at"),
         "first_time": F.min("at"),
         "last_time": F.max("at"),
     }
-    files = now.groupBy(*file).agg(*[value.alias(name) for name, value in figures.items()])
+    files = stored_rows().groupBy(*file).agg(*[value.alias(name) for name, value in figures.items()])
     return files.join(actions, file, "left").fillna({"action": "kept"}).select(*file, "action", *figures)
 
 
 def lakehouse_end_to_end(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF, zone: str = FIELD_ZONE
 ) -> DataFrame:
-    """The documents that the drop folder alone yields in an empty lake."""
-    report = lakehouse.run(Lake.scratch(spark), Snapshot(spark, data_dir).path(DELIVERIES), as_of, zone)
+    """Build a whole lake from the drop folder alone: bronze, silver and tested gold. One row per document."""
+    report = lakehouse.run(Lake.scratch(spark), Snapshot(spark, data_dir).drop_folder, as_of, zone)
     return report.documents.select("id", *RUN_KEY, "fecha", gold.line_count("content").alias("line_count"), "content")
 
 
 def silver_build(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """The daily silver job: rows and distinct runs per published table and well."""
-    tables = silver.build(bronze.mount(Lake.scratch(spark), Snapshot(spark, data_dir)), as_of)
+    """The daily silver job: rebuild and publish all five tables. Rows and distinct runs per table and well."""
+    tables = silver.build(Snapshot(spark, data_dir).branch(), as_of)
     wells = tables.pop(SILVER_WELLS).select(F.lit(SILVER_WELLS), WELL, F.lit(1), "cantidad_equipos")
     keys = [table.select(F.lit(name).alias("silver_table"), *RUN_KEY) for name, table in tables.items()]
     per_run = reduce(DataFrame.union, keys).groupBy("silver_table", *RUN_KEY).count()
@@ -147,53 +171,60 @@ def silver_build(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_
 
 
 def silver_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's readings on a 10-minute grid, with the gaps interpolated."""
+    """Each pump run's readings on a 10-minute grid from its first reading, with the gaps interpolated.
+
+    Readings off the grid or outside every run are left out, and so are runs with a single reading.
+    """
     return _store_silver_readings(Lake.scratch(spark), Snapshot(spark, data_dir))
 
 
+def resample_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver grid before interpolation: every value is a measured one, and an empty grid point is all null."""
+    return _run_series(Snapshot(spark, data_dir)).grid().resampled()
+
+
 def silver_runs(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Each pump installation with its status."""
+    """Each pump installation, marked 'activo' unless it ended by ``as_of``."""
     runs = silver.runs_with_status(Snapshot(spark, data_dir).runs, as_of)
     return Lake.scratch(spark).silver(SILVER_RUNS).overwrite(runs)
 
 
 def silver_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stoppage with the run that wholly contains it."""
-    snapshot = Snapshot(spark, data_dir)
-    stoppages = silver.stoppages_by_run(snapshot.stoppages, snapshot.runs)
-    return Lake.scratch(spark).silver(SILVER_STOPPAGES).overwrite(stoppages)
+    """Each stoppage under its published column names, once for every run that wholly contains it."""
+    return Lake.scratch(spark).silver(SILVER_STOPPAGES).overwrite(_stoppages_by_run(Snapshot(spark, data_dir)))
 
 
 def silver_wells(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Each well's latest run, status and number of pumps."""
+    """One row per well: the dates and status of its latest run, and how many pumps it has had."""
     wells = silver.well_summary(Snapshot(spark, data_dir).runs, as_of)
     return Lake.scratch(spark).silver(SILVER_WELLS).overwrite(wells)
 
 
 def silver_sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors of every run that has silver readings."""
-    snapshot = Snapshot(spark, data_dir)
-    catalog = silver.sensor_catalog(snapshot.readings, snapshot.runs)
-    return Lake.scratch(spark).silver(SILVER_CATALOG).overwrite(catalog)
+    """Every sensor of the readings table, listed for each run that has silver readings."""
+    return Lake.scratch(spark).silver(SILVER_CATALOG).overwrite(_run_series(Snapshot(spark, data_dir)).catalog())
 
 
 def silver_database_load(
     spark: SparkSession, data_dir: str, url: str | None = None, as_of: datetime = SNAPSHOT_AS_OF
 ) -> DataFrame:
-    """Silver appended to the database at the JDBC ``url``: rows loaded and held back per table and well.
+    """Append silver to a SQL database with primary keys. Rows loaded and held back, per table and well.
 
-    The address defaults to the setting ``spark.pumplake.jdbc.url``. Without one, a local session uses an
-    embedded database.
+    See ``open_database`` for what happens without a JDBC ``url``.
     """
-    url = url or spark.conf.get("spark.pumplake.jdbc.url", None)
-    database = Database(spark, url) if url else Database.embedded(spark)
-    lake = bronze.mount(Lake.scratch(spark), Snapshot(spark, data_dir))
-    return export.load_database(lake, silver.build(lake, as_of), database)
+    lake = Snapshot(spark, data_dir).branch()
+    with open_database(spark, url) as database:
+        silver.build(lake, as_of)
+        return export.load_database(lake, database)
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver readings per run after delivered files are reloaded and only their wells are recomputed."""
-    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    """Reload the delivered files and recompute the silver readings of their wells only.
+
+    One row per run in the table afterwards, with its rows, span, mean temperature and whether it was refreshed.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.branch(refreshable=True)
     wells, _ = concurrently(spark, lambda step: step(lake, snapshot), [_reload_bronze, _store_silver_readings])
     refresh.refresh_readings(lake, wells)
     runs = (
@@ -210,92 +241,112 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.join(wells.withColumn("refreshed", F.lit(True)), WELL, "left").fillna({"refreshed": False})
 
 
+def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of valid silver values of every run and sensor, without a threshold, as a basis for choosing one."""
+    return gold.column_coverage(_interpolated(Snapshot(spark, data_dir)))
+
+
 def gold_sensor_coverage(spark: SparkSession, data_dir: str, threshold: float = gold.MIN_VALID_SHARE) -> DataFrame:
-    """The sensors of each run with enough valid values after interpolation."""
-    snapshot = Snapshot(spark, data_dir)
-    coverage = gold.sensor_coverage(silver.interpolated_readings(snapshot.readings, snapshot.runs), threshold)
+    """The sensors of each pump run that have at least 90% valid values after interpolation."""
+    coverage = gold.sensor_coverage(_interpolated(Snapshot(spark, data_dir)), threshold)
     return Lake.scratch(spark).gold(GOLD_COVERAGE).create_or_replace(coverage)
 
 
+def covered_readings(spark: SparkSession, data_dir: str, threshold: float = gold.MIN_VALID_SHARE) -> DataFrame:
+    """The values behind the documents as numbers: one row per silver value of a well-covered sensor."""
+    lake = Lake.scratch(spark)
+    readings = _store_silver_readings(lake, Snapshot(spark, data_dir))
+    coverage = lake.gold(GOLD_COVERAGE).overwrite(gold.sensor_coverage(readings, threshold))
+    return gold.covered_readings(readings, coverage)
+
+
 def gold_document_chunks(spark: SparkSession, data_dir: str, zone: str = FIELD_ZONE) -> DataFrame:
-    """One text document per run and local day."""
+    """One text document per pump run and local day, listing its well-covered sensors' values, ready for search."""
     return store_documents(Lake.scratch(spark), Snapshot(spark, data_dir), zone)
 
 
 def gold_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold job: the results of its eleven data tests."""
+    """The gold job: build coverage and documents from silver, then test the stored tables. One row per test."""
     lake = Lake.scratch(spark)
     _store_silver_readings(lake, Snapshot(spark, data_dir))
     return gold.build(lake)
 
 
 def gold_documents_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a search index must do with each document after the delivered files are reloaded."""
-    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    """Reload the delivered files and merge their wells' rebuilt documents into the gold table.
+
+    One row per old or new document, with what a search index must do: 'insert', 'update', 'delete' or 'keep'.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.branch(refreshable=True)
     wells, _ = concurrently(spark, lambda step: step(lake, snapshot), [_reload_bronze, store_documents])
-    refresh.refresh_readings(lake, wells)
-    changes = refresh.merge_documents(lake, wells)
+    changes = refresh.merge_documents(lake, wells, refresh.refresh_readings(lake, wells))
 
     identity = ["id", *RUN_KEY, "fecha"]
-    merged = lake.gold(GOLD_DOCUMENTS).published().select(*identity, gold.line_count("content").alias("new_lines"))
-    unchanged = F.col("action").isNull()
-    return merged.join(changes.drop("content"), identity, "full").select(
+    merged = lake.documents().published().select(*identity, gold.line_count("content").alias("new_lines"))
+    return merged.join(changes.drop("content"), identity, "full").selectExpr(
         *identity,
-        F.coalesce("action", F.lit("keep")).alias("action"),
-        F.when(unchanged, F.col("new_lines")).otherwise(F.col("old_lines")).alias("old_lines"),
+        "coalesce(action, 'keep') AS action",
+        "if(action IS NULL, new_lines, old_lines) AS old_lines",
         "new_lines",
     )
 
 
 def readings_in_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw reading with its run, the pump's model and the run's age, without resampling."""
+    """Every raw reading with its run, the pump's model and the run's age.
+
+    Nothing is resampled, so the off-grid and high-frequency readings that silver discards stay usable.
+    """
     snapshot = Snapshot(spark, data_dir)
-    pairs = RunPeriods(snapshot.runs, ["modelo_bomba"]).pair(snapshot.readings)
+    pairs = RunPeriods.of(snapshot.runs, ["modelo_bomba"]).pair(snapshot.readings)
     age = periods(F.unix_micros(TIME) - F.col("_start"), SECOND)
     sensors = map(named, sensor_columns(snapshot.readings))
     return pairs.select(*RUN_KEY, "modelo_bomba", TIME, age.alias("run_age_seconds"), *sensors)
 
 
 def readings_long_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver readings with one row per sensor value, nulls included."""
-    snapshot = Snapshot(spark, data_dir)
-    readings = silver.interpolated_readings(snapshot.readings, snapshot.runs)
+    """The silver readings with one row per sensor value, nulls included, for tools that need fixed columns."""
+    readings = _interpolated(Snapshot(spark, data_dir))
     return to_long(readings, [*RUN_KEY, TIME], sensor_columns(readings))
 
 
 def readings_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze readings in the older store's shape: lineage plus one JSON payload."""
+    """Export the bronze readings in the older store's shape: lineage plus the reading as one JSON payload."""
     envelopes = legacy.to_envelopes(Snapshot(spark, data_dir).readings)
     return Lake.scratch(spark).bronze(legacy.ENVELOPES).overwrite(envelopes)
 
 
 def legacy_readings_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row of the older store with its status and, if it is usable, its typed reading."""
+    """Turn the older store's JSON readings into typed columns, and quarantine the rows that cannot be used.
+
+    One row per stored row, with its status and, if that is 'ok', its standard sensors and how many others it has.
+    """
     parsed = legacy.migrate(Lake.scratch(spark), Snapshot(spark, data_dir).legacy_readings)
     others = F.array_size(F.array_except(F.map_keys("sensors"), F.lit(STANDARD_SENSORS)))
     return parsed.select("id_ingestion", WELL, "status", TIME, *_standard_values(), others.alias("other_sensors"))
 
 
 def legacy_readings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that only the older store had, as inserted into bronze."""
+    """Add to bronze the readings that only the older store has, each in its latest correction.
+
+    One row per inserted reading, with the number of versions that it was chosen from.
+    """
     snapshot = Snapshot(spark, data_dir)
-    lake = bronze.restore(Lake.scratch(spark), snapshot, [READINGS])
-    inserted = legacy.backfill(lake, snapshot.legacy_readings)
+    inserted = legacy.backfill(snapshot.branch(), snapshot.legacy_readings)
     return inserted.select(WELL, TIME, "id_ingestion", "versions", *_standard_values())
 
 
 def runs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every numbered run after all delivered runs files are applied."""
+    """One current row per numbered run after all delivered runs files are applied, with its last delivery."""
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
     current_runs.initialize(lake, snapshot.runs)
     current_runs.apply_deliveries(lake, snapshot.deliveries)
-    return current_runs.current_runs(lake).read()
+    return current_runs.current_runs(lake).read().select(*RUN_COLUMNS, "delivery_id")
 
 
 def stoppage_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver stoppages numbered from 1, as the database's primary key requires."""
-    snapshot = Snapshot(spark, data_dir)
-    return with_serial(silver.stoppages_by_run(snapshot.stoppages, snapshot.runs), export.STOPPAGE_ID)
+    """The silver stoppages numbered from 1 without gaps, as the database's primary key requires."""
+    return with_serial(_stoppages_by_run(Snapshot(spark, data_dir)), export.STOPPAGE_ID)
 
 
 def store_documents(lake: Lake, snapshot: Snapshot, zone: str = FIELD_ZONE) -> DataFrame:
@@ -304,21 +355,33 @@ def store_documents(lake: Lake, snapshot: Snapshot, zone: str = FIELD_ZONE) -> D
     return documents
 
 
+def _run_series(snapshot: Snapshot) -> silver.RunSeries:
+    return silver.RunSeries(snapshot.readings, RunPeriods.of(snapshot.runs))
+
+
+def _interpolated(snapshot: Snapshot) -> DataFrame:
+    return silver.interpolated_readings(snapshot.readings, snapshot.runs)
+
+
+def _stoppages_by_run(snapshot: Snapshot) -> DataFrame:
+    return silver.stoppages_by_run(snapshot.stoppages, RunPeriods.of(snapshot.runs))
+
+
 def _store_silver_readings(lake: Lake, snapshot: Snapshot) -> DataFrame:
-    return lake.silver(SILVER_READINGS).overwrite(silver.interpolated_readings(snapshot.readings, snapshot.runs))
+    return lake.silver(SILVER_READINGS).overwrite(_interpolated(snapshot))
 
 
 def _reload_bronze(lake: Lake, snapshot: Snapshot) -> DataFrame:
-    return refresh.reload_wells(bronze.restore(lake, snapshot, [READINGS, RUNS]), snapshot.deliveries)
+    return refresh.reload_wells(lake, snapshot.deliveries)
 
 
 def _load_family(spark: SparkSession, data_dir: str, family: Family) -> tuple[DataFrame, DataFrame]:
     """Load one family's new files into a lake that has only the ledger; return the staged files and their rows."""
     snapshot = Snapshot(spark, data_dir)
-    lake = bronze.restore(Lake.scratch(spark), snapshot, [LEDGER])
+    lake = snapshot.branch([LEDGER])
     staged = bronze.load(lake, snapshot.deliveries, families=[family])
     return staged, lake.bronze(family.table).published()
 
 
-def _standard_values() -> list:
+def _standard_values() -> list[Column]:
     return legacy.sensor_values({name: name for name in STANDARD_SENSORS})

@@ -1,7 +1,8 @@
 """Incremental upkeep: after files are reloaded, recompute only the wells that they belong to.
 
-A well's silver readings and documents depend on that well's bronze rows alone, so the result equals a full
-rebuild. A refresh keeps the stored table's sensors; new ones appear with the next full build.
+A well's silver readings and gold rows depend on that well's bronze rows alone, so the result equals a full
+rebuild. A refresh keeps the stored table's sensors; new ones appear with the next full build. In a lake that
+is not ``refreshable`` the result is the same, but the tables are rewritten as a whole.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pumplake.plans import bronze, gold, silver
 from pumplake.schema import (
     FIELD_NAME,
     FIELD_ZONE,
-    GOLD_DOCUMENTS,
+    GOLD_COVERAGE,
     READINGS,
     RUN_KEY,
     RUNS,
@@ -23,6 +24,7 @@ from pumplake.session import concurrently
 from pumplake.sources.deliveries import READING_FILES, RUN_FILES
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
+from pumplake.sources.table import Table
 
 DOCUMENT_CHANGES = "document_changes"
 
@@ -33,40 +35,48 @@ def reload_wells(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) ->
     return materialize(bronze.loaded_files(staged).select(WELL).distinct(), "reloaded-wells")
 
 
-def refresh_readings(lake: Lake, wells: DataFrame) -> None:
-    """Replace the silver readings of ``wells``. Runs that no longer qualify lose their rows."""
+def refresh_readings(lake: Lake, wells: DataFrame) -> DataFrame:
+    """Replace the silver readings of ``wells`` and return their new rows. Runs that no longer qualify lose theirs."""
     table = lake.silver(SILVER_READINGS)
     readings, runs = concurrently(lake.spark, lambda name: lake.bronze(name).read_matching(wells), [READINGS, RUNS])
-    table.replace(wells, silver.interpolated_readings(readings, runs, sensor_columns(table.read())))
-    table.publish()
+    rows = materialize(silver.interpolated_readings(readings, runs, sensor_columns(table.read())), "refreshed")
+    _replace(table, wells, rows)
+    return rows
 
 
 def merge_documents(
-    lake: Lake, wells: DataFrame, zone: str = FIELD_ZONE, threshold: float = gold.MIN_VALID_SHARE
+    lake: Lake, wells: DataFrame, readings: DataFrame, zone: str = FIELD_ZONE, threshold: float = gold.MIN_VALID_SHARE
 ) -> DataFrame:
-    """Rebuild the documents of ``wells`` from silver and merge them into the gold table by id.
+    """Rebuild the gold rows of ``wells`` from their silver ``readings``, merging the documents by id.
 
     Returns the stored table of changes for a search index: each inserted, updated or deleted document with its
     ``action``, its new ``content`` and its ``old_lines``.
     """
-    table = lake.gold(GOLD_DOCUMENTS)
-    readings = lake.silver(SILVER_READINGS).read_matching(wells)
     coverage = materialize(gold.sensor_coverage(readings, threshold), "coverage")
-    found = document_changes(table.read_matching(wells), gold.daily_documents(readings, coverage, zone))
-    changes = lake.gold(DOCUMENT_CHANGES).overwrite(found)
-    table.replace(changes.select("id"), changes.where("action != 'delete'").select("id", "content", *RUN_KEY, "fecha"))
-    concurrently(lake.spark, lambda name: lake.gold(name).publish(), [GOLD_DOCUMENTS, DOCUMENT_CHANGES])
+    found = document_changes(lake.documents().read_matching(wells), gold.daily_documents(readings, coverage, zone))
+    changes = lake.documents(DOCUMENT_CHANGES).create_or_replace(found)
+    written = changes.where("action != 'delete'").select("id", "content", *RUN_KEY, "fecha")
+    replacements = [(lake.gold(GOLD_COVERAGE), wells, coverage), (lake.documents(), changes.select("id"), written)]
+    concurrently(lake.spark, lambda replacement: _replace(*replacement), replacements)
     return changes
 
 
 def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """What turns the old documents into the new ones: an 'insert', 'update' or 'delete' per differing id."""
+    """What turns the old documents into the new ones: an 'insert', 'update' or 'delete' per differing id.
+
+    Old texts are reduced to a digest before the shuffle.
+    """
     identity = ["id", *RUN_KEY, "fecha"]
-    before, after = F.col("old_content"), F.col("content")
-    action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    digest = F.sha2("content", 256)
+    before = old.select(*identity, digest.alias("old_digest"), gold.line_count("content").alias("old_lines"))
+    action = F.when(F.col("old_digest").isNull(), "insert").when(F.col("content").isNull(), "delete")
     return (
-        old.withColumnRenamed("content", "old_content")
-        .join(new, identity, "full")
-        .where(~before.eqNullSafe(after))
-        .select(*identity, action.alias("action"), "content", gold.line_count(before).alias("old_lines"))
+        before.join(new, identity, "full")
+        .where(~F.col("old_digest").eqNullSafe(digest))
+        .select(*identity, action.otherwise("update").alias("action"), "content", "old_lines")
     )
+
+
+def _replace(table: Table, stale: DataFrame, rows: DataFrame) -> None:
+    table.replace(stale, rows, stored=True)
+    table.publish()

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import epoch_micros, micros_or_never
-from pumplake.functions.columns import delivered_name, named
+from pumplake.functions.columns import named
 from pumplake.operators.grid import GRID_STEP, Grid
+from pumplake.operators.reshape import sensor_names
 from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import (
     READINGS,
@@ -32,40 +33,35 @@ from pumplake.schema import (
 )
 from pumplake.session import concurrently
 from pumplake.sources.lake import Lake
-
-SILVER_TABLES = (SILVER_READINGS, SILVER_CATALOG, SILVER_RUNS, SILVER_STOPPAGES, SILVER_WELLS)
+from pumplake.sources.scratch import materialize
 
 # A run needs this many paired readings to become a series.
 MIN_SERIES_ROWS = 2
 
 
-def reading_grid(
-    readings: DataFrame, runs: DataFrame, sensors: Sequence[str] | None = None, step: int = GRID_STEP
-) -> Grid:
-    """The grid of every run with enough readings. Sensors are found in ``readings`` unless they are named."""
-    sensors = sorted(sensor_columns(readings) if sensors is None else sensors, key=delivered_name)
-    periods = RunPeriods(runs)
-    spans = periods.spans(readings).where(F.col("_span_rows") >= MIN_SERIES_ROWS)
-    pairs = periods.pair_with_spans(readings.select(WELL, TIME, *map(named, sensors)), spans)
-    return Grid(pairs, spans, RUN_KEY, TIME, sensors, step)
+class RunSeries:
+    """The runs with enough readings to form a time series, found once from wells and times alone."""
+
+    def __init__(self, readings: DataFrame, periods: RunPeriods):
+        self._readings, self._periods = readings, periods
+        self._spans = materialize(periods.spans(readings).where(F.col("_span_rows") >= MIN_SERIES_ROWS), "spans")
+
+    def grid(self, sensors: Sequence[str] | None = None, step: int = GRID_STEP) -> Grid:
+        """Every series on its grid. The sensors are those of the readings, never run attributes, unless named."""
+        sensors = sensor_columns(self._readings) if sensors is None else sensors
+        pairs = self._periods.with_spans(self._spans).pair(self._readings.select(WELL, TIME, *map(named, sensors)))
+        return Grid(pairs, self._spans, RUN_KEY, TIME, sensors, step)
+
+    def catalog(self) -> DataFrame:
+        """Every sensor of the readings table for every series, with or without values."""
+        return self._spans.select(*RUN_KEY, F.explode(sensor_names(sensor_columns(self._readings))).alias("sensor"))
 
 
 def interpolated_readings(
     readings: DataFrame, runs: DataFrame, sensors: Sequence[str] | None = None, step: int = GRID_STEP
 ) -> DataFrame:
     """Each run's readings on a regular grid from its first reading, with the gaps interpolated."""
-    return reading_grid(readings, runs, sensors, step).interpolated()
-
-
-def runs_with_series(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct runs that have silver readings, found without resampling anything."""
-    return RunPeriods(runs).spans(readings).where(F.col("_span_rows") >= MIN_SERIES_ROWS).select(*RUN_KEY)
-
-
-def sensor_catalog(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every sensor of the readings table for every run with silver readings, with or without values."""
-    names = F.lit([delivered_name(sensor) for sensor in sensor_columns(readings)]).cast("array<string>")
-    return runs_with_series(readings, runs).withColumn("sensor", F.explode(names))
+    return RunSeries(readings, RunPeriods.of(runs)).grid(sensors, step).interpolated()
 
 
 def run_status(end: Column | str, as_of: datetime) -> Column:
@@ -91,9 +87,9 @@ def standard_stoppages(stoppages: DataFrame) -> DataFrame:
     )
 
 
-def stoppages_by_run(stoppages: DataFrame, runs: DataFrame) -> DataFrame:
+def stoppages_by_run(stoppages: DataFrame, periods: RunPeriods) -> DataFrame:
     """Each stoppage with every run that wholly contains it. One that spans a pump change is dropped."""
-    contained = RunPeriods(runs).contain(standard_stoppages(stoppages))
+    contained = periods.contain(standard_stoppages(stoppages))
     return contained.select(*RUN_KEY, "tipo_evento", "descripcion", STOP_START, STOP_END, "comentario")
 
 
@@ -112,18 +108,24 @@ def well_summary(runs: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def tables(readings: DataFrame, runs: DataFrame, stoppages: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """The rows of the five silver tables by name, from the three bronze tables."""
+    periods = RunPeriods.of(runs)
+    series = RunSeries(readings, periods)
+    return {
+        SILVER_READINGS: series.grid().interpolated(),
+        SILVER_CATALOG: series.catalog(),
+        SILVER_RUNS: runs_with_status(runs, as_of),
+        SILVER_STOPPAGES: stoppages_by_run(stoppages, periods),
+        SILVER_WELLS: well_summary(runs, as_of),
+    }
+
+
 def build(lake: Lake, as_of: datetime) -> dict[str, DataFrame]:
     """Rebuild the five silver tables from all of bronze, publish them once all are written, and return them."""
-    readings, runs, stoppages = concurrently(
-        lake.spark, lambda name: lake.bronze(name).published(), [READINGS, RUNS, STOPPAGES]
-    )
-    definitions = {
-        SILVER_READINGS: lambda: interpolated_readings(readings, runs),
-        SILVER_CATALOG: lambda: sensor_catalog(readings, runs),
-        SILVER_RUNS: lambda: runs_with_status(runs, as_of),
-        SILVER_STOPPAGES: lambda: stoppages_by_run(stoppages, runs),
-        SILVER_WELLS: lambda: well_summary(runs, as_of),
-    }
-    concurrently(lake.spark, lambda name: lake.silver(name).overwrite(definitions[name]()), SILVER_TABLES)
-    concurrently(lake.spark, lambda name: lake.silver(name).publish(), SILVER_TABLES)
-    return {name: lake.silver(name).published() for name in SILVER_TABLES}
+    bronze = concurrently(lake.spark, lambda name: lake.bronze(name).published(), [READINGS, RUNS, STOPPAGES])
+    rows = tables(*bronze, as_of)
+    concurrently(lake.spark, lambda name: lake.silver(name).overwrite(rows[name]), rows)
+    for name in rows:
+        lake.silver(name).publish()
+    return {name: lake.silver(name).published() for name in rows}

@@ -7,6 +7,8 @@ time in a well (a *run*), *lecturas* are readings and *eventos* are stoppages.
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from pumplake.functions.columns import delivered_name
+
 FIELD_NAME = "CAMPO"
 FIELD_ZONE = "America/Mexico_City"
 
@@ -56,8 +58,5 @@ IDLE_CURRENT = 1.0
 
 def sensor_columns(readings: DataFrame) -> list[str]:
     """The sensors of a wide readings table, in name order: its numeric columns besides the run number."""
-    return sorted(
-        field.name
-        for field in readings.schema
-        if isinstance(field.dataType, NumericType) and field.name != RUN_NUMBER
-    )
+    numeric = [field.name for field in readings.schema if isinstance(field.dataType, NumericType)]
+    return sorted((name for name in numeric if name != RUN_NUMBER), key=delivered_name)

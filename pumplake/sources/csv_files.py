@@ -7,10 +7,10 @@ records afterwards. A single file must therefore fit in a task's memory.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pumplake.functions.parsing import is_integer, is_number, parse_instant
+from pumplake.functions.parsing import INTEGER, NUMBER, parse_instant
 from pumplake.schema import FIELD_NAME, READINGS, RUN_NUMBER, RUNS, WELL
 from pumplake.sources.deliveries import FAMILIES, READING_FILES, Family, identify
 
@@ -18,65 +18,26 @@ from pumplake.sources.deliveries import FAMILIES, READING_FILES, Family, identif
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
+_LINE_END = r"\r?\n"
 
-# More distinct headers than this point to files that are not exports at all.
+# More distinct header names than this point to files that are not exports at all.
 MAX_COLUMNS = 2_000
 
 
-def _lines(text: Column) -> Column:
-    """The non-empty records of a text that ends in a line feed."""
-    with_quotes = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})\r?\n"))
-    return F.array_remove(F.when(text.contains('"'), with_quotes).otherwise(F.split(text, r"\r?\n")), "")
-
-
-def _unquote(cell: Column) -> Column:
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, parts, 2))).otherwise(cell)
-
-
-def _cells(record: Column) -> Column:
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),")), _unquote)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _cell_problem(name: Column, cell: Column) -> Column:
-    table = F.col("bronze_table")
-    is_sensor = (table == READINGS) & ~name.isin(*READING_FILES.dates)
-    return (
-        F.when(name.isNull(), "record_too_long")
-        .when(cell == "", None)
-        .when(is_sensor & ~is_number(cell), "bad_sensor_value")
-        .when((table == RUNS) & (name == RUN_NUMBER) & ~is_integer(cell), "bad_run_number")
-    )
-
-
-def _file_problem(text: Column, header: Column, records: Column) -> Column:
-    dates = F.coalesce(*[F.when(F.col("bronze_table") == each.table, F.lit(list(each.dates))) for each in FAMILIES])
-    per_record = F.transform(records, lambda record: F.array_max(F.zip_with(header, _cells(record), _cell_problem)))
-    return (
-        F.when(text.isNull(), None)
-        .when(text.contains('"') & ~text.rlike(rf"\A(?:{_RECORD}\r?\n)*+\z"), "open_quote")
-        .when(header.isNull(), "no_header")
-        .when(F.array_size(F.array_distinct(header)) < F.array_size(header), "repeated_header_name")
-        .when(F.array_size(F.array_except(dates, header)) > 0, "missing_date_column")
-        .otherwise(F.array_max(per_record))
-    )
-
-
 def parse_files(deliveries: DataFrame) -> DataFrame:
     """Turn the ``csv_text`` of identified deliveries into ``header``, ``records`` and ``problem``.
 
-    ``problem`` says why a file is broken and is null for a sound one. All three are null for a null text.
+    ``records`` holds the text of each record after the header. ``problem`` says why a file is broken and is null
+    for a sound one. All three are null for a null text.
     """
     text, lines, header, records = map(F.col, ["_text", "_lines", "header", "records"])
     split = (
-        deliveries.withColumn("_text", F.concat(F.regexp_replace("csv_text", r"\A\uFEFF", ""), F.lit("\n")))
-        .withColumn("_lines", _lines(text))
-        .withColumns({"header": _cells(F.get(lines, 0)), "records": F.slice(lines, 2, F.array_size(lines))})
+        deliveries.withColumn("_text", F.concat(F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n")))
+        .withColumn("_lines", _records(text))
+        .withColumns({"header": cells(F.get(lines, 0)), "records": F.slice(lines, 2, F.array_size(lines))})
     )
     # Filters cannot be pushed through a generator, which keeps them from repeating the parse.
-    parsed = F.inline(F.array(F.struct(header, records, _file_problem(text, header, records).alias("problem"))))
+    parsed = F.inline(F.array(F.struct(header, records, _problem(text, header).alias("problem"))))
     return split.select(*[name for name in deliveries.columns if name != "csv_text"], parsed)
 
 
@@ -86,42 +47,93 @@ def sound_files(deliveries: DataFrame, families: Sequence[Family] = FAMILIES, fi
     return parse_files(identify(deliveries, field).where(wanted)).where("problem IS NULL").drop("problem")
 
 
-def distinct_names(names: DataFrame) -> list[str]:
-    """The distinct values of a one-column frame of would-be column names; fails if no table could hold them."""
-    found = [name for (name,) in names.distinct().limit(MAX_COLUMNS + 1).collect()]
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The input brings more than {MAX_COLUMNS} distinct column names.")
-    return sorted(found)
-
+def cells(record: Column) -> Column:
+    """The cells of a record's text, unquoted."""
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),")), _unquote)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
-def record_cells(files: DataFrame, keep: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """One row per record, with the kept file columns, ``_record`` (its place in the file) and its cells as text.
 
-    ``columns`` maps header names to output names. An empty or missing cell, or an absent header, gives null.
-    """
-    places = [
-        (F.array_position("header", name) - 1).cast("int").alias(f"_place{index}") for index, name in enumerate(columns)
-    ]
-    records = files.select(*keep, *places, "records").select("*", F.posexplode("records").alias("_record", "_line"))
-    return records.withColumn("_cells", _cells(F.col("_line"))).select(
-        *keep,
-        "_record",
-        *[F.expr(f"nullif(get(_cells, _place{index}), '')").alias(name) for index, name in enumerate(columns.values())],
-    )
+def date_headers() -> Column:
+    """The date headers that a file of the row's ``bronze_table`` must have."""
+    return F.coalesce(*[F.when(F.col("bronze_table") == each.table, F.lit(list(each.dates))) for each in FAMILIES])
 
 
 def typed_records(
     files: DataFrame, family: Family, keep: Sequence[str], extras: Mapping[str, tuple[str, str]] | None = None
 ) -> DataFrame:
-    """The records of a family's parsed files with typed dates and attributes, and ``_record``.
+    """One row per record of a family's parsed files, with typed dates and attributes.
 
-    ``extras`` maps further header names to a column name and type. A malformed date is null; its record stays.
+    Each row also has the ``keep`` columns of its file and ``_record``, its place there. ``extras`` maps further
+    header names to a column name and type. An empty or missing cell is null, and so is a malformed date.
     """
     others = {**{name: (name, kind) for name, kind in family.attributes.items()}, **(extras or {})}
-    text = {name: f"_cell{index}" for index, name in enumerate([*family.dates, *others])}
-    return record_cells(files.where(F.col("bronze_table") == family.table), keep, text).select(
-        *keep,
-        "_record",
-        *[parse_instant(F.col(text[name]), family.allows_t).alias(column) for name, column in family.dates.items()],
-        *[F.expr(f"try_cast({text[name]} AS {kind})").alias(column) for name, (column, kind) in others.items()],
+    headers = [*family.dates, *others]
+    text = {name: f"nullif(get(_cells, int(_places[{index}]) - 1), '')" for index, name in enumerate(headers)}
+    places = F.transform(F.lit(headers), lambda name: F.array_position("header", name))
+    return (
+        files.where(F.col("bronze_table") == family.table)
+        .select(*keep, places.alias("_places"), "records")
+        .selectExpr(*keep, "_places", "posexplode(records) AS (_record, _line)")
+        .withColumn("_cells", cells(F.col("_line")))
+        .select(
+            *keep,
+            "_record",
+            *[parse_instant(F.expr(text[name]), family.allows_t) for name in family.dates],
+            *[F.expr(f"try_cast({text[name]} AS {kind})") for name, (_, kind) in others.items()],
+        )
+        .toDF(*keep, "_record", *family.dates.values(), *[column for column, _ in others.values()])
+    )
+
+
+def distinct_names(names: DataFrame) -> list[Row]:
+    """The distinct rows of a frame of would-be column names; fails if no table could hold that many."""
+    found = names.distinct().limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The input brings more than {MAX_COLUMNS} distinct column names.")
+    return found
+
+
+def _records(text: Column) -> Column:
+    """The non-empty records of a text that ends in a line feed."""
+    with_quotes = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD}){_LINE_END}"))
+    without_quotes = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.array_remove(F.when(text.contains('"'), with_quotes).otherwise(without_quotes), "")
+
+
+def _unquote(cell: Column) -> Column:
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+    inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, parts, 2))).otherwise(cell)
+
+
+def _cell_pattern(name: Column) -> Column:
+    """What a cell under the given header name may hold, quoted or not."""
+    table = F.col("bronze_table")
+    return (
+        F.when((table == READINGS) & ~name.isin(*READING_FILES.dates), f'(?:{NUMBER}|"{NUMBER}?")?+')
+        .when((table == RUNS) & (name == RUN_NUMBER), f'(?:{INTEGER}|"{INTEGER}?")?+')
+        .otherwise(_CELL)
+    )
+
+
+def _all_records_match(text: Column, cell_patterns: Column) -> Column:
+    """Whether every record after the header consists of the given cells, or of the first few of them."""
+    record = F.array_join(cell_patterns, rf"(?:,|(?={_LINE_END}))")
+    header = rf"\A(?:{_LINE_END})*+{_RECORD}{_LINE_END}"
+    return F.regexp_like(text, F.concat(F.lit(f"{header}(?:"), record, F.lit(rf"{_LINE_END})*+\z")))
+
+
+def _problem(text: Column, header: Column) -> Column:
+    """A sound file is scanned once, by a pattern made from its header. Only a broken one is examined further."""
+    is_closed = text.rlike(rf"\A(?:{_RECORD}{_LINE_END})*+\z")
+    return (
+        F.when(text.isNull(), None)
+        .when(header.isNull(), F.when(is_closed, "no_header").otherwise("open_quote"))
+        .when(F.array_size(F.array_distinct(header)) < F.array_size(header), "repeated_header_name")
+        .when(F.array_size(F.array_except(date_headers(), header)) > 0, "missing_date_column")
+        .when(_all_records_match(text, F.transform(header, _cell_pattern)), None)
+        .when(~is_closed, "open_quote")
+        .when(~_all_records_match(text, F.array_repeat(F.lit(_CELL), F.array_size(header))), "record_too_long")
+        .when(F.col("bronze_table") == RUNS, "bad_run_number")
+        .otherwise("bad_sensor_value")
     )

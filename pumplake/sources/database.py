@@ -2,15 +2,18 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumplake.functions.columns import finite, is_finite, named
 from pumplake.session import is_local
 
+URL_SETTING = "spark.pumplake.jdbc.url"
+
 BATCH_ROWS = 500
 
 # Derby has no NaN or infinity. There such a value is stored as null and spelled out, as JSON, in this column.
@@ -26,39 +29,49 @@ def sql_name(name: str) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Database:
-    """A PostgreSQL or Derby database. ``connections`` is the most that one write opens at a time."""
+    """A PostgreSQL or Derby database. ``connections`` is the most that one write opens at a time.
+
+    An executor can be lost after its rows are committed, and its task then writes them again. Writes are therefore
+    ``staged``: they go to a table of their own, from which one statement copies each key once.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
+    staged: bool = True
+
+    def append(self, table: str, rows: DataFrame, key: Sequence[str], not_null: Sequence[str] = ()) -> None:
+        """Append rows with distinct keys, creating the table with its primary key if absent. Errors fail the job."""
+        rows = self._storable(rows)
+        columns = ", ".join(self._column(name, kind, name in [*key, *not_null]) for name, kind in rows.dtypes)
+        target, names, key_names = sql_name(table), _listed(rows.columns), _listed(key)
+        if not self._has_table(table):
+            self._execute(f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({key_names}))")
+        if not self.staged:
+            return self._write(target, rows, key)
+
+        staging = sql_name(f"staging_{uuid.uuid4().hex}")
+        self._execute(f'CREATE TABLE {staging} ({columns}, "_copy" BIGINT GENERATED ALWAYS AS IDENTITY)')
+        try:
+            self._write(staging, rows, key)
+            firsts = f'SELECT MIN("_copy") FROM {staging} GROUP BY {key_names}'
+            self._execute(f'INSERT INTO {target} ({names}) SELECT {names} FROM {staging} WHERE "_copy" IN ({firsts})')
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database inside the session's own JVM, for trying a load on one machine."""
-        if not is_local(spark):
-            raise ValueError("Executors cannot see an embedded database; pass the URL of one that they all reach.")
-        return cls(spark, f"jdbc:derby:memory:lake{uuid.uuid4().hex};create=true", connections=2)
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that the database computes."""
+        return self.spark.read.jdbc(self.url, f"({sql}) AS answer", properties=dict(self.properties))
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def append(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append rows in batches, creating the table with its primary key if absent. Errors fail the job.
-
-        Each partition is one transaction, so a lost task leaves nothing half written, and the key keeps a retry
-        from doubling rows. Partitions are sorted key ranges, which keeps writers off each other's index pages.
-        """
-        rows = self._storable(rows)
-        self._create(table, rows, key)
+    def _write(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Each connection writes one sorted key range, which keeps them off each other's index pages."""
         in_ranges = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
-        options = {**self.properties, "batchsize": str(BATCH_ROWS)}
-        in_ranges.write.jdbc(self.url, sql_name(table), mode="append", properties=options)
-
-    def query(self, sql: str) -> DataFrame:
-        """The result of a query that the database computes."""
-        return self.spark.read.jdbc(self.url, f"({sql}) AS answer", properties=dict(self.properties))
+        in_ranges.write.jdbc(self.url, table, "append", {**self.properties, "batchsize": str(BATCH_ROWS)})
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
@@ -68,33 +81,56 @@ class Database:
         spelled = F.when(F.coalesce(*odd).isNotNull(), F.to_json(F.struct(*odd), {"ignoreNullFields": "true"}))
         return rows.withColumns({**{name: finite(name) for name in doubles}, NON_FINITE: spelled})
 
-    def _column_type(self, kind: str, in_key: bool) -> str:
+    def _column(self, name: str, kind: str, required: bool) -> str:
         if kind == "timestamp":
-            return "TIMESTAMP" if self._is_derby else "TIMESTAMP WITH TIME ZONE"
-        if kind == "string":
-            return "VARCHAR(1024)" if in_key else "CLOB" if self._is_derby else "TEXT"
-        return _SQL_TYPES[kind]
-
-    def _create(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        required = {*key, *(column.name for column in rows.schema if not column.nullable)}
-        columns = [
-            f"{sql_name(name)} {self._column_type(kind, name in required)}{' NOT NULL' if name in required else ''}"
-            for name, kind in rows.dtypes
-        ]
-        definition = ", ".join([*columns, f"PRIMARY KEY ({', '.join(map(sql_name, key))})"])
-        with self._connect() as connection:
+            sql_type = "TIMESTAMP" if self._is_derby else "TIMESTAMP WITH TIME ZONE"
+        elif kind == "string":
+            sql_type = "VARCHAR(1024)" if required else "CLOB" if self._is_derby else "TEXT"
+        else:
+            sql_type = _SQL_TYPES[kind]
+        return f"{sql_name(name)} {sql_type}{' NOT NULL' if required else ''}"
+
+    def _has_table(self, table: str) -> bool:
+        with _connect(self.spark, self.url, self.properties) as connection:
             with closing(connection.getMetaData().getTables(None, connection.getSchema(), table, None)) as found:
-                exists = found.next()
-            if not exists:
-                with closing(connection.createStatement()) as statement:
-                    statement.executeUpdate(f"CREATE TABLE {sql_name(table)} ({definition})")
-
-    @contextmanager
-    def _connect(self) -> Iterator:
-        """A plain JDBC connection, as Spark's writer cannot declare a primary key."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            yield connection
+                return found.next()
+
+    def _execute(self, sql: str) -> None:
+        with _connect(self.spark, self.url, self.properties) as connection:
+            with closing(connection.createStatement()) as statement:
+                statement.executeUpdate(sql)
+
+
+@contextmanager
+def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
+    """The database at ``url``, or else at the setting ``spark.pumplake.jdbc.url``.
+
+    Without either, a local session gets an in-memory Derby database inside its own JVM for the length of the
+    block. That serves to try a load on one machine; a cluster needs a database that every executor reaches.
+    """
+    url = url or spark.conf.get(URL_SETTING, None)
+    if url:
+        yield Database(spark, url)
+        return
+    if not is_local(spark):
+        raise ValueError(f"Executors cannot see an embedded database; set {URL_SETTING} to one that they all reach.")
+    url = f"jdbc:derby:memory:lake{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true", connections=int(spark.conf.get("derby.n", "2")), staged=False)
+    finally:
+        # Derby reports a successful drop by raising.
+        with suppress(Py4JJavaError):
+            _connect(spark, f"{url};drop=true", {})
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(sql_name, names))
+
+
+def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> closing:
+    """A plain JDBC connection, as Spark's writer can neither declare a primary key nor run a statement."""
+    java = spark._jvm.java
+    settings = java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    return closing(java.sql.DriverManager.getConnection(url, settings))

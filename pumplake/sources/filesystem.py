@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,10 +14,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether a folder has committed content, as opposed to nothing or the hidden remains of a failed write."""
+def first_entry(spark: SparkSession, path: str) -> str | None:
+    """The name of one file or subfolder in a folder; None if it has none besides the hidden remains of a write."""
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
-        return False
-    entries = filesystem.listStatus(location)
-    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+        return None
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
+    return next((name for name in names if not name.startswith(("_", "."))), None)

@@ -1,80 +1,103 @@
 """The lake: a root folder with one subfolder and one catalog schema per layer."""
 
 import uuid
+from collections.abc import Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from pumplake.functions.clock import DAY, periods
-from pumplake.schema import GOLD_DOCUMENTS, READINGS, RUNS, SILVER_READINGS, STOPPAGES, WELL
+from pumplake.schema import GOLD_COVERAGE, GOLD_DOCUMENTS, READINGS, RUNS, SILVER_READINGS, STOPPAGES, WELL
 from pumplake.sources.filesystem import qualified
 from pumplake.sources.scratch import scratch_folder
-from pumplake.sources.table import Table
+from pumplake.sources.table import Table, by_hash
 
 LAYERS = ("bronze", "silver", "gold")
 
-# The tables of the daily jobs whose rows are replaced well by well.
-_SHARDED_BY_WELL = {READINGS, RUNS, STOPPAGES, SILVER_READINGS, GOLD_DOCUMENTS}
+_REPLACED_BY_FILE = (READINGS, RUNS, STOPPAGES)
+_REFRESHED_BY_WELL = (SILVER_READINGS, GOLD_COVERAGE, GOLD_DOCUMENTS)
+
+# Spark reads up to 4096 rows of a row group at once, and a document is tens of kilobytes of unique text.
+LONG_TEXT_OPTIONS = {"parquet.block.row.count.limit": "256", "parquet.enable.dictionary#content": "false"}
 
 
 class Lake:
-    """Opens the lake at ``root`` and creates its catalog schemas if they are absent.
+    """The lake at ``root``. Folders and catalog schemas are created when first needed.
 
-    ``namespace`` is put before the schema names, so that several lakes can share a catalog. ``shards`` is the
-    number of partitions of a keyed table and defaults to the cluster's parallelism.
+    ``namespace`` is put before the schema names, so that several lakes can share a catalog. A ``refreshable``
+    lake keeps its silver readings and gold tables in shards by well: full builds pay one more shuffle, and
+    single wells can be replaced between them. ``origins`` maps bronze tables to the Parquet paths that they
+    start from.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "", shards: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        namespace: str = "",
+        refreshable: bool = False,
+        origins: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = qualified(spark, str(root))
         self.namespace = namespace
-        self.shards = shards or spark.sparkContext.defaultParallelism
-        for layer in LAYERS:
-            self._create_schema(layer)
+        self._origins = {name: qualified(spark, path) for name, path in (origins or {}).items()}
+        self._shard_by = dict.fromkeys(_REPLACED_BY_FILE, by_hash("source_file"))
+        if refreshable:
+            self._shard_by.update(dict.fromkeys(_REFRESHED_BY_WELL, by_hash(WELL)))
+        self._tables: dict[str, dict[str, Table]] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the shared scratch folder, for work that must not touch a real one."""
-        return cls(spark, scratch_folder(spark, "lake"), namespace=f"scratch_{uuid.uuid4().hex[:12]}_")
-
-    def bronze(self, name: str, shard: Column | None = None) -> Table:
-        return self._table("bronze", name, shard)
-
-    def silver(self, name: str, shard: Column | None = None) -> Table:
-        return self._table("silver", name, shard)
+    def scratch(
+        cls, spark: SparkSession, *, refreshable: bool = False, origins: Mapping[str, str] | None = None
+    ) -> "Lake":
+        """A new lake in the shared scratch folder, for work that must not touch a real one."""
+        namespace = f"scratch_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, scratch_folder(spark, "lake"), namespace=namespace, refreshable=refreshable, origins=origins)
+
+    def create_schemas(self) -> None:
+        """Create the three layers' catalog schemas if they are absent."""
+        for layer in LAYERS:
+            self._open_layer(layer)
 
-    def gold(self, name: str, shard: Column | None = None) -> Table:
-        return self._table("gold", name, shard)
+    def bronze(self, name: str, shard_by: str | None = None) -> Table:
+        return self._table("bronze", name, shard_by)
 
-    def by_hash(self, *columns: Column | str) -> Column:
-        """Shards for a table that changes by the given columns."""
-        return F.pmod(F.xxhash64(*columns), F.lit(self.shards))
+    def silver(self, name: str, shard_by: str | None = None) -> Table:
+        return self._table("silver", name, shard_by)
 
-    def by_well(self) -> Column:
-        return self.by_hash(WELL)
+    def gold(self, name: str, shard_by: str | None = None) -> Table:
+        return self._table("gold", name, shard_by)
 
-    def by_day(self, instant: str) -> Column:
-        """Shards for a table that changes mostly at its recent end: a day's rows share one shard."""
-        return F.pmod(periods(F.unix_micros(instant), DAY), F.lit(self.shards))
+    def documents(self, name: str = GOLD_DOCUMENTS) -> Table:
+        """A gold table with long texts in its ``content``."""
+        return self._table("gold", name, None, LONG_TEXT_OPTIONS)
 
-    def checkpoint(self, stream: str) -> str:
-        """Where a stream that writes to this lake records its progress."""
-        return f"{self.root}/checkpoints/{stream}"
+    def stream_folder(self, stream: str, part: str) -> str:
+        """Where a stream that writes to this lake keeps its checkpoint or another ``part`` of its memory."""
+        return f"{self.root}/streams/{stream}/{part}"
 
     def model(self, name: str) -> str:
         """Where a fitted model is stored."""
         return f"{self.root}/models/{name}"
 
-    def _table(self, layer: str, name: str, shard: Column | None) -> Table:
-        if shard is None and name in _SHARDED_BY_WELL:
-            shard = self.by_well()
-        return Table(self.spark, f"{self.namespace}{layer}.{name}", f"{self.root}/{layer}/{name}", shard)
-
-    def _create_schema(self, layer: str) -> None:
-        name, folder = f"{self.namespace}{layer}", f"{self.root}/{layer}"
-        if not self.spark.catalog.databaseExists(name):
-            literal = folder.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{literal}'")
-        elif qualified(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri)) != folder:
-            raise ValueError(f"The schema {name} belongs to another lake; give this one its own namespace.")
+    def _table(self, layer: str, name: str, shard_by: str | None, options: Mapping[str, str] | None = None) -> Table:
+        table = Table(
+            self.spark,
+            name=f"{self.namespace}{layer}.{name}",
+            path=f"{self.root}/{layer}/{name}",
+            shard_by=shard_by or self._shard_by.get(name),
+            origin=self._origins.get(name),
+            options=options or {},
+        )
+        return self._open_layer(layer).setdefault(name, table)
+
+    def _open_layer(self, layer: str) -> dict[str, Table]:
+        if layer not in self._tables:
+            name, folder = f"{self.namespace}{layer}", f"{self.root}/{layer}"
+            if not self.spark.catalog.databaseExists(name):
+                literal = folder.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{literal}'")
+            elif qualified(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri)) != folder:
+                raise ValueError(f"The schema {name} belongs to another lake; give this one its own namespace.")
+        return self._tables.setdefault(layer, {})

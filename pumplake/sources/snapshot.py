@@ -1,11 +1,14 @@
 """A read-only export of the bronze layer and the drop folder: one Parquet table per name in one folder."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pumplake.schema import LEDGER, READINGS, RUNS, STOPPAGES
+from pumplake.sources.deliveries import read_deliveries
+from pumplake.sources.lake import Lake
 
 # The instant as of which reports on a snapshot are made, unless the caller names another.
 SNAPSHOT_AS_OF = datetime(2023, 9, 1, tzinfo=timezone.utc)
@@ -27,6 +30,14 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def branch(self, tables: Sequence[str] = (READINGS, RUNS, STOPPAGES, LEDGER), refreshable: bool = False) -> Lake:
+        """A scratch lake whose bronze layer starts as the given tables. Each is copied only when it changes."""
+        return Lake.scratch(self.spark, refreshable=refreshable, origins={name: self.path(name) for name in tables})
+
+    @property
+    def drop_folder(self) -> str:
+        return self.path(DELIVERIES)
+
     @cached_property
     def readings(self) -> DataFrame:
         return self.read(READINGS)
@@ -45,7 +56,7 @@ class Snapshot:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return self.read(DELIVERIES)
+        return read_deliveries(self.spark, self.drop_folder)
 
     @cached_property
     def legacy_readings(self) -> DataFrame:

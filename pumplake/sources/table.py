@@ -1,65 +1,90 @@
 """A lake table: a folder of zstd Parquet with a name in the catalog.
 
-Tables that change by key are partitioned into *shards*, so that a change rewrites only the shards that hold
-the old rows. Every keyed write can be repeated safely, which is how jobs recover from a failure. A table takes
-one writer at a time.
+A table that changes by key is partitioned into *shards* and changed with Spark's dynamic partition overwrite, so
+only the shards concerned are rewritten. Every keyed write can be repeated safely, which is how jobs recover from a
+failure. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pumplake.functions.columns import named
+from pumplake import settings
+from pumplake.functions.clock import DAY
 from pumplake.operators.joins import join_on
-from pumplake.sources.filesystem import holds_data
+from pumplake.sources.filesystem import first_entry
 from pumplake.sources.scratch import materialize
 
+# The partition column. Its values look like '3of8', so a stored table tells how many shards it was made with.
 SHARD = "shard"
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A typed frame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+def by_hash(column: str) -> str:
+    """Shards for a table that changes by the given column."""
+    return f"xxhash64({column})"
 
 
-@dataclass(frozen=True, eq=False)
+def by_day(instant: str) -> str:
+    """Shards for a table that changes mostly at its recent end: a day's rows share one shard."""
+    return f"unix_micros({instant}) div {DAY}"
+
+
+@dataclass(eq=False)
 class Table:
-    """``shard`` computes a row's partition. It may change over time: old rows are looked up, not predicted."""
+    """The table called ``name`` in the folder ``path``.
+
+    ``shard_by`` comes from ``by_hash`` or ``by_day``. ``origin`` is a Parquet path that stands in for the table
+    until its first change, and is never written to. ``options`` go to the Parquet writer.
+    """
 
     spark: SparkSession
     name: str
     path: str
-    shard: Column | None = None
+    shard_by: str | None = None
+    origin: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    _schema: StructType | None = field(default=None, init=False, repr=False)
+    _registered: tuple | None = field(default=None, init=False, repr=False)
 
     def exists(self) -> bool:
-        return holds_data(self.spark, self.path)
+        return self.origin is not None or self._is_written()
 
-    def create(self, schema: StructType | str) -> "Table":
-        """Write the table without rows unless it exists."""
-        if not self.exists():
-            self._write_empty(schema, shard=0, mode="append")
-        return self
+    @property
+    def schema(self) -> StructType:
+        """The columns of all the files, united by name. Their footers are read at most once."""
+        if self._schema is None:
+            self._schema = self.spark.read.option("mergeSchema", "true").parquet(self._location()).drop(SHARD).schema
+        return self._schema
 
     def read(self) -> DataFrame:
-        """The stored rows, with the columns of all files united by name."""
         return self._stored().drop(SHARD)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all its columns; other shards' values are not read."""
-        stored = self._stored()
-        holders = join_on(stored, keys, keys.columns, "left_semi").select(SHARD).distinct()
-        shards = [row[SHARD] for row in holders.collect()]
-        return join_on(stored.where(F.col(SHARD).isin(shards)), keys, keys.columns, "left_semi").drop(SHARD)
+        """The rows that agree with a row of ``keys`` in all its columns. Other shards' values are not read."""
+        stored = self._in_shards(list(self._holders(keys))) if self._stored_shards() else self.read()
+        return join_on(stored, keys, keys.columns, "left_semi")
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the shards that ``rows`` would go into."""
+        return self._in_shards(self._shards_of(rows)) if self._stored_shards() else self.read()
+
+    def create(self, schema: str) -> "Table":
+        """Write the table without rows unless it exists."""
+        if not self.exists():
+            self.overwrite(self._no_rows(StructType.fromDDL(schema)))
+        return self
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return what was stored."""
-        self._writer(self._with_shard(rows)).mode("overwrite").option("partitionOverwriteMode", "static").save()
-        self.create(rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(self.path).drop(SHARD)
+        """Replace the whole table and return what was stored. Without rows, it keeps its columns and types."""
+        self._writer(self._with_shard(rows)).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._schema = rows.schema.toNullable()
+        if self.shard_by and not self._is_written():
+            self._write_schema(f"0of{self._shard_count()}", "append")
+        return self.read()
 
     def create_or_replace(self, rows: DataFrame) -> DataFrame:
         """Overwrite and publish the table, and return what was stored."""
@@ -68,40 +93,62 @@ class Table:
         return stored
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._with_shard(rows)).mode("append").save()
-        self.create(rows.schema)
+        """Add rows. They may lack some of the table's columns and bring new ones."""
+        if not self._is_laid_out():
+            return self._rewrite(lambda old: _unite(old, rows), rows)
+        self._widen(rows)
+        self._writer(self._with_shard(rows)).save(mode="append")
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not in the table yet."""
-        self.append(join_on(rows, self.read().select(*map(named, key)), key, "left_anti") if self.exists() else rows)
+        self.append(join_on(rows, self.read().select(*key), key, "left_anti") if self.exists() else rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], staged: bool = False) -> None:
-        """Insert the rows, each in place of any stored rows with its key. ``staged`` is as in ``replace``."""
-        if not self.exists():
-            return self.append(rows)
-        rows = rows if staged else materialize(rows, "upsert")
-        self._swap(rows.select(*key), rows)
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert: each shard that ``rows`` go into becomes ``combine`` of its stored rows together with them.
 
-    def replace(self, stale: DataFrame, rows: DataFrame, staged: bool = False) -> None:
+        ``combine`` must leave one row for each key. ``rows`` is read twice.
+        """
+        if not (self.shard_by and self._is_laid_out()):
+            return self._rewrite(lambda old: combine(_unite(old, rows)), combine(rows))
+        self._overwrite_shards(combine(_unite(self.read_beside(rows), rows)))
+
+    def replace(self, stale: DataFrame, rows: DataFrame, stored: bool = False) -> None:
         """Drop the stored rows that agree with a row of ``stale`` in all its columns, and add ``rows``.
 
-        ``rows`` may bring new columns and may be computed from this table, as they are first stored in scratch.
-        ``staged`` says that they already are.
+        A shard with stale rows is rewritten together with its new rows. The others are only appended to.
+        That takes several reads of ``rows``, so they go to scratch first unless they are already ``stored``.
         """
-        if not self.exists():
+
+        def without_stale(old: DataFrame) -> DataFrame:
+            return join_on(old, stale, stale.columns, "left_anti")
+
+        if not (self.shard_by and self._is_laid_out()):
+            return self._rewrite(lambda old: _unite(without_stale(old), rows), rows)
+        holders = self._holders(stale)
+        if not holders:
             return self.append(rows)
-        self._swap(stale, rows if staged else materialize(rows, "replacement"))
+
+        rows = rows if stored else materialize(rows, "replacement")
+        self._widen(rows)
+        receivers, is_rewritten = set(self._shards_of(rows)), F.expr(self._shard()).isin(list(holders))
+        self._overwrite_shards(_unite(without_stale(self._in_shards(list(holders))), rows.where(is_rewritten)))
+        if receivers.difference(holders):
+            self.append(rows.where(~is_rewritten))
+        for shard, has_other_rows in holders.items():
+            if not has_other_rows and shard not in receivers:
+                self._write_schema(shard, "overwrite")
 
     def publish(self) -> None:
-        """Register the folder in the catalog with its current columns and shards. No data is copied."""
-        catalog = self.spark.catalog
+        """Register the folder in the catalog with its current columns. No data is copied."""
+        catalog, location = self.spark.catalog, self._location()
         if catalog.tableExists(self.name):
+            if self._registered == (location, self.schema):
+                return catalog.refreshTable(self.name)
             if catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} is not an external table; dropping it could delete its data.")
             self.spark.sql(f"DROP TABLE {self.name}")
-        catalog.createTable(self.name, self.path, "parquet", mergeSchema="true")
-        if self.shard is not None:
-            catalog.recoverPartitions(self.name)
+        catalog.createTable(self.name, location, "parquet", self.schema, recursiveFileLookup="true")
+        self._registered = (location, self.schema)
 
     def published(self) -> DataFrame:
         """The table read by its catalog name, which is registered first if this catalog has not seen it."""
@@ -109,47 +156,75 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         else:
             self.publish()
-        return self.spark.table(self.name).drop(SHARD)
+        return self.spark.table(self.name)
+
+    def _is_written(self) -> bool:
+        return first_entry(self.spark, self.path) is not None
+
+    def _is_laid_out(self) -> bool:
+        """Whether the table's own folder exists and is partitioned as wanted, so that parts of it can change."""
+        return self._is_written() and bool(self._stored_shards()) == bool(self.shard_by)
+
+    def _location(self) -> str:
+        return self.path if self.origin is None or self._is_written() else self.origin
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self._location())
+
+    def _stored_shards(self) -> int | None:
+        found = re.fullmatch(rf"{SHARD}=\d+of(\d+)", first_entry(self.spark, self.path) or "")
+        return int(found[1]) if found else None
+
+    def _shard_count(self) -> int:
+        return self._stored_shards() or settings.shards(self.spark)
+
+    def _shard(self) -> str:
+        count = self._shard_count()
+        return f"concat(string(pmod({self.shard_by}, {count})), 'of{count}')"
 
     def _with_shard(self, rows: DataFrame) -> DataFrame:
-        return rows if self.shard is None else rows.withColumn(SHARD, self.shard.cast("int"))
+        return rows.withColumn(SHARD, F.expr(self._shard())) if self.shard_by else rows
+
+    def _shards_of(self, rows: DataFrame) -> list[str]:
+        return [shard for (shard,) in rows.selectExpr(self._shard()).distinct().collect()]
+
+    def _in_shards(self, shards: list[str]) -> DataFrame:
+        return self._stored().where(F.col(SHARD).isin(shards)).drop(SHARD)
+
+    def _holders(self, keys: DataFrame) -> dict[str, bool]:
+        """The shards that hold any of ``keys``, each with whether it holds other rows too."""
+        present = self._stored().select(SHARD, *keys.columns).distinct()
+        marked = join_on(present, keys.withColumn("_matches", F.lit(True)), keys.columns, "left")
+        shards = marked.groupBy(SHARD).agg(F.expr("count(_matches) AS matches"), F.expr("count(*) AS total"))
+        return dict(shards.where("matches > 0").selectExpr(SHARD, "matches < total").collect())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small shard one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", SHARD).write.partitionBy(SHARD) if SHARD in rows.columns else rows.write
-        return writer.format("parquet").options(compression="zstd", path=self.path)
-
-    def _write_empty(self, schema: StructType | str, shard: int, mode: str) -> None:
-        """A partitioned write of no rows leaves no trace, so a file with only the schema is written directly."""
-        folder = self.path if self.shard is None else f"{self.path}/{SHARD}={shard}"
-        self._writer(empty_frame(self.spark, schema)).option("path", folder).mode(mode).save()
-
-    def _swap(self, stale: DataFrame, rows: DataFrame) -> None:
-        """Rewrite the shards that hold stale rows, together with their new rows, and append to the others."""
-        if self.shard is None:
-            raise ValueError(f"{self.name} has no shards, so it can only be overwritten or appended to.")
-        stored, fresh, key = self._stored(), self._with_shard(rows), stale.columns
-        parts = {"stored": stored, "stale": join_on(stored, stale, key, "left_semi"), "fresh": fresh}
-        tagged = [part.select(SHARD, F.lit(kind).alias("kind")) for kind, part in parts.items()]
-        census = (
-            tagged[0].union(tagged[1]).union(tagged[2])
-            .groupBy(SHARD)
-            .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in parts])
-            .collect()
-        )
-        is_rewritten = F.col(SHARD).isin([entry[SHARD] for entry in census if entry.stale])
-
-        if any(entry.stale for entry in census):
-            kept = join_on(stored.where(is_rewritten), stale, key, "left_anti")
-            rewritten = kept.unionByName(fresh.where(is_rewritten), allowMissingColumns=True)
-            self._writer(rewritten).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-        if any(entry.fresh and not entry.stale for entry in census):
-            self._writer(fresh.where(~is_rewritten)).mode("append").save()
-        for entry in census:
-            if entry.stale == entry.stored and not entry.fresh:
-                self._write_empty(stored.drop(SHARD).schema, entry[SHARD], "overwrite")
-        if not any(entry.fresh for entry in census) and set(rows.columns) - set(stored.columns):
-            self._write_empty(rows.schema, shard=0, mode="append")
+        return writer.format("parquet").options(compression="zstd", path=self.path, **self.options)
+
+    def _overwrite_shards(self, rows: DataFrame) -> None:
+        self._writer(self._with_shard(rows)).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+
+    def _rewrite(self, change: Callable[[DataFrame], DataFrame], if_absent: DataFrame) -> None:
+        """Write the whole table as ``change`` of its rows, by way of scratch if they lie in its own folder."""
+        changed = change(self.read()) if self.exists() else if_absent
+        self.overwrite(materialize(changed, "rewritten") if self._is_written() else changed)
+
+    def _widen(self, rows: DataFrame) -> None:
+        added = [column for column in rows.schema.toNullable() if column.name not in self.schema.names]
+        if added:
+            self._schema = StructType([*self.schema, *added])
+            if self.shard_by:
+                self._write_schema(f"0of{self._shard_count()}", "append")
+
+    def _write_schema(self, shard: str, mode: str) -> None:
+        """Put a file without rows into a shard. A partitioned write of no rows would leave no trace."""
+        self._writer(self._no_rows(self.schema)).option("path", f"{self.path}/{SHARD}={shard}").save(mode=mode)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+def _unite(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)

@@ -1,8 +1,8 @@
 """Applying micro-batches to lake tables so that repeating one changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,36 +16,37 @@ BATCH = "_batch"
 def for_each_batch(
     lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that calls ``apply`` with each batch and its number.
-
-    The batch is stored first and read back through the lake's session. It can then be read many times without
-    running the stream's stateful operators again, and its jobs get adaptive execution.
-    """
-
-    def on_batch(batch: DataFrame, number: int) -> None:
-        apply(materialize(batch, name, lake.spark), number)
-
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", lake.checkpoint(name)).foreachBatch(on_batch)
+    """A writer that calls ``apply`` with each batch and its number, and keeps its checkpoint in the lake."""
+    checkpoint = lake.stream_folder(name, "checkpoint")
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
-def keep_batch(table: Table, rows: DataFrame, number: int) -> None:
-    """Add a batch's rows to a table, in place of whatever an earlier attempt at that batch left there."""
-    stamp = F.lit(number).cast("long").alias(BATCH)
-    table.replace(table.spark.range(1).select(stamp), rows.select("*", stamp), staged=True)
+def remember(lake: Lake, stream: str, part: str, rows: DataFrame, number: int) -> DataFrame:
+    """Store a batch's rows as one partition of a stream's log, in place of any earlier attempt at that batch.
 
-
-def add_counts(table: Table, increments: DataFrame, key: Sequence[str], number: int) -> DataFrame:
-    """The new totals of the keys in ``increments``, to upsert into ``table``.
-
-    Each total remembers the last batch in it. One that already includes this batch is returned as it is.
+    Returns the whole log, with each row's batch number in ``_batch``.
+    """
+    folder = lake.stream_folder(stream, part)
+    rows.write.parquet(f"{folder}/{BATCH}={number}", mode="overwrite", compression="zstd")
+    return lake.spark.read.schema(rows.schema).parquet(folder)
+
+
+def accumulate(
+    table: Table,
+    increments: DataFrame,
+    number: int,
+    key: Sequence[str],
+    sums: Sequence[str],
+    extremes: Sequence[Column] = (),
+    derived: Mapping[str, Column] | None = None,
+) -> None:
+    """Add a batch's ``sums`` to the stored totals of their key.
+
+    Each total remembers the last batch in it, and stays as it is if that is this batch. ``extremes`` are further
+    aggregates that repeats cannot disturb, and ``derived`` columns are computed from the new totals.
     """
-    counts = [name for name in increments.columns if name not in key]
-    increments = increments.withColumn(BATCH, F.lit(number).cast("long"))
-    if not table.exists():
-        return increments
-    increments = materialize(increments, "increments")
-    stored = table.read_matching(increments.select(*key)).select(*increments.columns)
-    is_applied = F.col("_is_stored") & (F.col(BATCH) >= number)
-    totals = [F.coalesce(F.max(F.when(is_applied, F.col(name))), F.sum(name)).alias(name) for name in counts]
-    both = stored.withColumn("_is_stored", F.lit(True)).union(increments.withColumn("_is_stored", F.lit(False)))
-    return both.groupBy(*key).agg(*totals, F.max(BATCH).alias(BATCH))
+    totals = [F.expr(f"coalesce(max(if({BATCH} = {number}, {name}, null)), sum({name})) AS {name}") for name in sums]
+    stamp = F.expr(f"max(coalesce({BATCH}, {number})) AS {BATCH}")
+    unstamped = materialize(increments, "increments", table.spark).selectExpr("*", f"bigint(null) AS {BATCH}")
+    table.merge(unstamped, lambda rows: rows.groupBy(*key).agg(*totals, *extremes, stamp).withColumns(derived or {}))
+    table.publish()

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pumplake.functions.columns import named
-from pumplake.operators.joins import join_on
-from pumplake.plans import bronze, silver
+from pumplake.plans import bronze
 from pumplake.plans.attribution import RunPeriods
+from pumplake.plans.silver import RunSeries
 from pumplake.schema import FIELD_NAME, RUN_KEY, SILVER_READINGS, TIME, WELL, sensor_columns
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
-from pumplake.sources.table import Table
-from pumplake.streaming.batches import for_each_batch, keep_batch
+from pumplake.sources.table import Table, by_day
+from pumplake.streaming.batches import BATCH, for_each_batch, remember
 
 
 def ingest_files(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) -> DataStreamWriter:
@@ -27,43 +27,44 @@ def ingest_files(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) ->
 
 
 def distinct_readings(lake: Lake) -> Table:
-    return lake.silver("lecturas_distintas", lake.by_day(TIME))
-
-
-def undated_readings(lake: Lake) -> Table:
-    return lake.silver("lecturas_sin_fecha", lake.by_well())
+    return lake.silver("lecturas_distintas", by_day(TIME))
 
 
 def deduplicate(lake: Lake, readings: DataFrame) -> DataStreamWriter:
-    """Store each distinct reading once, however late its copy comes, and quarantine undated rows.
+    """Store each distinct reading once, however late its copy comes. Undated rows go to the stream's quarantine.
 
     A state store would have to hold every reading ever seen. The table already does, so a batch is checked
-    against it, reading only the days that the batch mentions.
+    against it, reading only the shards of the days that the batch mentions.
     """
-    identity = [WELL, TIME, *sensor_columns(readings)]
+    table, identity = distinct_readings(lake), [named(name) for name in [WELL, TIME, *sensor_columns(readings)]]
 
     def apply(batch: DataFrame, number: int) -> None:
-        dated = batch.where(F.col(TIME).isNotNull()).select(*map(named, identity))
-        distinct_readings(lake).insert_missing(dated.distinct(), identity)
-        keep_batch(undated_readings(lake), batch.where(F.col(TIME).isNull()), number)
+        remember(lake, "deduplicate", "quarantine", batch.where(F.col(TIME).isNull()), number)
+        seen = batch.where(F.col(TIME).isNotNull()).select(*identity, F.lit(False).alias("_stored"))
+        if table.exists():
+            seen = table.read_beside(seen).select(*identity, F.lit(True).alias("_stored")).union(seen)
+        readings_seen = seen.groupBy(*identity).agg(F.bool_or("_stored").alias("_stored"))
+        table.append(readings_seen.where("NOT _stored").drop("_stored"))
+        table.publish()
 
     return for_each_batch(lake, "deduplicate", readings, apply)
 
 
 def refresh_silver(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStreamWriter:
-    """Keep the silver readings equal to a full build from all the readings so far.
+    """Keep the silver readings of a refreshable lake equal to a full build from all the readings so far.
 
     A late reading can shift its run's whole grid, so every run that a batch touches is rebuilt from the readings
     received, and the other runs are left alone.
     """
-    sensors = sensor_columns(readings)
-    received, table = lake.silver("lecturas_recibidas", lake.by_well()), lake.silver(SILVER_READINGS)
+    table, periods = lake.silver(SILVER_READINGS), RunPeriods.of(runs)
 
     def apply(batch: DataFrame, number: int) -> None:
-        keep_batch(received, batch.select(WELL, TIME, *map(named, sensors)), number)
-        touched = materialize(RunPeriods(runs).pair(batch).select(*RUN_KEY).distinct(), "touched-runs")
-        history = received.read_matching(touched.select(WELL))
-        table.replace(touched, silver.interpolated_readings(history, join_on(runs, touched, RUN_KEY, "left_semi"), sensors))
+        received = remember(lake, "silver-refresh", "received", batch, number)
+        touched = periods.pair(received.where(F.col(BATCH) == number)).select(*RUN_KEY).distinct()
+        touched = materialize(touched, "touched-runs")
+        rebuilt = RunSeries(received.drop(BATCH), periods.only(touched)).grid().interpolated()
+        table.replace(touched, rebuilt)
         table.publish()
 
-    return for_each_batch(lake, "silver-refresh", readings, apply)
+    values = readings.select(WELL, TIME, *map(named, sensor_columns(readings)))
+    return for_each_batch(lake, "silver-refresh", values, apply)

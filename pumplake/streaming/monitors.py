@@ -7,59 +7,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pumplake.functions.clock import DAY, HOUR, MINUTE, epoch_micros, truncate
-from pumplake.functions.columns import finite, named
-from pumplake.functions.statistics import describe, latest
-from pumplake.operators.joins import interval_join
+from pumplake.functions.columns import finite, is_finite
+from pumplake.operators.intervals import counts_within
 from pumplake.operators.reshape import aggregate_sensors
 from pumplake.operators.series import sessions
 from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import IDLE_CURRENT, RUN_KEY, STOP_END, STOP_START, TIME, WELL, sensor_columns
 from pumplake.sources.lake import Lake
-from pumplake.sources.table import Table
-from pumplake.streaming.batches import BATCH, add_counts, for_each_batch, keep_batch
-
-STOPPAGE_KEY = [WELL, STOP_START, STOP_END]
+from pumplake.sources.scratch import materialize
+from pumplake.sources.table import Table, by_day, by_hash
+from pumplake.streaming.batches import BATCH, accumulate, for_each_batch, remember
 
 
 def hourly_stats(lake: Lake) -> Table:
-    return lake.gold("hourly_sensor_stats", lake.by_day("hour_start"))
+    return lake.gold("hourly_sensor_stats", by_day("hour_start"))
 
 
 def latest_values(lake: Lake) -> Table:
-    return lake.gold("latest_sensor_values", lake.by_well())
+    return lake.gold("latest_sensor_values", by_hash(WELL))
 
 
 def run_coverage(lake: Lake) -> Table:
-    return lake.gold("live_run_coverage", lake.by_well())
+    return lake.gold("live_run_coverage", by_hash(WELL))
 
 
 def overheat_alerts(lake: Lake) -> Table:
-    return lake.gold("overheat_alerts", lake.by_well())
+    return lake.gold("overheat_alerts", by_hash(WELL))
 
 
 def stoppage_evidence(lake: Lake) -> Table:
-    return lake.gold("stoppage_evidence", lake.by_day(STOP_START))
+    return lake.gold("stoppage_evidence", by_day(STOP_START))
 
 
 def track_hourly_stats(lake: Lake, readings: DataFrame) -> DataStreamWriter:
-    """Keep figures on the finite values per well, UTC hour and sensor. Only changed hours are written."""
-    hours = readings.where(F.col(TIME).isNotNull()).withColumn("hour_start", truncate(TIME, HOUR))
-    key = [WELL, "hour_start"]
-    figures = aggregate_sensors(hours, key, sensor_columns(readings), lambda sensor: describe(finite(sensor)))
+    """Keep figures on the finite values per well, UTC hour and sensor.
 
-    def apply(changed: DataFrame, _: int) -> None:
-        hourly_stats(lake).upsert(changed, [*key, "sensor"], staged=True)
+    Any hour can still change, so the table itself is the state: a batch's figures are merged into its days.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        increments = aggregate_sensors(
+            batch.withColumn("hour_start", truncate(TIME, HOUR)),
+            [WELL, "hour_start"],
+            sensor_columns(readings),
+            value_count="count({finite})",
+            value_sum="sum({finite})",
+            min_value="min({finite})",
+            max_value="max({finite})",
+        )
+        accumulate(
+            hourly_stats(lake),
+            increments.where("value_count > 0"),
+            number,
+            key=[WELL, "hour_start", "sensor"],
+            sums=["value_count", "value_sum"],
+            extremes=[F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")],
+            derived={"mean_value": F.expr("value_sum / value_count")},
+        )
 
-    return for_each_batch(lake, "hourly-stats", figures.where("value_count > 0"), apply, mode="update")
+    return for_each_batch(lake, "hourly-stats", readings.where(F.col(TIME).isNotNull()), apply)
 
 
 def track_latest_values(lake: Lake, readings: DataFrame) -> DataStreamWriter:
-    """Keep each well's last finite value per sensor. A late, older reading never overwrites a newer one."""
-    dated = readings.where(F.col(TIME).isNotNull())
-    board = aggregate_sensors(dated, [WELL], sensor_columns(readings), lambda name: {"last": latest(finite(name), TIME)})
+    """Keep each well's last finite value per sensor. A late, older reading never overwrites a newer one.
+
+    The stream's state is one row per well, and only the wells in a batch are written.
+    """
+    table = latest_values(lake)
+    last = f"max(if({{finite}} IS NULL, null, struct({TIME} AS latest_ts, double({{value}}) AS latest_value)))"
+    board = aggregate_sensors(readings.where(F.col(TIME).isNotNull()), [WELL], sensor_columns(readings), last=last)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        winners = rows.groupBy(WELL, "sensor").agg(F.max(F.struct("latest_ts", "latest_value")).alias("last"))
+        return winners.select(WELL, "sensor", "last.*")
 
     def apply(changed: DataFrame, _: int) -> None:
-        latest_values(lake).upsert(changed, [WELL, "sensor"], staged=True)
+        table.merge(materialize(changed, "latest-values", lake.spark), newest)
+        table.publish()
 
     known = board.where("last IS NOT NULL").select(WELL, "sensor", "last.*")
     return for_each_batch(lake, "latest-values", known, apply, mode="update")
@@ -67,22 +91,18 @@ def track_latest_values(lake: Lake, readings: DataFrame) -> DataStreamWriter:
 
 def live_board(lake: Lake, as_of: datetime, stale_after: int = 7 * DAY) -> DataFrame:
     """The latest values with ``stale`` added. It is worked out on reading, since silence triggers no batch."""
-    return latest_values(lake).read().withColumn("stale", F.unix_micros("latest_ts") < epoch_micros(as_of) - stale_after)
+    is_stale = F.unix_micros("latest_ts") < epoch_micros(as_of) - stale_after
+    return latest_values(lake).read().withColumn("stale", is_stale)
 
 
 def track_run_coverage(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStreamWriter:
     """Keep each run's count of raw readings, and of those in which each sensor is not null."""
-    table, key = run_coverage(lake), [*RUN_KEY, "sensor"]
+    periods, counts = RunPeriods.of(runs), {"total_rows": "count(*)", "valid_rows": "count({value})"}
 
     def apply(batch: DataFrame, number: int) -> None:
-        increments = aggregate_sensors(
-            RunPeriods(runs).assign(batch),
-            RUN_KEY,
-            sensor_columns(readings),
-            lambda sensor: {"total_rows": F.count("*"), "valid_rows": F.count(named(sensor))},
-        )
-        totals = add_counts(table, increments, key, number)
-        table.upsert(totals.withColumn("valid_share", F.expr("valid_rows / total_rows")), key)
+        increments = aggregate_sensors(periods.assign(batch), RUN_KEY, sensor_columns(readings), **counts)
+        share = {"valid_share": F.expr("valid_rows / total_rows")}
+        accumulate(run_coverage(lake), increments, number, [*RUN_KEY, "sensor"], list(counts), derived=share)
 
     return for_each_batch(lake, "run-coverage", readings, apply)
 
@@ -95,52 +115,45 @@ def track_overheating(
     Hot instants are rare and are all kept. The alerts of a batch's wells are regrouped from them, so a late
     reading that connects two episodes replaces both alerts with one.
     """
-    hot_instants = lake.gold("hot_instants", lake.by_well())
-    hot = readings.where(F.col(TIME).isNotNull() & (finite("temperatura") > limit)).select(WELL, TIME, "temperatura")
+    table = overheat_alerts(lake)
+    is_hot = F.col(TIME).isNotNull() & (F.col("temperatura") > limit) & is_finite("temperatura")
 
     def apply(batch: DataFrame, number: int) -> None:
-        keep_batch(hot_instants, batch, number)
-        wells = batch.select(WELL).distinct()
-        instants = hot_instants.read_matching(wells).groupBy(WELL, TIME).agg(F.max("temperatura").alias("peak"))
+        hot = remember(lake, "overheating", "hot-instants", batch, number)
+        wells = hot.where(F.col(BATCH) == number).select(WELL).distinct()
+        instants = hot.join(wells, WELL, "left_semi").groupBy(WELL, TIME).agg(F.max("temperatura").alias("peak"))
         episodes = sessions(instants, [WELL], TIME, "peak", silence).where(F.col("points") >= min_instants)
-        overheat_alerts(lake).replace(wells, episodes.withColumnsRenamed({"points": "instants", "peak": "peak_temperatura"}))
+        table.replace(wells, episodes.withColumnsRenamed({"points": "instants", "peak": "peak_temperatura"}))
+        table.publish()
 
-    return for_each_batch(lake, "overheating", hot, apply)
+    return for_each_batch(lake, "overheating", readings.where(is_hot).select(WELL, TIME, "temperatura"), apply)
 
 
 def track_stoppage_evidence(lake: Lake, readings: DataFrame, stoppages: DataFrame) -> DataStreamWriter:
     """Count the readings during each reported stoppage, and how many show an idle or a running pump.
 
-    Either side may come first, so both are kept in tables. A batch adds only the new matches: its readings with
+    Either side may come first, so both are kept in a log. A batch adds only the new matches: its readings with
     the reports known before, and its new reports with all the readings.
     """
-    currents = lake.silver("corrientes_recibidas", lake.by_well())
-    reports = lake.silver("paros_recibidos")
-    table = stoppage_evidence(lake)
-    arrivals = (
-        readings.where(F.col(TIME).isNotNull())
-        .select(WELL, TIME, finite("corriente").alias("corriente"))
-        .unionByName(stoppages.where(F.col(STOP_START) < F.col(STOP_END)).select(*STOPPAGE_KEY), allowMissingColumns=True)
-    )
-
-    def during(found: DataFrame, reported: DataFrame) -> DataFrame:
-        first, last = F.unix_micros(STOP_START), F.unix_micros(STOP_END) - 1
-        return interval_join(found.drop(BATCH), reported.drop(BATCH), [WELL], F.unix_micros(TIME), first, last)
+    current = F.col("current")
+    counts = {
+        "reading_count": F.lit(True),
+        "idle_readings": current < IDLE_CURRENT,
+        "running_readings": current >= IDLE_CURRENT,
+    }
 
     def apply(batch: DataFrame, number: int) -> None:
-        new_readings = batch.where(F.col(TIME).isNotNull()).select(WELL, TIME, "corriente")
-        keep_batch(currents, new_readings, number)
-        reported = batch.where(F.col(TIME).isNull()).select(*STOPPAGE_KEY).distinct()
-        reports.insert_missing(reported.withColumn(BATCH, F.lit(number).cast("long")), STOPPAGE_KEY)
-
-        known = reports.read()
-        earlier, new_reports = known.where(F.col(BATCH) < number), known.where(F.col(BATCH) == number)
-        matches = during(new_readings, earlier).unionByName(during(currents.read(), new_reports))
-        increments = matches.groupBy(*STOPPAGE_KEY).agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(F.col("corriente") < IDLE_CURRENT).alias("idle_readings"),
-            F.count_if(F.col("corriente") >= IDLE_CURRENT).alias("running_readings"),
-        )
-        table.upsert(add_counts(table, increments, STOPPAGE_KEY, number), STOPPAGE_KEY)
-
+        arrived, is_new = remember(lake, "stoppage-evidence", "arrivals", batch, number), F.col(BATCH) == number
+        known = arrived.where("start IS NOT NULL").groupBy(WELL, "start", "end").agg(F.min(BATCH).alias(BATCH))
+        currents = arrived.where("at IS NOT NULL")
+        of_earlier = counts_within(known.where(~is_new), currents.where(is_new), [WELL], F.col("at"), **counts)
+        of_new = counts_within(known.where(is_new), currents, [WELL], F.col("at"), **counts)
+        dates = {STOP_START: F.timestamp_micros("start"), STOP_END: F.timestamp_micros("end")}
+        key = [WELL, *dates]
+        increments = of_earlier.union(of_new).where("reading_count > 0").withColumns(dates).select(*key, *counts)
+        accumulate(stoppage_evidence(lake), increments, number, key, list(counts))
+
+    dated = readings.select(WELL, F.unix_micros(TIME).alias("at"), finite("corriente").alias("current"))
+    reports = stoppages.select(WELL, F.unix_micros(STOP_START).alias("start"), F.unix_micros(STOP_END).alias("end"))
+    arrivals = dated.where("at IS NOT NULL").unionByName(reports.where("start < end"), allowMissingColumns=True)
     return for_each_batch(lake, "stoppage-evidence", arrivals, apply)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumplake.plans import bronze
-from pumplake.schema import LEDGER, SILVER_READINGS, WELL
+from pumplake.schema import LEDGER, LINEAGE, SILVER_READINGS, STOP_END, STOP_START, TIME, WELL
+from pumplake.session import overriding
 from pumplake.sources.deliveries import FAMILIES
 from pumplake.sources.lake import Lake
 from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
@@ -21,10 +22,13 @@ from pumplake.streaming.replay import replay, waves_by_arrival
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that continuous ingestion loads, with their rows and how many of those are undated."""
+    """Load CSV files into bronze as they arrive, each name exactly once.
+
+    One row per loaded file, with the delivery that won, its rows and how many of those are undated.
+    """
     snapshot = Snapshot(spark, data_dir)
-    lake = bronze.restore(Lake.scratch(spark), snapshot, [LEDGER])
-    replay(partial(layers.ingest_files, lake), waves_by_arrival(snapshot.deliveries, "arrived_at"))
+    lake, deliveries = snapshot.branch([LEDGER]), snapshot.deliveries
+    replay(partial(layers.ingest_files, lake), waves_by_arrival(deliveries, "arrived_at", deliveries.columns))
 
     undated = [
         lake.bronze(family.table).published().where(F.col(family.time_column).isNull()).select("source_file")
@@ -40,54 +44,63 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct dated reading once."""
-    lake = Lake.scratch(spark)
-    replay(partial(layers.deduplicate, lake), _as_loaded(Snapshot(spark, data_dir).readings))
+    """Remove re-sent readings from the stream. One row per distinct dated reading, whatever its lineage."""
+    lake, readings = Lake.scratch(spark), Snapshot(spark, data_dir).readings
+    replay(partial(layers.deduplicate, lake), _as_loaded(readings, *readings.columns))
     return layers.distinct_readings(lake).read()
 
 
 def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver readings, maintained batch by batch."""
-    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    """The silver readings, maintained batch by batch and revised when late readings arrive."""
+    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark, refreshable=True)
     replay(partial(layers.refresh_silver, lake, runs=snapshot.runs), _as_loaded(snapshot.readings))
     return lake.silver(SILVER_READINGS).read()
 
 
 def stream_hourly_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly figures per well and sensor."""
+    """The count, least, greatest and mean finite value per well, UTC hour and sensor, late readings included."""
     lake = Lake.scratch(spark)
     replay(partial(monitors.track_hourly_stats, lake), _as_loaded(Snapshot(spark, data_dir).readings))
-    return monitors.hourly_stats(lake).read()
+    return monitors.hourly_stats(lake).read().drop("value_sum", BATCH)
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Every well's last known value per sensor, with stale sensors marked."""
+    """A live board of every well's last known value per sensor, marked stale after a week of silence."""
     lake = Lake.scratch(spark)
-    replay(partial(monitors.track_latest_values, lake), _as_loaded(Snapshot(spark, data_dir).readings))
+    # Adaptive execution cannot resize a stream's state, so it gets one partition per core.
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        replay(partial(monitors.track_latest_values, lake), _as_loaded(Snapshot(spark, data_dir).readings))
     return monitors.live_board(lake, as_of)
 
 
 def stream_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each sensor's raw readings are in each run."""
+    """Live counts per pump run and sensor: the run's raw readings and the share in which the sensor has a value."""
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
     replay(partial(monitors.track_run_coverage, lake, runs=snapshot.runs), _as_loaded(snapshot.readings))
     return monitors.run_coverage(lake).read().drop(BATCH)
 
 
 def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per episode of high motor temperature."""
-    lake = Lake.scratch(spark)
-    replay(partial(monitors.track_overheating, lake), _as_loaded(Snapshot(spark, data_dir).readings))
+    """One alert per episode of motor temperatures above 130 °C, merging episodes that late readings connect."""
+    lake, readings = Lake.scratch(spark), Snapshot(spark, data_dir).readings
+    replay(partial(monitors.track_overheating, lake), _as_loaded(readings, WELL, TIME, "temperatura"))
     return monitors.overheat_alerts(lake).read()
 
 
 def stream_readings_during_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings during each reported stoppage, which show whether the pump really stood still."""
+    """Per reported stoppage, how many readings during it show an idle or a running pump.
+
+    This confirms whether the pump really stood still, whichever of the two streams arrives first.
+    """
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
-    job = partial(monitors.track_stoppage_evidence, lake)
-    replay(job, _as_loaded(snapshot.readings), _as_loaded(snapshot.stoppages))
+    replay(
+        partial(monitors.track_stoppage_evidence, lake),
+        _as_loaded(snapshot.readings, WELL, TIME, "corriente"),
+        _as_loaded(snapshot.stoppages, WELL, STOP_START, STOP_END),
+    )
     return monitors.stoppage_evidence(lake).read().drop(BATCH)
 
 
-def _as_loaded(bronze_table: DataFrame) -> list[DataFrame]:
-    return waves_by_arrival(bronze_table, "ingestion_timestamp")
+def _as_loaded(bronze_table: DataFrame, *columns: str) -> list[DataFrame]:
+    """Waves of the given columns, by default all but the lineage."""
+    return waves_by_arrival(bronze_table, "ingestion_timestamp", columns or bronze_table.drop(*LINEAGE).columns)

@@ -1,56 +1,42 @@
 """Feeding stored tables to a streaming job, to fill its tables from history or to rehearse its restarts."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from pumplake.functions.clock import NEVER
-from pumplake.session import overriding
+from pumplake.functions.columns import named
 from pumplake.sources.scratch import scratch_folder
 
-# Without watermarks state only grows, so it is kept in RocksDB rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a stream with its state on disk, by default in one partition per core.
-
-    Adaptive execution cannot resize state, and its partitioning is fixed by a stream's first start.
-    """
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with overriding(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-        return writer.start()
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(writer: DataStreamWriter) -> None:
     """Resume a stream from its checkpoint, process what has arrived, and stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def waves_by_arrival(table: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
-    """All of a table's rows in ``count`` parts of about equal size, in order of the instant in ``arrival``."""
+def waves_by_arrival(table: DataFrame, arrival: str, columns: Sequence[str], count: int = 3) -> list[DataFrame]:
+    """``columns`` of all the rows in ``count`` parts of about equal size, in order of the instant in ``arrival``."""
     at = F.coalesce(F.unix_micros(arrival), F.lit(-NEVER))
     (cuts,) = table.agg(F.percentile_approx(at, [part / count for part in range(1, count)], 100)).first()
     bounds = [-NEVER - 1, *(cuts or [NEVER] * (count - 1)), NEVER]
-    return [table.where((at > after) & (at <= until)) for after, until in zip(bounds, bounds[1:])]
+    return [table.where((at > after) & (at <= until)).select(*map(named, columns)) for after, until in pairwise(bounds)]
 
 
 def replay(job: Callable[..., DataStreamWriter], *inputs: Sequence[DataFrame]) -> None:
     """Deliver each input's waves as files, and after every wave run ``job`` on the input streams until it stops.
 
-    The job starts anew each time and knows of earlier waves only through its checkpoint and its tables.
+    The stream starts anew each time and knows of earlier waves only through its checkpoint and its tables.
     """
     spark = inputs[0][0].sparkSession
     inboxes = [scratch_folder(spark, "inbox") for _ in inputs]
+    writer = None
     for arrivals in zip(*inputs, strict=True):
         for rows, inbox in zip(arrivals, inboxes):
             rows.write.mode("append").parquet(inbox)
-        catch_up(spark, job(*[spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(arrivals, inboxes)]))
+        if writer is None:
+            streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(arrivals, inboxes)]
+            writer = job(*streams)
+        catch_up(writer)
