@@ -13,27 +13,30 @@ from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
 
 
 def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, non-finite values, range and spread of every well's raw sensors."""
+    """A first look at the raw data: missing values, non-finite values, range and spread per well and sensor."""
     return sensors.profile(Snapshot(spark, data_dir).readings)
 
 
 def sensor_flatlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stuck sensors, which pass the coverage test while repeating one value."""
+    """Stuck sensors, which pass the coverage test: one row per streak of 12 or more equal, non-zero values."""
     return sensors.flatlines(Snapshot(spark, data_dir).readings)
 
 
 def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolated spikes and gauge failures, which interpolation would spread."""
+    """Isolated spikes and gauge failures, found before interpolation spreads them.
+
+    One row per value that lies more than six robust deviations from the median of the eleven around it.
+    """
     return sensors.isolated_spikes(Snapshot(spark, data_dir).readings)
 
 
 def sensor_normal_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well's normal band per sensor."""
+    """Each well's normal range per sensor while the pump turns, by repeated three-sigma clipping."""
     return sensors.normal_bands(Snapshot(spark, data_dir).readings)
 
 
 def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's drift per day over a run, as a sign of wear."""
+    """Per pump run and sensor, the least-squares drift per day while the pump turns, as a sign of wear."""
     snapshot = Snapshot(spark, data_dir)
     return sensors.trends(snapshot.readings, snapshot.runs)
 
@@ -44,70 +47,76 @@ def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_clock_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clock-aligned 10-minute means, including the off-grid readings that silver discards."""
+    """Each well's mean values per ten minutes of the clock, using the off-grid readings that silver discards."""
     return timeseries.clock_means(Snapshot(spark, data_dir).readings)
 
 
 def interpolate_gap_limited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All wells on one 10-minute clock, without values across outages longer than an hour."""
+    """All wells on one 10-minute clock, so that they can be compared instant by instant.
+
+    Values are interpolated by time, but never across an outage of more than an hour.
+    """
     return timeseries.clock_aligned(Snapshot(spark, data_dir).readings)
 
 
 def rolling_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing 24-hour mean and maximum of current, pressure and temperature at every reading."""
+    """The trailing 24-hour mean and maximum of current, pressure and temperature at each of a well's instants."""
     return timeseries.trailing_day(Snapshot(spark, data_dir).readings)
 
 
 def speed_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well's periods of steady pump speed."""
+    """Each well's periods of steady pump speed, which recover the setpoint changes that nobody logged."""
     return timeseries.steady_speeds(Snapshot(spark, data_dir).readings)
 
 
 def trend_compression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every temperature point, marked as kept or dropped; the kept ones are stored as a gold table."""
+    """Thin every temperature series for charts and archiving, staying within one degree of the original.
+
+    One row per point, marked as kept or dropped. The kept ones are stored as a gold table.
+    """
     points = materialize(timeseries.thinned(Snapshot(spark, data_dir).readings), "thinned")
     Lake.scratch(spark).gold("temperature_trend").overwrite(points.where("kept").drop("kept"))
     return points
 
 
 def daily_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily figures per run and well-covered sensor, stored as a gold table."""
+    """The documents' numeric counterpart: figures per run, local day and well-covered sensor, as a gold table."""
     figures = timeseries.daily_stats(_silver_readings(Snapshot(spark, data_dir)))
     return Lake.scratch(spark).gold("daily_sensor_stats").create_or_replace(figures)
 
 
 def silver_readings_stop_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver readings, marked where they fall inside a reported stoppage."""
+    """Every silver reading, marked if it falls inside a reported stoppage. Interpolation does not consult those."""
     snapshot = Snapshot(spark, data_dir)
     return diagnosis.flag_stopped(_silver_readings(snapshot), snapshot.stoppages)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Telemetry outages inside each run, and whether a reported stoppage coincides with them."""
+    """One row per telemetry outage of over 30 minutes inside a run, and whether a reported stoppage overlaps it."""
     snapshot = Snapshot(spark, data_dir)
     return diagnosis.telemetry_outages(snapshot.readings, snapshot.runs, snapshot.stoppages)
 
 
 def unreported_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods when a pump drew no current but nobody reported a stoppage."""
+    """One row per spell of at least 30 minutes in which a pump drew no current and nobody reported a stoppage."""
     snapshot = Snapshot(spark, data_dir)
     return diagnosis.unreported_stops(snapshot.readings, snapshot.stoppages)
 
 
 def readings_before_stoppage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's last value and its mean over the day before each stoppage."""
+    """For root-cause analysis: per stoppage and sensor, the last value and the mean over the 24 hours before."""
     snapshot = Snapshot(spark, data_dir)
     return diagnosis.lead_up_to_stops(snapshot.readings, snapshot.stoppages)
 
 
 def pump_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's level on the old pump's last day against its replacement's first."""
+    """Per pump change and sensor, the median of the old pump's last day beside that of the new pump's first."""
     snapshot = Snapshot(spark, data_dir)
     return diagnosis.levels_around_changes(snapshot.readings, snapshot.runs)
 
 
 def stoppage_context_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily documents to read about each unplanned stoppage."""
+    """What to read about each unplanned stoppage: its run's documents of that day and of the day before."""
     snapshot = Snapshot(spark, data_dir)
     periods = RunPeriods.of(snapshot.runs)
     readings = silver.RunSeries(snapshot.readings, periods).grid().interpolated()
@@ -115,19 +124,19 @@ def stoppage_context_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stoppage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well's overlapping and repeated stoppage reports merged, so that downtime counts once."""
+    """Each well's overlapping, touching and repeated stoppage reports merged, so that downtime counts once."""
     return downtime.episodes(Snapshot(spark, data_dir).stoppages)
 
 
 def monthly_well_availability(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Each well's monthly availability, stored as a gold table."""
+    """Per well and month, the share of the time with a pump installed that was not lost, as a gold table."""
     snapshot = Snapshot(spark, data_dir)
     months = downtime.monthly_availability(snapshot.runs, snapshot.stoppages, as_of)
     return Lake.scratch(spark).gold("monthly_well_availability").create_or_replace(months)
 
 
 def downtime_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's causes of downtime, ranked, with their cumulative share."""
+    """Each month's causes of reported downtime, ranked, with their cumulative share: what to tackle first."""
     return downtime.causes_by_month(Snapshot(spark, data_dir).stoppages)
 
 
@@ -137,34 +146,34 @@ def worst_wells_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_stoppages_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most wells stopped at the same moment on each day."""
+    """Per day, the most wells in the field that stood still at the same moment, and when that first happened."""
     return downtime.daily_peaks(Snapshot(spark, data_dir).stoppages)
 
 
 def active_fleet_by_day(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """The daily history of the installed fleet by brand."""
+    """Per day and brand, the wells that had such a pump and those where one was put in or pulled."""
     return fleet.installed_by_day(Snapshot(spark, data_dir).runs, as_of)
 
 
 def pump_reliability_rollup(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """Mean time between unplanned stops and mean time to restart, by model and brand."""
+    """Mean time between unplanned stops and mean time to restart: per model, per brand and for the fleet."""
     snapshot = Snapshot(spark, data_dir)
     return fleet.reliability(snapshot.runs, snapshot.stoppages, as_of)
 
 
 def pump_survival_curve(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """The run-life survival curve of each pump brand."""
+    """The Kaplan-Meier curve of run life for each pump brand. Pumps still installed count as censored."""
     return fleet.survival_curves(Snapshot(spark, data_dir).runs, as_of)
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of each sensor for each pump model."""
+    """Fleet-wide operating envelopes: approximate 5th, 50th and 95th percentiles per pump model and sensor."""
     snapshot = Snapshot(spark, data_dir)
     return fleet.operating_envelopes(snapshot.readings, snapshot.runs)
 
 
 def approx_reporting_wells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many wells report each sensor per day and over the trailing 30 days."""
+    """Per day and sensor, about how many wells reported it that day and over the trailing 30 days."""
     return fleet.reporting_wells(Snapshot(spark, data_dir).readings)
 
 

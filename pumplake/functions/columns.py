@@ -1,5 +1,6 @@
 """Referring to columns with free-text names, and cleaning their values."""
 
+import json
 import re
 from collections.abc import Iterable
 
@@ -19,6 +20,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of integers. It reaches the JVM as one text, where ``lit`` would take a call per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
+
+
 def is_finite(name: str) -> Column:
     """Whether the column holds a number that is neither NaN nor infinite; null for null."""
     return F.expr(f"abs({quoted(name)}) < double('Infinity')")

@@ -15,28 +15,28 @@ from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
 
 
 def stoppage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well-hour's risk of an unplanned stoppage in the next six hours."""
+    """Per well and hour, the learned risk of an unplanned stoppage in the next six hours, and whether one came."""
     snapshot = Snapshot(spark, data_dir)
     return stoppages.risk(Lake.scratch(spark), snapshot.readings, snapshot.stoppages)
 
 
 def stoppage_cause_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stoppage causes learned from the operators' comments, also for reports that lack one."""
+    """Each commented stoppage with the cause learned from its words, to fill in the reports that lack one."""
     return stoppages.causes(Lake.scratch(spark), Snapshot(spark, data_dir).stoppages)
 
 
 def wells_tripping_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of wells that repeatedly trip at the same instant, which reveal shared power supplies."""
+    """Each well's group of wells that repeatedly trip at the same instant, which reveals shared power supplies."""
     return stoppages.tripping_together(Snapshot(spark, data_dir).stoppages)
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every well's motor temperature forecast three hours ahead."""
+    """Per well and hour, the motor temperature, its forecast three hours ahead, and what it turned out to be."""
     return temperature.forecast(Lake.scratch(spark), Snapshot(spark, data_dir).readings)
 
 
 def virtual_temperature_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Motor temperature estimated from the other sensors, for wells whose gauge has died."""
+    """Per well and hour, the motor temperature estimated from the other sensors, for when the gauge has died."""
     return temperature.estimate(Lake.scratch(spark), Snapshot(spark, data_dir).readings)
 
 
@@ -46,7 +46,7 @@ def run_life_weibull(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
 
 
 def remaining_run_life(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
-    """A daily estimate of how long each pump has left."""
+    """Per run and day, an estimate of the days that the pump has left, so that its replacement can be planned."""
     snapshot = Snapshot(spark, data_dir)
     return run_life.remaining_days(Lake.scratch(spark), snapshot.readings, snapshot.runs, as_of)
 
@@ -57,7 +57,7 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operating_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All well-hours clustered into six operating modes."""
+    """Every well-hour's median current, pressure and temperature, clustered into six operating modes."""
     return behaviour.operating_modes(Lake.scratch(spark), Snapshot(spark, data_dir).readings)
 
 

@@ -6,27 +6,47 @@ a fixed number of vectors whose true neighbours are found exactly, so recall hol
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from pumplake.functions.columns import long_array
+from pumplake.operators.reshape import repeat_rows
 from pumplake.sources.scratch import materialize
 
 CELL_ROWS = 1_000
-MAX_CELLS = 20_000
+MAX_CENTRES = 20_000
 CALIBRATION_ROWS = 400
 
 _REFINEMENTS = 2
 _BLOCK_ROWS = 512
 
 
-def nearest_in_other_groups(
-    points: DataFrame, k: int, recall: float = 0.96, cell_rows: int = CELL_ROWS
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Centres:
+    """At most ``MAX_CENTRES`` vectors. The points nearest to each are spread over ``parts`` consecutive cells."""
+
+    vectors: np.ndarray
+    parts: np.ndarray
+
+    @property
+    def first_cells(self) -> np.ndarray:
+        return self.parts.cumsum() - self.parts
+
+    def cells_before(self, points: np.ndarray) -> np.ndarray:
+        """For each point and centre, how many cells belong to nearer centres."""
+        order = _squared_distances(points, self.vectors).argsort(axis=1, kind="stable")
+        before = np.empty_like(order)
+        np.put_along_axis(before, order, self.parts[order].cumsum(axis=1) - self.parts[order], axis=1)
+        return before
+
+
+def nearest_in_other_groups(points: DataFrame, k: int, recall: float = 0.96, cell_rows: int = CELL_ROWS) -> DataFrame:
     """For rows of ``id``, ``group`` and ``vector``: ``id``, ``match``, ``distance`` and ``rank`` of ``k`` neighbours.
 
     Neighbours come from other groups, distances are exact, and ties are ranked by the match's id. About the
@@ -36,15 +56,15 @@ def nearest_in_other_groups(
     count = points.count()
     if not count:
         return points.select("id", F.col("id").alias("match"), F.lit(0.0).alias("distance"), F.lit(1).alias("rank"))
-    centres, members = _index(points, min(-(-count // cell_rows), MAX_CELLS), 4 * cell_rows)
+    centres, members = _index(points, min(-(-count // cell_rows), MAX_CENTRES), 4 * cell_rows)
 
     # A few vectors of several groups join every cell, so that even a cell of one group yields full lists.
     firsts = points.withColumn("nth", F.row_number().over(Window.partitionBy("group").orderBy("id")))
     reserve = firsts.where(F.col("nth") <= k).orderBy("group", "nth").limit(2 * k).drop("nth")
-    everywhere = reserve.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(centres) - 1))))
+    everywhere = repeat_rows(reserve, f"{centres.parts.sum()}L", "cell")
     unbounded = members.withColumn("bound", F.lit(np.inf))
     nearby = _best(_search(unbounded, members.unionByName(everywhere).dropDuplicates(["cell", "id"]), k), k)
-    if len(centres) == 1:
+    if centres.parts.sum() == 1:
         return nearby
 
     nearby = materialize(nearby, "neighbours")
@@ -82,22 +102,22 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return points.mapInArrow(assign, StructType([*points.schema, StructField("cell", LongType())]))
 
 
-def _index(points: DataFrame, cells: int, most_rows: int) -> tuple[np.ndarray, DataFrame]:
-    """The cells' centres, and the points with their ``cell``. An overfull cell becomes several with one centre."""
-    centres = np.unique([row.vector for row in _sample(points, cells, seed=1)], axis=0)
-    mean = F.array(*[F.expr(f"avg(vector[{axis}])") for axis in range(centres.shape[1])])
-    for _ in range(_REFINEMENTS if len(centres) > 1 else 0):
-        centres = np.unique([centre for _, centre in _assign(points, centres).groupBy("cell").agg(mean).collect()], axis=0)
+def _index(points: DataFrame, count: int, most_rows: int) -> tuple[_Centres, DataFrame]:
+    """Up to ``count`` centres, and the points with their ``cell``, which holds about ``most_rows`` at most."""
+    vectors = np.unique([row.vector for row in _sample(points, count, seed=1)], axis=0)
+    mean = F.expr(f"array({', '.join(f'avg(vector[{axis}])' for axis in range(vectors.shape[1]))})")
+    for _ in range(_REFINEMENTS if len(vectors) > 1 else 0):
+        means = _assign(points, vectors).groupBy("cell").agg(mean).collect()
+        vectors = np.unique([vector for _, vector in means], axis=0)
 
-    assigned = materialize(_assign(points, centres), "cells")
+    assigned = materialize(_assign(points, vectors), "cells")
     sizes = dict(assigned.groupBy("cell").count().collect())
-    parts = np.array([-(-sizes.get(cell, 0) // most_rows) for cell in range(len(centres))])
-    first, spread = (F.from_json(F.lit(str(values.tolist())), "array<long>") for values in (parts.cumsum() - parts, parts))
-    part = first[F.col("cell")] + F.pmod(F.xxhash64("id"), spread[F.col("cell")])
-    return np.repeat(centres, parts, axis=0), assigned.withColumn("cell", part)
+    centres = _Centres(vectors, np.array([-(-sizes.get(index, 0) // most_rows) for index in range(len(vectors))]))
+    first, parts = (long_array(values.tolist())[F.col("cell")] for values in (centres.first_cells, centres.parts))
+    return centres, assigned.withColumn("cell", first + F.pmod(F.xxhash64("id"), parts))
 
 
-def _calibrate(members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+def _calibrate(members: DataFrame, centres: _Centres, k: int, recall: float) -> int:
     """How many of its nearest cells a vector must visit to find the share ``recall`` of its true neighbours."""
     probes = _sample(members, CALIBRATION_ROWS, seed=2)
     vectors, groups, homes = (np.array([row[name] for row in probes]) for name in ("vector", "group", "cell"))
@@ -110,17 +130,22 @@ def _calibrate(members: DataFrame, centres: np.ndarray, k: int, recall: float) -
     rank = F.row_number().over(Window.partitionBy("probe").orderBy("distance", "cell"))
     scanned = members.select("group", "vector", "cell").mapInArrow(scan, "probe long, cell long, distance double")
     truth = scanned.withColumn("rank", rank).where(F.col("rank") <= k).collect()
-    places = _squared_distances(vectors, centres).argsort(axis=1, kind="stable").argsort(axis=1)
-    depths = [1 if row.cell == homes[row.probe] else places[row.probe, row.cell] + 1 for row in truth]
-    return int(np.quantile(depths or [1], recall, method="higher"))
+    if not truth:
+        return 1
+    probe, cell = (np.array([row[name] for row in truth]) for name in ("probe", "cell"))
+    centre = np.searchsorted(centres.first_cells, cell, "right") - 1
+    depths = centres.cells_before(vectors)[probe, centre] + cell - centres.first_cells[centre] + 1
+    return int(np.quantile(np.where(cell == homes[probe], 1, depths), recall, method="higher"))
 
 
-def _visits(batches: Iterator[pa.RecordBatch], centres: np.ndarray, depth: int) -> Iterator[pa.RecordBatch]:
+def _visits(batches: Iterator[pa.RecordBatch], centres: _Centres, depth: int) -> Iterator[pa.RecordBatch]:
     """Each vector once for each of its ``depth`` nearest cells besides its own, unless it cannot improve."""
     for block in _blocks(batches):
-        cells = _squared_distances(_matrix(block), centres).argsort(axis=1, kind="stable")[:, :depth]
-        worthwhile = (cells != block["cell"].to_numpy()[:, None]) & (block["bound"].to_numpy()[:, None] > 0)
-        copies = block.take(np.nonzero(worthwhile)[0])
+        visited = np.clip(depth - centres.cells_before(_matrix(block)), 0, centres.parts).ravel()
+        rows, centre = np.divmod(np.repeat(np.arange(len(visited)), visited), len(centres.parts))
+        cells = centres.first_cells[centre] + np.arange(len(rows)) - np.repeat(visited.cumsum() - visited, visited)
+        worthwhile = (cells != block["cell"].to_numpy()[rows]) & (block["bound"].to_numpy()[rows] > 0)
+        copies = block.take(rows[worthwhile])
         yield copies.set_column(copies.schema.get_field_index("cell"), "cell", pa.array(cells[worthwhile]))
 
 
@@ -149,8 +174,7 @@ def _search(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
         rows, matches, distances = map(np.concatenate, zip(*found))
         return pa.table({"id": asking["id"].take(rows), "match": present["id"].take(matches), "distance": distances})
 
-    id_type = members.schema["id"].dataType
-    schema = StructType([StructField("id", id_type), StructField("match", id_type), StructField("distance", DoubleType())])
+    schema = members.selectExpr("id", "id AS match", "double(null) AS distance").schema
     hosts = members.select(*[F.col(name).alias(name) for name in members.columns])
     return visitors.groupBy("cell").cogroup(hosts.groupBy("cell")).applyInArrow(search, schema)
 

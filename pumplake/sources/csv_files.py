@@ -6,6 +6,7 @@ records afterwards. A single file must therefore fit in a task's memory.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,14 +31,13 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     ``records`` holds the text of each record after the header. ``problem`` says why a file is broken and is null
     for a sound one. All three are null for a null text.
     """
-    text, lines, header, records = map(F.col, ["_text", "_lines", "header", "records"])
     split = (
         deliveries.withColumn("_text", F.concat(F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n")))
-        .withColumn("_lines", _records(text))
-        .withColumns({"header": cells(F.get(lines, 0)), "records": F.slice(lines, 2, F.array_size(lines))})
+        .withColumn("_lines", _records(F.col("_text")))
+        .withColumns({"header": cells(F.get("_lines", 0)), "records": F.expr("slice(_lines, 2, array_size(_lines))")})
     )
     # Filters cannot be pushed through a generator, which keeps them from repeating the parse.
-    parsed = F.inline(F.array(F.struct(header, records, _problem(text, header).alias("problem"))))
+    parsed = F.inline(F.array(F.struct("header", "records", _problem().alias("problem"))))
     return split.select(*[name for name in deliveries.columns if name != "csv_text"], parsed)
 
 
@@ -123,8 +123,10 @@ def _all_records_match(text: Column, cell_patterns: Column) -> Column:
     return F.regexp_like(text, F.concat(F.lit(f"{header}(?:"), record, F.lit(rf"{_LINE_END})*+\z")))
 
 
-def _problem(text: Column, header: Column) -> Column:
+@cache
+def _problem() -> Column:
     """A sound file is scanned once, by a pattern made from its header. Only a broken one is examined further."""
+    text, header = F.col("_text"), F.col("header")
     is_closed = text.rlike(rf"\A(?:{_RECORD}{_LINE_END})*+\z")
     return (
         F.when(text.isNull(), None)

@@ -14,6 +14,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def first_entry(spark: SparkSession, path: str) -> str | None:
     """The name of one file or subfolder in a folder; None if it has none besides the hidden remains of a write."""
     filesystem, location = _resolve(spark, path)

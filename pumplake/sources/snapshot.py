@@ -1,4 +1,7 @@
-"""A read-only export of the bronze layer and the drop folder: one Parquet table per name in one folder."""
+"""A read-only export of the bronze layer and the drop folder: one folder with a ``<name>.parquet`` per table.
+
+A lake's bronze folder, where a table is a subfolder with its plain name, can be read in the same way.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -8,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pumplake.schema import LEDGER, READINGS, RUNS, STOPPAGES
 from pumplake.sources.deliveries import read_deliveries
+from pumplake.sources.filesystem import exists
 from pumplake.sources.lake import Lake
+from pumplake.sources.table import SHARD
 
 # The instant as of which reports on a snapshot are made, unless the caller names another.
 SNAPSHOT_AS_OF = datetime(2023, 9, 1, tzinfo=timezone.utc)
@@ -25,10 +30,11 @@ class Snapshot:
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        in_lake = f"{self.folder}/{table}"
+        return in_lake if exists(self.spark, in_lake) else f"{in_lake}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(self.path(table), mergeSchema=True).drop(SHARD)
 
     def branch(self, tables: Sequence[str] = (READINGS, RUNS, STOPPAGES, LEDGER), refreshable: bool = False) -> Lake:
         """A scratch lake whose bronze layer starts as the given tables. Each is copied only when it changes."""

@@ -13,7 +13,7 @@ from pumplake import expected
 
 def open_snapshot(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     connection.sql("SET TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
         connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
@@ -25,20 +25,12 @@ def stated(name: str, folder: str) -> pa.Table:
     return open_snapshot(folder).sql(expected.statement(name)).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
-    """Sorted by the exact columns first, and by doubles only coarsely, so that noise does not reorder rows."""
-    exact = [table[field.name] for field in table.schema if field.type != pa.float64()]
-    coarse = [pc.cast(table[field.name], pa.float32(), safe=False) for field in table.schema if field.type == pa.float64()]
-    keys = pa.table({str(place): column for place, column in enumerate([*exact, *coarse])})
-    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
-
-
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Doubles may differ by ``tolerance``; null and NaN differ."""
-    actual, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, wanted))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in wanted.schema]
-    assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
     actual, wanted = _in_order(actual), _in_order(wanted)
+    assert actual.column_names == wanted.column_names
+    assert actual.schema.types == wanted.schema.types
+    assert actual.num_rows == wanted.num_rows, f"{len(actual)} rows instead of {len(wanted)}"
     for name in actual.column_names:
         left, right = actual[name], wanted[name]
         if left.type == pa.float64():
@@ -50,3 +42,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table,
             f"{len(wrong)} rows differ in {name}: "
             f"{actual.take(wrong[:2]).to_pylist()} instead of {wanted.take(wrong[:2]).to_pylist()}"
         )
+
+
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, and by doubles only coarsely, so that noise does not reorder rows."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    exact = [column for column in table.columns if column.type != pa.float64()]
+    coarse = [column.cast(pa.float32(), safe=False) for column in table.columns if column.type == pa.float64()]
+    keys = pa.table({str(place): column for place, column in enumerate([*exact, *coarse])})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
