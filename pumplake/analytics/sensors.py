@@ -55,17 +55,22 @@ def normal_bands(readings: DataFrame, sigmas: float = 3) -> DataFrame:
 
 
 def trends(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each sensor's least-squares drift per day over a run, while the pump is turning."""
-    turning = RunPeriods.of(runs).assign(while_turning(readings))
+    """Each sensor's least-squares drift per day over a run, while the pump is turning.
+
+    Time is counted from the run's first reading. Counted from the epoch, it would cost a short run several digits.
+    """
+    periods = RunPeriods.of(runs)
+    turning = periods.with_spans(periods.spans(readings)).assign(while_turning(readings))
+    timed = turning.withColumn("_elapsed", F.expr(f"unix_micros({TIME}) - _span_first"))
     return (
-        to_long(turning, [*RUN_KEY, TIME], sensor_columns(readings))
+        to_long(timed, [*RUN_KEY, "_elapsed"], sensor_columns(readings))
         .where(is_finite("valor"))
         .groupBy(*RUN_KEY, "sensor")
         .agg(
             F.count("*").alias("points"),
             F.avg("valor").alias("mean_value"),
-            F.expr(f"if(min(valor) = max(valor), 0, regr_slope(valor, unix_micros({TIME})) * {DAY}) AS slope_per_day"),
-            (F.min(TIME) < F.max(TIME)).alias("spans_time"),
+            F.expr(f"if(min(valor) = max(valor), 0, regr_slope(valor, _elapsed) * {DAY}) AS slope_per_day"),
+            F.expr("min(_elapsed) < max(_elapsed) AS spans_time"),
         )
         .where("spans_time")
         .drop("spans_time")

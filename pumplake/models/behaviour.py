@@ -13,7 +13,7 @@ from pumplake.functions.columns import finite, is_finite
 from pumplake.operators.joins import lookup_join
 from pumplake.operators.nearest import nearest_in_other_groups
 from pumplake.schema import TIME, WELL
-from pumplake.session import concurrently
+from pumplake.session import concurrently, small_frame
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 
@@ -80,7 +80,7 @@ def operating_modes(lake: Lake, readings: DataFrame, modes: int = 6) -> DataFram
     centres = _mode_centres(hours, standard, modes)
     rows = [(mode, VITAL_SENSORS, means, scales, centre) for mode, centre in enumerate(centres)]
     schema = "mode_id int, sensors array<string>, means array<double>, scales array<double>, centre array<double>"
-    lake.gold(OPERATING_MODES).overwrite(lake.spark.createDataFrame(rows, schema))
+    lake.gold(OPERATING_MODES).overwrite(small_frame(lake.spark, rows, schema))
 
     distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(standard, centre)) for centre in centres])
     return hours.withColumn("mode_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

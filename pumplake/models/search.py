@@ -11,10 +11,14 @@ import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumplake.schema import RUN_KEY, WELL
+from pumplake.session import small_frame
 from pumplake.sources.lake import Lake
 from pumplake.sources.table import Table
 
@@ -52,6 +56,12 @@ SITUATION_WORDS = {
 # Relative changes below the first are noise; at the second a concept has half its full strength.
 NOTICEABLE_CHANGE, MARKED_CHANGE = 0.02, 0.10
 
+# A gauge counts as stuck when it repeats one value on this many of its lines in a row.
+STUCK_LINES = 12
+
+_FIGURES = ["missing", "zero", "failures", "mean", "peak", "rise", "streak"]
+_SUMMARY = f"array<struct<sensor string, {', '.join(f'{name} double' for name in _FIGURES)}>>"
+
 DAILY_QUESTIONS = (
     "¿Qué días hubo sobrecalentamiento del motor?",
     "Vibración alta y en aumento, con caudal bajo",
@@ -104,24 +114,7 @@ def concept_strengths(documents: DataFrame) -> DataFrame:
     High and low are relative to the median day of the document's own run.
     """
     document = ["id", *RUN_KEY, "fecha"]
-    lines = documents.select(*document, F.posexplode(F.split("content", "\n")).alias("line_number", "line")).selectExpr(
-        *document,
-        "line_number",
-        "substring_index(line, ': ', -1) AS cell",
-        "substring(line, instr(line, ' | ') + 3, length(line) - length(cell) - instr(line, ' | ') - 4) AS sensor",
-        "if(cell = 'null', null, double(cell)) AS value",
-        "if(value > 0 AND value < double('Infinity'), value, null) AS level",
-    )
-    days = lines.groupBy(*document, "sensor").agg(
-        F.expr("avg(int(value IS NULL)) AS missing"),
-        F.expr("avg(int(value <=> 0)) AS zero"),
-        F.expr("count_if(value != 0 AND level IS NULL) AS failures"),
-        F.expr("count(level) AS levels"),
-        F.expr("avg(level) AS mean"),
-        F.expr("min(level) AS least"),
-        F.expr("max(level) AS greatest"),
-        F.expr("regr_slope(level, line_number) * (max(line_number) - min(line_number)) * count(level) / count(*) AS rise"),
-    )
+    days = documents.select(*document, F.inline(F.arrow_udf(_summarize, _SUMMARY)("content")))
 
     def marked(change: str) -> Column:
         value = F.expr(change)
@@ -132,8 +125,8 @@ def concept_strengths(documents: DataFrame) -> DataFrame:
         "low": marked("1 - mean / usual"),
         "rising": marked("rise / usual"),
         "falling": marked("-rise / usual"),
-        "spiking": marked("greatest / mean - 1.5"),
-        "stuck": F.expr("if(least = greatest AND levels >= 12, levels / (levels + 12), null)"),
+        "spiking": marked("peak / mean - 1.5"),
+        "stuck": F.expr(f"if(streak >= {STUCK_LINES}, streak / (streak + {STUCK_LINES}), null)"),
         "missing": F.col("missing"),
         "failed": F.expr("failures / (failures + 1)"),
         "zero": F.col("zero"),
@@ -147,6 +140,43 @@ def concept_strengths(documents: DataFrame) -> DataFrame:
     )
 
 
+def _summarize(contents: pa.Array) -> pa.Array:
+    """Figures on each sensor of each document. Lines stay Arrow arrays, so none becomes a row or a Python string."""
+    summaries = []
+    for lines in pc.split_pattern(contents, "\n"):
+        after_clock = pc.utf8_slice_codeunits(lines.values, len("yyyy-MM-dd HH:mm | "))
+        parts = pc.split_pattern(after_clock, ": ", max_splits=1, reverse=True)
+        sensors, cells = pc.list_element(parts, 0).dictionary_encode(), pc.list_element(parts, 1)
+        is_null = pc.equal(cells, "null")
+        values = pc.if_else(is_null, "nan", cells).cast(pa.float64()).to_numpy()
+        owners, missing = sensors.indices.to_numpy(), is_null.to_numpy(zero_copy_only=False)
+        summaries.append(
+            [
+                {"sensor": sensor, **_figures(values[owners == index], missing[owners == index])}
+                for index, sensor in enumerate(sensors.dictionary.to_pylist())
+            ]
+        )
+    return pa.array(summaries, pa.list_(pa.struct({"sensor": pa.string(), **dict.fromkeys(_FIGURES, pa.float64())})))
+
+
+def _figures(values: np.ndarray, missing: np.ndarray) -> dict[str, float]:
+    """A sensor's day. Its *levels* are the positive, finite values; other non-zero ones are gauge failures."""
+    places = np.flatnonzero((values > 0) & (values < np.inf))
+    levels, absent, zeros = values[places], missing.sum(), (values == 0).sum()
+    figures = {
+        "missing": absent / len(values),
+        "zero": zeros / len(values),
+        "failures": float(len(values) - len(levels) - absent - zeros),
+    }
+    if len(levels):
+        offsets = places - places.sum() / len(places)
+        slope = offsets @ levels / max(offsets @ offsets, 1)
+        changes = np.concatenate([[-1], np.flatnonzero(levels[1:] != levels[:-1]), [len(levels) - 1]])
+        figures["mean"], figures["peak"] = levels.sum() / len(levels), levels.max()
+        figures["rise"], figures["streak"] = slope * (places[-1] - places[0]), float(np.diff(changes).max())
+    return figures
+
+
 def index_table(lake: Lake) -> Table:
     return lake.gold("document_concepts")
 
@@ -160,7 +190,7 @@ def search(lake: Lake, documents: DataFrame, questions: Sequence[str], top: int
     """The ``top`` documents for each question, with their ``score``, the concepts ``matched`` and their text."""
     understood = {text: understand(text) for text in questions}
     terms = [(text, concept, each.well, each.day) for text, each in understood.items() for concept in each.concepts]
-    asked = lake.spark.createDataFrame(terms, "question string, concept string, well string, day string")
+    asked = small_frame(lake.spark, terms, "question string, concept string, well string, day string")
     postings = index_table(lake).read().where(F.col("concept").isin([term[1] for term in terms]))
     rarity = postings.groupBy("concept").agg(F.log1p(documents.count() / F.count("*")).alias("rarity"))
     ranked = Window.partitionBy("question").orderBy(F.desc("score"), "id")

@@ -200,7 +200,8 @@ def _stoppages(random: Random) -> list[tuple]:
         dates = random.choice([*[(start, end)] * 8, (None, end), (start, None)])
         category = random.choice(["programado", "no programado", " No Programado", None])
         cause = random.choice(["falla eléctrica", " Falla Eléctrica", "mantenimiento", "", None])
-        rows += [(well, category, cause, *map(_at, dates), random.choice([cause, "sin\nnota"]))] * random.choice([1, 1, 2])
+        comment = random.choice([cause, "sin\nnota"])
+        rows += [(well, category, cause, *map(_at, dates), comment)] * random.choice([1, 1, 2])
     for first, wells in [(4000, ["7", "12"]), (5000, ["12", "41"]), (6000, ["30", "99"])]:
         for start in (first, first + 100, first + 200):
             rows += [(well, "no programado", "red", _at(start), _at(start + 30), "cayó la red") for well in wells]
