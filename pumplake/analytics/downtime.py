@@ -37,16 +37,16 @@ def monthly_availability(runs: DataFrame, stoppages: DataFrame, as_of: datetime,
     The time both installed and stopped is the two lengths less that of their union, so no run is ever joined
     to a stoppage.
     """
-    installed = runs.select(
-        WELL, F.unix_micros(RUN_START).alias("start"), micros_or_never(RUN_END).alias("end"), F.lit("installed").alias("kind")
-    )
+    bounds = F.unix_micros(RUN_START).alias("start"), micros_or_never(RUN_END).alias("end")
+    installed = runs.select(WELL, *bounds, F.lit("installed").alias("kind"))
     intervals = (
         installed.union(stopped_intervals(stoppages, F.lit("stopped")))
         .withColumn("end", F.least("end", F.lit(epoch_micros(as_of))))
         .where("start < end")
         .withColumn("kind", F.explode(F.array("kind", F.lit("either"))))
     )
-    lengths = [F.expr(f"sum(if(kind = '{kind}', end - start, 0)) AS {kind}") for kind in ("installed", "stopped", "either")]
+    kinds = ["installed", "stopped", "either"]
+    lengths = [F.expr(f"sum(if(kind = '{kind}', end - start, 0)) AS {kind}") for kind in kinds]
     lost = F.expr("installed + stopped - either")
     return (
         cut_by_month(merge_intervals(intervals, [WELL, "kind"]), zone, "month_start")

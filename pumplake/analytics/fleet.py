@@ -48,11 +48,12 @@ def installed_by_day(runs: DataFrame, as_of: datetime, zone: str = FIELD_ZONE) -
             struct(start AS day, 'installed' AS event),
             struct(if(pulled_on = end, end, null) AS day, 'pulled' AS event)))""",
     )
+    events = ["arrives", "is_gone", "installed", "pulled"]
     by_day = Window.partitionBy("brand").orderBy("day")
     return (
         presence.union(work.dropna().distinct().drop(WELL))
         .groupBy("brand", "day")
-        .agg(*[F.count_if(F.col("event") == name).alias(name) for name in ("arrives", "is_gone", "installed", "pulled")])
+        .agg(*[F.expr(f"count_if(event = '{name}') AS {name}") for name in events])
         .withColumns({"wells": F.expr("sum(arrives - is_gone)").over(by_day), "next_day": F.lead("day").over(by_day)})
         .where("wells > 0")
         .withColumn("each_day", F.expr("explode(sequence(day, next_day - 1))"))

@@ -8,5 +8,6 @@ WITH stays AS (
 SELECT fecha, brand, count(DISTINCT pozo) AS wells, count(DISTINCT pozo) FILTER (fecha = first_day) AS wells_installed,
        count(DISTINCT pozo) FILTER (fecha = last_day) AS wells_pulled
 FROM (
-    SELECT *, unnest(generate_series(first_day, least(last_day, DATE '2023-08-31'), INTERVAL 1 DAY))::DATE AS fecha FROM stays
+    SELECT *, unnest(generate_series(first_day, least(last_day, DATE '2023-08-31'), INTERVAL 1 DAY))::DATE AS fecha
+        FROM stays
 ) GROUP BY ALL

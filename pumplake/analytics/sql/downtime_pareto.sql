@@ -1,7 +1,8 @@
 -- Each month's causes ranked by downtime.
 WITH causes AS (
     SELECT date_trunc('month', timezone('America/Mexico_City', fecha_inicio))::DATE AS month_start, cause,
-           count(*) AS stoppages, count(DISTINCT pozo) AS wells, sum(epoch_us(fecha_fin) - epoch_us(fecha_inicio)) AS length
+           count(*) AS stoppages, count(DISTINCT pozo) AS wells, sum(epoch_us(fecha_fin) - epoch_us(fecha_inicio))
+               AS length
     FROM (
         SELECT DISTINCT pozo, fecha_inicio, fecha_fin,
                coalesce(nullif(lower(trim(categoria_secundaria, ' ')), ''), 'unknown') AS cause

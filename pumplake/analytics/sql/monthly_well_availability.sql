@@ -1,6 +1,7 @@
 -- Each well's timeline, cut wherever anything starts or ends and at month boundaries, summed per month.
 WITH bounds AS (
-    SELECT pozo, unnest([fecha_entrada_operacion, fecha_salida_operacion, TIMESTAMPTZ '2023-09-01 00:00:00+00']) AS since
+    SELECT pozo, unnest([fecha_entrada_operacion, fecha_salida_operacion, TIMESTAMPTZ '2023-09-01 00:00:00+00'])
+        AS since
     FROM equipos
     UNION SELECT pozo, unnest([fecha_inicio, fecha_fin]) FROM eventos
     UNION SELECT pozo, timezone('America/Mexico_City', unnest(generate_series(

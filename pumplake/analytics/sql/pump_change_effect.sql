@@ -2,7 +2,8 @@
 WITH changes AS (
     SELECT pozo, n.fecha_entrada_operacion AS installed_at, max(o.fecha_salida_operacion) AS removed_at
     FROM equipos n JOIN equipos o USING (pozo)
-    WHERE o.fecha_entrada_operacion < n.fecha_entrada_operacion AND o.fecha_salida_operacion <= n.fecha_entrada_operacion
+    WHERE o.fecha_entrada_operacion < n.fecha_entrada_operacion
+        AND o.fecha_salida_operacion <= n.fecha_entrada_operacion
     GROUP BY ALL
 ), sides AS (
     SELECT *, epoch_us(removed_at) - epoch_us(ts) BETWEEN 1 AND 86400000000 AS is_before,

@@ -11,6 +11,7 @@ WITH episodes AS $stoppage_episodes, exposures AS (
     FROM exposures x WHERE since < until
 )
 SELECT ['model', 'brand', NULL, 'fleet'][grouping(brand, model) + 1] AS level, brand, model, count(*) AS runs,
-       sum(epoch_us(until) - epoch_us(since)) / 3.6e9 AS exposure_hours, coalesce(sum(len(lengths)), 0)::BIGINT AS failures,
+       sum(epoch_us(until) - epoch_us(since)) / 3.6e9 AS exposure_hours, coalesce(sum(len(lengths)), 0)::BIGINT
+           AS failures,
        exposure_hours / nullif(failures, 0) AS mtbf_hours, sum(list_sum(lengths)) / 3.6e9 / failures AS mttr_hours
 FROM counted GROUP BY ROLLUP (brand, model)

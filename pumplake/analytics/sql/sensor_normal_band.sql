@@ -4,7 +4,8 @@ WITH RECURSIVE passes AS (
     FROM $raw_cells WHERE isfinite(valor) AND isfinite(amperes) AND amperes > 0 GROUP BY pozo, sensor
     UNION ALL
     SELECT pozo, sensor, value_count, [v FOR v IN kept IF abs(v - centre) <= 3 * spread + 1e-9], len(kept)
-    FROM (SELECT *, list_avg(kept) AS centre, list_stddev_pop(kept) AS spread FROM passes WHERE len(kept) <> previous_count)
+    FROM (SELECT *, list_avg(kept) AS centre, list_stddev_pop(kept) AS spread FROM passes
+        WHERE len(kept) <> previous_count)
 )
 SELECT pozo, sensor, value_count, len(kept) AS kept_count,
        list_min(kept) AS band_low, list_max(kept) AS band_high, list_avg(kept) AS band_mean

@@ -6,7 +6,8 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT pozo, hour_start, speed, if(hour_start >= cut, cut, segment), cut IS NULL
     FROM (
-        SELECT *, min(hour_start) FILTER (best > 2 + 1e-9 AND gain >= best - 1e-9) OVER (PARTITION BY pozo, segment) AS cut
+        SELECT *, min(hour_start) FILTER (best > 2 + 1e-9 AND gain >= best - 1e-9)
+            OVER (PARTITION BY pozo, segment) AS cut
         FROM (
             SELECT *, if(least(before, after) >= 3, before * after / (before + after) * shift * shift, NULL) AS gain,
                    max(gain) OVER (PARTITION BY pozo, segment) AS best

@@ -10,6 +10,7 @@ WITH months AS (
     FROM months
 )
 SELECT month_start,
-       (row_number() OVER (PARTITION BY month_start ORDER BY sum(length) DESC, count(*) DESC, pozo))::INTEGER AS well_rank,
+       (row_number() OVER (PARTITION BY month_start ORDER BY sum(length) DESC, count(*) DESC, pozo))::INTEGER
+           AS well_rank,
        pozo, sum(length) / 3.6e9 AS downtime_hours, count(*) AS episodes
 FROM pieces WHERE length > 0 GROUP BY month_start, pozo QUALIFY well_rank <= 10

@@ -36,12 +36,13 @@ def interval_faults(runs: DataFrame) -> DataFrame:
         running(instants, [WELL], F.col("at"), sums=before, maxima={"reached": F.col("reach")}, inclusive=False), "runs"
     )
 
+    overlaps = F.expr("if(start < end, opened - finished - 1, 0)")
     idle = F.when(F.col("reached") >= start, 0).otherwise(periods(start - F.col("reached"), SECOND))
     reported = [*RUN_KEY, RUN_START, RUN_END, "state"]
     return (
         valid.join(history.selectExpr(WELL, "at AS start", "closed + closing AS finished", "reached"), [WELL, "start"])
         .join(history.selectExpr(WELL, "at AS end", "opened"), [WELL, "end"])
-        .select(*reported, F.expr("if(start < end, opened - finished - 1, 0) overlap_count"), idle.alias("idle_seconds"))
+        .select(*reported, overlaps.alias("overlap_count"), idle.alias("idle_seconds"))
         .unionByName(rows.where("state != 'valid'").select(*reported), allowMissingColumns=True)
     )
 

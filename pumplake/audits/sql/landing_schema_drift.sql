@@ -4,7 +4,8 @@ stored AS (SELECT pozo, sensor, count(valor) > 0 AS has_values FROM $raw_cells G
 SELECT delivery_id, sensor, pozo, 'unknown' AS change
 FROM (SELECT *, unnest(header) AS sensor FROM files)
 WHERE sensor NOT IN (
-    'timestamp', 'caudal', 'corriente', 'frecuencia', 'presion', 'presion_descarga', 'temperatura', 'vibracion', 'voltaje')
+    'timestamp', 'caudal', 'corriente', 'frecuencia', 'presion', 'presion_descarga', 'temperatura', 'vibracion',
+        'voltaje')
 UNION ALL
 SELECT delivery_id, sensor, pozo, if(has_values, 'dropped', 'added')
 FROM files JOIN stored USING (pozo) WHERE has_values <> list_contains(header, sensor)

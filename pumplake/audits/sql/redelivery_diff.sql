@@ -1,8 +1,10 @@
 -- Instants whose distinct rows differ between a file's bronze rows and its newest delivery.
-WITH files AS (FROM $reloaded_files WHERE bronze_table = 'sensor_data' AND source_file IN (SELECT source_file FROM sensor_data)),
+WITH files AS (FROM $reloaded_files WHERE bronze_table = 'sensor_data' AND source_file IN (SELECT source_file
+    FROM sensor_data)),
 sides AS (
     SELECT source_file, ts, is_new, count(*) AS copies,
-           list_sort(list(DISTINCT [caudal, corriente, frecuencia, presion, presion_descarga, temperatura, vibracion, voltaje]))
+           list_sort(list(DISTINCT [caudal, corriente, frecuencia, presion, presion_descarga, temperatura, vibracion,
+               voltaje]))
            AS variants
     FROM (
         SELECT *, false AS is_new FROM sensor_data

@@ -5,7 +5,8 @@ WITH runs AS MATERIALIZED (
            CASE WHEN since IS NULL THEN 'undated' WHEN until < since THEN 'reversed' ELSE 'valid' END AS state
     FROM equipos
 ), compared AS (
-    SELECT a.id, count(*) FILTER (a.id <> b.id AND least(a.until, b.until) > greatest(a.since, b.since)) AS overlap_count,
+    SELECT a.id, count(*) FILTER (a.id <> b.id
+        AND least(a.until, b.until) > greatest(a.since, b.since)) AS overlap_count,
            min(greatest(a.since - b.until, 0)) FILTER (b.since < a.since) // 1000000 AS idle_seconds
     FROM runs a JOIN runs b USING (pozo) WHERE a.state = 'valid' AND b.state = 'valid' GROUP BY a.id
 )

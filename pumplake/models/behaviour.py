@@ -4,7 +4,7 @@ from itertools import combinations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.analytics.timeseries import VITAL_SENSORS, by_hour
@@ -27,13 +27,12 @@ MIN_DETERMINANT = 1e-6
 
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 RESTARTS = 4
+CELLS_PER_DEVIATION = 16
 
 
 def fit_behaviour(used: DataFrame) -> DataFrame:
     """Per well, the vital sensors' means, standard deviations and correlations, and whether they are ``usable``."""
-    moments = [
-        F.expr(f"{function}({sensor}) AS {function}_{sensor}") for sensor in VITAL_SENSORS for function in ("avg", "std")
-    ]
+    moments = [F.expr(f"{moment}({name}) AS {moment}_{name}") for name in VITAL_SENSORS for moment in ("avg", "std")]
     correlations = [
         F.expr(f"try_divide(covar_samp({a}, {b}), std({a}) * std({b})) AS r{i}{j}")
         for (i, a), (j, b) in combinations(enumerate(VITAL_SENSORS), 2)
@@ -71,26 +70,27 @@ def operating_modes(lake: Lake, readings: DataFrame, modes: int = 6) -> DataFram
     """Each well-hour's median vital sensors and its ``mode_id``, a k-means cluster of the standardized values."""
     medians = {name: F.median(F.when(finite(name) >= 0, F.col(name))) for name in VITAL_SENSORS}
     hours = materialize(by_hour(readings, **medians).dropna(), "well-hours")
-    means, deviations = hours.agg(F.array(*map(F.avg, VITAL_SENSORS)), F.array(*map(F.stddev_pop, VITAL_SENSORS))).first()
+    means, deviations = hours.agg(*[F.array(*map(moment, VITAL_SENSORS)) for moment in (F.avg, F.stddev_pop)]).first()
     if means[0] is None:
         return hours.withColumn("mode_id", F.lit(0))
     scales = [deviation if deviation > 1e-12 * mean else 1.0 for mean, deviation in zip(means, deviations)]
-    standard = [(F.col(name) - mean) / scale for name, mean, scale in zip(VITAL_SENSORS, means, scales)]
+    standard = [f"({name} - {mean}D) / {scale}D" for name, mean, scale in zip(VITAL_SENSORS, means, scales)]
 
     centres = _mode_centres(hours, standard, modes)
     rows = [(mode, VITAL_SENSORS, means, scales, centre) for mode, centre in enumerate(centres)]
     schema = "mode_id int, sensors array<string>, means array<double>, scales array<double>, centre array<double>"
     lake.gold(OPERATING_MODES).overwrite(small_frame(lake.spark, rows, schema))
 
-    distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(standard, centre)) for centre in centres])
+    squares = [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(standard, centre)) for centre in centres]
+    distances = F.array(*map(F.expr, squares))
     return hours.withColumn("mode_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
-def _mode_centres(hours: DataFrame, standard: list[Column], modes: int) -> list[list[float]]:
+def _mode_centres(hours: DataFrame, standard: list[str], modes: int) -> list[list[float]]:
     """Cluster the means of a fine grid's cells, weighted by their rows, so the iterations never rescan the hours."""
-    cells = hours.groupBy(*[F.floor(axis * 16) for axis in standard]).agg(
-        F.count("*").alias("weight"), array_to_vector(F.array(*map(F.avg, standard))).alias("features")
-    )
+    mean = array_to_vector(F.array(*[F.expr(f"avg({axis})") for axis in standard]))
+    cell = [F.expr(f"floor({axis} * {CELLS_PER_DEVIATION})") for axis in standard]
+    cells = hours.groupBy(*cell).agg(F.count("*").alias("weight"), mean.alias("features"))
     cells = materialize(cells.select("weight", "features"), "mode-cells")
 
     def cluster(seed: int):

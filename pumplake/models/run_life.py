@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pumplake.analytics.fleet import run_lives
 from pumplake.functions.clock import DAY, epoch_micros, micros_or_never, utc_day
-from pumplake.models.training import bounded, learn, turning_value
+from pumplake.models.training import bounded, learn, turning_median
 from pumplake.operators.joins import interval_join, lookup_join
 from pumplake.operators.slices import result_schema, result_table
 from pumplake.schema import RUN_END, RUN_START, TIME, WELL
@@ -22,7 +22,13 @@ from pumplake.sources.lake import Lake
 _BIN_WIDTH = 1 / 32
 _POWERS = 9
 
-_FIT_FIELDS = {"runs": "long", "pulled": "long", "shape": "double", "scale_days": "double", "median_life_days": "double"}
+_FIT_FIELDS = {
+    "runs": "long",
+    "pulled": "long",
+    "shape": "double",
+    "scale_days": "double",
+    "median_life_days": "double",
+}
 
 # Wear shows only in a run's last weeks, so longer remaining lives are not told apart.
 PLANNING_HORIZON_DAYS = 60
@@ -32,7 +38,8 @@ def weibull_by_brand(runs: DataFrame, as_of: datetime) -> DataFrame:
     """The maximum-likelihood Weibull distribution of each brand's run life, with installed pumps censored.
 
     Solving for the shape needs the sum of ``life ** shape`` at many trial shapes. Instead of a pass over the runs
-    for each, one aggregation keeps enough moments per narrow bin of lives to expand that sum for any shape.
+    for each, one aggregation keeps enough moments per narrow bin of lives to expand that sum for any shape. A
+    brand has under 2,000 bins however many runs it has.
     """
     lives = run_lives(runs, as_of)
     longest = lives.groupBy("brand").agg(F.max("life").alias("longest"))
@@ -82,28 +89,38 @@ def remaining_days(lake: Lake, readings: DataFrame, runs: DataFrame, as_of: date
     The model learns the remaining life up to the planning horizon. A run that is still going teaches it too,
     on the days that it is known to have outlived that horizon.
     """
-    now = epoch_micros(as_of)
-    sensors = ["vibracion", "temperatura", "corriente", "presion"]
-    periods = runs.groupBy(WELL, F.unix_micros(RUN_START).alias("_start")).agg(F.min(micros_or_never(RUN_END)).alias("_end"))
+    now, sensors = epoch_micros(as_of), ["vibracion", "temperatura", "corriente", "presion"]
+    start, end = F.unix_micros(RUN_START).alias("_start"), F.min(micros_or_never(RUN_END)).alias("_end")
+    periods = runs.groupBy(WELL, start).agg(end)
+    fortnight = Window.partitionBy(WELL, "_start").orderBy(F.unix_date("fecha")).rangeBetween(-14, 0)
     days = (
         interval_join(readings, periods, [WELL], F.unix_micros(TIME), F.col("_start"), F.col("_end"))
         .groupBy(WELL, "_start", "_end", utc_day(TIME).alias("fecha"))
-        .agg(F.max(F.unix_micros(TIME)).alias("seen"), *[F.median(turning_value(name)).alias(name) for name in sensors])
+        .agg(F.max(F.unix_micros(TIME)).alias("seen"), *[turning_median(name).alias(name) for name in sensors])
+        .withColumns({f"usual_{name}": F.avg(name).over(fortnight) for name in sensors})
+        .selectExpr(
+            "*",
+            "timestamp_micros(_start) AS run_start",
+            f"(seen - _start) / {DAY} AS age",
+            f"(least(_end, {now}) - seen) / {DAY} AS survived",
+            f"if(_end <= {now}, survived, null) AS days_left",
+        )
     )
-    age, survived = (F.col("seen") - F.col("_start")) / DAY, (F.least("_end", F.lit(now)) - F.col("seen")) / DAY
-    has_ended = F.col("_end") <= now
-    is_informative = has_ended | (survived >= PLANNING_HORIZON_DAYS)
-    target = F.when(is_informative, F.log1p(F.least(survived, F.lit(PLANNING_HORIZON_DAYS))))
-
-    fortnight = Window.partitionBy(WELL, "_start").orderBy(F.unix_date("fecha")).rangeBetween(-14, 0)
-    features = {
-        "age": F.log1p(age),
-        "vibration": bounded(F.col("vibracion") - 0.35, 0, 0.6),
-        "no_vibration_gauge": F.col("vibracion").isNull().cast("int"),
-        "age_without_gauge": F.log1p(age) * F.col("vibracion").isNull().cast("int"),
-        **{f"{name}_drift": bounded(F.log(F.col(name) / F.avg(name).over(fortnight)), -0.2, 0.2) for name in sensors},
-    }
-    keep = [WELL, F.timestamp_micros("_start").alias("run_start"), "fecha", F.when(has_ended, survived).alias("days_left")]
-    scored = learn(lake, "remaining_run_life", days, keep, features, target, LinearRegression(regParam=0.05, solver="normal"))
-    predicted = bounded(F.expm1("learned"), 0, PLANNING_HORIZON_DAYS * 2)
-    return scored.select(WELL, "run_start", "fecha", "held_out", "days_left", predicted.alias("predicted_days"))
+    horizon = PLANNING_HORIZON_DAYS
+    scored = learn(
+        lake,
+        "remaining_run_life",
+        days,
+        keep=[WELL, "run_start", "fecha", "days_left"],
+        features={
+            "age": "log1p(age)",
+            "vibration": bounded("vibracion - 0.35", 0, 0.6),
+            "no_vibration_gauge": "int(vibracion IS NULL)",
+            "age_without_gauge": "if(vibracion IS NULL, log1p(age), 0)",
+            **{f"{name}_drift": bounded(f"ln({name} / usual_{name})", -0.2, 0.2) for name in sensors},
+        },
+        target=f"if(days_left IS NOT NULL OR survived >= {horizon}, log1p(least(survived, {horizon})), null)",
+        estimator=LinearRegression(regParam=0.05, solver="normal"),
+    )
+    predicted = f"{bounded('expm1(learned)', 0, 2 * horizon)} AS predicted_days"
+    return scored.selectExpr(WELL, "run_start", "fecha", "held_out", "days_left", predicted)

@@ -11,9 +11,6 @@ import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,11 +53,11 @@ SITUATION_WORDS = {
 # Relative changes below the first are noise; at the second a concept has half its full strength.
 NOTICEABLE_CHANGE, MARKED_CHANGE = 0.02, 0.10
 
-# A gauge counts as stuck when it repeats one value on this many of its lines in a row.
-STUCK_LINES = 12
+# A gauge counts as stuck during a block of this many clock hours in which its value never changes.
+BLOCK_HOURS = 3
 
-_FIGURES = ["missing", "zero", "failures", "mean", "peak", "rise", "streak"]
-_SUMMARY = f"array<struct<sensor string, {', '.join(f'{name} double' for name in _FIGURES)}>>"
+_DOCUMENT = ["id", *RUN_KEY, "fecha"]
+_CLOCK_WIDTH = len("yyyy-MM-dd HH:mm | ")
 
 DAILY_QUESTIONS = (
     "¿Qué días hubo sobrecalentamiento del motor?",
@@ -108,13 +105,44 @@ def understand(text: str) -> Question:
     return Question(frozenset(concepts), well and well[1], day and day[0])
 
 
+def sensor_days(documents: DataFrame) -> DataFrame:
+    """Figures on each sensor of each document, read back from its lines.
+
+    A sensor's *levels* are its positive, finite values. Other values besides zero are gauge failures.
+    """
+    lines = documents.selectExpr(*_DOCUMENT, "explode(split(content, '\\n')) AS line").selectExpr(
+        *_DOCUMENT,
+        f"try_cast(substring(line, 12, 2) AS int) div {BLOCK_HOURS} AS block",
+        "substring_index(line, ': ', -1) AS cell",
+        f"substring(line, {_CLOCK_WIDTH + 1}, length(line) - length(cell) - {_CLOCK_WIDTH + 2}) AS sensor",
+        "if(cell = 'null', null, try_cast(cell AS double)) AS value",
+        "if(value > 0 AND value < double('Infinity'), value, null) AS level",
+    )
+    blocks = lines.groupBy(*_DOCUMENT, "sensor", "block").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count(value) AS values"),
+        F.expr("count(level) AS levels"),
+        F.expr("count_if(value = 0) AS zeros"),
+        F.expr("avg(level) AS level"),
+        F.expr("max(level) AS peak"),
+        F.expr("min(level) = max(level) AND count(level) > 2 AS is_flat"),
+    )
+    return blocks.groupBy(*_DOCUMENT, "sensor").agg(
+        F.expr("1 - sum(values) / sum(lines) AS missing"),
+        F.expr("sum(zeros) / sum(lines) AS zero"),
+        F.expr("sum(values - levels - zeros) AS failures"),
+        F.expr("count_if(is_flat) AS flat_blocks"),
+        F.expr("try_divide(sum(level * levels), sum(levels)) AS mean"),
+        F.expr("max(peak) AS peak"),
+        F.expr("regr_slope(level, block) * count(level) AS rise"),
+    )
+
+
 def concept_strengths(documents: DataFrame) -> DataFrame:
     """One row per document and ``concept`` that it shows, with a ``strength`` above 0 and at most 1.
 
     High and low are relative to the median day of the document's own run.
     """
-    document = ["id", *RUN_KEY, "fecha"]
-    days = documents.select(*document, F.inline(F.arrow_udf(_summarize, _SUMMARY)("content")))
 
     def marked(change: str) -> Column:
         value = F.expr(change)
@@ -126,57 +154,21 @@ def concept_strengths(documents: DataFrame) -> DataFrame:
         "rising": marked("rise / usual"),
         "falling": marked("-rise / usual"),
         "spiking": marked("peak / mean - 1.5"),
-        "stuck": F.expr(f"if(streak >= {STUCK_LINES}, streak / (streak + {STUCK_LINES}), null)"),
+        "stuck": F.expr("flat_blocks / (flat_blocks + 1)"),
         "missing": F.col("missing"),
         "failed": F.expr("failures / (failures + 1)"),
         "zero": F.col("zero"),
     }
     return (
-        days.withColumn("usual", F.median("mean").over(Window.partitionBy(*RUN_KEY, "sensor")))
-        .select(*document, "sensor", *[value.alias(name) for name, value in strengths.items()])
-        .unpivot([*document, "sensor"], list(strengths), "condition", "strength")
+        sensor_days(documents)
+        .withColumn("usual", F.median("mean").over(Window.partitionBy(*RUN_KEY, "sensor")))
+        .select(*_DOCUMENT, "sensor", *[value.alias(name) for name, value in strengths.items()])
+        .unpivot([*_DOCUMENT, "sensor"], list(strengths), "condition", "strength")
         .where("strength > 0")
-        .select(F.concat_ws(":", "sensor", "condition").alias("concept"), *document, "strength")
+        .select(F.concat_ws(":", "sensor", "condition").alias("concept"), *_DOCUMENT, "strength")
     )
 
 
-def _summarize(contents: pa.Array) -> pa.Array:
-    """Figures on each sensor of each document. Lines stay Arrow arrays, so none becomes a row or a Python string."""
-    summaries = []
-    for lines in pc.split_pattern(contents, "\n"):
-        after_clock = pc.utf8_slice_codeunits(lines.values, len("yyyy-MM-dd HH:mm | "))
-        parts = pc.split_pattern(after_clock, ": ", max_splits=1, reverse=True)
-        sensors, cells = pc.list_element(parts, 0).dictionary_encode(), pc.list_element(parts, 1)
-        is_null = pc.equal(cells, "null")
-        values = pc.if_else(is_null, "nan", cells).cast(pa.float64()).to_numpy()
-        owners, missing = sensors.indices.to_numpy(), is_null.to_numpy(zero_copy_only=False)
-        summaries.append(
-            [
-                {"sensor": sensor, **_figures(values[owners == index], missing[owners == index])}
-                for index, sensor in enumerate(sensors.dictionary.to_pylist())
-            ]
-        )
-    return pa.array(summaries, pa.list_(pa.struct({"sensor": pa.string(), **dict.fromkeys(_FIGURES, pa.float64())})))
-
-
-def _figures(values: np.ndarray, missing: np.ndarray) -> dict[str, float]:
-    """A sensor's day. Its *levels* are the positive, finite values; other non-zero ones are gauge failures."""
-    places = np.flatnonzero((values > 0) & (values < np.inf))
-    levels, absent, zeros = values[places], missing.sum(), (values == 0).sum()
-    figures = {
-        "missing": absent / len(values),
-        "zero": zeros / len(values),
-        "failures": float(len(values) - len(levels) - absent - zeros),
-    }
-    if len(levels):
-        offsets = places - places.sum() / len(places)
-        slope = offsets @ levels / max(offsets @ offsets, 1)
-        changes = np.concatenate([[-1], np.flatnonzero(levels[1:] != levels[:-1]), [len(levels) - 1]])
-        figures["mean"], figures["peak"] = levels.sum() / len(levels), levels.max()
-        figures["rise"], figures["streak"] = slope * (places[-1] - places[0]), float(np.diff(changes).max())
-    return figures
-
-
 def index_table(lake: Lake) -> Table:
     return lake.gold("document_concepts")
 

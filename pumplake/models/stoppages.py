@@ -22,7 +22,10 @@ WARNING_CHANGES = {"temperatura": 0.06, "vibracion": 0.4, "corriente": 0.12, "pr
 
 
 def risk(lake: Lake, readings: DataFrame, stoppages: DataFrame, horizon_hours: int = 6) -> DataFrame:
-    """Per well-hour, whether an unplanned stoppage starts within the horizon after it, and the learned ``risk``."""
+    """Per well-hour, whether an unplanned stoppage starts within the horizon after it, and the learned ``risk``.
+
+    The features are how far each warning sensor has drifted from its level over the past day and the past hours.
+    """
     stop_hour = periods(F.unix_micros(STOP_START), HOUR)
     warned = (
         stoppages.where(is_unplanned())
@@ -30,22 +33,25 @@ def risk(lake: Lake, readings: DataFrame, stoppages: DataFrame, horizon_hours: i
         .distinct()
         .withColumn("label", F.lit(True))
     )
-    baselines = {"day": hours_back(24, 2), "hours": hours_back(3, 2)}
-    drifts = {
-        f"{sensor}_over_{span}": F.log(F.col(sensor) / F.avg(sensor).over(window)) / warning
-        for sensor, warning in WARNING_CHANGES.items()
-        for span, window in baselines.items()
-    }
+    baselines, features = {}, {"turning": bounded("turning", 0, 1)}
+    for span, window in {"day": hours_back(24, 2), "hours": hours_back(3, 2)}.items():
+        drifts = {}
+        for sensor, warning in WARNING_CHANGES.items():
+            baselines[f"{sensor}_{span}"] = F.avg(sensor).over(window)
+            drifts[f"{sensor}_over_{span}"] = bounded(f"ln({sensor} / {sensor}_{span}) / {warning}", 0, 1)
+        features.update({**drifts, f"any_over_{span}": f"greatest({', '.join(drifts.values())})"})
+
     hours = well_hours(readings, list(WARNING_CHANGES)).join(warned, [WELL, "hour"], "left").fillna({"label": False})
-    features = {name: bounded(F.col(name), 0, 1) for name in drifts}
-    for span in baselines:
-        features[f"any_over_{span}"] = F.greatest(*[features[f"{sensor}_over_{span}"] for sensor in WARNING_CHANGES])
-    features["turning"] = bounded(F.col("turning"), 0, 1)
-
-    classifier = LogisticRegression(maxIter=20, regParam=1e-3, tol=1e-4, family="binomial")
-    probability = F.get(vector_to_array("probability"), 1)
-    keep = [WELL, "hour_start", "label"]
-    scored = learn(lake, "stoppage_risk", hours.withColumns(drifts), keep, features, F.col("label"), classifier, probability)
+    scored = learn(
+        lake,
+        "stoppage_risk",
+        hours.withColumns(baselines),
+        keep=[WELL, "hour_start", "label"],
+        features=features,
+        target="label",
+        estimator=LogisticRegression(maxIter=20, regParam=1e-3, tol=1e-4, family="binomial"),
+        output=F.get(vector_to_array("probability"), 1),
+    )
     return scored.selectExpr(WELL, "hour_start", "held_out", "label", "coalesce(learned, 0) AS risk")
 
 

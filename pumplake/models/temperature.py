@@ -13,9 +13,8 @@ from pumplake.models.training import bounded, daily_cycle, hours_back, learn, we
 from pumplake.schema import WELL
 from pumplake.sources.lake import Lake
 
-
-def _robust_regression() -> LinearRegression:
-    return LinearRegression(loss="huber", maxIter=30, tol=1e-4)
+# A typical pump's amperes, hertz and vibration. Features are centred on them, so a missing gauge reads as typical.
+TYPICAL_CURRENT, TYPICAL_SPEED, TYPICAL_VIBRATION = 50, 52, 0.4
 
 
 def forecast(lake: Lake, readings: DataFrame, hours_ahead: int = 3) -> DataFrame:
@@ -24,57 +23,78 @@ def forecast(lake: Lake, readings: DataFrame, hours_ahead: int = 3) -> DataFrame
     The model learns the change: the daily cycle while the pump turns, and the return to its level after a stop.
     """
     current = F.col("current_value")
-    hours = well_hours(readings, ["temperatura"], current_value=F.median(finite("temperatura"))).where(current.isNotNull())
-    hours = hours.withColumns(
-        {
-            "future_value": F.max(current).over(hours_back(-hours_ahead, -hours_ahead)),
-            "excess": current - F.avg("temperatura").over(hours_back(24, 1)),
-            "step": current - F.max("temperatura").over(hours_back(1, 1)),
-        }
+    hours = (
+        well_hours(readings, ["temperatura"], current_value=F.median(finite("temperatura")))
+        .where(current.isNotNull())
+        .withColumns(
+            {
+                "future_value": F.max(current).over(hours_back(-hours_ahead, -hours_ahead)),
+                "excess": current - F.avg("temperatura").over(hours_back(24, 1)),
+                "step": current - F.max("temperatura").over(hours_back(1, 1)),
+                "steady": F.expr("int(coalesce(turning > 0.9, true))"),
+            }
+        )
     )
-    steady = F.coalesce(F.col("turning") > 0.9, F.lit(True)).cast("int")
-    features = {
-        **{name: value * steady for name, value in daily_cycle().items()},
-        "cooled": bounded(F.col("excess") + 3, -60, 0) * (1 - steady),
-        "warming": bounded(F.col("excess") + 3, -60, 0) * steady,
-        "overheated": bounded(F.col("excess") - 3, 0, 30),
-        "step": bounded(F.col("step"), -1, 1) * steady,
-    }
-    keep = [WELL, "hour_start", "current_value", "future_value"]
-    scored = learn(lake, "temperature_forecast", hours, keep, features, F.col("future_value") - current, _robust_regression())
-    return scored.selectExpr(
-        WELL, "hour_start", "held_out", "current_value", "future_value", "current_value + coalesce(learned, 0) AS forecast"
+    scored = learn(
+        lake,
+        "temperature_forecast",
+        hours,
+        keep=[WELL, "hour_start", "current_value", "future_value"],
+        features={
+            **{name: f"steady * {value}" for name, value in daily_cycle().items()},
+            "cooled": f"(1 - steady) * {bounded('excess + 3', -60, 0)}",
+            "warming": f"steady * {bounded('excess + 3', -60, 0)}",
+            "overheated": bounded("excess - 3", 0, 30),
+            "step": f"steady * {bounded('step', -1, 1)}",
+        },
+        target="future_value - current_value",
+        estimator=_robust_regression(),
+    )
+    return scored.withColumn("forecast", F.expr("current_value + coalesce(learned, 0)")).select(
+        WELL, "hour_start", "held_out", "current_value", "future_value", "forecast"
     )
 
 
 def estimate(lake: Lake, readings: DataFrame) -> DataFrame:
     """Each well-hour's temperature as estimated without the temperature gauge, beside the measured one."""
     others = ["corriente", "frecuencia", "presion", "vibracion"]
-    hours = well_hours(readings, others, measured=F.median(finite("temperatura"))).where("turning IS NOT NULL")
-    turning, past_day = F.col("turning"), hours_back(24, 0)
-    hours = hours.withColumns(
-        {
-            "usual_current": F.avg("corriente").over(past_day),
-            "usual_pressure": F.avg("presion").over(past_day),
-            "was_turning": F.coalesce(F.max(turning).over(hours_back(1, 1)), turning),
-        }
+    hours = (
+        well_hours(readings, others, measured=F.median(finite("temperatura")))
+        .where("turning IS NOT NULL")
+        .withColumns(
+            {
+                "usual_current": F.avg("corriente").over(hours_back(24, 0)),
+                "usual_pressure": F.avg("presion").over(hours_back(24, 0)),
+                "was_turning": F.coalesce(F.max("turning").over(hours_back(1, 1)), "turning"),
+                "running": F.expr("int(turning > 0.5)"),
+            }
+        )
     )
-    on = (turning > 0.5).cast("int")
-    while_on = {
+    while_running = {
         **daily_cycle(),
-        "current": bounded(F.col("corriente") - 50, -50, 100),
-        "load_change": bounded(F.log(F.col("corriente") / F.col("usual_current")), -0.5, 0.5),
-        "pressure_change": bounded(F.log(F.col("presion") / F.col("usual_pressure")), -0.5, 0.5),
-        "speed": bounded(F.col("frecuencia") - 52, -20, 20),
-        "current_without_speed": bounded(F.when(F.col("frecuencia").isNull(), F.col("corriente") - 50), -50, 100),
-        "vibration": bounded(F.col("vibracion") - 0.4, -0.4, 0.5),
-    }
-    features = {
-        "on": on,
-        "partly_on": turning - on,
-        "just_switched": F.col("was_turning") - on,
-        **{name: value * on for name, value in while_on.items()},
+        "current": bounded(f"corriente - {TYPICAL_CURRENT}", -50, 100),
+        "current_without_speed": bounded(f"if(frecuencia IS NULL, corriente - {TYPICAL_CURRENT}, 0)", -50, 100),
+        "load_change": bounded("ln(corriente / usual_current)", -0.5, 0.5),
+        "pressure_change": bounded("ln(presion / usual_pressure)", -0.5, 0.5),
+        "speed": bounded(f"frecuencia - {TYPICAL_SPEED}", -20, 20),
+        "vibration": bounded(f"vibracion - {TYPICAL_VIBRATION}", -0.4, 0.5),
     }
-    keep = [WELL, "hour_start", "measured"]
-    scored = learn(lake, "virtual_temperature", hours, keep, features, F.col("measured"), _robust_regression())
+    scored = learn(
+        lake,
+        "virtual_temperature",
+        hours,
+        keep=[WELL, "hour_start", "measured"],
+        features={
+            "running": "running",
+            "partly_running": "turning - running",
+            "just_switched": "was_turning - running",
+            **{name: f"running * {value}" for name, value in while_running.items()},
+        },
+        target="measured",
+        estimator=_robust_regression(),
+    )
     return scored.selectExpr(WELL, "hour_start", "held_out", "measured", "coalesce(learned, 0) AS estimated")
+
+
+def _robust_regression() -> LinearRegression:
+    return LinearRegression(loss="huber", maxIter=30, tol=1e-4)

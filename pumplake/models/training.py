@@ -10,45 +10,50 @@ from pyspark.sql import functions as F
 
 from pumplake.analytics.timeseries import by_hour
 from pumplake.functions.clock import HOUR, periods
-from pumplake.functions.columns import finite
+from pumplake.functions.columns import finite_sql
 from pumplake.schema import IDLE_CURRENT, WELL
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 
 HELD_OUT_ENDINGS = ["0", "1", "2"]
 
+_IS_TURNING = f"{finite_sql('corriente')} >= {IDLE_CURRENT}"
+
 
 def held_out() -> Column:
     """``held_out``: whether the row's well is kept from training, which its number's last digit decides."""
     return F.right(WELL, F.lit(1)).isin(HELD_OUT_ENDINGS).alias("held_out")
 
 
-def turning_value(sensor: str) -> Column:
-    """A sensor's value where the pump is turning and the gauge works, else null."""
-    return F.when((finite("corriente") >= IDLE_CURRENT) & (finite(sensor) > 0), F.col(sensor))
+def turning_median(sensor: str) -> Column:
+    """Aggregate: a sensor's median over the readings in which the pump is turning and the gauge works."""
+    return F.expr(f"median(if({_IS_TURNING} AND {finite_sql(sensor)} > 0, {sensor}, null))")
 
 
 def well_hours(readings: DataFrame, sensors: Sequence[str], **extra: Column) -> DataFrame:
     """Per well and hour: each sensor's median while turning, the share of readings ``turning``, and ``extra``."""
-    turning = F.avg((finite("corriente") >= IDLE_CURRENT).cast("int"))
-    hours = by_hour(readings, **{name: F.median(turning_value(name)) for name in sensors}, turning=turning, **extra)
+    medians = {name: turning_median(name) for name in sensors}
+    hours = by_hour(readings, **medians, turning=F.expr(f"avg(int({_IS_TURNING}))"), **extra)
     return hours.withColumn("hour", periods(F.unix_micros("hour_start"), HOUR))
 
 
 def hours_back(first: int, last: int) -> WindowSpec:
-    """A well's hours from ``first`` to ``last`` hours ago. The calendar bounds a well's rows here, not its rate."""
+    """A well's hours from ``first`` to ``last`` hours ago.
+
+    The window runs over ``well_hours``, so a well has at most 8,784 rows a year in it, however fast it reports.
+    """
     return Window.partitionBy(WELL).orderBy("hour").rangeBetween(-first, -last)
 
 
-def daily_cycle() -> dict[str, Column]:
-    """The hour of the day as a point on a circle."""
-    angle = F.col("hour") % 24 * (2 * math.pi / 24)
-    return {"day_sine": F.sin(angle), "day_cosine": F.cos(angle)}
+def daily_cycle() -> dict[str, str]:
+    """Features for the hour of the day, as a point on a circle."""
+    angle = f"hour % 24 * {2 * math.pi / 24}D"
+    return {"day_sine": f"sin({angle})", "day_cosine": f"cos({angle})"}
 
 
-def bounded(value: Column, low: float, high: float) -> Column:
-    """The value held within limits, so that a failed gauge cannot dominate a fit; null becomes 0."""
-    return F.greatest(F.lit(float(low)), F.least(F.lit(float(high)), F.coalesce(value.cast("double"), F.lit(0.0))))
+def bounded(value: str, low: float, high: float) -> str:
+    """SQL for a value held within limits, so that a failed gauge cannot dominate a fit; null becomes 0."""
+    return f"greatest({low}D, least({high}D, coalesce(double({value}), 0)))"
 
 
 def fit_and_store(lake: Lake, name: str, estimator: Estimator, training: DataFrame) -> Model:
@@ -62,20 +67,22 @@ def learn(
     lake: Lake,
     name: str,
     rows: DataFrame,
-    keep: Sequence[Column | str],
-    features: Mapping[str, Column],
-    target: Column,
+    *,
+    keep: Sequence[str],
+    features: Mapping[str, str],
+    target: str,
     estimator: Estimator,
     output: Column | None = None,
 ) -> DataFrame:
-    """Fit ``estimator`` on the training wells' rows with a ``target``, and score every row.
+    """Fit ``estimator`` on the training wells' rows that have a ``target``, and score every row.
 
-    Returns the kept columns, ``held_out`` and ``learned``: the model's prediction or the given ``output``.
-    It is null if there was nothing to learn from.
+    The features and the target are SQL expressions over ``rows``. The result has the ``keep`` columns,
+    ``held_out`` and ``learned``: the model's prediction or the given ``output``, null if there was nothing to
+    learn from.
     """
-    inputs = F.array(*features.values()).cast("array<double>").alias("features")
-    stored = materialize(rows.select(*keep, held_out(), target.cast("double").alias("target"), inputs), "features")
-    examples = stored.withColumn("features", array_to_vector("features"))
+    inputs = f"cast(array({', '.join(features.values())}) AS array<double>) AS features"
+    stored = materialize(rows.selectExpr(*keep, f"double({target}) AS target", inputs), "features")
+    examples = stored.withColumns({"held_out": held_out(), "features": array_to_vector("features")})
     training = examples.where("NOT held_out AND target IS NOT NULL")
     if training.isEmpty():
         return examples.withColumn("learned", F.lit(None).cast("double"))

@@ -1,6 +1,6 @@
 """Reusable DataFrame operators that know nothing about wells or pumps.
 
-One key may hold a large share of a table, so no operator hands a whole key's rows to one task. Ordered work
-is split into *slices* of time, a day by default. Each slice is processed on its own, and only a summary of
-fixed size per slice is brought together per key to carry state across the cuts.
+One key may hold a large share of a table, so no operator hands all the rows of a large key to one task. Ordered
+work is split into *slices* of time. Each slice is processed on its own, and only a summary of fixed size per
+slice is brought together per key, to carry state across the cuts.
 """

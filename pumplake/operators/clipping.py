@@ -11,24 +11,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumplake import settings
 from pumplake.operators.joins import join_on
 from pumplake.operators.slices import result_schema
 from pumplake.sources.scratch import materialize
 
-TASK_VALUES = 200_000
-
 # Added to the limit so that floating-point noise never discards a value that lies exactly on it.
 SLACK = 1e-9
 
-_FIELDS = {"value_count": "long", "kept_count": "long", "band_low": "double", "band_high": "double", "band_mean": "double"}
+_FIELDS = {
+    "value_count": "long",
+    "kept_count": "long",
+    "band_low": "double",
+    "band_high": "double",
+    "band_mean": "double",
+}
 
 
-def sigma_clip(
-    rows: DataFrame, keys: Sequence[str], value: str, sigmas: float, task_values: int = TASK_VALUES
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float) -> DataFrame:
     """Per group of finite values: ``value_count``, ``kept_count``, and the least, greatest and mean kept value."""
     counted = materialize(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight")), "values")
-    large = materialize(counted.groupBy(*keys).count().where(F.col("count") > task_values).select(*keys), "groups")
+    is_large = F.col("count") > settings.slice_rows(rows.sparkSession)
+    large = materialize(counted.groupBy(*keys).count().where(is_large).select(*keys), "groups")
     if large.isEmpty():
         return _clip_in_tasks(counted, keys, sigmas)
     return _clip_in_tasks(join_on(counted, large, keys, "left_anti"), keys, sigmas).unionByName(

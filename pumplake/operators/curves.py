@@ -80,7 +80,7 @@ def level_segments(
     The best cut depends on the whole series, so ``points`` must already be reduced to one row per key and
     period, such as an hour. The calendar then bounds what one task holds.
     """
-    fields = {"first_at": "long", "last_at": "long", "points": "long", "level": "double"}
+    fields = {"first_ts": "long", "last_ts": "long", "points": "long", "level": "double"}
 
     def segment(key: tuple, series: pa.Table) -> pa.Table:
         at, values = (series.sort_by("at")[name].to_numpy() for name in ("at", "value"))
@@ -93,7 +93,7 @@ def level_segments(
         points.select(*keys, F.unix_micros(time).alias("at"), F.col(column).alias("value"))
         .groupBy(*keys)
         .applyInArrow(segment, result_schema(points, keys, fields))
-        .selectExpr(*keys, "timestamp_micros(first_at) first_ts", "timestamp_micros(last_at) last_ts", "points", "level")
+        .withColumns({name: F.timestamp_micros(name) for name in ("first_ts", "last_ts")})
     )
 
 

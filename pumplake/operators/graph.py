@@ -6,33 +6,22 @@ from pyspark.sql import functions as F
 from pumplake.sources.scratch import materialize
 
 # An item with more nodes than this is *crowded*: its nodes are never paired one by one.
-CROWD = 64
+CROWD = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with its ``component``, named after the component's least node.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten chains geometrically
-    and never gather a node's neighbours in one place.
+    and never gather a node's neighbours in one place. A link always points from ``a`` to a lesser ``b``.
     """
-    links = materialize(edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b").distinct(), "links")
+    downward = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
+    links = materialize(downward.distinct(), "links")
     while not _is_stars(links):
-        both_ways = links.union(links.select("b", "a"))
-        least = both_ways.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
-        large = links.join(least.withColumnRenamed("a", "b"), "b").selectExpr("a", "least AS b").distinct()
-
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").where("b != least").select("b", "least").union(least).toDF("a", "b")
-        links = materialize(small.distinct(), "links")
+        links = materialize(_small_star(_large_star(links)), "links")
     return links.union(links.select("b", "b").distinct()).toDF("node", "component")
 
 
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a lesser one has no other link."""
-    ends = links.selectExpr("inline(array(struct(a AS node, true AS points), struct(b AS node, false AS points)))")
-    return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS open")).where("open").isEmpty()
-
-
 def shared_item_groups(members: DataFrame, min_shared: int, crowd: int = CROWD) -> DataFrame:
     """Link nodes with at least ``min_shared`` items in common, given rows of ``node`` and ``item``.
 
@@ -40,12 +29,13 @@ def shared_item_groups(members: DataFrame, min_shared: int, crowd: int = CROWD)
 
     Nodes are paired only through uncrowded items, which bounds the pairs per input row. Nodes with the same set
     of crowded items form a *class*, and links that rest on crowded items alone are found and counted per class.
+    The result is exact for any ``crowd``.
     """
     members = members.select("node", "item").distinct()
     sizes = members.groupBy("item").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(members.join(sizes, "item"), "shared-items")
-    quiet, crowded = shared.where(F.col("size") <= crowd), shared.where(F.col("size") > crowd)
-    pairs = _meetings(quiet).groupBy("a", "b").count()
+    pairs = _meetings(shared.where(F.col("size") <= crowd)).groupBy("a", "b").count()
+    crowded = shared.where(F.col("size") > crowd)
 
     if crowded.isEmpty():
         edges = materialize(pairs.where(F.col("count") >= min_shared).select("a", "b"), "edges")
@@ -53,8 +43,8 @@ def shared_item_groups(members: DataFrame, min_shared: int, crowd: int = CROWD)
     else:
         by_rarity = F.sort_array(F.collect_list(F.struct("size", "item")))["item"]
         profiles = materialize(crowded.groupBy("node").agg(by_rarity.alias("items")), "profiles")
-        completes = (F.col("in_crowds") < min_shared) & (F.col("in_crowds") + F.col("count") >= min_shared)
-        direct = materialize(_with_common(pairs, profiles).where(completes).select("a", "b"), "edges")
+        needs_uncrowded = f"in_crowds < {min_shared} AND in_crowds + count >= {min_shared}"
+        direct = materialize(_with_common(pairs, profiles).where(needs_uncrowded).select("a", "b"), "edges")
         class_edges, class_degrees = _class_links(profiles, min_shared)
         edges, degrees = direct.union(class_edges), _count_ends(direct).union(class_degrees)
 
@@ -67,6 +57,24 @@ def shared_item_groups(members: DataFrame, min_shared: int, crowd: int = CROWD)
     )
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node's greater neighbours point to the least of the node and its neighbours."""
+    least = links.groupBy("a").agg(F.min("b")).toDF("b", "least")
+    return links.join(least, "b", "left").selectExpr("a", "coalesce(least, b) AS b").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node and its lesser neighbours point to the least of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    return links.join(least, "a").where("b != least").select("b", "least").union(least).toDF("a", "b").distinct()
+
+
+def _is_stars(links: DataFrame) -> bool:
+    """Whether every node that points to a lesser one has no other link."""
+    ends = links.selectExpr("inline(array(struct(a AS node, true AS points), struct(b AS node, false AS points)))")
+    return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS open")).where("open").isEmpty()
+
+
 def _meetings(members: DataFrame) -> DataFrame:
     return members.selectExpr("item", "node AS a").join(members.selectExpr("item", "node AS b"), "item").where("a < b")
 
@@ -84,15 +92,26 @@ def _with_common(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _class_links(profiles: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """Edges that connect the nodes linked by crowded items alone, and each node's number of such links."""
+    """Edges that connect the nodes linked by crowded items alone, and each node's number of such links.
+
+    A class is represented by its least node, its *leader*.
+    """
     nodes = profiles.where(F.array_size("items") >= min_shared)
-    classes = materialize(nodes.groupBy("items").agg(F.min("node").alias("node"), F.count("*").alias("size")), "classes")
+    classes = nodes.groupBy("items").agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    classes = materialize(classes, "classes")
+
     # Prefix filtering: two sets that share enough items must meet before each one's most common few.
-    rarest = classes.select("node", F.explode(F.slice("items", 1, F.array_size("items") - min_shared + 1)).alias("item"))
+    rarest = classes.selectExpr("node", f"explode(slice(items, 1, array_size(items) - {min_shared - 1})) AS item")
     candidates = _with_common(_meetings(rarest).select("a", "b").distinct(), classes)
-    linked = materialize(candidates.where(F.col("in_crowds") >= min_shared).select("a", "b", "size_a", "size_b"), "edges")
-
-    reach = classes.selectExpr("node AS leader", "size - 1 AS links").union(linked.select("a", "size_b"))
-    per_class = reach.union(linked.select("b", "size_a")).groupBy("leader").agg(F.sum("links").alias("links"))
+    linked = candidates.where(F.col("in_crowds") >= min_shared).select("a", "b", "size_a", "size_b")
+    linked = materialize(linked, "edges")
+
+    per_class = (
+        classes.selectExpr("node AS leader", "size - 1 AS links")
+        .union(linked.select("a", "size_b"))
+        .union(linked.select("b", "size_a"))
+        .groupBy("leader")
+        .agg(F.sum("links").alias("links"))
+    )
     led = nodes.join(classes.selectExpr("items", "node AS leader"), "items").select("node", "leader")
     return linked.select("a", "b").union(led), led.join(per_class, "leader").select("node", "links")

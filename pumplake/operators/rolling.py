@@ -1,9 +1,9 @@
 """Trailing time windows in linear time.
 
 Spark's sliding frames aggregate every window from scratch, and a join repeats each row for every window that it
-lies in. Both are quadratic in how often a key reports. Here time is cut into *periods* as long as the window. A
-window is then the start of one period plus the end of the period before, and both parts are running aggregates
-(van Herk 1992). Each period is a partition of its own.
+lies in. Both are quadratic in how often a key reports. Here time is cut into *periods* as long as the window, and
+a row's *phase* is its offset in its period. A window is then the start of one period plus the end of the period
+before, and both parts are running aggregates (van Herk 1992). Each period is a partition of its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,22 +21,19 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, columns: Seq
 
     The window holds the rows later than the instant minus ``length`` microseconds, up to the instant itself.
     """
-    indexes = range(len(columns))
-    totals = _trailing(
-        _in_two_periods(rows, keys, time, columns, length),
-        keys,
-        sums={"window_rows": "1", **_counts_and_sums(indexes)},
-        maxima={f"max{index}": f"value{index}" for index in indexes},
-    )
-    nth_of_instant = f"row_number() OVER (PARTITION BY {', '.join(keys)}, period, phase ORDER BY lagged)"
-    figures = [sql for index in indexes for sql in (f"try_divide(sum{index}, count{index})", f"max{index}")]
-    names = [f"{column}_{figure}" for column in columns for figure in ("mean", "max")]
+    sums, maxima, figures = {"window_rows": "1"}, {}, {}
+    for index, column in enumerate(columns):
+        sums.update({f"count{index}": f"int(value{index} IS NOT NULL)", f"sum{index}": f"value{index}"})
+        maxima[f"max{index}"] = f"value{index}"
+        figures.update({f"{column}_mean": f"try_divide(sum{index}, count{index})", f"{column}_max": f"max{index}"})
+
+    previous = f"lag(if(lagged, null, phase)) IGNORE NULLS OVER ({_by_phase(keys)}) AS previous_phase"
+    parts = _in_two_periods(_placed(rows, keys, time, columns, length)).selectExpr("*", previous)
     return (
-        totals.where("NOT lagged")
-        .selectExpr(*keys, "timestamp_micros(at)", "window_rows", *figures, f"{nth_of_instant} AS nth")
-        .where("nth = 1")
-        .drop("nth")
-        .toDF(*keys, time, "window_rows", *names)
+        _trailing(parts, keys, sums, maxima)
+        .where("NOT lagged AND NOT phase <=> previous_phase")
+        .selectExpr(*keys, f"timestamp_micros(period * {length} + phase)", "window_rows", *figures.values())
+        .toDF(*keys, time, "window_rows", *figures)
     )
 
 
@@ -48,20 +45,24 @@ def stats_before(
     One row per event and column (``sensor``) with such values: ``points``, ``mean_value``, ``latest_ts`` and
     ``latest_value``, which is the greatest if the last instant has several.
     """
-    indexes = range(len(columns))
-    last_instant = F.unix_micros(time) - 1
-    probes = events.select(*keys, time, *_place(last_instant, length)).dropna().distinct()
-    nearby = _in_two_periods(rows, keys, time, columns, length).join(probes, [*keys, "period"], "left_semi")
-    totals = _trailing(
-        nearby.unionByName(probes, allowMissingColumns=True),
-        keys,
-        sums=_counts_and_sums(indexes),
-        maxima={f"last{i}": f"if(value{i} IS NULL, null, struct(at, value{i} AS value))" for i in indexes},
+    probes = events.select(*keys, time, *_place(F.unix_micros(time) - 1, length)).dropna().distinct()
+    sums, maxima, figures = {}, {}, []
+    for i in range(len(columns)):
+        sums.update({f"count{i}": f"count(value{i})", f"sum{i}": f"sum(value{i})"})
+        maxima[f"last{i}"] = f"max(if(value{i} IS NULL, null, struct(period, phase, value{i} AS value)))"
+        figures.append(f"struct({i} AS index, count{i} AS points, sum{i} AS total, last{i} AS last)")
+
+    stretches = (
+        _between_bounds(_placed(rows, keys, time, columns, length), probes, keys)
+        .groupBy(*keys, "period", "stretch")
+        .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in {**sums, **maxima}.items()])
+        .withColumnRenamed("stretch", "phase")
     )
-    figures = ", ".join(f"struct({i} AS index, count{i} AS points, sum{i} AS total, last{i} AS last)" for i in indexes)
+    parts = _in_two_periods(stretches).unionByName(probes, allowMissingColumns=True)
     return (
-        totals.where("lagged IS NULL")
-        .selectExpr(*keys, time, f"inline(array({figures}))")
+        _trailing(parts, keys, dict(zip(sums, sums)), dict(zip(maxima, maxima)))
+        .where("lagged IS NULL")
+        .selectExpr(*keys, time, f"inline(array({', '.join(figures)}))")
         .where("points > 0")
         .withColumn("sensor", F.get(sensor_names(columns), "index"))
         .selectExpr(
@@ -70,7 +71,7 @@ def stats_before(
             "sensor",
             "points",
             "total / points AS mean_value",
-            "timestamp_micros(last.at) AS latest_ts",
+            f"timestamp_micros(last.period * {length} + last.phase) AS latest_ts",
             "last.value AS latest_value",
         )
     )
@@ -80,34 +81,45 @@ def _place(at: Column, length: int) -> list[Column]:
     return [periods(at, length).alias("period"), F.pmod(at, F.lit(length)).alias("phase")]
 
 
-def _in_two_periods(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], length: int) -> DataFrame:
-    """Each dated row's finite values once in their own period and once, ``lagged``, in the next."""
-    at = F.unix_micros(time)
+def _placed(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], length: int) -> DataFrame:
     values = [finite(column).alias(f"value{index}") for index, column in enumerate(columns)]
+    return rows.where(F.col(time).isNotNull()).select(*keys, *_place(F.unix_micros(time), length), *values)
+
+
+def _by_phase(keys: Sequence[str]) -> str:
+    return f"PARTITION BY period, {', '.join(keys)} ORDER BY phase"
+
+
+def _between_bounds(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the periods that some window reaches, each with the first phase of its ``stretch``.
+
+    No window begins or ends inside a stretch, so its rows can be summed into one.
+    """
+    bounds = probes.selectExpr(*keys, "explode(array(period - 1, period)) AS period", "phase", "phase + 1 AS opens")
     return (
-        rows.where(F.col(time).isNotNull())
-        .select(*keys, at.alias("at"), *_place(at, length), *values)
-        .selectExpr("*", "explode(array(false, true)) AS lagged")
-        .withColumn("period", F.expr("period + int(lagged)"))
+        rows.join(bounds.select(*keys, "period").distinct(), [*keys, "period"], "left_semi")
+        .unionByName(bounds, allowMissingColumns=True)
+        .selectExpr("*", f"max(coalesce(opens, 0)) OVER ({_by_phase(keys)}, opens ROWS UNBOUNDED PRECEDING) AS stretch")
+        .where("opens IS NULL")
     )
 
 
-def _counts_and_sums(indexes: range) -> dict[str, str]:
-    counts = {f"count{index}": f"int(value{index} IS NOT NULL)" for index in indexes}
-    return {**counts, **{f"sum{index}": f"value{index}" for index in indexes}}
+def _in_two_periods(rows: DataFrame) -> DataFrame:
+    """Each row once in its own period and once, ``lagged``, in the next."""
+    copies = rows.selectExpr("*", "explode(array(false, true)) AS lagged")
+    return copies.withColumn("period", F.expr("period + int(lagged)"))
 
 
 def _trailing(parts: DataFrame, keys: Sequence[str], sums: Mapping[str, str], maxima: Mapping[str, str]) -> DataFrame:
     """Add sums and maxima over a period's own rows up to each row's phase, and its lagged rows beyond it."""
-    period = f"PARTITION BY {', '.join(keys)}, period"
-    head = f"OVER ({period} ORDER BY phase RANGE UNBOUNDED PRECEDING)"
-    tail = f"OVER ({period} ORDER BY phase DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    head = f"OVER ({_by_phase(keys)} RANGE UNBOUNDED PRECEDING)"
+    tail = f"OVER ({_by_phase(keys)} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
     def both(function: str, value: str) -> tuple[str, str]:
         return f"{function}(if(NOT lagged, {value}, null)) {head}", f"{function}(if(lagged, {value}, null)) {tail}"
 
-    return parts.selectExpr(
-        "*",
-        *["coalesce({}, 0) + coalesce({}, 0) AS {}".format(*both("sum", value), name) for name, value in sums.items()],
-        *["greatest({}, {}) AS {}".format(*both("max", value), name) for name, value in maxima.items()],
-    )
+    totals = {
+        **{name: "coalesce({}, 0) + coalesce({}, 0)".format(*both("sum", value)) for name, value in sums.items()},
+        **{name: "greatest({}, {})".format(*both("max", value)) for name, value in maxima.items()},
+    }
+    return parts.withColumns({name: F.expr(total) for name, total in totals.items()})

@@ -81,7 +81,11 @@ def daily_documents(silver: DataFrame, coverage: DataFrame, zone: str = FIELD_ZO
     """
     sensors = sensor_columns(silver)
     row = F.struct(F.col(TIME).alias("at"), wall_clock(TIME, zone).alias("clock"), _values(sensors))
-    days = silver.groupBy(*RUN_KEY, local_day(TIME, zone).alias("fecha")).agg(F.collect_list(row).alias("rows"))
+    days = (
+        silver.select(*RUN_KEY, local_day(TIME, zone).alias("fecha"), row.alias("row"))
+        .groupBy("fecha", *RUN_KEY)
+        .agg(F.collect_list("row").alias("rows"))
+    )
 
     def sortable_lines(row: Column) -> Column:
         def sortable(value: Column, place: Column) -> Column:

@@ -37,6 +37,7 @@ from pumplake.session import concurrently
 from pumplake.sources.database import open_database
 from pumplake.sources.deliveries import FAMILIES, READING_FILES, RUN_FILES, STOPPAGE_FILES, Family, identify
 from pumplake.sources.lake import Lake
+from pumplake.sources.scratch import materialize
 from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
 
 
@@ -238,7 +239,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(finite("temperatura")).alias("temperatura_mean"),
         )
     )
-    return runs.join(wells.withColumn("refreshed", F.lit(True)), WELL, "left").fillna({"refreshed": False})
+    return runs.join(wells.withColumnRenamed("has_file", "refreshed"), WELL, "left").fillna({"refreshed": False})
 
 
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +281,8 @@ def gold_documents_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.branch(refreshable=True)
     wells, _ = concurrently(spark, lambda step: step(lake, snapshot), [_reload_bronze, store_documents])
-    changes = refresh.merge_documents(lake, wells, refresh.refresh_readings(lake, wells))
+    readings = refresh.recompute_readings(lake, wells, sensor_columns(snapshot.readings))
+    changes = refresh.merge_documents(lake, wells, readings)
 
     identity = ["id", *RUN_KEY, "fecha"]
     merged = lake.documents().published().select(*identity, gold.line_count("content").alias("new_lines"))
@@ -350,8 +352,8 @@ def stoppage_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_documents(lake: Lake, snapshot: Snapshot, zone: str = FIELD_ZONE) -> DataFrame:
-    """Write a snapshot's silver readings and both gold tables into ``lake``; return the documents."""
-    _, documents = gold.write_tables(lake, _store_silver_readings(lake, snapshot), zone)
+    """Write a snapshot's two gold tables into ``lake`` and return the documents."""
+    _, documents = gold.write_tables(lake, materialize(_interpolated(snapshot), "silver-readings"), zone)
     return documents
 
 

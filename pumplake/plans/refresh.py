@@ -5,6 +5,8 @@ rebuild. A refresh keeps the stored table's sensors; new ones appear with the ne
 is not ``refreshable`` the result is the same, but the tables are rewritten as a whole.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +32,38 @@ DOCUMENT_CHANGES = "document_changes"
 
 
 def reload_wells(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) -> DataFrame:
-    """Reload the delivered readings and runs files into bronze and return the distinct wells that they touch."""
-    staged = bronze.load(lake, deliveries, families=[READING_FILES, RUN_FILES], reload=True, field=field)
-    return materialize(bronze.loaded_files(staged).select(WELL).distinct(), "reloaded-wells")
+    """Reload the delivered readings and runs files into bronze, and return the distinct wells that this touches.
+
+    ``has_file`` is false for a well that only lost rows which had been stored under another well's file name.
+    """
+    families = [READING_FILES, RUN_FILES]
+    triaged = bronze.triage(deliveries, bronze.ledger(lake).read(), families=families, reload=True, field=field)
+    staged = bronze.stage(triaged)
+    files = bronze.loaded_files(staged).withColumnRenamed("file_name", "source_file")
+
+    touched = files.select(WELL, F.lit(True).alias("has_file"))
+    for table in filter(Table.exists, [lake.bronze(family.table) for family in families]):
+        touched = touched.union(table.read().join(files, "source_file", "left_semi").select(WELL, F.lit(False)))
+    wells = materialize(touched.groupBy(WELL).agg(F.bool_or("has_file").alias("has_file")), "reloaded-wells")
+
+    bronze.write_rows(lake, staged, families)
+    bronze.record(lake, staged)
+    return wells
+
+
+def recompute_readings(lake: Lake, wells: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The silver readings that ``wells`` have according to bronze as it is now."""
+    readings, runs = concurrently(
+        lake.spark, lambda name: lake.bronze(name).read_matching(wells.select(WELL)), [READINGS, RUNS]
+    )
+    return materialize(silver.interpolated_readings(readings, runs, sensors), "recomputed")
 
 
 def refresh_readings(lake: Lake, wells: DataFrame) -> DataFrame:
     """Replace the silver readings of ``wells`` and return their new rows. Runs that no longer qualify lose theirs."""
     table = lake.silver(SILVER_READINGS)
-    readings, runs = concurrently(lake.spark, lambda name: lake.bronze(name).read_matching(wells), [READINGS, RUNS])
-    rows = materialize(silver.interpolated_readings(readings, runs, sensor_columns(table.read())), "refreshed")
-    _replace(table, wells, rows)
+    rows = recompute_readings(lake, wells, sensor_columns(table.read()))
+    _replace(table, wells.select(WELL), rows)
     return rows
 
 
@@ -52,11 +75,12 @@ def merge_documents(
     Returns the stored table of changes for a search index: each inserted, updated or deleted document with its
     ``action``, its new ``content`` and its ``old_lines``.
     """
+    wells, documents = wells.select(WELL), lake.documents()
     coverage = materialize(gold.sensor_coverage(readings, threshold), "coverage")
-    found = document_changes(lake.documents().read_matching(wells), gold.daily_documents(readings, coverage, zone))
+    found = document_changes(documents.read_matching(wells), gold.daily_documents(readings, coverage, zone))
     changes = lake.documents(DOCUMENT_CHANGES).create_or_replace(found)
     written = changes.where("action != 'delete'").select("id", "content", *RUN_KEY, "fecha")
-    replacements = [(lake.gold(GOLD_COVERAGE), wells, coverage), (lake.documents(), changes.select("id"), written)]
+    replacements = [(lake.gold(GOLD_COVERAGE), wells, coverage), (documents, changes.select("id"), written)]
     concurrently(lake.spark, lambda replacement: _replace(*replacement), replacements)
     return changes
 

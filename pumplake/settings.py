@@ -9,6 +9,8 @@ SLICE_ROWS = "spark.pumplake.sliceRows"
 BROADCAST_BYTES = "spark.pumplake.broadcastBytes"
 SHARDS = "spark.pumplake.shards"
 
+MAX_SHARDS = 1024
+
 
 def slice_rows(spark: SparkSession) -> int:
     """The most rows of one series that a task should take. A series with more is *crowded* and gets cut."""
@@ -21,5 +23,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def shards(spark: SparkSession) -> int:
-    """The number of partitions of a new keyed table: by default one per core, up to 1024."""
-    return int(spark.conf.get(SHARDS, str(min(spark.sparkContext.defaultParallelism, 1024))))
+    """The number of partitions of a new keyed table: by default one per core, and ``MAX_SHARDS`` at most."""
+    return min(int(spark.conf.get(SHARDS, str(spark.sparkContext.defaultParallelism))), MAX_SHARDS)

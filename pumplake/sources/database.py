@@ -47,23 +47,29 @@ class Database:
         columns = ", ".join(self._column(name, kind, name in [*key, *not_null]) for name, kind in rows.dtypes)
         target, names, key_names = sql_name(table), _listed(rows.columns), _listed(key)
         if not self._has_table(table):
-            self._execute(f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({key_names}))")
+            self.execute(f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({key_names}))")
         if not self.staged:
             return self._write(target, rows, key)
 
         staging = sql_name(f"staging_{uuid.uuid4().hex}")
-        self._execute(f'CREATE TABLE {staging} ({columns}, "_copy" BIGINT GENERATED ALWAYS AS IDENTITY)')
+        self.execute(f'CREATE TABLE {staging} ({columns}, "_copy" BIGINT GENERATED ALWAYS AS IDENTITY)')
         try:
             self._write(staging, rows, key)
             firsts = f'SELECT MIN("_copy") FROM {staging} GROUP BY {key_names}'
-            self._execute(f'INSERT INTO {target} ({names}) SELECT {names} FROM {staging} WHERE "_copy" IN ({firsts})')
+            self.execute(f'INSERT INTO {target} ({names}) SELECT {names} FROM {staging} WHERE "_copy" IN ({firsts})')
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self.execute(f"DROP TABLE {staging}")
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database computes."""
         return self.spark.read.jdbc(self.url, f"({sql}) AS answer", properties=dict(self.properties))
 
+    def execute(self, sql: str) -> None:
+        """Run a statement as a transaction of its own."""
+        with _connect(self.spark, self.url, self.properties) as connection:
+            with closing(connection.createStatement()) as statement:
+                statement.executeUpdate(sql)
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
@@ -95,11 +101,6 @@ class Database:
             with closing(connection.getMetaData().getTables(None, connection.getSchema(), table, None)) as found:
                 return found.next()
 
-    def _execute(self, sql: str) -> None:
-        with _connect(self.spark, self.url, self.properties) as connection:
-            with closing(connection.createStatement()) as statement:
-                statement.executeUpdate(sql)
-
 
 @contextmanager
 def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
@@ -115,8 +116,11 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     if not is_local(spark):
         raise ValueError(f"Executors cannot see an embedded database; set {URL_SETTING} to one that they all reach.")
     url = f"jdbc:derby:memory:lake{uuid.uuid4().hex}"
+    embedded = Database(spark, f"{url};create=true", connections=4, staged=False)
     try:
-        yield Database(spark, f"{url};create=true", connections=int(spark.conf.get("derby.n", "2")), staged=False)
+        # A large insert can take the whole table's lock, and the other connections must then wait their turn.
+        embedded.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
+        yield embedded
     finally:
         # Derby reports a successful drop by raising.
         with suppress(Py4JJavaError):

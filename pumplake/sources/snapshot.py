@@ -34,7 +34,8 @@ class Snapshot:
         return in_lake if exists(self.spark, in_lake) else f"{in_lake}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table), mergeSchema=True).drop(SHARD)
+        path = self.path(table)
+        return self.spark.read.parquet(path, mergeSchema=not path.endswith(".parquet")).drop(SHARD)
 
     def branch(self, tables: Sequence[str] = (READINGS, RUNS, STOPPAGES, LEDGER), refreshable: bool = False) -> Lake:
         """A scratch lake whose bronze layer starts as the given tables. Each is copied only when it changes."""

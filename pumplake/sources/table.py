@@ -22,6 +22,8 @@ from pumplake.sources.scratch import materialize
 # The partition column. Its values look like '3of8', so a stored table tells how many shards it was made with.
 SHARD = "shard"
 
+_WRITERS_PER_SHARD = 8
+
 
 def by_hash(column: str) -> str:
     """Shards for a table that changes by the given column."""
@@ -29,7 +31,7 @@ def by_hash(column: str) -> str:
 
 
 def by_day(instant: str) -> str:
-    """Shards for a table that changes mostly at its recent end: a day's rows share one shard."""
+    """Shards for a table that changes mostly at its recent end: neighbouring days share a shard."""
     return f"unix_micros({instant}) div {DAY}"
 
 
@@ -179,8 +181,9 @@ class Table:
         return self._stored_shards() or settings.shards(self.spark)
 
     def _shard(self) -> str:
-        count = self._shard_count()
-        return f"concat(string(pmod({self.shard_by}, {count})), 'of{count}')"
+        """SQL for a row's shard: ``shard_by`` picks a slot on a ring, and each shard is one arc of it."""
+        count, slots = self._shard_count(), settings.MAX_SHARDS
+        return f"concat(string(pmod({self.shard_by}, {slots}) * {count} div {slots}), 'of{count}')"
 
     def _with_shard(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SHARD, F.expr(self._shard())) if self.shard_by else rows
@@ -199,8 +202,7 @@ class Table:
         return dict(shards.where("matches > 0").selectExpr(SHARD, "matches < total").collect())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small shard one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", SHARD).write.partitionBy(SHARD) if SHARD in rows.columns else rows.write
+        writer = _gather_shards(rows).write.partitionBy(SHARD) if SHARD in rows.columns else rows.write
         return writer.format("parquet").options(compression="zstd", path=self.path, **self.options)
 
     def _overwrite_shards(self, rows: DataFrame) -> None:
@@ -226,5 +228,14 @@ class Table:
         return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
+def _gather_shards(rows: DataFrame) -> DataFrame:
+    """Bring each shard's rows into a few tasks, so that it gets few files and a dominant key is still spread.
+
+    Rebalancing then merges small tasks and splits large ones. Salting by input partition keeps the rows' order.
+    """
+    salted = rows.selectExpr("*", f"spark_partition_id() % {_WRITERS_PER_SHARD} AS _salt")
+    return salted.hint("rebalance", SHARD, "_salt").drop("_salt")
+
+
 def _unite(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)

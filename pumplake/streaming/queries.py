@@ -1,7 +1,7 @@
 """The streaming jobs run on a snapshot, each as a function of ``(spark, data_dir)`` that returns its table.
 
-The snapshot is replayed into a scratch lake in the order in which it arrived, in three waves, with the stream
-stopped and restarted from its checkpoint between them.
+The snapshot is replayed into a scratch lake in three waves, with the stream stopped and restarted from its
+checkpoint between them. No result depends on the order of the readings or on where the waves are cut.
 """
 
 from datetime import datetime
@@ -18,7 +18,7 @@ from pumplake.sources.lake import Lake
 from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
 from pumplake.streaming import layers, monitors
 from pumplake.streaming.batches import BATCH
-from pumplake.streaming.replay import replay, waves_by_arrival
+from pumplake.streaming.replay import in_waves, replay
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per loaded file, with the delivery that won, its rows and how many of those are undated.
     """
     snapshot = Snapshot(spark, data_dir)
-    lake, deliveries = snapshot.branch([LEDGER]), snapshot.deliveries
-    replay(partial(layers.ingest_files, lake), waves_by_arrival(deliveries, "arrived_at", deliveries.columns))
+    lake = snapshot.branch([LEDGER])
+    replay(partial(layers.ingest_files, lake), in_waves(snapshot.deliveries, "arrived_at"))
 
     undated = [
         lake.bronze(family.table).published().where(F.col(family.time_column).isNull()).select("source_file")
@@ -46,21 +46,21 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove re-sent readings from the stream. One row per distinct dated reading, whatever its lineage."""
     lake, readings = Lake.scratch(spark), Snapshot(spark, data_dir).readings
-    replay(partial(layers.deduplicate, lake), _as_loaded(readings, *readings.columns))
+    replay(partial(layers.deduplicate, lake), in_waves(readings, TIME))
     return layers.distinct_readings(lake).read()
 
 
 def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver readings, maintained batch by batch and revised when late readings arrive."""
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark, refreshable=True)
-    replay(partial(layers.refresh_silver, lake, runs=snapshot.runs), _as_loaded(snapshot.readings))
+    replay(partial(layers.refresh_silver, lake, runs=snapshot.runs), in_waves(snapshot.readings, "ingestion_timestamp"))
     return lake.silver(SILVER_READINGS).read()
 
 
 def stream_hourly_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, least, greatest and mean finite value per well, UTC hour and sensor, late readings included."""
     lake = Lake.scratch(spark)
-    replay(partial(monitors.track_hourly_stats, lake), _as_loaded(Snapshot(spark, data_dir).readings))
+    replay(partial(monitors.track_hourly_stats, lake), _measurements(Snapshot(spark, data_dir)))
     return monitors.hourly_stats(lake).read().drop("value_sum", BATCH)
 
 
@@ -69,21 +69,21 @@ def stream_latest_values(spark: SparkSession, data_dir: str, as_of: datetime = S
     lake = Lake.scratch(spark)
     # Adaptive execution cannot resize a stream's state, so it gets one partition per core.
     with overriding(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        replay(partial(monitors.track_latest_values, lake), _as_loaded(Snapshot(spark, data_dir).readings))
+        replay(partial(monitors.track_latest_values, lake), _measurements(Snapshot(spark, data_dir)))
     return monitors.live_board(lake, as_of)
 
 
 def stream_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts per pump run and sensor: the run's raw readings and the share in which the sensor has a value."""
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
-    replay(partial(monitors.track_run_coverage, lake, runs=snapshot.runs), _as_loaded(snapshot.readings))
+    replay(partial(monitors.track_run_coverage, lake, runs=snapshot.runs), _measurements(snapshot))
     return monitors.run_coverage(lake).read().drop(BATCH)
 
 
 def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per episode of motor temperatures above 130 °C, merging episodes that late readings connect."""
     lake, readings = Lake.scratch(spark), Snapshot(spark, data_dir).readings
-    replay(partial(monitors.track_overheating, lake), _as_loaded(readings, WELL, TIME, "temperatura"))
+    replay(partial(monitors.track_overheating, lake), in_waves(readings.select(WELL, TIME, "temperatura"), TIME))
     return monitors.overheat_alerts(lake).read()
 
 
@@ -95,12 +95,11 @@ def stream_readings_during_stoppages(spark: SparkSession, data_dir: str) -> Data
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
     replay(
         partial(monitors.track_stoppage_evidence, lake),
-        _as_loaded(snapshot.readings, WELL, TIME, "corriente"),
-        _as_loaded(snapshot.stoppages, WELL, STOP_START, STOP_END),
+        in_waves(snapshot.readings.select(WELL, TIME, "corriente"), TIME),
+        in_waves(snapshot.stoppages.select(WELL, STOP_START, STOP_END, "ingestion_timestamp"), "ingestion_timestamp"),
     )
     return monitors.stoppage_evidence(lake).read().drop(BATCH)
 
 
-def _as_loaded(bronze_table: DataFrame, *columns: str) -> list[DataFrame]:
-    """Waves of the given columns, by default all but the lineage."""
-    return waves_by_arrival(bronze_table, "ingestion_timestamp", columns or bronze_table.drop(*LINEAGE).columns)
+def _measurements(snapshot: Snapshot) -> list[DataFrame]:
+    return in_waves(snapshot.readings.drop(*LINEAGE), TIME)

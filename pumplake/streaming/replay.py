@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pumplake.functions.clock import NEVER
-from pumplake.functions.columns import named
 from pumplake.sources.scratch import scratch_folder
 
 
@@ -17,12 +15,13 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def waves_by_arrival(table: DataFrame, arrival: str, columns: Sequence[str], count: int = 3) -> list[DataFrame]:
-    """``columns`` of all the rows in ``count`` parts of about equal size, in order of the instant in ``arrival``."""
-    at = F.coalesce(F.unix_micros(arrival), F.lit(-NEVER))
-    (cuts,) = table.agg(F.percentile_approx(at, [part / count for part in range(1, count)], 100)).first()
-    bounds = [-NEVER - 1, *(cuts or [NEVER] * (count - 1)), NEVER]
-    return [table.where((at > after) & (at <= until)).select(*map(named, columns)) for after, until in pairwise(bounds)]
+def in_waves(table: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
+    """All of a table's rows in ``count`` parts of about equal size, by the instant in ``order``, nulls first."""
+    shares = [part / count for part in range(1, count)]
+    (cuts,) = table.agg(F.percentile_approx(F.unix_micros(order), shares, 100)).first()
+    is_later = [F.col(order) > F.timestamp_micros(F.lit(cut)) for cut in cuts or [0] * len(shares)]
+    middle = [after & ~beyond for after, beyond in pairwise(is_later)]
+    return [table.where(wave) for wave in [F.col(order).isNull() | ~is_later[0], *middle, is_later[-1]]]
 
 
 def replay(job: Callable[..., DataStreamWriter], *inputs: Sequence[DataFrame]) -> None:

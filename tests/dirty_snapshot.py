@@ -151,8 +151,9 @@ def _at(minutes: float | None) -> datetime | None:
 
 
 def _with_lineage(random: Random, prefix: str, rows: list[tuple]) -> list[tuple]:
-    """Rows of one well are loaded on different days, so that a replay delivers many of them late."""
-    return [(*row, "load", f"{prefix}CAMPO-{row[0]}_all.csv", _at(random.randrange(5, 9) * DAY)) for row in rows]
+    """Rows of one well are loaded on different days, and those of well 55 lie under another well's file name."""
+    names = [f"{prefix}CAMPO-{'7' if well == '55' else well}_all.csv" for well, *_ in rows]
+    return [(*row, "load", name, _at(random.randrange(5, 9) * DAY)) for row, name in zip(rows, names)]
 
 
 def _readings(random: Random) -> list[tuple]:

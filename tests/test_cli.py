@@ -74,7 +74,8 @@ def test_a_daily_run_then_a_correction_then_a_report(spark, tmp_path, drop):
 
     bronze, output = str(tmp_path / "lake" / "bronze"), str(tmp_path / "profile")
     assert main(["report", "--name", "sensor_profile", "--snapshot", bronze, "--output", output]) == 0
-    assert rows_of(spark.read.parquet(output), "sensor", "mean_value") == [("Corriente de entrada", None), ("presion", 1.5)]
+    means = dict(rows_of(spark.read.parquet(output), "sensor", "mean_value"))
+    assert means == {"Corriente de entrada": None, "presion": 1.5}
 
 
 def test_watching_a_folder_loads_what_has_arrived(spark, tmp_path, drop):

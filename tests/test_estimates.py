@@ -36,8 +36,11 @@ class Case:
     """The estimates for one snapshot, computed a few at a time, and its SQL statements, all as pandas frames."""
 
     def __init__(self, spark, folder: str, pool: ThreadPoolExecutor):
+        def run(name: str):
+            return REPORTS[name](spark, folder).toArrow()
+
         self.folder = folder
-        self._results = {name: pool.submit(lambda run=REPORTS[name]: run(spark, folder).toArrow()) for name in ESTIMATES}
+        self._results = {name: pool.submit(run, name) for name in ESTIMATES}
 
     def result(self, name: str) -> pd.DataFrame:
         return self._results[name].result().to_pandas()
@@ -181,8 +184,8 @@ def test_the_forecast_beats_assuming_no_change(case):
     assert np.isfinite(result.forecast).all()
     judged = result[result.held_out].dropna()
     if len(judged) >= 1000:
-        error, baseline = ((judged[name] - judged.future_value).abs().median() for name in ("forecast", "current_value"))
-        assert error <= 0.9 * baseline
+        errors = judged[["forecast", "current_value"]].sub(judged.future_value, axis=0).abs().median()
+        assert errors.forecast <= 0.9 * errors.current_value
 
 
 def test_the_virtual_sensor_beats_a_constant(case):
@@ -196,8 +199,8 @@ def test_the_virtual_sensor_beats_a_constant(case):
 
 
 def test_risk_is_higher_before_unplanned_stoppages(case):
-    result, labels = (rows.sort_values(WELL_HOUR) for rows in (case.result("stoppage_risk_model"), case.stated("risk_labels")))
-    assert result.label.tolist() == labels.label.tolist()
+    result = case.result("stoppage_risk_model").sort_values(WELL_HOUR)
+    assert result.label.tolist() == case.stated("risk_labels").sort_values(WELL_HOUR).label.tolist()
     assert result.risk.between(0, 1).all() and (result.held_out == result.pozo.str[-1].isin(list("012"))).all()
     before, calm = (result.risk[result.held_out & (result.label == label)] for label in (True, False))
     if min(len(before), len(calm)) >= 200:

@@ -54,4 +54,5 @@ def test_neighbours_are_found_across_cells_and_among_many_copies(spark):
 
 def test_with_few_points_every_other_groups_point_is_a_neighbour(spark):
     points = frame(spark, "id long, group long, vector array<double>", [(1, 1, [0.0]), (2, 1, [1.0]), (3, 2, [3.0])])
-    assert rows_of(nearest_in_other_groups(points, 5)) == [(1, 3, 3.0, 1), (2, 3, 2.0, 1), (3, 1, 3.0, 2), (3, 2, 2.0, 1)]
+    found = rows_of(nearest_in_other_groups(points, 5), "id", "match", "distance", "rank")
+    assert found == [(1, 3, 3.0, 1), (2, 3, 2.0, 1), (3, 1, 3.0, 2), (3, 2, 2.0, 1)]

@@ -20,7 +20,10 @@ SERIES = {
         [(0, 0.0), (10, None), (10, None), (20, 3.0)],
         [(0, 0.0), (10, 1.0), (10, 2.0), (20, 3.0)],
     ),
-    "ties go by value": ([(0, 8.0), (0, 2.0), (20, 9.0), (20, 4.0)], [(0, 2.0), (0, 8.0), (10, 6.0), (20, 4.0), (20, 9.0)]),
+    "ties go by value": (
+        [(0, 8.0), (0, 2.0), (20, 9.0), (20, 4.0)],
+        [(0, 2.0), (0, 8.0), (10, 6.0), (20, 4.0), (20, 9.0)],
+    ),
     "values carry across slices": (
         [(0, 0.0), *[(at, None) for at in range(10, 3000, 20)], (6000, 600.0)],
         [(at, at / 10) for at in range(0, 6001, 10)],

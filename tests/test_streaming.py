@@ -40,13 +40,15 @@ def crash_once(monkeypatch):
 
 def waves(spark, sensor, *arrivals):
     """One frame of well 7's readings for each list of (minute, value)."""
-    return [frame(spark, f"pozo string, ts timestamp, {sensor} double", [("7", *row) for row in rows]) for rows in arrivals]
+    schema = f"pozo string, ts timestamp, {sensor} double"
+    return [frame(spark, schema, [("7", *row) for row in rows]) for rows in arrivals]
 
 
 def test_a_names_first_sound_delivery_wins(spark, lake):
-    first = [("CAMPO-1_all.csv", "broken"), ("CAMPO-2_all.csv", "timestamp,a\n,1"), ("CAMPO-2_all.csv", "timestamp,a\n,2")]
-    second = [("CAMPO-1_all.csv", "timestamp,a\n,3"), ("CAMPO-2_all.csv", "timestamp,a\n,4")]
-    replay.replay(partial(layers.ingest_files, lake), [deliveries_frame(spark, first), deliveries_frame(spark, second, 3)])
+    one, two, header = "CAMPO-1_all.csv", "CAMPO-2_all.csv", "timestamp,a\n"
+    first = deliveries_frame(spark, [(one, "broken"), (two, header + ",1"), (two, header + ",2")])
+    second = deliveries_frame(spark, [(one, header + ",3"), (two, header + ",4")], first_id=3)
+    replay.replay(partial(layers.ingest_files, lake), [first, second])
     assert rows_of(lake.bronze(READINGS).read(), "pozo", "a") == [("1", 3.0), ("2", 1.0)]
     assert bronze.ledger(lake).read().count() == 2
 
@@ -62,7 +64,8 @@ def test_a_late_first_reading_shifts_its_runs_grid(spark, lake):
     runs = runs_frame(spark, [("7", 1, 0, 50), ("7", 2, 60, None)])
     arrivals = waves(spark, "a", [(10, 9.0), (30, 9.0), (60, 5.0), (70, 6.0)], [(3, 1.0), (23, 3.0)])
     replay.replay(partial(layers.refresh_silver, lake, runs=runs), arrivals)
-    assert rows_of(lake.silver(SILVER_READINGS).read(), "ts", "a") == [(3, 1.0), (13, 2.0), (23, 3.0), (60, 5.0), (70, 6.0)]
+    stored = rows_of(lake.silver(SILVER_READINGS).read(), "ts", "a")
+    assert stored == [(3, 1.0), (13, 2.0), (23, 3.0), (60, 5.0), (70, 6.0)]
 
 
 def test_late_readings_join_their_hour_once(spark, lake):
@@ -89,7 +92,8 @@ def test_run_counts_take_each_reading_once(spark, lake):
 
 def test_a_late_reading_merges_two_alerts(spark, lake):
     episodes = [(at, 131.0) for at in (0, 10, 20, 60, 70, 80, 110, 120)]
-    replay.replay(partial(monitors.track_overheating, lake), waves(spark, "temperatura", episodes, [(40, 150.0), (95, 130.0)]))
+    arrivals = waves(spark, "temperatura", episodes, [(40, 150.0), (95, 130.0)])
+    replay.replay(partial(monitors.track_overheating, lake), arrivals)
     assert rows_of(monitors.overheat_alerts(lake).read()) == [("7", 0, 80, 7, 150.0)]
 
 
