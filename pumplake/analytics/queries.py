@@ -75,7 +75,7 @@ def trend_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per point, marked as kept or dropped. The kept ones are stored as a gold table.
     """
     points = materialize(timeseries.thinned(Snapshot(spark, data_dir).readings), "thinned")
-    Lake.scratch(spark).gold("temperature_trend").overwrite(points.where("kept").drop("kept"))
+    Lake.scratch(spark).gold("temperature_trend").create_or_replace(points.where("kept").drop("kept"))
     return points
 
 

@@ -51,7 +51,7 @@ def anomaly_scores(lake: Lake, readings: DataFrame) -> DataFrame:
     used = readings.select(WELL, TIME, *VITAL_SENSORS).where(F.col(TIME).isNotNull())
     for sensor in VITAL_SENSORS:
         used = used.where(finite(sensor) > 0)
-    wells = lake.gold(WELL_BEHAVIOUR).overwrite(fit_behaviour(used))
+    wells = lake.gold(WELL_BEHAVIOUR).create_or_replace(fit_behaviour(used))
     standard = {f"z{index}": F.expr(f"({name} - avg_{name}) / std_{name}") for index, name in enumerate(VITAL_SENSORS)}
     # The inverse of a 3 by 3 correlation matrix, written out by its cofactors.
     distance = F.expr("""
@@ -79,7 +79,7 @@ def operating_modes(lake: Lake, readings: DataFrame, modes: int = 6) -> DataFram
     centres = _mode_centres(hours, standard, modes)
     rows = [(mode, VITAL_SENSORS, means, scales, centre) for mode, centre in enumerate(centres)]
     schema = "mode_id int, sensors array<string>, means array<double>, scales array<double>, centre array<double>"
-    lake.gold(OPERATING_MODES).overwrite(small_frame(lake.spark, rows, schema))
+    lake.gold(OPERATING_MODES).create_or_replace(small_frame(lake.spark, rows, schema))
 
     squares = [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(standard, centre)) for centre in centres]
     distances = F.array(*map(F.expr, squares))

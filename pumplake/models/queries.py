@@ -66,11 +66,9 @@ def similar_well_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.similar_days(Snapshot(spark, data_dir).readings)
 
 
-def document_semantic_search(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = search.DAILY_QUESTIONS
-) -> DataFrame:
-    """The ten daily documents that best answer each question, from an index of all the documents."""
-    lake = Lake.scratch(spark)
-    documents = store_documents(lake, Snapshot(spark, data_dir))
+def answer_questions(snapshot: Snapshot, questions: Sequence[str]) -> DataFrame:
+    """Build and index all of a snapshot's daily documents, and return the ten that best answer each question."""
+    lake = Lake.scratch(snapshot.spark)
+    documents = store_documents(lake, snapshot)
     search.build_index(lake, documents)
     return search.search(lake, documents, questions)

@@ -49,25 +49,17 @@ SITUATION_WORDS = {
     ("corriente:low", "presion:low", "caudal:low"): ["baja carga", "candado de gas", "underload", "gas lock"],
     ("vibracion:high", "caudal:low"): ["desgast", "wear", "worn"],
 }
+CLAUSE_BREAK = r"[,;.]|\b(?:con|pero|y|with|but|and)\b"
 
 # Relative changes below the first are noise; at the second a concept has half its full strength.
 NOTICEABLE_CHANGE, MARKED_CHANGE = 0.02, 0.10
 
-# A gauge counts as stuck during a block of this many clock hours in which its value never changes.
-BLOCK_HOURS = 3
+# A day is summarized in blocks of clock hours. A gauge is stuck in a block if it repeats one value on enough lines.
+BLOCK_HOURS, STUCK_LINES = 2, 12
 
 _DOCUMENT = ["id", *RUN_KEY, "fecha"]
 _CLOCK_WIDTH = len("yyyy-MM-dd HH:mm | ")
 
-DAILY_QUESTIONS = (
-    "¿Qué días hubo sobrecalentamiento del motor?",
-    "Vibración alta y en aumento, con caudal bajo",
-    "When was the pump stopped?",
-    "Intake pressure falling with low current",
-    "Stuck temperature gauge",
-    "Falla del medidor de presión de descarga",
-)
-
 
 @dataclass(frozen=True)
 class Question:
@@ -79,7 +71,7 @@ class Question:
 
 
 def understand(text: str) -> Question:
-    """Find a question's concepts. A condition applies to the nearest sensor named, or to all if none is."""
+    """Find a question's concepts, well and day. A question that names only sensors asks for anything about them."""
     plain = re.sub(r"[\u0300-\u036F]", "", unicodedata.normalize("NFD", text.lower()))
     meanings = {
         word: meaning
@@ -89,15 +81,14 @@ def understand(text: str) -> Question:
     }
     pattern = rf"\b({'|'.join(sorted(meanings, key=len, reverse=True))})\w*"
     mentions = [(meanings[found[1]], found) for found in re.finditer(pattern, plain)]
-    sensors = [mention for mention in mentions if mention[0] in SENSOR_WORDS]
+    sensors = [(meaning, found) for meaning, found in mentions if meaning in SENSOR_WORDS]
 
     concepts = set()
     for meaning, found in mentions:
         if meaning in SITUATION_WORDS:
             concepts.update(meaning)
         elif meaning in CONDITION_WORDS:
-            by_distance = sorted(sensors, key=lambda s: max(s[1].start() - found.end(), found.start() - s[1].end()))
-            concepts.update(f"{sensor}:{meaning}" for sensor in ([by_distance[0][0]] if sensors else SENSOR_WORDS))
+            concepts.update(f"{sensor}:{meaning}" for sensor in _subjects(found, sensors))
     if not concepts:
         concepts = {f"{sensor}:{condition}" for sensor, _ in sensors for condition in CONDITION_WORDS}
 
@@ -105,10 +96,22 @@ def understand(text: str) -> Question:
     return Question(frozenset(concepts), well and well[1], day and day[0])
 
 
+def _subjects(condition: re.Match, sensors: Sequence[tuple[str, re.Match]]) -> list[str]:
+    """What a condition is about: the nearest sensor named, preferably in its own clause, or all if none is."""
+
+    def distance(mention: tuple[str, re.Match]) -> tuple[int, int]:
+        first, second = sorted([condition, mention[1]], key=re.Match.start)
+        between = condition.string[first.end() : second.start()]
+        return len(re.findall(CLAUSE_BREAK, between)), len(between)
+
+    return [min(sensors, key=distance)[0]] if sensors else list(SENSOR_WORDS)
+
+
 def sensor_days(documents: DataFrame) -> DataFrame:
     """Figures on each sensor of each document, read back from its lines.
 
-    A sensor's *levels* are its positive, finite values. Other values besides zero are gauge failures.
+    A sensor's *levels* are its positive, finite values. Other values besides zero are gauge failures. Every
+    sensor swings when the pump stops, so blocks with a standstill do not count towards levels and trends.
     """
     lines = documents.selectExpr(*_DOCUMENT, "explode(split(content, '\\n')) AS line").selectExpr(
         *_DOCUMENT,
@@ -125,16 +128,21 @@ def sensor_days(documents: DataFrame) -> DataFrame:
         F.expr("count_if(value = 0) AS zeros"),
         F.expr("avg(level) AS level"),
         F.expr("max(level) AS peak"),
-        F.expr("min(level) = max(level) AND count(level) > 2 AS is_flat"),
+        F.expr(f"min(level) = max(level) AND count(level) >= {STUCK_LINES} AS is_flat"),
     )
-    return blocks.groupBy(*_DOCUMENT, "sensor").agg(
-        F.expr("1 - sum(values) / sum(lines) AS missing"),
-        F.expr("sum(zeros) / sum(lines) AS zero"),
-        F.expr("sum(values - levels - zeros) AS failures"),
-        F.expr("count_if(is_flat) AS flat_blocks"),
-        F.expr("try_divide(sum(level * levels), sum(levels)) AS mean"),
-        F.expr("max(peak) AS peak"),
-        F.expr("regr_slope(level, block) * count(level) AS rise"),
+    stood_still = F.expr("bool_or(sensor = 'corriente' AND zeros > 0) OVER (PARTITION BY id, block)")
+    return (
+        blocks.withColumns({name: F.when(~stood_still, F.col(name)) for name in ("level", "peak")})
+        .groupBy(*_DOCUMENT, "sensor")
+        .agg(
+            F.expr(f"sum(1 - values / lines) * {BLOCK_HOURS} / 24 AS missing"),
+            F.expr(f"sum(zeros / lines) * {BLOCK_HOURS} / 24 AS zero"),
+            F.expr("sum(values - levels - zeros) AS failures"),
+            F.expr("count_if(is_flat) AS flat_blocks"),
+            F.expr("median(level) AS level"),
+            F.expr("max(peak) AS peak"),
+            F.expr("regr_slope(level, block) * count(level) AS rise"),
+        )
     )
 
 
@@ -149,11 +157,11 @@ def concept_strengths(documents: DataFrame) -> DataFrame:
         return F.when(value > NOTICEABLE_CHANGE, value / (value + MARKED_CHANGE))
 
     strengths = {
-        "high": marked("mean / usual - 1"),
-        "low": marked("1 - mean / usual"),
+        "high": marked("level / usual - 1"),
+        "low": marked("1 - level / usual"),
         "rising": marked("rise / usual"),
         "falling": marked("-rise / usual"),
-        "spiking": marked("peak / mean - 1.5"),
+        "spiking": marked("peak / level - 1.5"),
         "stuck": F.expr("flat_blocks / (flat_blocks + 1)"),
         "missing": F.col("missing"),
         "failed": F.expr("failures / (failures + 1)"),
@@ -161,7 +169,7 @@ def concept_strengths(documents: DataFrame) -> DataFrame:
     }
     return (
         sensor_days(documents)
-        .withColumn("usual", F.median("mean").over(Window.partitionBy(*RUN_KEY, "sensor")))
+        .withColumn("usual", F.median("level").over(Window.partitionBy(*RUN_KEY, "sensor")))
         .select(*_DOCUMENT, "sensor", *[value.alias(name) for name, value in strengths.items()])
         .unpivot([*_DOCUMENT, "sensor"], list(strengths), "condition", "strength")
         .where("strength > 0")
@@ -179,7 +187,11 @@ def build_index(lake: Lake, documents: DataFrame) -> None:
 
 
 def search(lake: Lake, documents: DataFrame, questions: Sequence[str], top: int = 10) -> DataFrame:
-    """The ``top`` documents for each question, with their ``score``, the concepts ``matched`` and their text."""
+    """The ``top`` documents for each question, with their ``score``, the concepts ``matched`` and their text.
+
+    The score grows with the number of concepts matched, so a day that shows all of them beats one that shows a
+    single one strongly.
+    """
     understood = {text: understand(text) for text in questions}
     terms = [(text, concept, each.well, each.day) for text, each in understood.items() for concept in each.concepts]
     asked = small_frame(lake.spark, terms, "question string, concept string, well string, day string")
@@ -192,7 +204,7 @@ def search(lake: Lake, documents: DataFrame, questions: Sequence[str], top: int
         .where(f"coalesce(well = {WELL}, true) AND coalesce(day = string(fecha), true)")
         .groupBy("question", "id")
         .agg(
-            F.expr("double(sum(cast(strength * rarity AS decimal(18, 9)))) AS score"),
+            F.expr("count(*) * double(sum(cast(strength * rarity AS decimal(18, 9)))) AS score"),
             F.concat_ws(",", F.sort_array(F.collect_list("concept"))).alias("matched"),
         )
         .withColumn("rank", F.row_number().over(ranked))

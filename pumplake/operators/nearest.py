@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pumplake import settings
 from pumplake.functions.columns import long_array
 from pumplake.operators.reshape import repeat_rows
 from pumplake.sources.scratch import materialize
@@ -70,7 +71,10 @@ def nearest_in_other_groups(points: DataFrame, k: int, recall: float = 0.96, cel
     nearby = materialize(nearby, "neighbours")
     bounded = members.join(nearby.groupBy("id").agg(F.max("distance").alias("bound")), "id")
     visit = partial(_visits, centres=centres, depth=_calibrate(members, centres, k, recall))
-    return _best(_search(bounded.mapInArrow(visit, bounded.schema), members, k).unionByName(nearby.drop("rank")), k)
+    # Every vector may visit the same popular cell, so visitors come in parties that each fit one task.
+    parties = -(-count // max(settings.slice_rows(points.sparkSession), cell_rows))
+    further = _search(bounded.mapInArrow(visit, bounded.schema), members, k, parties)
+    return _best(further.unionByName(nearby.drop("rank")), k)
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -164,7 +168,9 @@ def _closest(
     return rows, found, np.linalg.norm(vectors[rows] - candidates[found], axis=1)
 
 
-def _search(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _search(visitors: DataFrame, members: DataFrame, k: int, parties: int = 1) -> DataFrame:
+    """Each visitor's ``k`` closest members of the cell that it visits, if they beat its ``bound``."""
+
     def search(asking: pa.Table, present: pa.Table) -> pa.Table:
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for start in range(0, len(asking) if len(present) else 0, _BLOCK_ROWS):
@@ -175,8 +181,9 @@ def _search(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
         return pa.table({"id": asking["id"].take(rows), "match": present["id"].take(matches), "distance": distances})
 
     schema = members.selectExpr("id", "id AS match", "double(null) AS distance").schema
-    hosts = members.select(*[F.col(name).alias(name) for name in members.columns])
-    return visitors.groupBy("cell").cogroup(hosts.groupBy("cell")).applyInArrow(search, schema)
+    guests = visitors.selectExpr("*", f"pmod(xxhash64(id), {parties}) AS party").groupBy("cell", "party")
+    hosts = repeat_rows(members, f"{parties}L", "party")
+    return guests.cogroup(hosts.toDF(*hosts.columns).groupBy("cell", "party")).applyInArrow(search, schema)
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

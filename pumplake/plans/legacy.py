@@ -79,8 +79,8 @@ def migrate(lake: Lake, envelopes: DataFrame) -> DataFrame:
     """Write the usable envelopes as a typed table, quarantine the others, and return them all, parsed."""
     parsed = _parse_once(envelopes)
     table = lake.bronze(MIGRATED)
-    table.overwrite(_as_readings(parsed.where("status = 'ok'"), table))
-    lake.bronze(QUARANTINE).overwrite(parsed.where("status != 'ok'").select(*envelopes.columns, "status"))
+    table.create_or_replace(_as_readings(parsed.where("status = 'ok'"), table))
+    lake.bronze(QUARANTINE).create_or_replace(parsed.where("status != 'ok'").select(*envelopes.columns, "status"))
     return parsed
 
 
@@ -93,7 +93,9 @@ def backfill(lake: Lake, envelopes: DataFrame) -> DataFrame:
     dated = _parse_once(envelopes).where(F.col(TIME).isNotNull())
     latest = F.max_by(F.struct("sensors", *LINEAGE), F.struct("ingestion_timestamp", "id_ingestion"))
     candidates = dated.groupBy(WELL, TIME).agg(latest.alias("latest"), F.count("*").alias("versions"))
-    missing = candidates.join(table.read(), [WELL, TIME], "left_anti").select(WELL, TIME, "versions", "latest.*")
+    # Bronze is far the larger side, so it is narrowed down to the shared instants before it is shuffled.
+    shared = table.read().join(dated, [WELL, TIME], "left_semi").select(WELL, TIME).distinct()
+    missing = candidates.join(shared, [WELL, TIME], "left_anti").select(WELL, TIME, "versions", "latest.*")
     inserted = materialize(missing, "backfill")
     # Bronze promises lineage on every row, which the older store did not.
     lineage = {

@@ -187,23 +187,25 @@ def resample_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_runs(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Each pump installation, marked 'activo' unless it ended by ``as_of``."""
     runs = silver.runs_with_status(Snapshot(spark, data_dir).runs, as_of)
-    return Lake.scratch(spark).silver(SILVER_RUNS).overwrite(runs)
+    return Lake.scratch(spark).silver(SILVER_RUNS).create_or_replace(runs)
 
 
 def silver_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stoppage under its published column names, once for every run that wholly contains it."""
-    return Lake.scratch(spark).silver(SILVER_STOPPAGES).overwrite(_stoppages_by_run(Snapshot(spark, data_dir)))
+    stoppages = _stoppages_by_run(Snapshot(spark, data_dir))
+    return Lake.scratch(spark).silver(SILVER_STOPPAGES).create_or_replace(stoppages)
 
 
 def silver_wells(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """One row per well: the dates and status of its latest run, and how many pumps it has had."""
     wells = silver.well_summary(Snapshot(spark, data_dir).runs, as_of)
-    return Lake.scratch(spark).silver(SILVER_WELLS).overwrite(wells)
+    return Lake.scratch(spark).silver(SILVER_WELLS).create_or_replace(wells)
 
 
 def silver_sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor of the readings table, listed for each run that has silver readings."""
-    return Lake.scratch(spark).silver(SILVER_CATALOG).overwrite(_run_series(Snapshot(spark, data_dir)).catalog())
+    catalog = _run_series(Snapshot(spark, data_dir)).catalog()
+    return Lake.scratch(spark).silver(SILVER_CATALOG).create_or_replace(catalog)
 
 
 def silver_database_load(
@@ -315,7 +317,7 @@ def readings_long_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the bronze readings in the older store's shape: lineage plus the reading as one JSON payload."""
     envelopes = legacy.to_envelopes(Snapshot(spark, data_dir).readings)
-    return Lake.scratch(spark).bronze(legacy.ENVELOPES).overwrite(envelopes)
+    return Lake.scratch(spark).bronze(legacy.ENVELOPES).create_or_replace(envelopes)
 
 
 def legacy_readings_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +372,7 @@ def _stoppages_by_run(snapshot: Snapshot) -> DataFrame:
 
 
 def _store_silver_readings(lake: Lake, snapshot: Snapshot) -> DataFrame:
-    return lake.silver(SILVER_READINGS).overwrite(_interpolated(snapshot))
+    return lake.silver(SILVER_READINGS).create_or_replace(_interpolated(snapshot))
 
 
 def _reload_bronze(lake: Lake, snapshot: Snapshot) -> DataFrame:

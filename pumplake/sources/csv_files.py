@@ -1,7 +1,7 @@
 """Reading many CSV files, each by its own header, in one pass of built-in functions.
 
 Spark's CSV reader applies one schema by position to all the files of a read, and cannot refuse a file as a
-whole. Here a file stays one row while it is checked, so its verdict needs no shuffle, and is exploded into
+whole. Here a file stays one row while it is checked, so its verdict needs no shuffle, and is split into
 records afterwards. A single file must therefore fit in a task's memory.
 """
 
@@ -24,6 +24,9 @@ _LINE_END = r"\r?\n"
 # More distinct header names than this point to files that are not exports at all.
 MAX_COLUMNS = 2_000
 
+# Records are typed in chunks of this many, which spreads a large file over many tasks.
+CHUNK_RECORDS = 10_000
+
 
 def parse_files(deliveries: DataFrame) -> DataFrame:
     """Turn the ``csv_text`` of identified deliveries into ``header``, ``records`` and ``problem``.
@@ -71,13 +74,16 @@ def typed_records(
     text = {name: f"nullif(get(_cells, int(_places[{index}]) - 1), '')" for index, name in enumerate(headers)}
     places = F.transform(F.lit(headers), lambda name: F.array_position("header", name))
     return (
-        files.where(F.col("bronze_table") == family.table)
+        files.where(f"bronze_table = '{family.table}' AND array_size(records) > 0")
         .select(*keep, places.alias("_places"), "records")
-        .selectExpr(*keep, "_places", "posexplode(records) AS (_record, _line)")
+        .selectExpr("*", f"explode(sequence(0, array_size(records) - 1, {CHUNK_RECORDS})) AS _first")
+        .selectExpr(*keep, "_places", "_first", f"slice(records, _first + 1, {CHUNK_RECORDS}) AS records")
+        .repartition(*keep, "_first")
+        .selectExpr(*keep, "_places", "_first", "posexplode(records) AS (_offset, _line)")
         .withColumn("_cells", cells(F.col("_line")))
         .select(
             *keep,
-            "_record",
+            F.expr("_first + _offset"),
             *[parse_instant(F.expr(text[name]), family.allows_t) for name in family.dates],
             *[F.expr(f"try_cast({text[name]} AS {kind})") for name, (_, kind) in others.items()],
         )

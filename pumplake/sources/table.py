@@ -118,7 +118,7 @@ class Table:
         """Drop the stored rows that agree with a row of ``stale`` in all its columns, and add ``rows``.
 
         A shard with stale rows is rewritten together with its new rows. The others are only appended to.
-        That takes several reads of ``rows``, so they go to scratch first unless they are already ``stored``.
+        Doing both takes several reads of ``rows``, so they go to scratch first unless they are already ``stored``.
         """
 
         def without_stale(old: DataFrame) -> DataFrame:
@@ -129,9 +129,11 @@ class Table:
         holders = self._holders(stale)
         if not holders:
             return self.append(rows)
+        self._widen(rows)
+        if sum(holders.values()) == self._shard_count():
+            return self._overwrite_shards(_unite(without_stale(self.read()), rows))
 
         rows = rows if stored else materialize(rows, "replacement")
-        self._widen(rows)
         receivers, is_rewritten = set(self._shards_of(rows)), F.expr(self._shard()).isin(list(holders))
         self._overwrite_shards(_unite(without_stale(self._in_shards(list(holders))), rows.where(is_rewritten)))
         if receivers.difference(holders):

@@ -51,7 +51,8 @@ def test_columns_are_matched_by_name(spark):
     ]
 
 
-def test_comments_survive_a_round_trip_through_a_csv_writer(spark):
+def test_comments_survive_a_round_trip_through_a_csv_writer(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "CHUNK_RECORDS", 7)
     random = Random(3)
     comments = ["".join(random.choices(' ,"\n\\aé', k=random.randrange(9))) for _ in range(300)]
     comments += ["una\r\nnota", '"larga", ' * 20_000]

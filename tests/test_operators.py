@@ -36,11 +36,11 @@ def test_links_are_the_same_whether_or_not_items_count_as_crowded(spark, crowd):
     assert rows_of(shared_item_groups(members, 3, crowd), "node", "component", "size", "links") == sorted(wanted)
 
 
-def test_neighbours_are_found_across_cells_and_among_many_copies(spark):
+def test_neighbours_are_found_across_cells_and_among_many_copies(any_scale):
     random = np.random.default_rng(3)
     vectors = np.vstack([random.normal(size=(600, 6)), np.zeros((300, 6))])
     groups = np.where(random.random(900) < 0.4, 0, random.integers(1, 30, 900))
-    points = frame(spark, "id long, group long, vector array<double>", zip(range(900), groups, vectors.tolist()))
+    points = frame(any_scale, "id long, group long, vector array<double>", zip(range(900), groups, vectors.tolist()))
     found = np.array(rows_of(nearest_in_other_groups(points, 5, cell_rows=30), "id", "rank", "match", "distance"))
 
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)

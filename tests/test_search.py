@@ -13,6 +13,7 @@ from tests.building import frame, rows_of
     [
         ("¿Cuándo hubo VIBRACIÓN alta?", {"vibracion:high"}),
         ("Discharge pressure falling with low current", {"presion_descarga:falling", "corriente:low"}),
+        ("Vibración alta y en aumento, con caudal bajo", {"vibracion:high", "vibracion:rising", "caudal:low"}),
         ("motor overheating", {"temperatura:high", "temperatura:rising"}),
         ("the weather", set()),
     ],
@@ -23,12 +24,13 @@ def test_questions_become_concepts(question, concepts):
 
 def test_the_day_that_shows_what_was_asked_comes_first(spark, lake):
     def document(well: str, day: int, **changes) -> tuple:
-        def value(sensor: str, level: float, hour: int) -> float | str:
-            return changes.get(sensor, lambda usual, _: usual)(level + hour % 3 / 10, hour)
+        def value(sensor: str, usual: float, hour: int) -> float | str:
+            return changes[sensor](usual, hour) if sensor in changes else usual
 
         lines = [
-            f"2023-08-{day:02} {hour:02}:00 | {sensor}: {value(sensor, level, hour)}"
+            f"2023-08-{day:02} {hour:02}:{minute:02} | {sensor}: {value(sensor, level + minute / 100, hour)}"
             for hour in range(24)
+            for minute in range(0, 60, 10)
             for sensor, level in {"corriente": 40, "temperatura": 100}.items()
         ]
         return f"{well}-{day}", "\n".join(lines), well, 1, date(2023, 8, day)
@@ -40,12 +42,15 @@ def test_the_day_that_shows_what_was_asked_comes_first(spark, lake):
         document("1", 7, corriente=lambda usual, hour: 0.0 if hour > 10 else usual),
         document("1", 8, temperatura=lambda usual, hour: 100.0 if hour > 5 else usual),
         document("1", 9, corriente=lambda usual, hour: "null"),
+        document("2", 7, temperatura=lambda usual, hour: usual - 10),
+        document("2", 8, corriente=lambda usual, hour: 0.0, temperatura=lambda usual, hour: usual - 40),
     ]
     documents = frame(spark, "id string, content string, pozo string, numero_equipo long, fecha date", rows)
     wanted = {
         "overheating": ["1-6", "2-6"],
         "sobrecalentamiento en el pozo 2": ["2-6"],
-        "When was the pump stopped?": ["1-7"],
+        "When was the pump stopped?": ["2-8", "1-7"],
+        "low temperature": ["2-7"],
         "pump stopped on 2023-08-01": [],
         "stuck temperature gauge": ["1-8"],
         "faltan datos de corriente": ["1-9"],
