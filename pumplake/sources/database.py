@@ -52,9 +52,10 @@ class Database:
             return self._write(target, rows, key)
 
         staging = sql_name(f"staging_{uuid.uuid4().hex}")
-        self.execute(f'CREATE TABLE {staging} ({columns}, "_copy" BIGINT GENERATED ALWAYS AS IDENTITY)')
+        self.execute(f'CREATE TABLE {staging} ({columns}, "_copy" VARCHAR(36))')
         try:
-            self._write(staging, rows, key)
+            # Spark's own uuid() is seeded, and would give a retried task the same values again.
+            self._write(staging, rows.withColumn("_copy", F.expr("reflect('java.util.UUID', 'randomUUID')")), key)
             firsts = f'SELECT MIN("_copy") FROM {staging} GROUP BY {key_names}'
             self.execute(f'INSERT INTO {target} ({names}) SELECT {names} FROM {staging} WHERE "_copy" IN ({firsts})')
         finally:

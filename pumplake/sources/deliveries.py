@@ -7,9 +7,11 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from pumplake.functions.clock import NEVER
 from pumplake.schema import (
     FIELD_NAME,
     READINGS,
@@ -107,30 +109,43 @@ def newest_ids(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("file_name").agg(F.max(arrival_order())["delivery_id"].alias("delivery_id"))
 
 
-def read_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
-    """The deliveries in a folder of files, or in a Parquet table of them if the path ends in .parquet.
+def is_table(drop_folder: str) -> bool:
+    """Whether the path names a Parquet table of deliveries instead of a folder of files."""
+    return drop_folder.rstrip("/").endswith(".parquet")
 
-    In a folder Spark sees neither hidden files nor files of zero bytes.
-    """
-    if drop_folder.rstrip("/").endswith(".parquet"):
+
+def read_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
+    """The deliveries in a folder or a table. In a folder Spark sees neither hidden files nor files of zero bytes."""
+    if is_table(drop_folder):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(drop_folder)
-    return _as_deliveries(spark, spark.read, drop_folder)
+    return _files_as_deliveries(spark, spark.read, drop_folder)
 
 
 def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
     """Like ``read_deliveries``, as a stream. Files must appear whole, as each path is read only once."""
-    if drop_folder.rstrip("/").endswith(".parquet"):
+    if is_table(drop_folder):
         return spark.readStream.schema(DELIVERY_SCHEMA).parquet(drop_folder)
     reader = spark.readStream.schema("path string, modificationTime timestamp_ltz, length long, content binary")
-    return _as_deliveries(spark, reader, drop_folder)
+    return _files_as_deliveries(spark, reader, drop_folder)
+
+
+def opened_only_since(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deliveries, without the text of those that arrived before all the ``wanted`` ones.
+
+    Their files are then listed but never read, so a daily load does not pay for the folder's history.
+    """
+    (since,) = wanted.agg(F.coalesce(F.min(F.unix_micros("arrived_at")), F.lit(NEVER))).first()
+    is_recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(since))
+    older = deliveries.where(~is_recent).drop("csv_text")
+    return deliveries.where(is_recent).unionByName(older, allowMissingColumns=True)
 
 
-def _as_deliveries(spark: SparkSession, reader, drop_folder: str) -> DataFrame:
-    files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(drop_folder)
-    below_folder = len(qualified(spark, drop_folder)) + 2
+def _files_as_deliveries(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    below_folder = len(qualified(spark, folder)) + 2
     return files.select(
         F.xxhash64("path", "modificationTime").alias("delivery_id"),
         F.substr("path", F.lit(below_folder)).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
     )

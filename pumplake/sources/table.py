@@ -130,7 +130,7 @@ class Table:
         if not holders:
             return self.append(rows)
         self._widen(rows)
-        if sum(holders.values()) == self._shard_count():
+        if len(holders) == self._shard_count() and all(holders.values()):
             return self._overwrite_shards(_unite(without_stale(self.read()), rows))
 
         rows = rows if stored else materialize(rows, "replacement")

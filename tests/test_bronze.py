@@ -1,8 +1,11 @@
 """The bronze load. The corrupted files are made up for the tests."""
 
+import os
+
 from pumplake.plans import bronze
 from pumplake.schema import READINGS
-from pumplake.sources.deliveries import READING_FILES
+from pumplake.session import overriding
+from pumplake.sources.deliveries import READING_FILES, opened_only_since, read_deliveries
 from pumplake.sources.lake import Lake
 from tests.building import deliveries_frame, rows_of
 
@@ -52,3 +55,15 @@ def test_a_load_that_stopped_before_the_ledger_can_be_run_again(spark, lake):
     restarted = Lake(spark, lake.root, namespace=lake.namespace)
     assert load(restarted, FIRST_DAY) == ["ingested", "ingested"]
     assert stored(restarted) == FIRST_ROWS
+
+
+def test_files_older_than_the_waiting_ones_are_not_opened(spark, tmp_path):
+    for arrival, (name, text) in enumerate(FIRST_DAY):
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (arrival, arrival))
+    deliveries = read_deliveries(spark, str(tmp_path))
+    # Spark refuses to read a file above this size, which only the older one exceeds.
+    with overriding(spark, {"spark.sql.sources.binaryFile.maxLength": str(len(FIRST_DAY[1][1]))}):
+        opened = opened_only_since(deliveries, deliveries.where(f"file_name = '{TWO}'"))
+        assert rows_of(opened, "file_name", "csv_text") == [(ONE, None), FIRST_DAY[1]]
+        assert rows_of(opened_only_since(deliveries, deliveries.limit(0)), "csv_text") == [(None,), (None,)]
