@@ -13,6 +13,7 @@ from pumplake.operators.reshape import aggregate_sensors
 from pumplake.operators.running import totals_as_of
 from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import FIELD_ZONE, RUN_END, RUN_START, TIME, WELL, sensor_columns
+from pumplake.session import small_frame
 from pumplake.sources.scratch import materialize
 
 # A rank error of at most 1 / 2000 leaves room within a half-percent bound for merging many partial summaries.
@@ -91,21 +92,24 @@ def reliability(runs: DataFrame, stoppages: DataFrame, as_of: datetime) -> DataF
     )
     unplanned = materialize(merged_stoppages(stoppages).where("unplanned"), "episodes")
     so_far = {"failed": F.lit(1), "down": F.expr("end - start")}
-    level = F.when(F.col("brand").isNull(), "fleet").when(F.col("model").isNull(), "brand").otherwise("model")
+    counted = totals_as_of(bounds, unplanned, [WELL], F.col("at") - 1, F.col("start"), sums=so_far)
+    # A rollup of no rows has no grand total, so a row that adds nothing keeps the fleet's.
+    nothing = small_frame(runs.sparkSession, [(0, 0)], "sign int, failed long")
     return (
-        totals_as_of(bounds, unplanned, [WELL], F.col("at") - 1, F.col("start"), sums=so_far)
+        counted.unionByName(nothing, allowMissingColumns=True)
         .rollup("brand", "model")
         .agg(
+            F.expr("CASE grouping_id() WHEN 0 THEN 'model' WHEN 1 THEN 'brand' ELSE 'fleet' END AS level"),
             F.expr("count_if(sign > 0) AS runs"),
             in_hours(exact_total(F.expr("sign * at"))).alias("exposure_hours"),
             F.expr("sum(sign * failed) AS failures"),
             in_hours(exact_total(F.expr("sign * down"))).alias("down_hours"),
         )
-        .select(
-            level.alias("level"),
-            *["brand", "model", "runs", "exposure_hours", "failures"],
-            F.try_divide("exposure_hours", "failures").alias("mtbf_hours"),
-            F.try_divide("down_hours", "failures").alias("mttr_hours"),
+        .where("runs > 0 OR level = 'fleet'")
+        .selectExpr(
+            *["level", "brand", "model", "runs", "exposure_hours", "failures"],
+            "try_divide(exposure_hours, failures) AS mtbf_hours",
+            "try_divide(down_hours, failures) AS mttr_hours",
         )
     )
 

@@ -22,12 +22,24 @@ from pumplake.operators.reshape import aggregate_sensors, repeat_rows
 
 GRID_STEP = 10 * MINUTE
 
+_STEP_PARTS = 60
 
-def series_spans(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Each series' ``_span_first`` and ``_span_last`` instant in microseconds, and its ``_span_rows``."""
-    micros = F.unix_micros(time)
-    return rows.groupBy(*keys).agg(
-        F.min(micros).alias("_span_first"), F.max(micros).alias("_span_last"), F.count("*").alias("_span_rows")
+
+def series_spans(rows: DataFrame, keys: Sequence[str], time: str, step: int = GRID_STEP) -> DataFrame:
+    """Each series' ``_span_first`` and ``_span_last`` instant in microseconds, and its ``_span_rows``.
+
+    ``_span_near_grid`` bounds how many rows lie on the grid, which for a fast logger is a small share. It counts
+    those that fall in the same sixtieth of a step as the first.
+    """
+    micros = f"unix_micros({quoted(time)})"
+    parts = rows.groupBy(*keys, F.expr(f"pmod({micros}, {step}) * {_STEP_PARTS} div {step}")).agg(
+        F.expr(f"min({micros}) AS earliest"), F.expr(f"max({micros}) AS latest"), F.expr("count(*) AS size")
+    )
+    return parts.groupBy(*keys).agg(
+        F.expr("min(earliest) AS _span_first"),
+        F.expr("max(latest) AS _span_last"),
+        F.expr("sum(size) AS _span_rows"),
+        F.expr("min_by(size, earliest) AS _span_near_grid"),
     )
 
 
@@ -37,7 +49,7 @@ def on_grid(time: str, step: int = GRID_STEP) -> Column:
 
 
 class Grid:
-    """The grids of the series in ``spans``, a stored result of ``series_spans``.
+    """The grids of the series in ``spans``, a stored result of ``series_spans`` for the same ``step``.
 
     ``rows`` holds the keys, the time, the value columns and the span of its series. Rows off the grid are
     discarded. Rows of one instant are ordered by ``columns``, nulls first. NaN is a value, not a gap.
@@ -56,8 +68,8 @@ class Grid:
         self._values = [f"_v{index}" for index in range(len(columns))]
 
         most_rows = settings.slice_rows(rows.sparkSession)
-        is_crowded = f"_span_rows > {most_rows}"
-        width = f"least(ceil((_span_last - _span_first + 1) / _span_rows * {most_rows}), {DAY})"
+        is_crowded = f"_span_near_grid > {most_rows}"
+        width = f"least(ceil((_span_last - _span_first + 1) / _span_near_grid * {most_rows}), {DAY})"
         self._has_slices = not spans.where(is_crowded).isEmpty()
         self._partition = [*keys, "_slice"] if self._has_slices else self._keys
         self._rows = rows.where(on_grid(time, step)).selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import micros_or_never
-from pumplake.operators.grid import series_spans
+from pumplake.operators.grid import GRID_STEP, series_spans
 from pumplake.operators.intervals import without_overlap
 from pumplake.operators.joins import fits_broadcast, interval_join, join_on
 from pumplake.schema import RUN_END, RUN_KEY, RUN_START, STOP_END, STOP_START, TIME, WELL
@@ -39,7 +39,7 @@ class RunPeriods:
         return RunPeriods(join_on(self.periods, runs.select(*RUN_KEY), RUN_KEY, "left_semi"), self.is_small)
 
     def with_spans(self, spans: DataFrame) -> "RunPeriods":
-        """The periods of the runs in ``spans``, whose three numbers then reach the readings in the same join."""
+        """The periods of the runs in ``spans``, whose few numbers then reach the readings in the same join."""
         return RunPeriods(join_on(self.periods, spans, RUN_KEY), self.is_small)
 
     def pair(self, readings: DataFrame, how: str = "inner") -> DataFrame:
@@ -53,9 +53,9 @@ class RunPeriods:
         periods = disjoint.withColumnsRenamed({"start": "_start", "end": "_end"})
         return self._join(readings, periods, F.unix_micros(TIME))
 
-    def spans(self, readings: DataFrame) -> DataFrame:
+    def spans(self, readings: DataFrame, step: int = GRID_STEP) -> DataFrame:
         """Each run's first and last paired instant and its number of pairs; only wells and times are read."""
-        return series_spans(self.pair(readings.select(WELL, TIME)), RUN_KEY, TIME)
+        return series_spans(self.pair(readings.select(WELL, TIME)), RUN_KEY, TIME, step)
 
     def contain(self, stoppages: DataFrame) -> DataFrame:
         """Each stoppage once for every run row that starts no later and ends no earlier than it does."""

@@ -42,15 +42,15 @@ MIN_SERIES_ROWS = 2
 class RunSeries:
     """The runs with enough readings to form a time series, found once from wells and times alone."""
 
-    def __init__(self, readings: DataFrame, periods: RunPeriods):
-        self._readings, self._periods = readings, periods
-        self._spans = materialize(periods.spans(readings).where(F.col("_span_rows") >= MIN_SERIES_ROWS), "spans")
+    def __init__(self, readings: DataFrame, periods: RunPeriods, step: int = GRID_STEP):
+        self._readings, self._periods, self._step = readings, periods, step
+        self._spans = materialize(periods.spans(readings, step).where(F.col("_span_rows") >= MIN_SERIES_ROWS), "spans")
 
-    def grid(self, sensors: Sequence[str] | None = None, step: int = GRID_STEP) -> Grid:
+    def grid(self, sensors: Sequence[str] | None = None) -> Grid:
         """Every series on its grid. The sensors are those of the readings, never run attributes, unless named."""
         sensors = sensor_columns(self._readings) if sensors is None else sensors
         pairs = self._periods.with_spans(self._spans).pair(self._readings.select(WELL, TIME, *map(named, sensors)))
-        return Grid(pairs, self._spans, RUN_KEY, TIME, sensors, step)
+        return Grid(pairs, self._spans, RUN_KEY, TIME, sensors, self._step)
 
     def catalog(self) -> DataFrame:
         """Every sensor of the readings table for every series, with or without values."""
@@ -61,7 +61,7 @@ def interpolated_readings(
     readings: DataFrame, runs: DataFrame, sensors: Sequence[str] | None = None, step: int = GRID_STEP
 ) -> DataFrame:
     """Each run's readings on a regular grid from its first reading, with the gaps interpolated."""
-    return RunSeries(readings, RunPeriods.of(runs)).grid(sensors, step).interpolated()
+    return RunSeries(readings, RunPeriods.of(runs), step).grid(sensors).interpolated()
 
 
 def run_status(end: Column | str, as_of: datetime) -> Column:
