@@ -23,19 +23,18 @@ def align_to_clock(
     """
     fields = {"at": "long", **{f"v{index}": "double" for index in range(len(columns))}}
     align = partial(_align, step=step, max_gap=max_gap)
-    aligned = map_slices(rows, keys, time, columns, align, fields, margin=max_gap)
+    aligned = map_slices(rows, keys, time, columns, align, fields, per_instant="avg", margin=max_gap)
     values = [F.col(f"v{index}").alias(column) for index, column in enumerate(columns)]
     return aligned.select(*keys, F.timestamp_micros("at").alias(time), *values)
 
 
 def _align(piece: Slice, step: int, max_gap: int) -> Iterator[list]:
-    next_ticks = np.unique(-(-piece.at // step))
+    next_ticks = np.unique(np.concatenate([np.zeros(0, int), *[-(-at // step) for at, _ in piece.columns]]))
     ticks = np.unique(next_ticks[:, None] + np.arange(max_gap // step + 1)) * step
     if not piece.is_whole:
         ticks = ticks[(ticks >= piece.start) & (ticks < piece.end)]
     aligned = np.full((len(piece.columns), len(ticks)), np.nan)
-    for column, result in enumerate(aligned):
-        at, values = piece.means(column)
+    for (at, values), result in zip(piece.columns, aligned):
         before, after = np.searchsorted(at, ticks, "right") - 1, np.searchsorted(at, ticks, "left")
         inside = np.flatnonzero((before >= 0) & (after < len(at)))
         inside = inside[at[after[inside]] - at[before[inside]] <= max_gap]
@@ -58,7 +57,7 @@ def thin(rows: DataFrame, keys: Sequence[str], time: str, column: str, tolerance
 
 
 def _thin(piece: Slice, tolerance: float) -> Iterator[list]:
-    at, values = piece.greatest(0)
+    at, values = piece.columns[0]
     kept = np.zeros(len(at), bool)
     kept[:1] = kept[-1:] = True
     times, levels = at.tolist(), values.tolist()

@@ -29,7 +29,7 @@ def without_overlap(intervals: DataFrame, keys: Sequence[str], small: bool = Fal
         earlier = Window.partitionBy(*keys).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
         reached = intervals.withColumn("reach", F.max("end").over(earlier))
     else:
-        reached = _with_reach(intervals, keys, DAY)
+        reached = _with_reach(intervals.distinct(), keys, DAY)
     trimmed = reached.withColumn("start", F.greatest("start", F.col("reach") + 1))
     return trimmed.where("start <= end").select(*intervals.columns)
 
@@ -62,14 +62,16 @@ def merge_intervals(
 ) -> DataFrame:
     """Merge a key's intervals that overlap or touch, also through chains, adding up the ``sums`` columns.
 
-    The bounds may be in any integer unit, that of ``width``. Intervals are merged within slices first. Of the
-    resulting pieces only a slice's first and last can belong with other slices, so only those meet per key.
+    The bounds may be in any integer unit, that of ``width``. Intervals with the same start become one, and are
+    then merged within slices. Of the resulting pieces only a slice's first and last can belong with other slices,
+    so only those meet per key.
     """
     in_slice = Window.partitionBy("_slice", "_key").orderBy("start", "end")
     opens = F.expr("int(reach IS NULL OR start > reach)")
-    combined = [F.min("start").alias("start"), F.max("end").alias("end"), *[F.sum(name).alias(name) for name in sums]]
+    totals = [F.max("end").alias("end"), *[F.sum(name).alias(name) for name in sums]]
+    combined = [F.min("start").alias("start"), *totals]
     pieces = (
-        _with_reach(intervals, keys, width)
+        _with_reach(intervals.groupBy(*keys, "start").agg(*totals), keys, width)
         .withColumn("_piece", F.sum(opens).over(in_slice))
         .groupBy("_slice", "_key", "_piece")
         .agg(*combined)

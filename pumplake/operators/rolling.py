@@ -6,7 +6,7 @@ a row's *phase* is its offset in its period. A window is then the start of one p
 before, and both parts are running aggregates (van Herk 1992). Each period is a partition of its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +21,16 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, columns: Seq
 
     The window holds the rows later than the instant minus ``length`` microseconds, up to the instant itself.
     """
-    sums, maxima, figures = {"window_rows": "1"}, {}, {}
-    for index, column in enumerate(columns):
-        sums.update({f"count{index}": f"int(value{index} IS NOT NULL)", f"sum{index}": f"value{index}"})
-        maxima[f"max{index}"] = f"value{index}"
-        figures.update({f"{column}_mean": f"try_divide(sum{index}, count{index})", f"{column}_max": f"max{index}"})
-
-    previous = f"lag(if(lagged, null, phase)) IGNORE NULLS OVER ({_by_phase(keys)}) AS previous_phase"
-    parts = _in_two_periods(_placed(rows, keys, time, columns, length)).selectExpr("*", previous)
+    sums, maxima, figures = {"window_rows": "count(*)"}, {}, {}
+    for i, column in enumerate(columns):
+        sums.update({f"count{i}": f"count(value{i})", f"sum{i}": f"sum(value{i})"})
+        maxima[f"max{i}"] = f"max(value{i})"
+        figures.update({f"{column}_mean": f"try_divide(sum{i}, count{i})", f"{column}_max": f"max{i}"})
+
+    instants = _per_phase(_placed(rows, keys, time, columns, length), keys, {**sums, **maxima})
     return (
-        _trailing(parts, keys, sums, maxima)
-        .where("NOT lagged AND NOT phase <=> previous_phase")
+        _trailing(_in_two_periods(instants), keys, sums, maxima)
+        .where("NOT lagged")
         .selectExpr(*keys, f"timestamp_micros(period * {length} + phase)", "window_rows", *figures.values())
         .toDF(*keys, time, "window_rows", *figures)
     )
@@ -49,18 +48,13 @@ def stats_before(
     sums, maxima, figures = {}, {}, []
     for i in range(len(columns)):
         sums.update({f"count{i}": f"count(value{i})", f"sum{i}": f"sum(value{i})"})
-        maxima[f"last{i}"] = f"max(if(value{i} IS NULL, null, struct(period, phase, value{i} AS value)))"
+        maxima[f"last{i}"] = f"max(if(value{i} IS NULL, null, struct(period, own_phase, value{i} AS value)))"
         figures.append(f"struct({i} AS index, count{i} AS points, sum{i} AS total, last{i} AS last)")
 
-    stretches = (
-        _between_bounds(_placed(rows, keys, time, columns, length), probes, keys)
-        .groupBy(*keys, "period", "stretch")
-        .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in {**sums, **maxima}.items()])
-        .withColumnRenamed("stretch", "phase")
-    )
-    parts = _in_two_periods(stretches).unionByName(probes, allowMissingColumns=True)
+    nearby = _between_bounds(_placed(rows, keys, time, columns, length), probes, keys)
+    stretches = _per_phase(nearby, keys, {**sums, **maxima})
     return (
-        _trailing(parts, keys, dict(zip(sums, sums)), dict(zip(maxima, maxima)))
+        _trailing(_in_two_periods(stretches).unionByName(probes, allowMissingColumns=True), keys, sums, maxima)
         .where("lagged IS NULL")
         .selectExpr(*keys, time, f"inline(array({', '.join(figures)}))")
         .where("points > 0")
@@ -71,7 +65,7 @@ def stats_before(
             "sensor",
             "points",
             "total / points AS mean_value",
-            f"timestamp_micros(last.period * {length} + last.phase) AS latest_ts",
+            f"timestamp_micros(last.period * {length} + last.own_phase) AS latest_ts",
             "last.value AS latest_value",
         )
     )
@@ -91,7 +85,7 @@ def _by_phase(keys: Sequence[str]) -> str:
 
 
 def _between_bounds(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the periods that some window reaches, each with the first phase of its ``stretch``.
+    """The rows of the periods that some window reaches, each moved to the first phase of its stretch.
 
     No window begins or ends inside a stretch, so its rows can be summed into one.
     """
@@ -101,25 +95,30 @@ def _between_bounds(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) ->
         .unionByName(bounds, allowMissingColumns=True)
         .selectExpr("*", f"max(coalesce(opens, 0)) OVER ({_by_phase(keys)}, opens ROWS UNBOUNDED PRECEDING) AS stretch")
         .where("opens IS NULL")
+        .withColumns({"own_phase": F.col("phase"), "phase": F.col("stretch")})
     )
 
 
+def _per_phase(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy(*keys, "period", "phase").agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+
+
 def _in_two_periods(rows: DataFrame) -> DataFrame:
     """Each row once in its own period and once, ``lagged``, in the next."""
     copies = rows.selectExpr("*", "explode(array(false, true)) AS lagged")
     return copies.withColumn("period", F.expr("period + int(lagged)"))
 
 
-def _trailing(parts: DataFrame, keys: Sequence[str], sums: Mapping[str, str], maxima: Mapping[str, str]) -> DataFrame:
-    """Add sums and maxima over a period's own rows up to each row's phase, and its lagged rows beyond it."""
+def _trailing(parts: DataFrame, keys: Sequence[str], sums: Iterable[str], maxima: Iterable[str]) -> DataFrame:
+    """Total the named columns over a period's own rows up to each row's phase, and its lagged rows beyond it."""
     head = f"OVER ({_by_phase(keys)} RANGE UNBOUNDED PRECEDING)"
     tail = f"OVER ({_by_phase(keys)} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    def both(function: str, value: str) -> tuple[str, str]:
-        return f"{function}(if(NOT lagged, {value}, null)) {head}", f"{function}(if(lagged, {value}, null)) {tail}"
+    def both(function: str, name: str) -> tuple[str, str]:
+        return f"{function}(if(NOT lagged, {name}, null)) {head}", f"{function}(if(lagged, {name}, null)) {tail}"
 
     totals = {
-        **{name: "coalesce({}, 0) + coalesce({}, 0)".format(*both("sum", value)) for name, value in sums.items()},
-        **{name: "greatest({}, {})".format(*both("max", value)) for name, value in maxima.items()},
+        **{name: "coalesce({}, 0) + coalesce({}, 0)".format(*both("sum", name)) for name in sums},
+        **{name: "greatest({}, {})".format(*both("max", name)) for name in maxima},
     }
     return parts.withColumns({name: F.expr(total) for name, total in totals.items()})

@@ -32,7 +32,7 @@ def running(
     earlier_slices = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy("_slice", "_key")
-        .agg(*[combine[name](value).alias(name) for name, value in totals.items()])
+        .agg(*_totals(sums, maxima))
         .select("_slice", "_key", *[combine[name](name).over(earlier_slices).alias(f"_{name}") for name in totals])
     )
 
@@ -67,10 +67,9 @@ def totals_as_of(
     Times are microseconds. Both sides go onto one timeline, so the cost is their sum and not their product.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
-    values = [value.alias(name) for name, value in {**sums, **maxima}.items()]
+    per_instant = marks.where(mark_at.isNotNull()).groupBy(*keys, mark_at.alias("_at")).agg(*_totals(sums, maxima))
     timeline = probes.withColumns({"_at": probe_at, "_is_probe": F.lit(True)}).unionByName(
-        marks.where(mark_at.isNotNull()).select(*keys, mark_at.alias("_at"), F.lit(False).alias("_is_probe"), *values),
-        allowMissingColumns=True,
+        per_instant.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
     looked_up = running(
         timeline,
@@ -81,3 +80,8 @@ def totals_as_of(
         ties=["_is_probe"],
     )
     return looked_up.where("_is_probe").drop("_at", "_is_probe", "_slice", "_key")
+
+
+def _totals(sums: Mapping[str, Column], maxima: Mapping[str, Column]) -> list[Column]:
+    added = [F.sum(value).alias(name) for name, value in sums.items()]
+    return [*added, *[F.max(value).alias(name) for name, value in maxima.items()]]

@@ -93,8 +93,7 @@ def streaks(
 
 
 def _find_stretches(piece: Slice, min_points: int, max_gap: int) -> Iterator[list]:
-    for column in range(len(piece.columns)):
-        at, values = piece.greatest(column)
+    for column, (at, values) in enumerate(piece.columns):
         if len(at):
             breaks = np.flatnonzero((values[1:] != values[:-1]) | (np.diff(at) > max_gap)) + 1
             first, last = np.append(0, breaks), np.append(breaks, len(at)) - 1
@@ -148,8 +147,7 @@ def _hampel(values: np.ndarray, reach: int, factor: float) -> tuple[np.ndarray,
 
 
 def _test_slice(piece: Slice, reach: int, factor: float) -> Iterator[list]:
-    for column in range(len(piece.columns)):
-        at, values = piece.greatest(column)
+    for column, (at, values) in enumerate(piece.columns):
         hits, median, mad = _hampel(values, reach, factor)
         yield [column, _SPIKE, at[hits], values[hits], median, mad]
         if not piece.is_whole:

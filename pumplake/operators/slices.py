@@ -1,11 +1,12 @@
 """Handing time series to numpy in pieces of bounded size.
 
-Most series are small enough to be one slice. Only crowded ones are cut, into stretches of time sized by their
-busiest day, and the operators built on this module mend the cuts afterwards.
+Most series are small enough to be one slice. A crowded one is first reduced to one row per instant and then cut
+into stretches of time sized by its busiest day. The operators built on this module mend the cuts afterwards.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -25,35 +26,19 @@ _ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(
 
 @dataclass(frozen=True)
 class Slice:
-    """The rows of one slice in time order; NaN marks a missing value.
+    """Per column, the instants at which it has a value, in order, and the value at each.
 
     The slice answers for the instants from ``start`` up to ``end``. Both are None for a whole series.
     """
 
     start: int | None
     end: int | None
-    at: np.ndarray
-    columns: list[np.ndarray]
+    columns: list[tuple[np.ndarray, np.ndarray]]
 
     @property
     def is_whole(self) -> bool:
         return self.start is None
 
-    def greatest(self, column: int) -> tuple[np.ndarray, np.ndarray]:
-        """A column's instants with a value, and the greatest value at each."""
-        at, values, firsts = self._present(column)
-        return at[firsts], np.maximum.reduceat(values, firsts)
-
-    def means(self, column: int) -> tuple[np.ndarray, np.ndarray]:
-        """A column's instants with a value, and the mean value at each."""
-        at, values, firsts = self._present(column)
-        return at[firsts], np.add.reduceat(values, firsts) / np.diff(firsts, append=len(at))
-
-    def _present(self, column: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        present = ~np.isnan(self.columns[column])
-        at = self.at[present]
-        return at, self.columns[column][present], np.flatnonzero(np.diff(at, prepend=at[:1] - 1))
-
 
 def map_slices(
     rows: DataFrame,
@@ -62,25 +47,26 @@ def map_slices(
     columns: Sequence[str],
     compute: Callable[[Slice], Iterable[Sequence]],
     fields: Mapping[str, str],
+    *,
+    per_instant: Literal["max", "avg"] = "max",
     margin: int = 0,
 ) -> DataFrame:
     """Apply ``compute`` to the dated, finite values of every slice; it yields blocks as ``result_table`` takes.
 
-    With a ``margin``, in microseconds, the slice of a cut series also sees that much of its neighbours. The
-    result has the keys and the ``fields``.
+    ``per_instant`` says how an instant's values become one. With a ``margin``, in microseconds, the slice of a
+    cut series also sees that much of its neighbours. The result has the keys and the ``fields``.
     """
     values = [f"v{index}" for index in range(len(columns))]
     dated = rows.where(F.col(time).isNotNull()).select(
         *keys, F.unix_micros(time), *[finite(column).cast("double") for column in columns]
     )
-    sliced = _with_bounds(dated.toDF(*keys, "at", *values), keys, margin)
+    sliced = _in_slices(dated.toDF(*keys, "at", *values), keys, values, per_instant, margin)
 
     def run(key: tuple, found: pa.Table) -> pa.Table:
         *series, start, end = key
-        at = found["at"].to_numpy()
-        order = np.argsort(at, kind="stable")
-        piece = Slice(start.as_py(), end.as_py(), at[order], [found[name].to_numpy()[order] for name in values])
-        return result_table(dict(zip(keys, series)), fields, compute(piece))
+        found = found.sort_by("at")
+        points = [_points(found["at"].to_numpy(), found[name].to_numpy(), per_instant) for name in values]
+        return result_table(dict(zip(keys, series)), fields, compute(Slice(start.as_py(), end.as_py(), points)))
 
     return sliced.groupBy(*keys, "start", "end").applyInArrow(run, result_schema(sliced, keys, fields))
 
@@ -108,20 +94,41 @@ def sensor_name(columns: Sequence[str]) -> Column:
     return sensor_names(columns)[F.col("column")].alias("sensor")
 
 
-def _with_bounds(dated: DataFrame, keys: Sequence[str], margin: int) -> DataFrame:
-    """Each row with the ``start`` and ``end`` of every slice that needs it."""
+def _in_slices(
+    dated: DataFrame, keys: Sequence[str], values: Sequence[str], per_instant: str, margin: int
+) -> DataFrame:
+    """The rows with the ``start`` and ``end`` of every slice that needs them."""
     most_rows = settings.slice_rows(dated.sparkSession)
     by_day = dated.withColumn("day", periods(F.col("at"), DAY))
-    days = by_day.groupBy(*keys, "day").count()
-    sizes = days.groupBy(*keys).agg(F.sum("count").alias("total"), F.max("count").alias("busiest"))
+    sizes = (
+        by_day.groupBy(*keys, "day")
+        .agg(F.expr("count(*) AS size"), F.expr("approx_count_distinct(at, 0.25) AS instants"))
+        .groupBy(*keys)
+        .agg(F.expr("sum(size) AS size"), F.expr("max(instants) AS busiest"))
+    )
     width = f"greatest(ceil({DAY} / busiest * {most_rows}), {margin}) AS width"
-    crowded = materialize(sizes.where(f"total > {most_rows}").selectExpr(*keys, width), "crowded-series")
+    crowded = materialize(sizes.where(f"size > {most_rows}").selectExpr(*keys, width), "crowded-series")
+    uncut = [*dated.columns, "bigint(null) AS start", "bigint(null) AS end"]
     if crowded.isEmpty():
-        return dated.selectExpr("*", "bigint(null) AS start", "bigint(null) AS end")
+        return dated.selectExpr(*uncut)
 
+    with_width = lookup_join(by_day, crowded, keys, spread_by="day", how="left")
     first, last = (f"{at} - pmod({at}, width)" for at in (f"at - {margin}", f"at + {margin}"))
     return (
-        lookup_join(by_day, crowded, keys, spread_by="day", how="left")
-        .selectExpr("*", f"explode_outer(sequence({first}, {last}, width)) AS start")
+        with_width.where("width IS NOT NULL")
+        .groupBy(*keys, "at")
+        .agg(F.max("width").alias("width"), *[F.expr(f"{per_instant}({name}) AS {name}") for name in values])
+        .selectExpr("*", f"explode(sequence({first}, {last}, width)) AS start")
         .selectExpr(*dated.columns, "start", "start + width AS end")
+        .union(with_width.where("width IS NULL").selectExpr(*uncut))
     )
+
+
+def _points(at: np.ndarray, values: np.ndarray, per_instant: str) -> tuple[np.ndarray, np.ndarray]:
+    """One value per instant from rows in time order, in which NaN marks a missing value."""
+    present = ~np.isnan(values)
+    at, values = at[present], values[present]
+    firsts = np.flatnonzero(np.diff(at, prepend=at[:1] - 1))
+    if per_instant == "max":
+        return at[firsts], np.maximum.reduceat(values, firsts)
+    return at[firsts], np.add.reduceat(values, firsts) / np.diff(firsts, append=len(at))

@@ -84,18 +84,19 @@ def daily_documents(silver: DataFrame, coverage: DataFrame, zone: str = FIELD_ZO
     days = (
         silver.select(*RUN_KEY, local_day(TIME, zone).alias("fecha"), row.alias("row"))
         .groupBy("fecha", *RUN_KEY)
-        .agg(F.collect_list("row").alias("rows"))
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
     )
 
-    def sortable_lines(row: Column) -> Column:
-        def sortable(value: Column, place: Column) -> Column:
-            return F.struct(row["at"], place, reading_line(row["clock"], F.get("covered", place), value).alias("line"))
+    def pieces(row: Column, index: Column) -> Column:
+        """A row's lines as one sortable piece, or as one each if they interleave with those of a repeated instant."""
+        lines = F.zip_with("covered", row["values"], lambda sensor, value: reading_line(row["clock"], sensor, value))
+        is_repeated = row["at"].isin(F.get("rows", index - 1)["at"], F.get("rows", index + 1)["at"])
+        texts = F.when(is_repeated, lines).otherwise(F.array(F.concat_ws("\n", lines)))
+        return F.transform(texts, lambda text, place: F.struct(row["at"], place, text.alias("text")))
 
-        return F.transform(row["values"], sortable)
-
-    lines = F.sort_array(F.flatten(F.transform("rows", sortable_lines)))["line"]
+    content = F.concat_ws("\n", F.sort_array(F.flatten(F.transform("rows", pieces)))["text"])
     return _with_covered(days, coverage, sensors).select(
-        document_id(F.col("fecha")).alias("id"), F.concat_ws("\n", lines).alias("content"), *RUN_KEY, "fecha"
+        document_id(F.col("fecha")).alias("id"), content.alias("content"), *RUN_KEY, "fecha"
     )
 
 

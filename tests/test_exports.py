@@ -25,9 +25,9 @@ def database(spark):
 def test_serial_numbers_have_no_gaps_and_ignore_the_partitioning(spark):
     rows = [("same", 1)] * 70_000 + [(None, 2), ("2", None)] + [(str(number), number) for number in range(50)]
     one, other = (frame(spark, "a string, b long", each) for each in (rows, reversed(rows)))
-    numbered = rows_of(with_serial(one, "id", bucket_bits=3))
+    numbered = rows_of(with_serial(one, "id"))
     assert [row[0] for row in numbered] == list(range(1, len(rows) + 1))
-    assert rows_of(with_serial(other.repartition(5), "id", bucket_bits=3)) == numbered
+    assert rows_of(with_serial(other.repartition(5), "id")) == numbered
 
 
 def test_numbered_stoppages_are_the_silver_stoppages(spark, dirty):

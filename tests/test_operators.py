@@ -8,9 +8,19 @@ import pytest
 
 from pumplake.operators.graph import connected_components, shared_item_groups
 from pumplake.operators.nearest import nearest_in_other_groups
+from pumplake.operators.slices import map_slices
 from tests.building import frame, rows_of
 
 
+def test_a_crowded_series_reaches_tasks_in_small_slices_and_whole(strained):
+    rows = [("busy", at, 1.0) for at in [*range(3000), *[7] * 5000]] + [("calm", at * 9000, 1.0) for at in range(30)]
+    series = frame(strained, "key string, ts timestamp, value double", rows)
+    sizes = map_slices(series, ["key"], "ts", ["value"], lambda piece: [[len(piece.columns[0][0])]], {"size": "long"})
+    *busy, calm = [size for _, size in rows_of(sizes)]
+    assert (sum(busy), calm) == (3000, 30)
+    assert 20 <= max(busy) <= 80
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = Random(1).sample(range(100), 100)
     edges = frame(spark, "a long, b long", [*zip(nodes, nodes[1:]), (200, 201), (201, 200), (300, 300)])
