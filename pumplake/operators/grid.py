@@ -150,27 +150,31 @@ class Grid:
         """For each slice, one row for the series before it and one for the series after it.
 
         An anchor's values come from different rows, so each has its own place in ``_anchor_positions``, counted
-        as the slice counts. Only one summary row per slice is brought together per series.
+        as the slice counts: without its ``_shift``, the repeats in the slices before it. Only one summary row per
+        slice is brought together per series.
         """
         summary = ["max(_repeats) AS _repeats"]
-        for end in ("min", "max"):
-            summary.append(f"{end}(_at) AS {end}_at")
+        for edge, pick in {"first": "min", "last": "max"}.items():
+            summary.append(f"{pick}(_at) AS {edge}_at")
             for value in self._values:
                 if_known = f"if({value} IS NULL, null, _position)"
-                summary += [f"{end}_by({value}, {if_known}) AS {end}{value}", f"{end}({if_known}) AS {end}{value}_at"]
+                summary.append(f"{pick}_by({value}, {if_known}) AS {edge}{value}")
+                summary.append(f"{pick}({if_known}) AS {edge}_position{value}")
         slices = self._positioned(self._rows.where("_slice IS NOT NULL")).groupBy(*self._partition)
         across = f"OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _slice)"
 
-        def anchor(look: str, end: str) -> str:
-            values = [f"{look}({end}{value}) IGNORE NULLS {across} AS {value}" for value in self._values]
-            positions = [f"{look}({end}{value}_at + _shift) IGNORE NULLS {across} - _shift" for value in self._values]
-            places = f"cast(array({', '.join(positions)}) AS array<bigint>) AS _anchor_positions"
-            return f"struct({', '.join([f'{look}({end}_at) {across} AS _at', places, *values])})"
+        def anchor(look: str, edge: str) -> str:
+            def nearest(value: str) -> str:
+                return f"{look}({edge}{value}) IGNORE NULLS {across}"
+
+            values = ", ".join(f"{nearest(name)} AS {name}" for name in ["_at", *self._values])
+            positions = ", ".join(nearest(f"_position{value} + _shift") + " - _shift" for value in self._values)
+            return f"struct({values}, cast(array({positions}) AS array<bigint>) AS _anchor_positions)"
 
         return (
             slices.agg(*map(F.expr, summary))
             .selectExpr("*", f"sum(_repeats) {across} - _repeats AS _shift")
-            .selectExpr(*self._partition, f"array({anchor('lag', 'max')}, {anchor('lead', 'min')}) AS anchors")
+            .selectExpr(*self._partition, f"array({anchor('lag', 'last')}, {anchor('lead', 'first')}) AS anchors")
             .selectExpr(*self._partition, "inline(anchors)")
             .where("_at IS NOT NULL")
         )

@@ -45,9 +45,9 @@ class Database:
         """Append rows with distinct keys, creating the table with its primary key if absent. Errors fail the job."""
         rows = self._storable(rows)
         columns = ", ".join(self._column(name, kind, name in [*key, *not_null]) for name, kind in rows.dtypes)
-        target, names, key_names = sql_name(table), _listed(rows.columns), _listed(key)
+        target = sql_name(table)
         if not self._has_table(table):
-            self.execute(f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({key_names}))")
+            self.execute(f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({_listed(key)}))")
         if not self.staged:
             return self._write(target, rows, key)
 
@@ -56,8 +56,7 @@ class Database:
         try:
             # Spark's own uuid() is seeded, and would give a retried task the same values again.
             self._write(staging, rows.withColumn("_copy", F.expr("reflect('java.util.UUID', 'randomUUID')")), key)
-            firsts = f'SELECT MIN("_copy") FROM {staging} GROUP BY {key_names}'
-            self.execute(f'INSERT INTO {target} ({names}) SELECT {names} FROM {staging} WHERE "_copy" IN ({firsts})')
+            self._copy_once(staging, target, rows.columns, key)
         finally:
             self.execute(f"DROP TABLE {staging}")
 
@@ -80,6 +79,15 @@ class Database:
         in_ranges = rows.repartitionByRange(self.connections, *key).sortWithinPartitions(*key)
         in_ranges.write.jdbc(self.url, table, "append", {**self.properties, "batchsize": str(BATCH_ROWS)})
 
+    def _copy_once(self, staging: str, target: str, columns: Sequence[str], key: Sequence[str]) -> None:
+        """Move one staged row per key into the target, all or none. The index keeps the check from being quadratic."""
+        same_key = " AND ".join(f"twin.{name} = staged.{name}" for name in map(sql_name, key))
+        self.execute(f"CREATE INDEX by_key_{uuid.uuid4().hex} ON {staging} ({_listed([*key, '_copy'])})")
+        self.execute(f"""
+            INSERT INTO {target} ({_listed(columns)})
+            SELECT {_listed(columns)} FROM {staging} staged
+            WHERE NOT EXISTS (SELECT 1 FROM {staging} twin WHERE {same_key} AND twin."_copy" < staged."_copy")""")
+
     def _storable(self, rows: DataFrame) -> DataFrame:
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
         if not (self._is_derby and doubles):

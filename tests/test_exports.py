@@ -43,6 +43,12 @@ def test_rows_that_a_retried_task_writes_twice_arrive_once(spark, database):
     assert rows_of(stored) == [(1, None, 0.1, None), (2, "b", None, '{"value":"NaN"}')]
 
 
+def test_a_staged_load_copes_with_many_rows(spark, database):
+    rows = spark.range(30_000).selectExpr("string(id % 7) AS well", "timestamp_seconds(id) AS ts")
+    database.append("readings", rows, ["well", "ts"])
+    assert rows_of(database.query('SELECT COUNT(*) AS "stored" FROM "readings"')) == [(30_000,)]
+
+
 def test_a_key_conflict_fails_the_load_and_adds_nothing(spark, database):
     database.append("readings", frame(spark, "id long", [(1,)]), ["id"])
     with pytest.raises(Py4JJavaError, match="duplicate key"):
