@@ -87,23 +87,22 @@ def reliability(runs: DataFrame, stoppages: DataFrame, as_of: datetime) -> DataF
         )
         .where("since < until")
     )
-    bounds = exposures.selectExpr(
-        WELL, "brand", "model", "inline(array(struct(since AS at, -1 AS sign), struct(until AS at, 1 AS sign)))"
-    )
+    ends = "inline(array(struct(since AS at, -count AS weight), struct(until AS at, count AS weight)))"
+    bounds = exposures.groupBy(*exposures.columns).count().selectExpr(WELL, "brand", "model", ends)
     unplanned = materialize(merged_stoppages(stoppages).where("unplanned"), "episodes")
     so_far = {"failed": F.lit(1), "down": F.expr("end - start")}
     counted = totals_as_of(bounds, unplanned, [WELL], F.col("at") - 1, F.col("start"), sums=so_far)
     # A rollup of no rows has no grand total, so a row that adds nothing keeps the fleet's.
-    nothing = small_frame(runs.sparkSession, [(0, 0)], "sign int, failed long")
+    nothing = small_frame(runs.sparkSession, [(0, 0)], "weight long, failed long")
     return (
         counted.unionByName(nothing, allowMissingColumns=True)
         .rollup("brand", "model")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'model' WHEN 1 THEN 'brand' ELSE 'fleet' END AS level"),
-            F.expr("count_if(sign > 0) AS runs"),
-            in_hours(exact_total(F.expr("sign * at"))).alias("exposure_hours"),
-            F.expr("sum(sign * failed) AS failures"),
-            in_hours(exact_total(F.expr("sign * down"))).alias("down_hours"),
+            F.expr("sum(greatest(weight, 0)) AS runs"),
+            in_hours(exact_total(F.expr("weight * at"))).alias("exposure_hours"),
+            F.expr("sum(weight * failed) AS failures"),
+            in_hours(exact_total(F.expr("weight * down"))).alias("down_hours"),
         )
         .where("runs > 0 OR level = 'fleet'")
         .selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import SECOND, micros_or_never, periods
+from pumplake.operators.reshape import repeat_rows
 from pumplake.operators.running import running, totals_as_of
 from pumplake.schema import RUN_END, RUN_KEY, RUN_START, STOP_END, STOP_START, WELL
 from pumplake.sources.scratch import materialize
@@ -60,11 +61,14 @@ def unassigned_stoppages(stoppages: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col(STOP_END).isNull(), "unfinished")
         .otherwise("outlasts_run")
     )
-    dated = reports.where(began.isNotNull())
-    return (
+    dated = reports.where(began.isNotNull()).groupBy(*reports.columns).agg(F.count("*").alias("copies"))
+    uncontained = (
         totals_as_of(dated, runs, [WELL], began, F.unix_micros(RUN_START), maxima={"reach": micros_or_never(RUN_END)})
         .where(reach.isNull() | (reach < micros_or_never(STOP_END)))
         .join(runs.select(WELL, F.lit(True).alias("has_runs")).distinct(), WELL, "left")
+    )
+    return (
+        repeat_rows(uncontained, "copies", "copy")
         .select(*reports.columns, reason.alias("reason"))
         .union(reports.where(began.isNull()).withColumn("reason", F.lit("no_start")))
     )

@@ -45,12 +45,16 @@ def counts_within(
     days = F.sequence(periods(F.col("start"), DAY), periods(F.col("end") - 1, DAY))
     pieces = intervals.withColumn("_day", F.explode(days))
     bounds = pieces.selectExpr("*", "inline(array(struct(start AS _at, -1 AS _sign), struct(end AS _at, 1 AS _sign)))")
-    hits = [condition.alias(name) for name, condition in conditions.items()]
-    marks = facts.select(*keys, at.alias("_at"), periods(at, DAY).alias("_day"), *hits)
+    marks = (
+        facts.withColumns({"_at": at, "_day": periods(at, DAY)})
+        .join(pieces, [*keys, "_day"], "left_semi")
+        .groupBy(*keys, "_day", "_at")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+    )
     before = Window.partitionBy(*keys, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        bounds.unionByName(marks.join(pieces, [*keys, "_day"], "left_semi"), allowMissingColumns=True)
-        .withColumns({name: F.count_if(name).over(before) * F.col("_sign") for name in conditions})
+        bounds.unionByName(marks, allowMissingColumns=True)
+        .withColumns({name: F.zeroifnull(F.sum(name).over(before)) * F.col("_sign") for name in conditions})
         .where("_sign IS NOT NULL")
         .groupBy(*intervals.columns)
         .agg(*[F.sum(name).alias(name) for name in conditions])
