@@ -1,5 +1,11 @@
 """Linking nodes that share items, and finding the groups that the links connect."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,20 +14,35 @@ from pumplake.sources.scratch import materialize
 # An item with more nodes than this is *crowded*: its nodes are never paired one by one.
 CROWD = 32
 
+# The Arrow batches of links that a task holds at once while it shortens them.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with its ``component``, named after the component's least node.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten chains geometrically
-    and never gather a node's neighbours in one place. A link always points from ``a`` to a lesser ``b``.
+    and never gather a node's neighbours in one place. Between the steps each task shortens the chains that it
+    happens to hold. A link always points from ``a`` to a lesser ``b``.
     """
     downward = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
-    links = materialize(downward.distinct(), "links")
+    links = _shortened(downward.distinct())
     while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = _shortened(_small_star(_large_star(links)))
     return links.union(links.select("b", "b").distinct()).toDF("node", "component")
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1, the least node that the edges from ``a`` to ``b`` connect it to."""
+    least = np.arange(count)
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
+
+
 def shared_item_groups(members: DataFrame, min_shared: int, crowd: int = CROWD) -> DataFrame:
     """Link nodes with at least ``min_shared`` items in common, given rows of ``node`` and ``item``.
 
@@ -57,6 +78,19 @@ def shared_item_groups(members: DataFrame, min_shared: int, crowd: int = CROWD)
     )
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Store the links, after each task has replaced its own by stars that connect the same nodes."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b = pa.Table.from_batches(held).columns
+            nodes = pc.unique(pa.chunked_array([*a.chunks, *b.chunks])).sort()
+            least = least_connected(pc.index_in(a, nodes).to_numpy(), pc.index_in(b, nodes).to_numpy(), len(nodes))
+            yield pa.record_batch({"a": nodes, "b": nodes.take(least)}).filter(least != np.arange(len(nodes)))
+
+    return materialize(links.mapInArrow(to_stars, links.schema.toNullable()), "links")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node's greater neighbours point to the least of the node and its neighbours."""
     least = links.groupBy("a").agg(F.min("b")).toDF("b", "least")

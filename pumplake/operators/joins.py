@@ -21,6 +21,11 @@ BROADCAST_MAX_ROWS_PER_KEY = 512
 # An interval of fewer days than this is copied to all of them without asking which ones have facts.
 SHORT_INTERVAL_DAYS = 32
 
+# A salted join deals each of its commonest keys out in portions of at least this many facts.
+SALT_ROWS = 500
+SALTED_KEYS = 1000
+MOST_SALTS = 2048
+
 
 def fits_broadcast(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Measure, with one aggregation, whether rows are few and small enough to send to every executor."""
@@ -50,6 +55,33 @@ def lookup_join(
     return _join(facts, copies, [*keys, spread_by], how)
 
 
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    *,
+    counts: DataFrame,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left-sided join on non-null keys that deals the facts of common keys out over many tasks.
+
+    ``counts`` holds the keys, of the same types, with their ``count`` of facts. The dimension rows of the commonest
+    are copied once per salt, and a fact picks its salt by the columns ``spread_by``. A key that is left unsalted
+    has few facts, or less than one in ``SALTED_KEYS``.
+    """
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    commonest = counts.where(F.col("count") > SALT_ROWS).selectExpr(digest, "count").orderBy(F.desc("count"))
+    common = dict(commonest.take(SALTED_KEYS))
+    if not common:
+        return _join(facts, dimension, keys, how)
+    salts = min(max(common.values()) // SALT_ROWS + 1, MOST_SALTS)
+    ways = F.expr(f"if({digest} IN ({', '.join(f'{key}L' for key in common)}), {salts}, 1)")
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def interval_join(
     facts: DataFrame,
     intervals: DataFrame,

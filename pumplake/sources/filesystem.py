@@ -19,6 +19,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's files and subfolders in order, without hidden ones; none if it does not exist."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    filesystem, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    if filesystem.exists(new_location):
+        raise FileExistsError(new_path)
+    if not filesystem.rename(location, new_location):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def first_entry(spark: SparkSession, path: str) -> str | None:
     """The name of one file or subfolder in a folder; None if it has none besides the hidden remains of a write."""
     filesystem, location = _resolve(spark, path)
