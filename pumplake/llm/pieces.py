@@ -84,7 +84,8 @@ def encode(
     """Add the ``ids`` of each ``text``; a null or empty one gets only the start and end ids asked for.
 
     ``with_decoded`` also adds ``decoded``, what the ids read back as, in the same pass. With ``check``, the job
-    fails if the sentencepiece library gives any text another result; that takes about as long again.
+    fails if the sentencepiece library disagrees on the ids of a batch's distinct words or of its first whole text, or
+    on any decoded text. That takes about as long again.
     """
 
     def prepare():
@@ -152,16 +153,16 @@ class Codec:
         strings = texts.to_pylist()
         words, first_words = self._words(strings)
         distinct = words.dictionary_encode()
-        word_ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        distinct_ids = self._encode_words(distinct.dictionary)
+        word_ids = distinct_ids.take(distinct.indices)
         ids, offsets = word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[first_words]
+        if self._check:
+            self._check_words(distinct.dictionary, distinct_ids)
+            self._check_ids(strings[:1], ids[: offsets[1]])
         if add_bos:
             ids, offsets = np.insert(ids, offsets[:-1], self._library.bos_id()), offsets + np.arange(len(offsets))
         if add_eos:
             ids, offsets = np.insert(ids, offsets[1:], self._library.eos_id()), offsets + np.arange(len(offsets))
-        if self._check:
-            wanted = self._library.encode(strings, add_bos=add_bos, add_eos=add_eos, out_type="numpy")
-            if not all(map(np.array_equal, np.split(ids, offsets[1:-1]), wanted)):
-                raise ValueError("The sentencepiece library gives other ids. Is the vocabulary of the merge type?")
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
@@ -173,6 +174,18 @@ class Codec:
             raise ValueError("The sentencepiece library gives another text.")
         return pa.array(texts, pa.string())
 
+    def _check_ids(self, texts: list[str], ids: np.ndarray) -> None:
+        if texts and not np.array_equal(np.concatenate(self._library.encode(texts, out_type="numpy")), ids):
+            raise ValueError("The sentencepiece library gives other ids. Is the vocabulary of the merge type?")
+
+    def _check_words(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Have the library encode the words as lines of text. Bare runs of spaces would fuse there and are left out."""
+        stands_apart = pc.and_not(pc.starts_with(words, SPACE), pc.ends_with(words, SPACE))
+        listed, per_line = words.filter(stands_apart).to_numpy(zero_copy_only=False), 8 if self._splits_words else 1
+        lines = ("".join(listed[start : start + per_line]) for start in range(0, len(listed), per_line))
+        texts = [line.replace(SPACE, " ").removeprefix(self._added_space) for line in lines]
+        self._check_ids(texts, ids.filter(stands_apart).flatten().to_numpy())
+
     def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts cut before each run of spaces, and the number of words before each text."""
         normalised = [text.encode() for text in self._library.normalize(texts)]
