@@ -3,7 +3,6 @@
 Fitted models and parameters are stored in a scratch lake.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +65,8 @@ def similar_well_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.similar_days(Snapshot(spark, data_dir).readings)
 
 
-def answer_questions(snapshot: Snapshot, questions: Sequence[str]) -> DataFrame:
-    """Build and index all of a snapshot's daily documents, and return the ten that best answer each question."""
-    lake = Lake.scratch(snapshot.spark)
-    documents = store_documents(lake, snapshot)
-    search.build_index(lake, documents)
-    return search.search(lake, documents, questions)
+def document_semantic_search(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Build and index all the daily documents, and retrieve the ten that best answer each engineer's question."""
+    snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
+    search.build_index(lake, store_documents(lake, snapshot))
+    return search.search(lake, snapshot.read("engineer_questions"), top)

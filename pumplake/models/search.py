@@ -1,215 +1,118 @@
-"""Answering an engineer's question from the daily documents.
+"""Answering engineers' questions from the daily documents.
 
-A document is lines of numbers, and a question such as 'motor overheating' shares no word with it. Both are
-therefore put in terms of the same *concepts*: a sensor and a condition, like ``temperatura:high``. The index
-holds how strongly each document shows each concept, and a match is scored by that strength and the concept's
-rarity. Questions may be in Spanish or English, and may name a well or a day.
+A document is lines of numbers and shares no word with a question. The index therefore holds each document's
+*measures*, read back from its lines, and a document is relevant if it meets all that a question states.
+
+A question meets only the documents of its *scope* and months. The scope is its wells, if it names any. Otherwise, if
+it asks about one measure, it is each day's best documents by that measure, however large the fleet. Only the remaining
+questions are compared, in blocks, with the whole fleet.
 """
 
-import re
-import unicodedata
-from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumplake.schema import RUN_KEY, WELL
-from pumplake.session import small_frame
+from pumplake.models.questions import EARLIEST, LATEST, REQUEST, sensor_vocabulary, understand
+from pumplake.schema import RUN_KEY, RUN_NUMBER, WELL
 from pumplake.sources.lake import Lake
+from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table
 
-# Word beginnings, without accents, that name a sensor or a condition. Longer phrases take precedence.
-SENSOR_WORDS = {
-    "caudal": ["caudal", "flujo", "produccion", "flow", "production"],
-    "corriente": ["corriente", "amperaje", "current", "amps"],
-    "frecuencia": ["frecuencia", "velocidad", "frequency", "speed"],
-    "presion": ["presion", "succion", "pressure", "intake"],
-    "presion_descarga": ["presion de descarga", "descarga", "discharge pressure", "discharge"],
-    "temperatura": ["temperatura", "temperature"],
-    "vibracion": ["vibra"],
-    "voltaje": ["volt", "tension"],
-}
-CONDITION_WORDS = {
-    "high": ["alta", "alto", "elevad", "high", "excessive"],
-    "low": ["baja", "bajo", "low"],
-    "rising": ["sub", "aument", "rising", "rose", "increas", "climb"],
-    "falling": ["bajando", "cae", "cayo", "caida", "disminu", "falling", "fell", "drop", "declin"],
-    "spiking": ["pico", "spik", "surge"],
-    "stuck": ["congelad", "pegad", "stuck", "frozen", "flat"],
-    "missing": ["sin datos", "falta", "missing", "no data"],
-    "failed": ["falla", "averi", "fail", "fault"],
-    "zero": ["cero", "zero"],
-}
-# Word beginnings that stand for whole situations.
-SITUATION_WORDS = {
-    ("temperatura:high", "temperatura:rising"): ["sobrecalent", "calient", "overheat", "hot"],
-    ("corriente:zero",): ["paro", "parad", "detenid", "stop", "shutdown", "standstill"],
-    ("corriente:high", "corriente:rising"): ["sobrecarga", "overload"],
-    ("corriente:low", "presion:low", "caudal:low"): ["baja carga", "candado de gas", "underload", "gas lock"],
-    ("vibracion:high", "caudal:low"): ["desgast", "wear", "worn"],
-}
-CLAUSE_BREAK = r"[,;.]|\b(?:con|pero|y|with|but|and)\b"
-
-# Relative changes below the first are noise; at the second a concept has half its full strength.
-NOTICEABLE_CHANGE, MARKED_CHANGE = 0.02, 0.10
-
-# A day is summarized in blocks of clock hours. A gauge is stuck in a block if it repeats one value on enough lines.
-BLOCK_HOURS, STUCK_LINES = 2, 12
+# What a failed gauge reports.
+FAILED_GAUGE = -999
 
 _DOCUMENT = ["id", *RUN_KEY, "fecha"]
+_BLOCK = ["scope", "month", "block"]
 _CLOCK_WIDTH = len("yyyy-MM-dd HH:mm | ")
 
+# A ranking is a sign and a measure. A document without the measure lies below all that have it.
+_SCORE = "coalesce(measures[substr(ranking, 2)], double('-Infinity')) * if(startswith(ranking, '+'), 1, -1)"
 
-@dataclass(frozen=True)
-class Question:
-    """What a question asks for: any of its concepts, in the given well and on the given day if it names them."""
-
-    concepts: frozenset[str]
-    well: str | None
-    day: str | None
-
-
-def understand(text: str) -> Question:
-    """Find a question's concepts, well and day. A question that names only sensors asks for anything about them."""
-    plain = re.sub(r"[\u0300-\u036F]", "", unicodedata.normalize("NFD", text.lower()))
-    meanings = {
-        word: meaning
-        for vocabulary in (SENSOR_WORDS, CONDITION_WORDS, SITUATION_WORDS)
-        for meaning, words in vocabulary.items()
-        for word in words
-    }
-    pattern = rf"\b({'|'.join(sorted(meanings, key=len, reverse=True))})\w*"
-    mentions = [(meanings[found[1]], found) for found in re.finditer(pattern, plain)]
-    sensors = [(meaning, found) for meaning, found in mentions if meaning in SENSOR_WORDS]
-
-    concepts = set()
-    for meaning, found in mentions:
-        if meaning in SITUATION_WORDS:
-            concepts.update(meaning)
-        elif meaning in CONDITION_WORDS:
-            concepts.update(f"{sensor}:{meaning}" for sensor in _subjects(found, sensors))
-    if not concepts:
-        concepts = {f"{sensor}:{condition}" for sensor, _ in sensors for condition in CONDITION_WORDS}
-
-    well, day = re.search(r"\b(?:pozo|well)\s+(\d+)", plain), re.search(r"\b\d{4}-\d\d-\d\d\b", plain)
-    return Question(frozenset(concepts), well and well[1], day and day[0])
-
-
-def _subjects(condition: re.Match, sensors: Sequence[tuple[str, re.Match]]) -> list[str]:
-    """What a condition is about: the nearest sensor named, preferably in its own clause, or all if none is."""
-
-    def distance(mention: tuple[str, re.Match]) -> tuple[int, int]:
-        first, second = sorted([condition, mention[1]], key=re.Match.start)
-        between = condition.string[first.end() : second.start()]
-        return len(re.findall(CLAUSE_BREAK, between)), len(between)
-
-    return [min(sensors, key=distance)[0]] if sensors else list(SENSOR_WORDS)
 
+def index_table(lake: Lake) -> Table:
+    return lake.gold("document_measures")
 
-def sensor_days(documents: DataFrame) -> DataFrame:
-    """Figures on each sensor of each document, read back from its lines.
 
-    A sensor's *levels* are its positive, finite values. Other values besides zero are gauge failures. Every
-    sensor swings when the pump stops, so blocks with a standstill do not count towards levels and trends.
-    """
+def build_index(lake: Lake, documents: DataFrame) -> None:
+    """Store one row per document with its ``measures``."""
     lines = documents.selectExpr(*_DOCUMENT, "explode(split(content, '\\n')) AS line").selectExpr(
         *_DOCUMENT,
-        f"try_cast(substring(line, 12, 2) AS int) div {BLOCK_HOURS} AS block",
         "substring_index(line, ': ', -1) AS cell",
         f"substring(line, {_CLOCK_WIDTH + 1}, length(line) - length(cell) - {_CLOCK_WIDTH + 2}) AS sensor",
         "if(cell = 'null', null, try_cast(cell AS double)) AS value",
-        "if(value > 0 AND value < double('Infinity'), value, null) AS level",
-    )
-    blocks = lines.groupBy(*_DOCUMENT, "sensor", "block").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("count(value) AS values"),
-        F.expr("count(level) AS levels"),
-        F.expr("count_if(value = 0) AS zeros"),
-        F.expr("avg(level) AS level"),
-        F.expr("max(level) AS peak"),
-        F.expr(f"min(level) = max(level) AND count(level) >= {STUCK_LINES} AS is_flat"),
-    )
-    stood_still = F.expr("bool_or(sensor = 'corriente' AND zeros > 0) OVER (PARTITION BY id, block)")
-    return (
-        blocks.withColumns({name: F.when(~stood_still, F.col(name)) for name in ("level", "peak")})
-        .groupBy(*_DOCUMENT, "sensor")
-        .agg(
-            F.expr(f"sum(1 - values / lines) * {BLOCK_HOURS} / 24 AS missing"),
-            F.expr(f"sum(zeros / lines) * {BLOCK_HOURS} / 24 AS zero"),
-            F.expr("sum(values - levels - zeros) AS failures"),
-            F.expr("count_if(is_flat) AS flat_blocks"),
-            F.expr("median(level) AS level"),
-            F.expr("max(peak) AS peak"),
-            F.expr("regr_slope(level, block) * count(level) AS rise"),
-        )
+        "if(abs(value) < double('Infinity'), value, null) AS level",
     )
-
-
-def concept_strengths(documents: DataFrame) -> DataFrame:
-    """One row per document and ``concept`` that it shows, with a ``strength`` above 0 and at most 1.
-
-    High and low are relative to the median day of the document's own run.
-    """
-
-    def marked(change: str) -> Column:
-        value = F.expr(change)
-        return F.when(value > NOTICEABLE_CHANGE, value / (value + MARKED_CHANGE))
-
-    strengths = {
-        "high": marked("level / usual - 1"),
-        "low": marked("1 - level / usual"),
-        "rising": marked("rise / usual"),
-        "falling": marked("-rise / usual"),
-        "spiking": marked("peak / level - 1.5"),
-        "stuck": F.expr("flat_blocks / (flat_blocks + 1)"),
-        "missing": F.col("missing"),
-        "failed": F.expr("failures / (failures + 1)"),
-        "zero": F.col("zero"),
-    }
-    return (
-        sensor_days(documents)
-        .withColumn("usual", F.median("level").over(Window.partitionBy(*RUN_KEY, "sensor")))
-        .select(*_DOCUMENT, "sensor", *[value.alias(name) for name, value in strengths.items()])
-        .unpivot([*_DOCUMENT, "sensor"], list(strengths), "condition", "strength")
-        .where("strength > 0")
-        .select(F.concat_ws(":", "sensor", "condition").alias("concept"), *_DOCUMENT, "strength")
+    sensors = lines.groupBy(*_DOCUMENT, "sensor").agg(
+        F.expr("max(level) AS high"),
+        F.expr("-min(level) AS low"),
+        F.expr("count_if(sensor = 'corriente' AND level = 0) AS standstills"),
+        F.expr(f"count_if(level = {FAILED_GAUGE}) AS failures"),
+        F.expr("count_if(value IS NULL) AS gaps"),
     )
+    extremes = "array(struct('high:' || sensor, high AS level), struct('low:' || sensor, low AS level))"
+    counts = ", ".join(f"'{name}', double(sum({name}))" for name in ("standstills", "failures", "gaps"))
+    measures = F.expr(f"map_concat(map_from_entries(flatten(collect_list({extremes}))), map({counts})) AS measures")
+    index_table(lake).create_or_replace(sensors.groupBy(*_DOCUMENT).agg(measures))
 
 
-def index_table(lake: Lake) -> Table:
-    return lake.gold("document_concepts")
-
-
-def build_index(lake: Lake, documents: DataFrame) -> None:
-    """Store the documents' concepts, sorted so that a search skips the row groups of the others."""
-    index_table(lake).create_or_replace(concept_strengths(documents).sortWithinPartitions("concept"))
-
-
-def search(lake: Lake, documents: DataFrame, questions: Sequence[str], top: int = 10) -> DataFrame:
-    """The ``top`` documents for each question, with their ``score``, the concepts ``matched`` and their text.
+def search(lake: Lake, questions: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` relevant documents for each row's ``question_id`` and ``question``, by ``rank``.
 
-    The score grows with the number of concepts matched, so a day that shows all of them beats one that shows a
-    single one strongly.
+    Documents are ranked by how far they meet the record or else the first condition, and then latest first. A record
+    is answered only by those that tie for it. A question whose ``status`` is not 'answered' but 'no_match' or
+    'unrelated' gets one row without a document.
     """
-    understood = {text: understand(text) for text in questions}
-    terms = [(text, concept, each.well, each.day) for text, each in understood.items() for concept in each.concepts]
-    asked = small_frame(lake.spark, terms, "question string, concept string, well string, day string")
-    postings = index_table(lake).read().where(F.col("concept").isin([term[1] for term in terms]))
-    rarity = postings.groupBy("concept").agg(F.log1p(documents.count() / F.count("*")).alias("rarity"))
-    ranked = Window.partitionBy("question").orderBy(F.desc("score"), "id")
-    # One row per concept of the caller's questions, and ``top`` rows per question: neither grows with the data.
+    index = index_table(lake).read()
+    requests = materialize(_requests(questions, index), "requests")
+    candidates = materialize(_candidates(index, requests, top), "candidates")
+
+    in_months = F.expr("month BETWEEN first_day div 100 AND last_day div 100")
+    scoped = requests.drop("question").withColumn("scope", F.explode("scopes"))
+    asking = scoped.join(candidates.select(*_BLOCK).distinct(), "scope").where(in_months)
+    relevant = asking.join(candidates, _BLOCK).where(f"""
+        day BETWEEN first_day AND last_day AND (run IS NULL OR run = string({RUN_NUMBER}))
+        AND forall(conditions, each -> coalesce(measures[each.measure] > each.limit, false) = each.wanted)
+        AND (record IS NULL OR measures[record] IS NOT NULL)""")
+    best_first = Window.partitionBy("question_id").orderBy(F.desc("score"), F.desc("fecha"), "id")
     hits = (
-        postings.join(F.broadcast(asked.join(rarity, "concept")), "concept")
-        .where(f"coalesce(well = {WELL}, true) AND coalesce(day = string(fecha), true)")
-        .groupBy("question", "id")
-        .agg(
-            F.expr("count(*) * double(sum(cast(strength * rarity AS decimal(18, 9)))) AS score"),
-            F.concat_ws(",", F.sort_array(F.collect_list("concept"))).alias("matched"),
-        )
-        .withColumn("rank", F.row_number().over(ranked))
+        relevant.selectExpr("question_id", "record", *_DOCUMENT, f"{_SCORE} AS score")
+        .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
+        .withColumn("best", F.first("score").over(best_first))
+        .where("record IS NULL OR score = best")
     )
-    return documents.join(F.broadcast(hits), "id").select(
-        "question", "rank", "id", *RUN_KEY, "fecha", "score", "matched", "content"
+    status = "CASE WHEN rank > 0 THEN 'answered' WHEN size(scopes) > 0 THEN 'no_match' ELSE 'unrelated' END AS status"
+    return requests.join(hits, "question_id", "left").selectExpr("question_id", "question", status, "rank", *_DOCUMENT)
+
+
+def _requests(questions: DataFrame, index: DataFrame) -> DataFrame:
+    """What each question states, with its ``ranking`` and its ``scopes``. Any indexed sensor can be asked for."""
+    names = index.selectExpr("explode(map_keys(measures)) AS name").where("startswith(name, 'high:')").distinct()
+    vocabulary = sensor_vocabulary(name.removeprefix("high:") for (name,) in names.collect())
+    understood = F.udf(partial(understand, vocabulary=vocabulary), REQUEST, useArrow=True)
+    return questions.select("question_id", "question", F.inline(F.array(understood("question")))).selectExpr(
+        "*",
+        "size(conditions) + int(record IS NOT NULL) AS n_measures",
+        """coalesce('+' || record, if(get(conditions, 0).wanted, '+', '-') || get(conditions, 0).measure, '+')
+            AS ranking""",
+        f"""CASE WHEN size(wells) > 0 THEN wells
+                 WHEN run IS NOT NULL OR n_measures > 1 THEN array('fleet')
+                 WHEN n_measures = 1 OR first_day > {EARLIEST} OR last_day < {LATEST} THEN array(ranking)
+                 ELSE array() END AS scopes""",
+    )
+
+
+def _candidates(index: DataFrame, requests: DataFrame, top: int) -> DataFrame:
+    """The documents of every scope, in blocks. There are four rankings per sensor at most, and a few more."""
+    asked = requests.where("array_contains(scopes, ranking)").select("ranking").distinct()
+    rankings = F.lit([ranking for (ranking,) in asked.collect()]).cast("array<string>")
+    of_day = Window.partitionBy("ranking", "fecha").orderBy(F.expr(_SCORE).desc(), "id")
+    placed = index.withColumn("ranking", F.explode(rankings)).withColumn("place", F.row_number().over(of_day))
+    n_blocks = index.sparkSession.sparkContext.defaultParallelism
+    return (
+        index.selectExpr("*", f"{WELL} AS scope", "0 AS block")
+        .union(placed.where(F.col("place") <= top).selectExpr(*index.columns, "ranking", "0"))
+        .union(index.selectExpr("*", "'fleet'", f"pmod(hash(id), {n_blocks})"))
+        .selectExpr("*", "year(fecha) * 100 + month(fecha) AS month", "month * 100 + day(fecha) AS day")
     )

@@ -1,60 +1,63 @@
-"""Finding documents by what happened in them. The documents are made up for the tests."""
+"""Answering questions from the documents. Both are made up for the tests."""
 
 from datetime import date
 
-import pytest
-
-from pumplake.models import search
+from pumplake.models import queries, search
 from tests.building import frame, rows_of
-
-
-@pytest.mark.parametrize(
-    ("question", "concepts"),
-    [
-        ("¿Cuándo hubo VIBRACIÓN alta?", {"vibracion:high"}),
-        ("Discharge pressure falling with low current", {"presion_descarga:falling", "corriente:low"}),
-        ("Vibración alta y en aumento, con caudal bajo", {"vibracion:high", "vibracion:rising", "caudal:low"}),
-        ("motor overheating", {"temperatura:high", "temperatura:rising"}),
-        ("the weather", set()),
-    ],
-)
-def test_questions_become_concepts(question, concepts):
-    assert search.understand(question).concepts == concepts
-
-
-def test_the_day_that_shows_what_was_asked_comes_first(spark, lake):
-    def document(well: str, day: int, **changes) -> tuple:
-        def value(sensor: str, usual: float, hour: int) -> float | str:
-            return changes[sensor](usual, hour) if sensor in changes else usual
-
-        lines = [
-            f"2023-08-{day:02} {hour:02}:{minute:02} | {sensor}: {value(sensor, level + minute / 100, hour)}"
-            for hour in range(24)
-            for minute in range(0, 60, 10)
-            for sensor, level in {"corriente": 40, "temperatura": 100}.items()
-        ]
-        return f"{well}-{day}", "\n".join(lines), well, 1, date(2023, 8, day)
-
-    rows = [document(well, day) for well in ("1", "2") for day in range(1, 6)]
-    rows += [
-        document("1", 6, temperatura=lambda usual, hour: usual + 2 * hour),
-        document("2", 6, temperatura=lambda usual, hour: usual + hour / 2),
-        document("1", 7, corriente=lambda usual, hour: 0.0 if hour > 10 else usual),
-        document("1", 8, temperatura=lambda usual, hour: 100.0 if hour > 5 else usual),
-        document("1", 9, corriente=lambda usual, hour: "null"),
-        document("2", 7, temperatura=lambda usual, hour: usual - 10),
-        document("2", 8, corriente=lambda usual, hour: 0.0, temperatura=lambda usual, hour: usual - 40),
-    ]
-    documents = frame(spark, "id string, content string, pozo string, numero_equipo long, fecha date", rows)
-    wanted = {
-        "overheating": ["1-6", "2-6"],
-        "sobrecalentamiento en el pozo 2": ["2-6"],
-        "When was the pump stopped?": ["2-8", "1-7"],
-        "low temperature": ["2-7"],
-        "pump stopped on 2023-08-01": [],
-        "stuck temperature gauge": ["1-8"],
-        "faltan datos de corriente": ["1-9"],
-    }
-    search.build_index(lake, documents)
-    found = rows_of(search.search(lake, documents, list(wanted)), "question", "rank", "id")
-    assert {question: [hit for asked, _, hit in found if asked == question] for question in wanted} == wanted
+from tests.comparing import stated
+
+DAYS = {
+    "hot": ("107", 1, "2022-03-08", {"temperatura": [131.0, "nan"], "corriente": [40.0], "presion": [50.0]}),
+    "limit": ("107", 1, "2022-03-09", {"temperatura": [130.0, "inf"], "corriente": [0.0], "presion_descarga": [90.0]}),
+    "failed": ("107", 2, "2022-04-01", {"temperatura": [-999.0, 131.0], "corriente": [45.5, "null"]}),
+    "padded": ("0107", 2, "2022-03-08", {"temperatura": [140.0], "corriente": [0.0]}),
+    "novel": ("8", 1, "2023-01-31", {"Presión: casing": [7.0]}),
+}
+
+ANSWERS = {
+    "What happened in well 107 on 2022-03-08?": ["hot"],
+    "Show the submersible pump of well 107": ["failed", "limit", "hot"],
+    "Days with no overheating": ["novel", "limit"],
+    "Days with temperature above 130 °C in March 2022": ["padded", "hot"],
+    "¿QUÉ PASÓ  EN CAMPO-0107 el 8 de marzo de 2022?": ["padded"],
+    "Sin prisa. Días con presio\u0301n de descarga mayor que 40": ["limit"],
+    "Days with presion: casing over 6.5": ["novel"],
+    "I am currently writing. May I see wells 8 or 0107 after March 8, 2022?": ["novel"],
+    "Days between 9 March 2022 and 1 April 2022": ["failed", "limit"],
+    "Días antes del 2022-03-09 con bomba parada": ["padded"],
+    "Days with standstills but without amperage over 10 A and with no temperature under 135": ["padded"],
+    "Days with failed gauges and with missing values in 2022": ["failed"],
+    "Días del equipo 2": ["failed", "padded"],
+    "The highest motor temperature in well 107": ["failed", "hot"],
+    "El mínimo de corriente sin sobrecalentamiento": ["limit"],
+    "The lowest current": ["limit", "padded"],
+    "The peak voltage": ["no_match"],
+    "Days with overheating and without overheating": ["no_match"],
+    "Which pump is currently failing?": ["unrelated"],
+    " ": ["unrelated"],
+    None: ["unrelated"],
+}
+
+
+def test_questions_retrieve_the_days_that_meet_all_their_parts(spark, lake):
+    def document(name: str, well: str, run: int, day: str, values: dict) -> tuple:
+        lines = [f"{day} 00:00 | {sensor}: {value}" for sensor in values for value in values[sensor]]
+        return name, "\n".join(lines), well, run, date.fromisoformat(day)
+
+    rows = [document(name, *day) for name, day in DAYS.items()]
+    schema = "id string, content string, pozo string, numero_equipo long, fecha date"
+    search.build_index(lake, frame(spark, schema, rows))
+    for top in (10, 1):
+        hits = search.search(lake, frame(spark, "question_id long, question string", enumerate(ANSWERS)), top)
+        found = rows_of(hits.selectExpr("question", "rank", "coalesce(id, status)"))
+        for question, wanted in ANSWERS.items():
+            assert [hit for asked, _, hit in found if asked == question] == wanted[:top], question
+
+
+def test_the_report_answers_from_the_snapshots_documents(spark, samples):
+    folder = str(samples / "sf0.001")
+    hits = queries.document_semantic_search(spark, folder)
+    asked = spark.read.parquet(f"{folder}/engineer_questions.parquet")
+    assert rows_of(hits.select("question_id").distinct()) == rows_of(asked, "question_id")
+    found = {name for (name,) in rows_of(hits.where("status = 'answered'"), "id")}
+    assert found and found <= set(stated("gold_document_chunks", folder)["id"].to_pylist())
