@@ -5,12 +5,14 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumplake.analytics.fleet import run_lives
 from pumplake.functions.clock import DAY, epoch_micros, micros_or_never, utc_day
+from pumplake.functions.columns import finite_sql
 from pumplake.models.training import bounded, learn, turning_median
 from pumplake.operators.joins import interval_join, lookup_join
 from pumplake.operators.slices import result_schema, result_table
@@ -30,8 +32,8 @@ _FIT_FIELDS = {
     "median_life_days": "double",
 }
 
-# Wear shows only in a run's last weeks, so longer remaining lives are not told apart.
-PLANNING_HORIZON_DAYS = 60
+# The survival model takes the logarithm of the remaining days, which can be zero, so they are counted from this.
+_OFFSET_DAYS = 1
 
 
 def weibull_by_brand(runs: DataFrame, as_of: datetime) -> DataFrame:
@@ -86,8 +88,8 @@ def _fit_weibull(key: tuple, bins: pa.Table) -> pa.Table:
 def remaining_days(lake: Lake, readings: DataFrame, runs: DataFrame, as_of: datetime) -> DataFrame:
     """Per run and UTC day with readings, the true ``days_left`` if the run has ended, and ``predicted_days``.
 
-    The model learns the remaining life up to the planning horizon. A run that is still going teaches it too,
-    on the days that it is known to have outlived that horizon.
+    The model is a Weibull survival regression on the whole remaining life. A run that is still going teaches it
+    too, as a life of at least the days that it has lasted. The estimate is the median.
     """
     now, sensors = epoch_micros(as_of), ["vibracion", "temperatura", "corriente", "presion"]
     start, end = F.unix_micros(RUN_START).alias("_start"), F.min(micros_or_never(RUN_END)).alias("_end")
@@ -104,14 +106,14 @@ def remaining_days(lake: Lake, readings: DataFrame, runs: DataFrame, as_of: date
             f"(seen - _start) / {DAY} AS age",
             f"(least(_end, {now}) - seen) / {DAY} AS survived",
             f"if(_end <= {now}, survived, null) AS days_left",
+            "double(days_left IS NOT NULL) AS ended",
         )
     )
-    horizon = PLANNING_HORIZON_DAYS
     scored = learn(
         lake,
         "remaining_run_life",
         days,
-        keep=[WELL, "run_start", "fecha", "days_left"],
+        keep=[WELL, "run_start", "fecha", "days_left", "ended"],
         features={
             "age": "log1p(age)",
             "vibration": bounded("vibracion - 0.35", 0, 0.6),
@@ -119,8 +121,9 @@ def remaining_days(lake: Lake, readings: DataFrame, runs: DataFrame, as_of: date
             "age_without_gauge": "if(vibracion IS NULL, log1p(age), 0)",
             **{f"{name}_drift": bounded(f"ln({name} / usual_{name})", -0.2, 0.2) for name in sensors},
         },
-        target=f"if(days_left IS NOT NULL OR survived >= {horizon}, log1p(least(survived, {horizon})), null)",
-        estimator=LinearRegression(regParam=0.05, solver="normal"),
+        target=f"if(survived >= 0, survived + {_OFFSET_DAYS}, null)",
+        estimator=AFTSurvivalRegression(censorCol="ended", quantileProbabilities=[0.5], quantilesCol="median"),
+        output=vector_to_array("median")[0],
     )
-    predicted = f"{bounded('expm1(learned)', 0, 2 * horizon)} AS predicted_days"
+    predicted = f"greatest({finite_sql('learned')} - {_OFFSET_DAYS}, 0) AS predicted_days"
     return scored.selectExpr(WELL, "run_start", "fecha", "held_out", "days_left", predicted)

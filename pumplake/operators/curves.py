@@ -5,9 +5,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumplake.functions.clock import HOUR, periods
+from pumplake.functions.columns import is_finite
 from pumplake.operators.slices import Slice, map_slices, result_schema, result_table
 
 # Gains closer than this count as equal, so that floating-point noise never decides a cut.
@@ -45,30 +47,48 @@ def _align(piece: Slice, step: int, max_gap: int) -> Iterator[list]:
     yield [ticks[has_value], *[pa.array(result[has_value], from_pandas=True) for result in aligned]]
 
 
-def thin(rows: DataFrame, keys: Sequence[str], time: str, column: str, tolerance: float) -> DataFrame:
+def thin(
+    rows: DataFrame, keys: Sequence[str], time: str, column: str, tolerance: float, piece_points: int = 500_000
+) -> DataFrame:
     """Mark as ``kept`` enough points that lines between them pass within ``tolerance`` of all the others.
 
-    A point is an instant's greatest finite value. Each line is extended for as long as it fits. A crowded
-    series also keeps each slice's first and last point.
+    A point is an instant's greatest finite value, and each line is extended for as long as it fits. Every series
+    starts afresh with the first hour after each ``piece_points`` points, so that no task holds much more than that.
     """
     fields = {"at": "long", "value": "double", "kept": "boolean"}
-    points = map_slices(rows, keys, time, [column], partial(_thin, tolerance=tolerance), fields)
-    return points.select(*keys, F.timestamp_micros("at").alias(time), F.col("value").alias(column), "kept")
 
+    def mark(key: tuple, piece: pa.Table) -> pa.Table:
+        at, values = (piece.sort_by("at")[name].to_numpy() for name in ("at", "value"))
+        return result_table(dict(zip(keys, key)), fields, [[at, values, _kept(at, values, tolerance)]])
+
+    at = F.unix_micros(time)
+    usable = rows.where(at.isNotNull() & is_finite(column))
+    points = usable.groupBy(*keys, periods(at, HOUR).alias("hour"), at.alias("at")).agg(F.max(column).alias("value"))
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("hour")) - F.col("count")
+    pieces = points.groupBy(*keys, "hour").count().withColumn("piece", periods(earlier, piece_points))
+    pieced = points.join(pieces, [*keys, "hour"]).select(*keys, "piece", "at", "value")
+    marked = pieced.groupBy(*keys, "piece").applyInArrow(mark, result_schema(rows, keys, fields))
+    return marked.select(*keys, F.timestamp_micros("at").alias(time), F.col("value").alias(column), "kept")
 
-def _thin(piece: Slice, tolerance: float) -> Iterator[list]:
-    at, values = piece.columns[0]
+
+def _kept(at: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
+    """Advance a line at a time. It fits up to a point if its slope stays inside the cone of those on the way."""
     kept = np.zeros(len(at), bool)
-    kept[:1] = kept[-1:] = True
-    times, levels = at.tolist(), values.tolist()
-    anchor, lowest, highest = 0, -np.inf, np.inf
-    for index in range(1, len(times)):
-        if not lowest <= (levels[index] - levels[anchor]) / (times[index] - times[anchor]) <= highest:
-            anchor, lowest, highest = index - 1, -np.inf, np.inf
+    kept[[0, -1]] = True
+    anchor, reach = 0, 64
+    while anchor < len(at) - 1:
+        ahead = slice(anchor + 1, anchor + 1 + reach)
+        rise, run = values[ahead] - values[anchor], at[ahead] - at[anchor]
+        lowest = np.maximum.accumulate((rise - tolerance) / run)
+        highest = np.minimum.accumulate((rise + tolerance) / run)
+        if length := ((rise / run < lowest) | (rise / run > highest)).argmax():
+            anchor, reach = anchor + length, 64
             kept[anchor] = True
-        rise, run = levels[index] - levels[anchor], times[index] - times[anchor]
-        lowest, highest = max(lowest, (rise - tolerance) / run), min(highest, (rise + tolerance) / run)
-    yield [at, values, kept]
+        elif ahead.stop < len(at):
+            reach *= 4
+        else:
+            break
+    return kept
 
 
 def level_segments(

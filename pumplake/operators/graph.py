@@ -14,6 +14,9 @@ from pumplake.sources.scratch import materialize
 # An item with more nodes than this is *crowded*: its nodes are never paired one by one.
 CROWD = 32
 
+# Classes are compared in blocks of about this many.
+BLOCK_CLASSES = 2048
+
 # The Arrow batches of links that a task holds at once while it shortens them.
 _BATCHES_AT_ONCE = 100
 
@@ -134,18 +137,56 @@ def _class_links(profiles: DataFrame, min_shared: int) -> tuple[DataFrame, DataF
     classes = nodes.groupBy("items").agg(F.min("node").alias("node"), F.count("*").alias("size"))
     classes = materialize(classes, "classes")
 
-    # Prefix filtering: two sets that share enough items must meet before each one's most common few.
-    rarest = classes.selectExpr("node", f"explode(slice(items, 1, array_size(items) - {min_shared - 1})) AS item")
-    candidates = _with_common(_meetings(rarest).select("a", "b").distinct(), classes)
-    linked = candidates.where(F.col("in_crowds") >= min_shared).select("a", "b", "size_a", "size_b")
-    linked = materialize(linked, "edges")
-
+    compared = materialize(_compare_in_blocks(_families(classes, min_shared), min_shared), "class-links")
+    linked = compared.selectExpr("node AS a", "root AS b")
     per_class = (
         classes.selectExpr("node AS leader", "size - 1 AS links")
-        .union(linked.select("a", "size_b"))
-        .union(linked.select("b", "size_a"))
+        .union(compared.select("node", "links"))
         .groupBy("leader")
         .agg(F.sum("links").alias("links"))
     )
     led = nodes.join(classes.selectExpr("items", "node AS leader"), "items").select("node", "leader")
-    return linked.select("a", "b").union(led), led.join(per_class, "leader").select("node", "links")
+    return linked.union(led), led.join(per_class, "leader").select("node", "links")
+
+
+def _families(classes: DataFrame, min_shared: int) -> DataFrame:
+    """The classes that may have links, each with the ``component`` outside which it has none.
+
+    Two sets that share enough items must meet before each one's most common few.
+    """
+    rarest = classes.selectExpr("node AS a", f"explode(slice(items, 1, array_size(items) - {min_shared - 1})) AS item")
+    hubs = rarest.groupBy("item").agg(F.min("a").alias("b"))
+    return materialize(classes.join(connected_components(rarest.join(hubs, "item")), "node"), "families")
+
+
+def _compare_in_blocks(families: DataFrame, min_shared: int) -> DataFrame:
+    """Per class and block of its family, its number of ``links`` there and a ``root`` that they connect it to.
+
+    Two blocks are compared as bitsets in one task, which returns a row per class and never one per pair.
+    """
+
+    def compare(key: tuple, classes: pa.Table) -> pa.Table:
+        block, sizes = classes["block"].to_numpy(), classes["size"].to_numpy()
+        left, right = (np.flatnonzero(block == side.as_py()) for side in key[1:])
+        sets = classes["items"].combine_chunks()
+        owners, items = sets.value_parent_indices().to_numpy(), sets.flatten().dictionary_encode().indices.to_numpy()
+        shared = np.zeros((len(left), len(right)), np.int32)
+        for word in np.unique(items >> 6):
+            bits, inside = np.zeros(len(classes), np.uint64), items >> 6 == word
+            np.bitwise_or.at(bits, owners[inside], np.uint64(1) << (items[inside] & 63).astype(np.uint64))
+            shared += np.bitwise_count(bits[left, None] & bits[right])
+        is_link = shared >= min_shared
+        one, other = np.nonzero(np.triu(is_link, 1) if key[1] == key[2] else is_link)
+        a, b = left[one], right[other]
+        links = np.bincount(a, sizes[b], len(classes)) + np.bincount(b, sizes[a], len(classes))
+        roots = classes["node"].take(least_connected(a, b, len(classes)))
+        return pa.table({"node": classes["node"], "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+
+    n_blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("n_blocks"))
+    return (
+        families.join(n_blocks, "component")
+        .selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0L, n_blocks - 1)) AS partner")
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .groupBy("component", "low", "high")
+        .applyInArrow(compare, families.selectExpr("node", "node AS root", "size AS links").schema)
+    )

@@ -2,16 +2,17 @@
 
 Each vector is first compared within its own cell, which gives it a full list and a distance to beat. It then
 visits the next-nearest cells, and only improvements are shuffled back. How many cells it visits is calibrated on
-a fixed number of vectors whose true neighbours are found exactly, so recall holds whatever the data looks like.
+a sample of the vectors whose true neighbours are found exactly, so recall holds whatever the data looks like.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -21,7 +22,6 @@ from pumplake.operators.reshape import repeat_rows
 from pumplake.sources.scratch import materialize
 
 CELL_ROWS = 1_000
-MAX_CENTRES = 20_000
 CALIBRATION_ROWS = 400
 
 _REFINEMENTS = 2
@@ -30,7 +30,7 @@ _BLOCK_ROWS = 512
 
 @dataclass(frozen=True)
 class _Centres:
-    """At most ``MAX_CENTRES`` vectors. The points nearest to each are spread over ``parts`` consecutive cells."""
+    """The points nearest to each of the ``vectors`` are spread over ``parts`` consecutive cells."""
 
     vectors: np.ndarray
     parts: np.ndarray
@@ -47,33 +47,39 @@ class _Centres:
         return before
 
 
-def nearest_in_other_groups(points: DataFrame, k: int, recall: float = 0.96, cell_rows: int = CELL_ROWS) -> DataFrame:
+def nearest_in_other_groups(
+    points: DataFrame, k: int, recall: float = 0.96, cell_rows: int = CELL_ROWS, sample_rows: int = CALIBRATION_ROWS
+) -> DataFrame:
     """For rows of ``id``, ``group`` and ``vector``: ``id``, ``match``, ``distance`` and ``rank`` of ``k`` neighbours.
 
     Neighbours come from other groups, distances are exact, and ties are ranked by the match's id. About the
-    share ``recall`` of the matches are among the true ``k`` nearest.
+    share ``recall`` of the matches are among the true ``k`` nearest, as measured on ``sample_rows`` vectors. There
+    is a centre per ``cell_rows`` points; in large inputs their number grows with the square root of the points'.
     """
     points = materialize(points.select("id", F.xxhash64("group").alias("group"), "vector"), "vectors")
     count = points.count()
     if not count:
         return points.select("id", F.col("id").alias("match"), F.lit(0.0).alias("distance"), F.lit(1).alias("rank"))
-    centres, members = _index(points, min(-(-count // cell_rows), MAX_CENTRES), 4 * cell_rows)
+    centres, members = _index(points, min(-(-count // cell_rows), 4 * isqrt(count)), 4 * cell_rows)
 
     # A few vectors of several groups join every cell, so that even a cell of one group yields full lists.
     firsts = points.withColumn("nth", F.row_number().over(Window.partitionBy("group").orderBy("id")))
     reserve = firsts.where(F.col("nth") <= k).orderBy("group", "nth").limit(2 * k).drop("nth")
     everywhere = repeat_rows(reserve, f"{centres.parts.sum()}L", "cell")
     unbounded = members.withColumn("bound", F.lit(np.inf))
-    nearby = _best(_search(unbounded, members.unionByName(everywhere).dropDuplicates(["cell", "id"]), k), k)
+    nearby = _best(_search(unbounded, members.unionByName(everywhere).dropDuplicates(["cell", "id"]), k, F.lit(1)), k)
     if centres.parts.sum() == 1:
         return nearby
 
     nearby = materialize(nearby, "neighbours")
     bounded = members.join(nearby.groupBy("id").agg(F.max("distance").alias("bound")), "id")
-    visit = partial(_visits, centres=centres, depth=_calibrate(members, centres, k, recall))
-    # Every vector may visit the same popular cell, so visitors come in parties that each fit one task.
-    parties = -(-count // max(settings.slice_rows(points.sparkSession), cell_rows))
-    further = _search(bounded.mapInArrow(visit, bounded.schema), members, k, parties)
+    visit = partial(_visits, centres=centres, depth=_calibrate(members, centres, k, recall, sample_rows))
+    visitors = bounded.mapInArrow(visit, bounded.schema)
+    # A popular cell's visitors come in parties that each fit one task, and only its own members are copied for them.
+    crowds = dict(visitors.groupBy("cell").count().collect())
+    party_rows = max(settings.slice_rows(points.sparkSession), cell_rows)
+    parties = [crowds.get(cell, 0) // party_rows + 1 for cell in range(centres.parts.sum())]
+    further = _search(visitors, members, k, long_array(parties)[F.col("cell")])
     return _best(further.unionByName(nearby.drop("rank")), k)
 
 
@@ -121,9 +127,9 @@ def _index(points: DataFrame, count: int, most_rows: int) -> tuple[_Centres, Dat
     return centres, assigned.withColumn("cell", first + F.pmod(F.xxhash64("id"), parts))
 
 
-def _calibrate(members: DataFrame, centres: _Centres, k: int, recall: float) -> int:
+def _calibrate(members: DataFrame, centres: _Centres, k: int, recall: float, sample_rows: int) -> int:
     """How many of its nearest cells a vector must visit to find the share ``recall`` of its true neighbours."""
-    probes = _sample(members, CALIBRATION_ROWS, seed=2)
+    probes = _sample(members, sample_rows, seed=2)
     vectors, groups, homes = (np.array([row[name] for row in probes]) for name in ("vector", "group", "cell"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +174,7 @@ def _closest(
     return rows, found, np.linalg.norm(vectors[rows] - candidates[found], axis=1)
 
 
-def _search(visitors: DataFrame, members: DataFrame, k: int, parties: int = 1) -> DataFrame:
+def _search(visitors: DataFrame, members: DataFrame, k: int, parties: Column) -> DataFrame:
     """Each visitor's ``k`` closest members of the cell that it visits, if they beat its ``bound``."""
 
     def search(asking: pa.Table, present: pa.Table) -> pa.Table:
@@ -181,8 +187,8 @@ def _search(visitors: DataFrame, members: DataFrame, k: int, parties: int = 1) -
         return pa.table({"id": asking["id"].take(rows), "match": present["id"].take(matches), "distance": distances})
 
     schema = members.selectExpr("id", "id AS match", "double(null) AS distance").schema
-    guests = visitors.selectExpr("*", f"pmod(xxhash64(id), {parties}) AS party").groupBy("cell", "party")
-    hosts = repeat_rows(members, f"{parties}L", "party")
+    guests = visitors.withColumn("party", F.pmod(F.xxhash64("id"), parties)).groupBy("cell", "party")
+    hosts = members.withColumn("party", F.explode(F.sequence(F.lit(0).cast("long"), parties - 1)))
     return guests.cogroup(hosts.toDF(*hosts.columns).groupBy("cell", "party")).applyInArrow(search, schema)
 
 

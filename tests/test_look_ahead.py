@@ -5,8 +5,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pumplake.models import stoppages, temperature
-from pumplake.sources.snapshot import Snapshot
+from pumplake.models import run_life, stoppages, temperature
+from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
 from tests.comparing import assert_same_rows
 from tests.dirty_snapshot import START
 
@@ -32,3 +32,20 @@ def test_scores_use_only_what_was_known(spark, lake, dirty, score):
     with_hindsight = scores(snapshot.readings)
     assert len(with_hindsight) > 5
     assert_same_rows(scores(known), with_hindsight, tolerance=1e-6)
+
+
+def test_the_days_left_use_neither_later_readings_nor_the_runs_end(spark, lake, samples):
+    snapshot = Snapshot(spark, samples / "sf0.01")
+
+    def estimates(readings, runs):
+        return run_life.remaining_days(lake, readings, runs, SNAPSHOT_AS_OF).where("held_out")
+
+    with_hindsight = estimates(snapshot.readings, snapshot.runs)
+    assert with_hindsight.agg(F.max("predicted_days")).first()[0] > 120
+    days = with_hindsight.where("days_left > 0").groupBy("pozo", "run_start").agg(F.count("*"), F.min("fecha"))
+    well, start, _, day = max(days.collect(), key=lambda run: run[2])
+    is_judged, end = F.col("pozo") == well, "fecha_salida_operacion"
+    known = snapshot.readings.where(~is_judged | (F.to_date("ts") <= day))
+    blind = estimates(known, snapshot.runs.withColumn(end, F.when(~is_judged, F.col(end))))
+    is_that_day = is_judged & (F.col("run_start") == start) & (F.col("fecha") == day)
+    assert_same_rows(*[rows.where(is_that_day).select("predicted_days") for rows in (blind, with_hindsight)], 1e-3)

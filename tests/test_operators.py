@@ -6,9 +6,11 @@ from random import Random
 import numpy as np
 import pytest
 
+from pumplake.operators.curves import thin
 from pumplake.operators.graph import connected_components, shared_item_groups
 from pumplake.operators.nearest import nearest_in_other_groups
 from pumplake.operators.slices import map_slices
+from pumplake.session import overriding
 from tests.building import frame, rows_of
 
 
@@ -24,7 +26,9 @@ def test_a_crowded_series_reaches_tasks_in_small_slices_and_whole(strained):
 def test_a_long_chain_is_one_component(spark):
     nodes = Random(1).sample(range(100), 100)
     edges = frame(spark, "a long, b long", [*zip(nodes, nodes[1:]), (200, 201), (201, 200), (300, 300)])
-    assert rows_of(connected_components(edges)) == [*[(node, 0) for node in range(100)], (200, 200), (201, 200)]
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        components = connected_components(edges)
+    assert rows_of(components) == [*[(node, 0) for node in range(100)], (200, 200), (201, 200)]
 
 
 @pytest.mark.parametrize("crowd", [5, 100])
@@ -66,3 +70,21 @@ def test_with_few_points_every_other_groups_point_is_a_neighbour(spark):
     points = frame(spark, "id long, group long, vector array<double>", [(1, 1, [0.0]), (2, 1, [1.0]), (3, 2, [3.0])])
     found = rows_of(nearest_in_other_groups(points, 5), "id", "match", "distance", "rank")
     assert found == [(1, 3, 3.0, 1), (2, 3, 2.0, 1), (3, 1, 3.0, 2), (3, 2, 2.0, 1)]
+
+
+def test_thousands_of_wells_in_partial_blackouts_equal_brute_force(spark):
+    random = np.random.default_rng(4)
+    hit = random.random((5000, 30)) < random.choice([0.05, 0.7], (5000, 1))
+    links = (hit.astype(np.float32) @ hit.T.astype(np.float32) >= 3).sum(axis=1) - (hit.sum(axis=1) >= 3)
+    linked = np.flatnonzero(links).tolist()
+    groups = shared_item_groups(frame(spark, "node long, item long", np.argwhere(hit).tolist()), 3)
+    wanted = [(node, linked[0], len(linked), links[node]) for node in linked]
+    assert rows_of(groups, "node", "component", "size", "links") == wanted
+
+
+def test_thinning_does_not_depend_on_the_size_of_slices(spark, strained):
+    rows = [("a", at, value) for at, value in enumerate(np.random.default_rng(5).normal(0, 0.1, 3000).cumsum())]
+    series = [frame(session, "key string, ts timestamp, value double", rows) for session in (spark, strained)]
+    one, other = (rows_of(thin(each, ["key"], "ts", "value", 1.0, piece_points=1000)) for each in series)
+    assert one == other
+    assert {0, 1019, 1020, 2999} <= {at for _, at, _, kept in one if kept}
