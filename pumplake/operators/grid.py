@@ -7,7 +7,8 @@ Only the reported rows are shuffled and sorted, once. Window functions find the
 each, and the empty grid points are generated last, by the row before them.
 
 A crowded series is cut into slices of at most a day. Each slice gets an *anchor* row at either end that carries
-the nearest known values outside it, so the same windows give the same result as for the whole series.
+the nearest known values outside it, so the same windows give the same result as for the whole series. A gap of
+more points than a task should take, as after a clock jumps ahead, is generated in pieces by many tasks.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from pumplake import settings
 from pumplake.functions.clock import DAY, MINUTE
 from pumplake.functions.columns import quoted
 from pumplake.operators.reshape import aggregate_sensors, repeat_rows
+from pumplake.sources.scratch import materialize
 
 GRID_STEP = 10 * MINUTE
 
@@ -67,10 +69,11 @@ class Grid:
         self._keys, self._time, self._columns, self._step = list(keys), time, list(columns), step
         self._values = [f"_v{index}" for index in range(len(columns))]
 
-        most_rows = settings.slice_rows(rows.sparkSession)
+        self._most_rows = most_rows = settings.slice_rows(rows.sparkSession)
         is_crowded = f"_span_near_grid > {most_rows}"
         width = f"least(ceil((_span_last - _span_first + 1) / _span_near_grid * {most_rows}), {DAY})"
-        self._has_slices = not spans.where(is_crowded).isEmpty()
+        pieces = f"sum((_span_last - _span_first) div {step} div {most_rows})"
+        self._has_slices, self._most_pieces = spans.selectExpr(f"bool_or({is_crowded})", pieces).first()
         self._partition = [*keys, "_slice"] if self._has_slices else self._keys
         self._rows = rows.where(on_grid(time, step)).selectExpr(
             *keys,
@@ -79,6 +82,9 @@ class Grid:
             "_span_last",
             *[f"double({quoted(column)}) AS {value}" for column, value in zip(columns, self._values)],
         )
+        if self._has_slices:
+            # The anchors need the rows too, and must not pair the readings a second time.
+            self._rows = materialize(self._rows, "on-grid")
 
     def resampled(self) -> DataFrame:
         """Every on-grid row, plus one row of nulls for each empty grid point."""
@@ -110,7 +116,16 @@ class Grid:
 
     def _grid_rows(self, values: Sequence[str]) -> DataFrame:
         """Each reported row and the empty points ``_ahead`` of it, with the given SQL for the value columns."""
-        rows = repeat_rows(self._bracketed(), "_empty_points + 1", "_ahead")
+        bracketed, most = self._bracketed(), self._most_rows
+        rows = repeat_rows(bracketed, f"least(_empty_points + 1, {most})", "_ahead")
+        if self._most_pieces:
+            gaps = bracketed.where(f"_empty_points >= {most}")
+            pieces = gaps.selectExpr("*", f"explode(sequence({most}L, _empty_points, {most}L)) AS _skipped")
+            # Adaptive execution would merge these few rows into one task, so their number of tasks is stated.
+            tasks = min(self._most_pieces, rows.sparkSession.sparkContext.defaultParallelism)
+            spread = pieces.repartition(tasks, *self._keys, "_at", "_skipped")
+            rest = repeat_rows(spread, f"least(_empty_points + 1 - _skipped, {most})", "_ahead")
+            rows = rows.unionByName(rest.withColumn("_ahead", F.expr("_skipped + _ahead")).drop("_skipped"))
         instant = f"timestamp_micros(_at + _ahead * {self._step})"
         return rows.selectExpr(*self._keys, instant, *values).toDF(*self._keys, self._time, *self._columns)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pumplake import settings
 from pumplake.functions.clock import DAY, periods
 from pumplake.functions.columns import named, quoted
+from pumplake.sources.scratch import materialize
 
 # A broadcast join tests every row of a fact's key, so long lists per key are better narrowed down by day.
 BROADCAST_MAX_ROWS_PER_KEY = 512
@@ -21,6 +22,9 @@ BROADCAST_MAX_ROWS_PER_KEY = 512
 # An interval of fewer days than this is copied to all of them without asking which ones have facts.
 SHORT_INTERVAL_DAYS = 32
 
+# A longer one meets the days with facts in stretches of the first of these lengths of which it spans few.
+STRETCH_DAYS = [2**5, 2**10, 2**15, 2**27]
+
 # A salted join deals each of its commonest keys out in portions of at least this many facts.
 SALT_ROWS = 500
 SALTED_KEYS = 1000
@@ -97,7 +101,7 @@ def interval_join(
 
     Long intervals are copied only to days that hold facts, so open ends and absurd dates cost nothing extra.
     The two sides must share no column names besides the keys. ``small`` is the answer of ``fits_broadcast`` for
-    the intervals, if the caller already has it.
+    the intervals, if the caller already has it. Intervals that come from ``on_days`` are not copied again.
     """
     inside = at.between(first, last)
     intervals = intervals.where(first <= last)
@@ -106,13 +110,32 @@ def interval_join(
     if small:
         return _join(facts, F.broadcast(intervals), keys, how, inside)
 
-    facts = facts.withColumn("_day", periods(at, DAY))
+    if "_day" not in intervals.columns:
+        intervals = on_days(intervals, facts, keys, at, first, last)
+    return _join(facts.withColumn("_day", periods(at, DAY)), intervals, [*keys, "_day"], how, inside).drop("_day")
+
+
+def on_days(
+    intervals: DataFrame, facts: DataFrame, keys: Sequence[str], at: Column, first: Column, last: Column
+) -> DataFrame:
+    """A stored copy of each interval for every ``_day`` on which it can meet one of the facts."""
     first_day, last_day = periods(first, DAY), periods(last, DAY)
-    is_short = last_day - first_day < SHORT_INTERVAL_DAYS
-    short = intervals.where(is_short).withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-    occupied = facts.select(*keys, "_day").distinct()
-    long = _join(occupied, intervals.where(~is_short), keys, condition=F.col("_day").between(first_day, last_day))
-    return _join(facts, short.unionByName(long), [*keys, "_day"], how, inside).drop("_day")
+    intervals, length = intervals.where(first <= last), last_day - first_day
+    short = intervals.where(length < SHORT_INTERVAL_DAYS).withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+
+    def stretch(day: Column) -> Column:
+        return F.floor(day / F.col("_width"))
+
+    width = F.coalesce(*[F.when(length < days * SHORT_INTERVAL_DAYS, days) for days in STRETCH_DAYS])
+    long = intervals.where(length >= SHORT_INTERVAL_DAYS).withColumn("_width", width)
+    occupied = facts.select(*keys, periods(at, DAY).alias("_day")).distinct()
+    met = _join(
+        occupied.withColumn("_width", F.explode(F.lit(STRETCH_DAYS))).withColumn("_stretch", stretch(F.col("_day"))),
+        long.withColumn("_stretch", F.explode(F.sequence(stretch(first_day), stretch(last_day)))),
+        [*keys, "_width", "_stretch"],
+        condition=F.col("_day").between(first_day, last_day),
+    )
+    return materialize(short.unionByName(met.drop("_width", "_stretch")), "interval-days")
 
 
 def _bytes_sql(value: str, kind: str) -> str:

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumplake.functions.clock import micros_or_never
+from pumplake.functions import clock
+from pumplake.functions.clock import DAY, micros_or_never
 from pumplake.operators.grid import GRID_STEP, series_spans
 from pumplake.operators.intervals import without_overlap
-from pumplake.operators.joins import fits_broadcast, interval_join, join_on
+from pumplake.operators.joins import fits_broadcast, interval_join, join_on, on_days
 from pumplake.schema import RUN_END, RUN_KEY, RUN_START, STOP_END, STOP_START, TIME, WELL
 
 
@@ -42,6 +43,13 @@ class RunPeriods:
         """The periods of the runs in ``spans``, whose few numbers then reach the readings in the same join."""
         return RunPeriods(join_on(self.periods, spans, RUN_KEY), self.is_small)
 
+    def for_readings(self, readings: DataFrame) -> "RunPeriods":
+        """Periods for pairing these readings several times. Large ones are mapped to the wells' days only once."""
+        if self.is_small:
+            return self
+        days = on_days(self.periods, readings, [WELL], F.unix_micros(TIME), F.col("_start"), F.col("_end"))
+        return RunPeriods(days, is_small=False)
+
     def pair(self, readings: DataFrame, how: str = "inner") -> DataFrame:
         """Each reading once for every run row that covers it."""
         return self._join(readings, self.periods, F.unix_micros(TIME), how)
@@ -64,8 +72,12 @@ class RunPeriods:
         if self.is_small:
             return stoppages.join(F.broadcast(self.periods), WELL).where(contains)
         forward = self._join(stoppages.where(began <= ended), self.periods, began)
-        # A report that ends before it starts can match a run that was over when it began, so no day bounds it.
-        backward = stoppages.where(began > ended).join(self.periods, WELL)
+        # A report that ends before it starts can match a run that was over when it began, so it takes both its days.
+        days = {"_first_day": clock.periods(ended, DAY), "_last_day": clock.periods(began, DAY)}
+        reversed_reports = stoppages.where(began > ended).withColumns(days)
+        is_near = f"_start < (_last_day + 1) * {DAY} AND _end >= _first_day * {DAY}"
+        near = reversed_reports.select(WELL, *days).distinct().join(self.periods, WELL).where(is_near)
+        backward = reversed_reports.join(near, [WELL, *days]).drop(*days)
         return forward.unionByName(backward).where(contains)
 
     def _join(self, facts: DataFrame, periods: DataFrame, at: Column, how: str = "inner") -> DataFrame:

@@ -43,6 +43,7 @@ class RunSeries:
     """The runs with enough readings to form a time series, found once from wells and times alone."""
 
     def __init__(self, readings: DataFrame, periods: RunPeriods, step: int = GRID_STEP):
+        periods = periods.for_readings(readings)
         self._readings, self._periods, self._step = readings, periods, step
         self._spans = materialize(periods.spans(readings, step).where(F.col("_span_rows") >= MIN_SERIES_ROWS), "spans")
 

@@ -1,12 +1,14 @@
 """The shape of the physical plans that the largest tables go through."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from pumplake.plans import gold, silver
 from pumplake.plans.attribution import RunPeriods
 from pumplake.sources.scratch import materialize
 from pumplake.sources.snapshot import Snapshot
+from tests.building import frame, runs_frame
 
 
 @pytest.fixture
@@ -43,3 +45,27 @@ def test_runs_that_are_too_large_to_broadcast_are_joined_by_well_and_day(straine
     plan = plan_of(RunPeriods.of(snapshot.runs).spans(snapshot.readings))
     assert "Broadcast" not in plan and "corriente" not in plan
     assert any("hashpartitioning(pozo" in line and "_day" in line for line in plan.splitlines())
+
+
+def test_the_large_scale_plan_scans_the_sensor_values_once(strained, dirty, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    snapshot = Snapshot(strained, dirty)
+    plans.append(plan_of(silver.interpolated_readings(snapshot.readings, snapshot.runs)))
+    assert "_slice" in plans[-1] and not any("Broadcast" in plan for plan in plans)
+    assert sum("FileScan" in line and "corriente" in line for plan in plans for line in plan.splitlines()) == 1
+
+
+def test_a_gap_of_a_century_is_generated_by_many_tasks(spark):
+    century = 100 * 365 * 24 * 60
+    readings = frame(spark, "pozo string, ts timestamp, a double", [("1", at, at / 10) for at in (0, 10, century)])
+    grid = silver.interpolated_readings(readings, runs_frame(spark, [("1", 1, 0, None)]))
+    _, sizes, sums = zip(*grid.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("a")).collect())
+    points = century // 10 + 1
+    assert (sum(sizes), sum(sums)) == (points, points * (points - 1) / 2)
+    assert max(sizes) <= 3 * points / min(spark.sparkContext.defaultParallelism, 8)
