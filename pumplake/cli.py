@@ -12,7 +12,7 @@ from pumplake.models import search
 from pumplake.plans import bronze, export, gold, lakehouse, refresh, silver
 from pumplake.reports import REPORTS
 from pumplake.schema import FIELD_NAME, FIELD_ZONE
-from pumplake.session import build_session
+from pumplake.session import build_session, small_frame
 from pumplake.sources.database import Database
 from pumplake.sources.deliveries import read_deliveries, stream_deliveries
 from pumplake.sources.lake import Lake
@@ -44,10 +44,10 @@ def _daily(lake: Lake, drop: str, as_of: datetime, zone: str, field: str) -> int
     return _show_tests(report.tests)
 
 
-def _refresh(lake: Lake, drop: str, zone: str, threshold: float, field: str) -> None:
-    """Reload re-delivered files and recompute the silver readings and gold rows of their wells only."""
+def _refresh(lake: Lake, drop: str, as_of: datetime, zone: str, threshold: float, field: str) -> None:
+    """Reload re-delivered files and recompute the silver and gold rows of their wells only."""
     wells = refresh.reload_wells(lake, read_deliveries(lake.spark, drop), field)
-    changes = refresh.merge_documents(lake, wells, refresh.refresh_readings(lake, wells), zone, threshold)
+    changes = refresh.merge_documents(lake, wells, refresh.refresh_silver(lake, wells, as_of), zone, threshold)
     changes.groupBy("action").count().show()
 
 
@@ -73,8 +73,8 @@ def _index(lake: Lake) -> None:
 
 def _ask(lake: Lake, question: str) -> None:
     """List the indexed documents that best answer a question."""
-    hits = search.search(lake, lake.documents().read(), [question])
-    hits.select("rank", "id", "score", "matched").orderBy("rank").show(truncate=False)
+    hits = search.search(lake, small_frame(lake.spark, [(1, question)], "question_id long, question string"))
+    hits.select("status", "rank", "id").orderBy("rank").show(truncate=False)
 
 
 def _report(spark: SparkSession, name: str, snapshot: str, output: str | None) -> None:
@@ -137,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
                 options.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
         if "lake" in _parameters(command):
             options.add_argument("--namespace", default="", help="a prefix for the lake's catalog schemas")
-            options.add_argument("--refreshable", action="store_true", help="keep silver and gold in shards by well")
+            options.add_argument("--refreshable", action="store_true", help="keep silver and gold clustered by well")
     return parser
 
 

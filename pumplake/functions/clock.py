@@ -43,7 +43,7 @@ def elapsed(start: Column | str, end: Column | str) -> Column:
 
 def exact_total(micros: Column) -> Column:
     """Aggregate: the sum of durations, as a decimal because a large fleet's total overflows 64 bits."""
-    return F.sum(micros.cast("decimal(20, 0)"))
+    return F.sum(micros.cast("decimal(38, 0)"))
 
 
 def in_hours(micros: Column) -> Column:

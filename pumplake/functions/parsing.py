@@ -10,8 +10,22 @@ from pyspark.sql import functions as F
 # A plain decimal with optional sign and exponent, or NaN.
 NUMBER = r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)"
 
-# A whole number that is sure to fit 64 bits.
-INTEGER = r"(?:[+-]?0*[0-9]{1,18})"
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to ``limit``: shorter ones, and those that first differ by a lower digit."""
+    digits = str(limit)
+    lower = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(lower)}|{digits})(?![0-9])"
+
+
+# A whole number that fits 64 bits.
+INTEGER = rf"(?:\+?{_digits_up_to(2**63 - 1)}|-{_digits_up_to(2**63)})"
+
+BOOLEAN = "(?i:true|false)"
 
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_WITH_OFFSET = r"[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}(?::?[0-9]{2})?"
@@ -29,3 +43,16 @@ def parse_instant(text: Column, allow_t: bool = False) -> Column:
 def is_number(text: Column) -> Column:
     """Whether the whole text is a ``NUMBER``."""
     return text.rlike(rf"\A{NUMBER}\z")
+
+
+def narrowest_type(text: Column) -> Column:
+    """Aggregate: the first of bigint, double, boolean and string that all the texts fit; null if all are null."""
+    forms = {"bigint": INTEGER, "double": NUMBER, "boolean": BOOLEAN}
+    fitting = [F.when(F.bool_and(text.rlike(rf"\A{form}\z")), kind) for kind, form in forms.items()]
+    return F.coalesce(*fitting, F.when(F.count(text) > 0, "string"))
+
+
+def common_type(*kinds: str | None) -> str:
+    """The type that holds the values of all the given ones. None stands for no values."""
+    present = set(kinds) - {None}
+    return present.pop() if len(present) == 1 else "double" if present == {"bigint", "double"} else "string"

@@ -10,7 +10,7 @@ from pumplake.sources.csv_files import sound_files, typed_records
 from pumplake.sources.deliveries import RUN_FILES
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
-from pumplake.sources.table import Table, by_hash
+from pumplake.sources.table import Table
 
 CURRENT_RUNS = "equipos_actuales"
 UNNUMBERED_RUNS = "equipos_sin_numero"
@@ -22,7 +22,7 @@ _BRONZE_PREFERENCE = [RUN_START, RUN_END, "modelo_bomba", "marca_bomba", "modelo
 
 
 def current_runs(lake: Lake) -> Table:
-    return lake.silver(CURRENT_RUNS, by_hash(WELL))
+    return lake.silver(CURRENT_RUNS, WELL)
 
 
 def initialize(lake: Lake, runs: DataFrame) -> None:
@@ -40,7 +40,7 @@ def apply_deliveries(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME)
     files = sound_files(deliveries, [RUN_FILES], field)
     typed = typed_records(files, RUN_FILES, [WELL, "arrived_at", "delivery_id"]).withColumnRenamed("_record", "record")
     records = materialize(typed.select(*RUN_COLUMNS, *VERSION), "run-records")
-    current_runs(lake).merge(records, lambda rows: _greatest_per_run(rows, list(VERSION)))
+    current_runs(lake).merge(records, RUN_KEY, lambda rows: _greatest_per_run(rows, list(VERSION)))
     lake.silver(UNNUMBERED_RUNS).insert_missing(records.where(F.col(RUN_NUMBER).isNull()), ["delivery_id", "record"])
     current_runs(lake).publish()
 

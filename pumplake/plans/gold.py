@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import local_day, utc_day, wall_clock
-from pumplake.functions.columns import delivered_name, named
+from pumplake.functions.columns import assign_columns, delivered_name, named
 from pumplake.functions.formatting import decimal_text
 from pumplake.operators.joins import lookup_join
 from pumplake.operators.quality import not_null_results, unique_result
@@ -32,6 +32,13 @@ TIME_AS_SENSOR = "timestamp"
 
 TEST_RESULTS = "test_results"
 
+# The columns of each table that a test applies to.
+DATA_TESTS = {
+    SILVER_READINGS: {"not_null": [*RUN_KEY, TIME]},
+    GOLD_COVERAGE: {"not_null": [*RUN_KEY, "sensor"]},
+    GOLD_DOCUMENTS: {"not_null": ["id", *RUN_KEY, "fecha"], "unique": ["id"]},
+}
+
 
 def valid_share(valid: Column, total: Column) -> Column:
     """``valid / total`` rounded half up to three places, in integers so that ties are exact."""
@@ -40,10 +47,12 @@ def valid_share(valid: Column, total: Column) -> Column:
 
 def column_coverage(silver: DataFrame) -> DataFrame:
     """Rows, non-null rows and their ratio, for every run and every column besides the run's key."""
-    columns = [TIME, *sensor_columns(silver)]
-    counts = aggregate_sensors(silver, RUN_KEY, columns, total_registros="count(*)", registros_validos="count({value})")
-    share = valid_share(F.col("registros_validos"), F.col("total_registros"))
-    return counts.replace(TIME, TIME_AS_SENSOR, "sensor").withColumn("porcentaje_valido", share)
+    measures = {"total_registros": "count(*)", "registros_validos": "count({value})"}
+    sensors = sensor_columns(silver)
+    # A sensor may be called like the time column, or like its label in another case.
+    label = assign_columns([TIME_AS_SENSOR], [], reserved=sensors)[TIME_AS_SENSOR]
+    counts = aggregate_sensors(silver.withColumnRenamed(TIME, label), RUN_KEY, [label, *sensors], **measures)
+    return counts.withColumn("porcentaje_valido", valid_share(F.col("registros_validos"), F.col("total_registros")))
 
 
 def sensor_coverage(silver: DataFrame, threshold: float = MIN_VALID_SHARE) -> DataFrame:
@@ -87,14 +96,18 @@ def daily_documents(silver: DataFrame, coverage: DataFrame, zone: str = FIELD_ZO
         .agg(F.sort_array(F.collect_list("row")).alias("rows"))
     )
 
+    def lines(row: Column) -> Column:
+        return F.zip_with("covered", row["values"], lambda sensor, value: reading_line(row["clock"], sensor, value))
+
     def pieces(row: Column, index: Column) -> Column:
         """A row's lines as one sortable piece, or as one each if they interleave with those of a repeated instant."""
-        lines = F.zip_with("covered", row["values"], lambda sensor, value: reading_line(row["clock"], sensor, value))
         is_repeated = row["at"].isin(F.get("rows", index - 1)["at"], F.get("rows", index + 1)["at"])
-        texts = F.when(is_repeated, lines).otherwise(F.array(F.concat_ws("\n", lines)))
+        texts = F.when(is_repeated, lines(row)).otherwise(F.array(F.concat_ws("\n", lines(row))))
         return F.transform(texts, lambda text, place: F.struct(row["at"], place, text.alias("text")))
 
-    content = F.concat_ws("\n", F.sort_array(F.flatten(F.transform("rows", pieces)))["text"])
+    repeats = F.filter("rows", lambda row, index: row["at"] == F.get("rows", index - 1)["at"])
+    in_order = F.when(F.array_size(repeats) == 0, F.flatten(F.transform("rows", lines)))
+    content = F.concat_ws("\n", in_order.otherwise(F.sort_array(F.flatten(F.transform("rows", pieces)))["text"]))
     return _with_covered(days, coverage, sensors).select(
         document_id(F.col("fecha")).alias("id"), content.alias("content"), *RUN_KEY, "fecha"
     )
@@ -102,17 +115,15 @@ def daily_documents(silver: DataFrame, coverage: DataFrame, zone: str = FIELD_ZO
 
 def line_count(content: Column | str) -> Column:
     """The number of lines in a document."""
-    return F.array_size(F.split(content, "\n")).cast("long")
+    return (F.octet_length(content) - F.octet_length(F.replace(content, F.lit("\n"))) + 1).cast("long")
 
 
 def run_tests(silver: DataFrame, coverage: DataFrame, documents: DataFrame) -> DataFrame:
     """The eleven data tests, one row each. A failure is reported and stops nothing."""
-    results = [
-        (SILVER_READINGS, not_null_results(silver, [*RUN_KEY, TIME])),
-        (GOLD_COVERAGE, not_null_results(coverage, [*RUN_KEY, "sensor"])),
-        (GOLD_DOCUMENTS, not_null_results(documents, ["id", *RUN_KEY, "fecha"])),
-        (GOLD_DOCUMENTS, unique_result(documents, "id")),
-    ]
+    results = []
+    for name, rows in {SILVER_READINGS: silver, GOLD_COVERAGE: coverage, GOLD_DOCUMENTS: documents}.items():
+        results.append((name, not_null_results(rows, DATA_TESTS[name]["not_null"])))
+        results += [(name, unique_result(rows, column)) for column in DATA_TESTS[name].get("unique", [])]
     labelled = [result.select(F.lit(name).alias("table_name"), "*") for name, result in results]
     return reduce(DataFrame.unionByName, labelled).withColumn("passed", F.col("failures") == 0)
 

@@ -10,7 +10,6 @@ from pumplake.functions.columns import delivered_name, named
 from pumplake.functions.parsing import is_number, parse_instant
 from pumplake.plans.bronze import extra_columns
 from pumplake.schema import LINEAGE, READINGS, STANDARD_SENSORS, TIME, WELL, sensor_columns
-from pumplake.sources.csv_files import distinct_names
 from pumplake.sources.deliveries import READING_FILES
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
@@ -54,7 +53,7 @@ def from_envelopes(envelopes: DataFrame) -> DataFrame:
     values = F.col("_values")
     is_one_object = (F.array_size(values) == 2) & (F.get(values, 1)["end"] == marker)
     members = F.when(is_one_object, F.get(values, 0))
-    sensors = F.map_filter(members, lambda name, _: name != TIME_MEMBER)
+    sensors = F.transform_values(F.map_filter(members, lambda name, _: name != TIME_MEMBER), _restore_overflow)
     status = (
         F.when(F.col(WELL).isNull(), "no_well")
         .when(members.isNull(), "bad_json")
@@ -107,6 +106,12 @@ def backfill(lake: Lake, envelopes: DataFrame) -> DataFrame:
     return inserted
 
 
+def _restore_overflow(_: Column, value: Column) -> Column:
+    """Spark's parser hands over a JSON number that is too large for a double as the word Infinity in quotes."""
+    is_overflow = value.isin('"Infinity"', '"-Infinity"') & ~F.col("raw_data").contains("Infinity\\")
+    return F.when(is_overflow, F.when(value.contains("-"), "-1e999").otherwise("1e999")).otherwise(value)
+
+
 def _parse_once(envelopes: DataFrame) -> DataFrame:
     """The parsed envelopes in a scratch table, where only the unusable ones keep their raw text."""
     raw_if_refused = F.when(F.col("status") != "ok", F.col("raw_data"))
@@ -115,7 +120,7 @@ def _parse_once(envelopes: DataFrame) -> DataFrame:
 
 def _as_readings(parsed: DataFrame, table: Table) -> DataFrame:
     """Parsed envelopes as wide rows for ``table``, with a column for every sensor that they name."""
-    found = distinct_names(parsed.select(F.explode(F.map_keys("sensors"))))
-    names = [*STANDARD_SENSORS, *[name for (name,) in found]]
+    found = parsed.select(F.explode(F.map_keys("sensors"))).distinct().collect()
+    names = dict.fromkeys([*STANDARD_SENSORS, *[name for (name,) in found]], "double")
     columns = {name: column for name, (column, _) in extra_columns(table, READING_FILES, names).items()}
     return parsed.select(WELL, TIME, *sensor_values(columns), *LINEAGE)

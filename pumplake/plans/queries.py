@@ -4,23 +4,26 @@ Jobs that write do so in a new scratch lake and answer from what they stored. Th
 """
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import SECOND, periods
 from pumplake.functions.columns import finite, named
+from pumplake.operators.joins import lookup_join
 from pumplake.operators.numbering import with_serial
 from pumplake.operators.reshape import to_long
-from pumplake.plans import bronze, current_runs, export, gold, lakehouse, legacy, refresh, silver
+from pumplake.plans import bronze, current_runs, dictionary, export, gold, lakehouse, legacy, refresh, silver
 from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import (
     FIELD_ZONE,
     GOLD_COVERAGE,
+    GOLD_DOCUMENTS,
     LEDGER,
     RUN_COLUMNS,
     RUN_KEY,
+    RUNS,
     SILVER_CATALOG,
     SILVER_READINGS,
     SILVER_RUNS,
@@ -29,6 +32,7 @@ from pumplake.schema import (
     STANDARD_SENSORS,
     STOP_END,
     STOP_START,
+    STOPPAGES,
     TIME,
     WELL,
     sensor_columns,
@@ -76,7 +80,8 @@ def bronze_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staged, rows = _load_family(spark, data_dir, READING_FILES)
     headers = bronze.loaded_files(staged).select(F.col("file_name").alias("source_file"), "header")
-    with_header = rows.join(headers.withColumnRenamed("header", "_header"), "source_file")
+    parted = rows.withColumn("_part", F.pmod(F.hash(TIME), F.lit(spark.sparkContext.defaultParallelism)))
+    with_header = lookup_join(parted, headers.withColumnRenamed("header", "_header"), ["source_file"], "_part")
     values = to_long(with_header, ["source_file", WELL, TIME, "_header"], sensor_columns(rows))
     return values.where("array_contains(_header, sensor)").drop("_header")
 
@@ -95,6 +100,18 @@ def bronze_ingest_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the new runs and stoppages files, keeping undeclared columns in the narrowest type that fits them all.
+
+    One row per file and such column: the type of its own cells, the stored type, and the stored values' count and
+    range.
+    """
+    snapshot, families = Snapshot(spark, data_dir), [RUN_FILES, STOPPAGE_FILES]
+    lake = snapshot.branch([LEDGER])
+    staged = bronze.load(lake, snapshot.deliveries, families=families)
+    return reduce(DataFrame.union, concurrently(spark, partial(bronze.extra_column_report, lake, staged), families))
+
+
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: a load stops before it reaches the ledger, and is run again from the stored lake alone.
 
@@ -353,6 +370,30 @@ def stoppage_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_serial(_stoppages_by_run(Snapshot(spark, data_dir)), export.STOPPAGE_ID)
 
 
+def stoppages_append_serial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the silver stoppages, load the new files, and append what they add under the next serial numbers.
+
+    Every row of the numbered table, with its ``load_number``. Rows of the first load stay even if a file withdrew them.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.branch()
+    export.number_stoppages(lake, _stoppages_by_run(snapshot), load_number=1)
+    bronze.load(lake, snapshot.deliveries, families=[RUN_FILES, STOPPAGE_FILES])
+    reloaded = silver.stoppages_by_run(lake.bronze(STOPPAGES).read(), RunPeriods.of(lake.bronze(RUNS).read()))
+    return export.number_stoppages(lake, reloaded, load_number=2)
+
+
+def lake_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the silver readings and both gold tables, and list their columns as the catalog describes them.
+
+    One row per column, with its type, meaning and data tests, and its table's rows and its own nulls.
+    """
+    lake = Lake.scratch(spark)
+    gold.write_tables(lake, _store_silver_readings(lake, Snapshot(spark, data_dir)))
+    tables = [("silver", SILVER_READINGS), ("gold", GOLD_COVERAGE), ("gold", GOLD_DOCUMENTS)]
+    return dictionary.data_dictionary(lake, tables)
+
+
 def store_documents(lake: Lake, snapshot: Snapshot, zone: str = FIELD_ZONE) -> DataFrame:
     """Write a snapshot's two gold tables into ``lake`` and return the documents."""
     _, documents = gold.write_tables(lake, materialize(_interpolated(snapshot), "silver-readings"), zone)
@@ -376,7 +417,7 @@ def _store_silver_readings(lake: Lake, snapshot: Snapshot) -> DataFrame:
 
 
 def _reload_bronze(lake: Lake, snapshot: Snapshot) -> DataFrame:
-    return refresh.reload_wells(lake, snapshot.deliveries)
+    return refresh.reload_wells(lake, snapshot.deliveries, families=[READING_FILES, RUN_FILES])
 
 
 def _load_family(spark: SparkSession, data_dir: str, family: Family) -> tuple[DataFrame, DataFrame]:

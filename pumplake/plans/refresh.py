@@ -1,15 +1,17 @@
 """Incremental upkeep: after files are reloaded, recompute only the wells that they belong to.
 
-A well's silver readings and gold rows depend on that well's bronze rows alone, so the result equals a full
+A well's silver and gold rows depend on that well's bronze rows alone, so the result equals a full
 rebuild. A refresh keeps the stored table's sensors; new ones appear with the next full build. In a lake that
-is not ``refreshable`` the result is the same, but the tables are rewritten as a whole.
+is not ``refreshable`` the result is the same, but a well's rows lie in many more files to rewrite.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pumplake.functions.columns import named
 from pumplake.plans import bronze, gold, silver
 from pumplake.schema import (
     FIELD_NAME,
@@ -19,11 +21,13 @@ from pumplake.schema import (
     RUN_KEY,
     RUNS,
     SILVER_READINGS,
+    STOPPAGES,
+    TIME,
     WELL,
     sensor_columns,
 )
 from pumplake.session import concurrently
-from pumplake.sources.deliveries import READING_FILES, RUN_FILES
+from pumplake.sources.deliveries import FAMILIES, Family
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table
@@ -31,19 +35,20 @@ from pumplake.sources.table import Table
 DOCUMENT_CHANGES = "document_changes"
 
 
-def reload_wells(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) -> DataFrame:
-    """Reload the delivered readings and runs files into bronze, and return the distinct wells that this touches.
+def reload_wells(
+    lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME, families: Sequence[Family] = FAMILIES
+) -> DataFrame:
+    """Reload the delivered files of ``families`` into bronze, and return the distinct wells that this touches.
 
     ``has_file`` is false for a well that only lost rows which had been stored under another well's file name.
     """
-    families = [READING_FILES, RUN_FILES]
     triaged = bronze.triage(deliveries, bronze.ledger(lake).read(), families=families, reload=True, field=field)
     staged = bronze.stage(triaged)
     files = bronze.loaded_files(staged).withColumnRenamed("file_name", "source_file")
 
     touched = files.select(WELL, F.lit(True).alias("has_file"))
     for table in filter(Table.exists, [lake.bronze(family.table) for family in families]):
-        touched = touched.union(table.read().join(files, "source_file", "left_semi").select(WELL, F.lit(False)))
+        touched = touched.union(table.read_matching(files.select("source_file")).select(WELL, F.lit(False)))
     wells = materialize(touched.groupBy(WELL).agg(F.bool_or("has_file").alias("has_file")), "reloaded-wells")
 
     bronze.write_rows(lake, staged, families)
@@ -67,6 +72,16 @@ def refresh_readings(lake: Lake, wells: DataFrame) -> DataFrame:
     return rows
 
 
+def refresh_silver(lake: Lake, wells: DataFrame, as_of: datetime) -> DataFrame:
+    """Replace the rows of ``wells`` in all five silver tables, and return their new silver readings."""
+    wells, sensors = wells.select(WELL), sensor_columns(lake.silver(SILVER_READINGS).read())
+    readings, runs, stoppages = (lake.bronze(name).read_matching(wells) for name in (READINGS, RUNS, STOPPAGES))
+    rows = silver.tables(readings.select(WELL, TIME, *map(named, sensors)), runs, stoppages, as_of)
+    rows[SILVER_READINGS] = materialize(rows[SILVER_READINGS], "recomputed")
+    concurrently(lake.spark, lambda name: _replace(lake.silver(name), wells, rows[name]), rows)
+    return rows[SILVER_READINGS]
+
+
 def merge_documents(
     lake: Lake, wells: DataFrame, readings: DataFrame, zone: str = FIELD_ZONE, threshold: float = gold.MIN_VALID_SHARE
 ) -> DataFrame:
@@ -80,7 +95,7 @@ def merge_documents(
     found = document_changes(documents.read_matching(wells), gold.daily_documents(readings, coverage, zone))
     changes = lake.documents(DOCUMENT_CHANGES).create_or_replace(found)
     written = changes.where("action != 'delete'").select("id", "content", *RUN_KEY, "fecha")
-    replacements = [(lake.gold(GOLD_COVERAGE), wells, coverage), (documents, changes.select("id"), written)]
+    replacements = [(lake.gold(GOLD_COVERAGE), wells, coverage), (documents, changes.select(WELL, "id"), written)]
     concurrently(lake.spark, lambda replacement: _replace(*replacement), replacements)
     return changes
 
@@ -102,5 +117,5 @@ def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _replace(table: Table, stale: DataFrame, rows: DataFrame) -> None:
-    table.replace(stale, rows, stored=True)
+    table.replace(stale, rows)
     table.publish()

@@ -7,9 +7,6 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.pumplake.sliceRows"
 BROADCAST_BYTES = "spark.pumplake.broadcastBytes"
-SHARDS = "spark.pumplake.shards"
-
-MAX_SHARDS = 1024
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -20,8 +17,3 @@ def slice_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed size of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
-
-
-def shards(spark: SparkSession) -> int:
-    """The number of partitions of a new keyed table: by default one per core, and ``MAX_SHARDS`` at most."""
-    return min(int(spark.conf.get(SHARDS, str(spark.sparkContext.defaultParallelism))), MAX_SHARDS)

@@ -8,7 +8,7 @@ records afterwards. A single file must therefore fit in a task's memory.
 from collections.abc import Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.parsing import INTEGER, NUMBER, parse_instant
@@ -21,9 +21,6 @@ _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 _LINE_END = r"\r?\n"
 
-# More distinct header names than this point to files that are not exports at all.
-MAX_COLUMNS = 2_000
-
 # Records are typed in chunks of this many, which spreads a large file over many tasks.
 CHUNK_RECORDS = 10_000
 
@@ -91,12 +88,16 @@ def typed_records(
     )
 
 
-def distinct_names(names: DataFrame) -> list[Row]:
-    """The distinct rows of a frame of would-be column names; fails if no table could hold that many."""
-    found = names.distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The input brings more than {MAX_COLUMNS} distinct column names.")
-    return found
+def extra_cells(files: DataFrame, family: Family, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns of a family's files with each ``cell`` under a ``column_name`` that it does not declare.
+
+    Every such name also has one null cell, so that files without records show too.
+    """
+    extras = F.array_except("header", F.lit(family.declared))
+    own = files.where((F.col("bronze_table") == family.table) & (F.array_size(extras) > 0))
+    lines = own.select(*keep, "header", F.explode(F.array_append("records", "")).alias("_line"))
+    paired = lines.select(*keep, F.inline(F.arrays_zip("header", cells(F.col("_line")))).alias("column_name", "cell"))
+    return paired.where(~F.col("column_name").isin(family.declared)).withColumn("cell", F.expr("nullif(cell, '')"))
 
 
 def _records(text: Column) -> Column:

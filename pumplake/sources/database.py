@@ -32,14 +32,13 @@ class Database:
     """A PostgreSQL or Derby database. ``connections`` is the most that one write opens at a time.
 
     An executor can be lost after its rows are committed, and its task then writes them again. Writes are therefore
-    ``staged``: they go to a table of their own, from which one statement copies each key once.
+    staged: they go to a table of their own, from which one statement copies each key once.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
-    staged: bool = True
 
     def append(self, table: str, rows: DataFrame, key: Sequence[str], not_null: Sequence[str] = ()) -> None:
         """Append rows with distinct keys, creating the table with its primary key if absent. Errors fail the job."""
@@ -48,8 +47,6 @@ class Database:
         target = sql_name(table)
         if not self._has_table(table):
             self.execute(f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({_listed(key)}))")
-        if not self.staged:
-            return self._write(target, rows, key)
 
         staging = sql_name(f"staging_{uuid.uuid4().hex}")
         self.execute(f'CREATE TABLE {staging} ({columns}, "_copy" VARCHAR(36))')
@@ -64,6 +61,12 @@ class Database:
         """The result of a query that the database computes."""
         return self.spark.read.jdbc(self.url, f"({sql}) AS answer", properties=dict(self.properties))
 
+    def greatest(self, table: str, column: str) -> int:
+        """The greatest value in an integer column; 0 if the table is empty or absent."""
+        if not self._has_table(table):
+            return 0
+        return self.query(f'SELECT MAX({sql_name(column)}) AS "greatest" FROM {sql_name(table)}').first()[0] or 0
+
     def execute(self, sql: str) -> None:
         """Run a statement as a transaction of its own."""
         with _connect(self.spark, self.url, self.properties) as connection:
@@ -125,7 +128,7 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     if not is_local(spark):
         raise ValueError(f"Executors cannot see an embedded database; set {URL_SETTING} to one that they all reach.")
     url = f"jdbc:derby:memory:lake{uuid.uuid4().hex}"
-    embedded = Database(spark, f"{url};create=true", connections=4, staged=False)
+    embedded = Database(spark, f"{url};create=true", connections=4)
     try:
         # A large insert can take the whole table's lock, and the other connections must then wait their turn.
         embedded.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")

@@ -25,7 +25,8 @@ from pumplake.schema import (
     TIME,
     WELL,
 )
-from pumplake.sources.filesystem import qualified
+from pumplake.session import small_frame
+from pumplake.sources.filesystem import empty_files, qualified
 
 DELIVERY_SCHEMA = "delivery_id long, file_name string, arrived_at timestamp_ltz, csv_text string"
 
@@ -36,33 +37,32 @@ class Family:
 
     ``dates`` maps the date headers that every file must have to their columns, the main one first.
     ``attributes`` gives the types of the other expected headers, and ``extra_type`` that of any further ones.
+    Where that is None, their types are inferred from their cells.
     """
 
     table: str
     prefix: str
     dates: Mapping[str, str]
     attributes: Mapping[str, str]
-    extra_type: str
+    extra_type: str | None
     allows_t: bool
 
     @property
     def time_column(self) -> str:
         return next(iter(self.dates.values()))
 
+    @property
+    def declared(self) -> list[str]:
+        return [*self.dates, *self.attributes]
+
 
 READING_FILES = Family(READINGS, "", {"timestamp": TIME}, {}, extra_type="double", allows_t=False)
 RUN_FILES = Family(
     RUNS,
     "BEC_",
     {RUN_START: RUN_START, RUN_END: RUN_END},
-    {
-        RUN_NUMBER: "bigint",
-        "modelo_bomba": "string",
-        "marca_bomba": "string",
-        "modelo_motor": "string",
-        "profundidad_m": "double",
-    },
-    extra_type="string",
+    {RUN_NUMBER: "bigint", "modelo_bomba": "string", "marca_bomba": "string", "modelo_motor": "string"},
+    extra_type=None,
     allows_t=True,
 )
 STOPPAGE_FILES = Family(
@@ -70,7 +70,7 @@ STOPPAGE_FILES = Family(
     "Eventos_",
     {"fecha_paro": STOP_START, "fecha_reinicio": STOP_END},
     {"categoria_principal": "string", "categoria_secundaria": "string", "comentario": "string"},
-    extra_type="string",
+    extra_type=None,
     allows_t=True,
 )
 FAMILIES = (READING_FILES, RUN_FILES, STOPPAGE_FILES)
@@ -115,10 +115,13 @@ def is_table(drop_folder: str) -> bool:
 
 
 def read_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
-    """The deliveries in a folder or a table. In a folder Spark sees neither hidden files nor files of zero bytes."""
+    """The deliveries in a folder or a table. Files whose names begin with a dot or an underscore are unfinished."""
     if is_table(drop_folder):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(drop_folder)
-    return _files_as_deliveries(spark, spark.read, drop_folder)
+    # Spark's readers pass over files of zero bytes, which must be reported as broken.
+    empty = small_frame(spark, empty_files(spark, drop_folder), "path string, millis long")
+    visible = empty.where("path NOT RLIKE '/[._][^/]*$'").selectExpr("path", "timestamp_millis(millis)", "''")
+    return _as_deliveries(_files(spark.read, drop_folder).union(visible), drop_folder)
 
 
 def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
@@ -126,7 +129,7 @@ def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
     if is_table(drop_folder):
         return spark.readStream.schema(DELIVERY_SCHEMA).parquet(drop_folder)
     reader = spark.readStream.schema("path string, modificationTime timestamp_ltz, length long, content binary")
-    return _files_as_deliveries(spark, reader, drop_folder)
+    return _as_deliveries(_files(reader, drop_folder), drop_folder)
 
 
 def opened_only_since(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -140,12 +143,11 @@ def opened_only_since(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
     return deliveries.where(is_recent).unionByName(older, allowMissingColumns=True)
 
 
-def _files_as_deliveries(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    below_folder = len(qualified(spark, folder)) + 2
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("delivery_id"),
-        F.substr("path", F.lit(below_folder)).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    return files.selectExpr("path", "_metadata.file_modification_time AS arrived_at", "string(content) AS csv_text")
+
+
+def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
+    file_name = F.substr("path", F.lit(len(qualified(files.sparkSession, folder)) + 2)).alias("file_name")
+    return files.select(F.xxhash64("path", "arrived_at").alias("delivery_id"), file_name, "arrived_at", "csv_text")

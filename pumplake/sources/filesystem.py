@@ -1,4 +1,7 @@
-"""Questions about paths, answered by whichever Hadoop file system serves them."""
+"""Listing, renaming and small texts, on whichever Hadoop file system serves a path."""
+
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +22,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def entries(spark: SparkSession, path: str) -> list[str]:
-    """The names of a folder's files and subfolders in order, without hidden ones; none if it does not exist."""
+def entries(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder, if it exists, that begin with ``prefix``; without one, all that are not hidden."""
+    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in path)
+    filesystem, pattern = _resolve(spark, f"{literal}/{prefix or '[^_.]'}*")
+    return sorted(entry.getPath().getName() for entry in filesystem.globStatus(pattern) or [])
+
+
+def empty_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and the modification time, in milliseconds, of each file of zero bytes below a folder."""
     filesystem, location = _resolve(spark, path)
-    if not filesystem.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    for entry in filesystem.listStatus(location):
+        if entry.isDirectory():
+            yield from empty_files(spark, entry.getPath().toString())
+        elif not entry.getLen():
+            yield entry.getPath().toString(), entry.getModificationTime()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -38,10 +49,25 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
-def first_entry(spark: SparkSession, path: str) -> str | None:
-    """The name of one file or subfolder in a folder; None if it has none besides the hidden remains of a write."""
+def move_remaining(spark: SparkSession, names: Iterable[str], folder: str, new_folder: str) -> None:
+    """Move those of the named entries that are still in ``folder`` into ``new_folder``."""
+    filesystem, target = _resolve(spark, new_folder)
+    _, source = _resolve(spark, folder)
+    filesystem.mkdirs(target)
+    for name in names:
+        entry = source.suffix(f"/{name}")
+        if filesystem.exists(entry) and not filesystem.rename(entry, target.suffix(f"/{name}")):
+            raise OSError(f"Could not move {name} from {folder} to {new_folder}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _resolve(spark, path)
-    if not filesystem.exists(location):
-        return None
-    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
-    return next((name for name in names if not name.startswith(("_", "."))), None)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -6,14 +6,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from pumplake.schema import GOLD_COVERAGE, GOLD_DOCUMENTS, READINGS, RUNS, SILVER_READINGS, STOPPAGES, WELL
+from pumplake.schema import GOLD_COVERAGE, GOLD_DOCUMENTS, SILVER_READINGS, WELL
 from pumplake.sources.filesystem import qualified
 from pumplake.sources.scratch import scratch_folder
-from pumplake.sources.table import Table, by_hash
+from pumplake.sources.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
-_REPLACED_BY_FILE = (READINGS, RUNS, STOPPAGES)
 _REFRESHED_BY_WELL = (SILVER_READINGS, GOLD_COVERAGE, GOLD_DOCUMENTS)
 
 # Spark reads up to 4096 rows of a row group at once, and a document is tens of kilobytes of unique text.
@@ -24,8 +23,8 @@ class Lake:
     """The lake at ``root``. Folders and catalog schemas are created when first needed.
 
     ``namespace`` is put before the schema names, so that several lakes can share a catalog. A ``refreshable``
-    lake keeps its silver readings and gold tables in shards by well: full builds pay one more shuffle, and
-    single wells can be replaced between them. ``origins`` maps bronze tables to the Parquet paths that they
+    lake keeps its silver readings and gold tables clustered by well: full builds pay one more shuffle, and
+    replacing a well rewrites only a file or two. ``origins`` maps bronze tables to the Parquet paths that they
     start from.
     """
 
@@ -42,9 +41,7 @@ class Lake:
         self.root = qualified(spark, str(root))
         self.namespace = namespace
         self._origins = {name: qualified(spark, path) for name, path in (origins or {}).items()}
-        self._shard_by = dict.fromkeys(_REPLACED_BY_FILE, by_hash("source_file"))
-        if refreshable:
-            self._shard_by.update(dict.fromkeys(_REFRESHED_BY_WELL, by_hash(WELL)))
+        self._cluster_by = dict.fromkeys(_REFRESHED_BY_WELL, WELL) if refreshable else {}
         self._tables: dict[str, dict[str, Table]] = {}
 
     @classmethod
@@ -60,14 +57,14 @@ class Lake:
         for layer in LAYERS:
             self._open_layer(layer)
 
-    def bronze(self, name: str, shard_by: str | None = None) -> Table:
-        return self._table("bronze", name, shard_by)
+    def bronze(self, name: str, cluster_by: str | None = None) -> Table:
+        return self._table("bronze", name, cluster_by)
 
-    def silver(self, name: str, shard_by: str | None = None) -> Table:
-        return self._table("silver", name, shard_by)
+    def silver(self, name: str, cluster_by: str | None = None) -> Table:
+        return self._table("silver", name, cluster_by)
 
-    def gold(self, name: str, shard_by: str | None = None) -> Table:
-        return self._table("gold", name, shard_by)
+    def gold(self, name: str, cluster_by: str | None = None) -> Table:
+        return self._table("gold", name, cluster_by)
 
     def documents(self, name: str = GOLD_DOCUMENTS) -> Table:
         """A gold table with long texts in its ``content``."""
@@ -81,12 +78,12 @@ class Lake:
         """Where a fitted model is stored."""
         return f"{self.root}/models/{name}"
 
-    def _table(self, layer: str, name: str, shard_by: str | None, options: Mapping[str, str] | None = None) -> Table:
+    def _table(self, layer: str, name: str, cluster_by: str | None, options: Mapping | None = None) -> Table:
         table = Table(
             self.spark,
             name=f"{self.namespace}{layer}.{name}",
             path=f"{self.root}/{layer}/{name}",
-            shard_by=shard_by or self._shard_by.get(name),
+            cluster_by=cluster_by or self._cluster_by.get(name),
             origin=self._origins.get(name),
             options=options or {},
         )

@@ -13,7 +13,7 @@ from pumplake.schema import LEDGER, READINGS, RUNS, STOPPAGES
 from pumplake.sources.deliveries import read_deliveries
 from pumplake.sources.filesystem import exists
 from pumplake.sources.lake import Lake
-from pumplake.sources.table import SHARD
+from pumplake.sources.table import Table
 
 # The instant as of which reports on a snapshot are made, unless the caller names another.
 SNAPSHOT_AS_OF = datetime(2023, 9, 1, tzinfo=timezone.utc)
@@ -35,7 +35,7 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         path = self.path(table)
-        return self.spark.read.parquet(path, mergeSchema=not path.endswith(".parquet")).drop(SHARD)
+        return self.spark.read.parquet(path) if path.endswith(".parquet") else Table(self.spark, table, path).read()
 
     def branch(self, tables: Sequence[str] = (READINGS, RUNS, STOPPAGES, LEDGER), refreshable: bool = False) -> Lake:
         """A scratch lake whose bronze layer starts as the given tables. Each is copied only when it changes."""

@@ -1,37 +1,34 @@
-"""A lake table: a folder of zstd Parquet with a name in the catalog.
+"""A lake table: a folder of zstd Parquet files with a name in the catalog.
 
-A table that changes by key is partitioned into *shards* and changed with Spark's dynamic partition overwrite, so
-only the shards concerned are rewritten. Every keyed write can be repeated safely, which is how jobs recover from a
-failure. A table takes one writer at a time.
+A change writes its new files beside the table, and only then records a *switch*: the files that come in and those
+that go out. A job that stops before the record leaves the table as it was. After it, whoever uses the table next
+finishes the switch. A keyed change rewrites only the files that hold its keys.
+
+Files that go out are kept below ``_changes`` for a retention policy to clear. A table takes one writer at a time.
 """
 
-import re
+import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from pumplake import settings
+from pumplake.descriptions import describe_column, describe_table
 from pumplake.functions.clock import DAY
+from pumplake.functions.columns import named
 from pumplake.operators.joins import join_on
-from pumplake.sources.filesystem import first_entry
-from pumplake.sources.scratch import materialize
-
-# The partition column. Its values look like '3of8', so a stored table tells how many shards it was made with.
-SHARD = "shard"
-
-_WRITERS_PER_SHARD = 8
-
+from pumplake.operators.pruning import among
+from pumplake.sources import filesystem
 
-def by_hash(column: str) -> str:
-    """Shards for a table that changes by the given column."""
-    return f"xxhash64({column})"
+_SWITCH = "_switch.json"
+_SCHEMA_FILES = "_schema-"
 
 
 def by_day(instant: str) -> str:
-    """Shards for a table that changes mostly at its recent end: neighbouring days share a shard."""
+    """The clustering of a table that changes mostly at its recent end."""
     return f"unix_micros({instant}) div {DAY}"
 
 
@@ -39,53 +36,52 @@ def by_day(instant: str) -> str:
 class Table:
     """The table called ``name`` in the folder ``path``.
 
-    ``shard_by`` comes from ``by_hash`` or ``by_day``. ``origin`` is a Parquet path that stands in for the table
-    until its first change, and is never written to. ``options`` go to the Parquet writer.
+    New rows with the same value of the SQL expression ``cluster_by`` are brought into as few files as their size
+    allows. ``origin`` is a Parquet path that stands in for the table until its first change, and is never written to.
+    ``options`` go to the Parquet writer.
     """
 
     spark: SparkSession
     name: str
     path: str
-    shard_by: str | None = None
+    cluster_by: str | None = None
     origin: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
-    _schema: StructType | None = field(default=None, init=False, repr=False)
+    _known: tuple[str | None, StructType] | None = field(default=None, init=False, repr=False)
     _registered: tuple | None = field(default=None, init=False, repr=False)
 
     def exists(self) -> bool:
-        return self.origin is not None or self._is_written()
+        return bool(self._schema_file() or self.origin or filesystem.entries(self.spark, self.path))
 
     @property
     def schema(self) -> StructType:
-        """The columns of all the files, united by name. Their footers are read at most once."""
-        if self._schema is None:
-            self._schema = self.spark.read.option("mergeSchema", "true").parquet(self._location()).drop(SHARD).schema
-        return self._schema
+        """The columns of all the files, united by name. Footers are read only if something else wrote the files."""
+        file = self._schema_file()
+        if self._known is None or self._known[0] != file:
+            if file:
+                schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, f"{self.path}/{file}")))
+            else:
+                schema = self.spark.read.parquet(self._location(), mergeSchema=True, recursiveFileLookup=True).schema
+            self._known = file, schema
+        return self._known[1]
 
     def read(self) -> DataFrame:
-        return self._stored().drop(SHARD)
+        return self.spark.read.schema(self.schema).parquet(self._location(), recursiveFileLookup=True)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all its columns. Other shards' values are not read."""
-        stored = self._in_shards(list(self._holders(keys))) if self._stored_shards() else self.read()
-        return join_on(stored, keys, keys.columns, "left_semi")
-
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the shards that ``rows`` would go into."""
-        return self._in_shards(self._shards_of(rows)) if self._stored_shards() else self.read()
+        """The rows that agree with a row of ``keys`` in all its columns. The first column narrows the scan."""
+        return join_on(self.read().where(among(keys)), keys, keys.columns, "left_semi")
 
     def create(self, schema: str) -> "Table":
         """Write the table without rows unless it exists."""
         if not self.exists():
-            self.overwrite(self._no_rows(StructType.fromDDL(schema)))
+            nothing = F.lit(None).cast(StructType.fromDDL(schema))
+            self.overwrite(self.spark.range(0).select(nothing.alias("row")).select("row.*"))
         return self
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return what was stored. Without rows, it keeps its columns and types."""
-        self._writer(self._with_shard(rows)).option("partitionOverwriteMode", "static").save(mode="overwrite")
-        self._schema = rows.schema.toNullable()
-        if self.shard_by and not self._is_written():
-            self._write_schema(f"0of{self._shard_count()}", "append")
+        self._change(self._clustered(rows))
         return self.read()
 
     def create_or_replace(self, rows: DataFrame) -> DataFrame:
@@ -96,147 +92,117 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. They may lack some of the table's columns and bring new ones."""
-        if not self._is_laid_out():
-            return self._rewrite(lambda old: _unite(old, rows), rows)
-        self._widen(rows)
-        self._writer(self._with_shard(rows)).save(mode="append")
+        self._rewrite(None, rows, lambda old: _unite(old, self._clustered(rows)))
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not in the table yet."""
         self.append(join_on(rows, self.read().select(*key), key, "left_anti") if self.exists() else rows)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: each shard that ``rows`` go into becomes ``combine`` of its stored rows together with them.
+    def merge(self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert: the stored rows with a ``key`` of ``rows`` become ``combine`` of them together with ``rows``.
 
-        ``combine`` must leave one row for each key. ``rows`` is read twice.
+        ``rows`` is read several times. The merged rows get files of their own, apart from those that did not change.
         """
-        if not (self.shard_by and self._is_laid_out()):
-            return self._rewrite(lambda old: combine(_unite(old, rows)), combine(rows))
-        self._overwrite_shards(combine(_unite(self.read_beside(rows), rows)))
+        keys = rows.select(*key)
 
-    def replace(self, stale: DataFrame, rows: DataFrame, stored: bool = False) -> None:
-        """Drop the stored rows that agree with a row of ``stale`` in all its columns, and add ``rows``.
+        def change(old: DataFrame) -> DataFrame:
+            merged = combine(_unite(join_on(old, keys, key, "left_semi"), rows))
+            return _unite(join_on(old, keys, key, "left_anti"), self._clustered(merged))
 
-        A shard with stale rows is rewritten together with its new rows. The others are only appended to.
-        Doing both takes several reads of ``rows``, so they go to scratch first unless they are already ``stored``.
-        """
+        self._rewrite(keys, rows, change)
+
+    def replace(self, stale: DataFrame, rows: DataFrame) -> None:
+        """Drop the stored rows that agree with a row of ``stale`` in all its columns, and add ``rows``."""
 
-        def without_stale(old: DataFrame) -> DataFrame:
-            return join_on(old, stale, stale.columns, "left_anti")
-
-        if not (self.shard_by and self._is_laid_out()):
-            return self._rewrite(lambda old: _unite(without_stale(old), rows), rows)
-        holders = self._holders(stale)
-        if not holders:
-            return self.append(rows)
-        self._widen(rows)
-        if len(holders) == self._shard_count() and all(holders.values()):
-            return self._overwrite_shards(_unite(without_stale(self.read()), rows))
-
-        rows = rows if stored else materialize(rows, "replacement")
-        receivers, is_rewritten = set(self._shards_of(rows)), F.expr(self._shard()).isin(list(holders))
-        self._overwrite_shards(_unite(without_stale(self._in_shards(list(holders))), rows.where(is_rewritten)))
-        if receivers.difference(holders):
-            self.append(rows.where(~is_rewritten))
-        for shard, has_other_rows in holders.items():
-            if not has_other_rows and shard not in receivers:
-                self._write_schema(shard, "overwrite")
+        def change(old: DataFrame) -> DataFrame:
+            return _unite(join_on(old, stale, stale.columns, "left_anti"), self._clustered(rows))
+
+        self._rewrite(stale, rows, change)
 
     def publish(self) -> None:
-        """Register the folder in the catalog with its current columns. No data is copied."""
-        catalog, location = self.spark.catalog, self._location()
+        """Register the folder in the catalog with its current columns and their descriptions. No data is copied."""
+        catalog, location, short_name = self.spark.catalog, self._location(), self.name.rpartition(".")[2]
         if catalog.tableExists(self.name):
             if self._registered == (location, self.schema):
                 return catalog.refreshTable(self.name)
             if catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} is not an external table; dropping it could delete its data.")
             self.spark.sql(f"DROP TABLE {self.name}")
-        catalog.createTable(self.name, location, "parquet", self.schema, recursiveFileLookup="true")
+        described = StructType([_with_comment(column, describe_column(short_name, column)) for column in self.schema])
+        about = describe_table(short_name)
+        catalog.createTable(self.name, location, "parquet", described, about, recursiveFileLookup="true")
         self._registered = (location, self.schema)
 
     def published(self) -> DataFrame:
-        """The table read by its catalog name, which is registered first if this catalog has not seen it."""
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self.publish()
+        """The table read by its catalog name, which is first brought up to date."""
+        self.publish()
         return self.spark.table(self.name)
 
-    def _is_written(self) -> bool:
-        return first_entry(self.spark, self.path) is not None
-
-    def _is_laid_out(self) -> bool:
-        """Whether the table's own folder exists and is partitioned as wanted, so that parts of it can change."""
-        return self._is_written() and bool(self._stored_shards()) == bool(self.shard_by)
+    def _schema_file(self) -> str | None:
+        """The name of the file with the table's columns; None until the first change. Every use starts here."""
+        self._finish_switch()
+        return next(iter(filesystem.entries(self.spark, self.path, _SCHEMA_FILES)), None)
 
     def _location(self) -> str:
-        return self.path if self.origin is None or self._is_written() else self.origin
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._location())
-
-    def _stored_shards(self) -> int | None:
-        found = re.fullmatch(rf"{SHARD}=\d+of(\d+)", first_entry(self.spark, self.path) or "")
-        return int(found[1]) if found else None
-
-    def _shard_count(self) -> int:
-        return self._stored_shards() or settings.shards(self.spark)
-
-    def _shard(self) -> str:
-        """SQL for a row's shard: ``shard_by`` picks a slot on a ring, and each shard is one arc of it."""
-        count, slots = self._shard_count(), settings.MAX_SHARDS
-        return f"concat(string(pmod({self.shard_by}, {slots}) * {count} div {slots}), 'of{count}')"
+        return self.path if self._schema_file() or self.origin is None else self.origin
 
-    def _with_shard(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SHARD, F.expr(self._shard())) if self.shard_by else rows
+    def _rewrite(self, keys: DataFrame | None, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the files that hold ``keys`` in their place.
 
-    def _shards_of(self, rows: DataFrame) -> list[str]:
-        return [shard for (shard,) in rows.selectExpr(self._shard()).distinct().collect()]
-
-    def _in_shards(self, shards: list[str]) -> DataFrame:
-        return self._stored().where(F.col(SHARD).isin(shards)).drop(SHARD)
-
-    def _holders(self, keys: DataFrame) -> dict[str, bool]:
-        """The shards that hold any of ``keys``, each with whether it holds other rows too."""
-        present = self._stored().select(SHARD, *keys.columns).distinct()
-        marked = join_on(present, keys.withColumn("_matches", F.lit(True)), keys.columns, "left")
-        shards = marked.groupBy(SHARD).agg(F.expr("count(_matches) AS matches"), F.expr("count(*) AS total"))
-        return dict(shards.where("matches > 0").selectExpr(SHARD, "matches < total").collect())
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = _gather_shards(rows).write.partitionBy(SHARD) if SHARD in rows.columns else rows.write
-        return writer.format("parquet").options(compression="zstd", path=self.path, **self.options)
-
-    def _overwrite_shards(self, rows: DataFrame) -> None:
-        self._writer(self._with_shard(rows)).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
-
-    def _rewrite(self, change: Callable[[DataFrame], DataFrame], if_absent: DataFrame) -> None:
-        """Write the whole table as ``change`` of its rows, by way of scratch if they lie in its own folder."""
-        changed = change(self.read()) if self.exists() else if_absent
-        self.overwrite(materialize(changed, "rewritten") if self._is_written() else changed)
-
-    def _widen(self, rows: DataFrame) -> None:
-        added = [column for column in rows.schema.toNullable() if column.name not in self.schema.names]
-        if added:
-            self._schema = StructType([*self.schema, *added])
-            if self.shard_by:
-                self._write_schema(f"0of{self._shard_count()}", "append")
-
-    def _write_schema(self, shard: str, mode: str) -> None:
-        """Put a file without rows into a shard. A partitioned write of no rows would leave no trace."""
-        self._writer(self._no_rows(self.schema)).option("path", f"{self.path}/{SHARD}={shard}").save(mode=mode)
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-
-
-def _gather_shards(rows: DataFrame) -> DataFrame:
-    """Bring each shard's rows into a few tasks, so that it gets few files and a dominant key is still spread.
-
-    Rebalancing then merges small tasks and splits large ones. Salting by input partition keeps the rows' order.
-    """
-    salted = rows.selectExpr("*", f"spark_partition_id() % {_WRITERS_PER_SHARD} AS _salt")
-    return salted.hint("rebalance", SHARD, "_salt").drop("_salt")
+        All files are rewritten if something else wrote them, or if ``rows`` give a column another type.
+        """
+        if not self.exists():
+            return self._change(change(rows.limit(0)))
+        stored = self.read()
+        kinds = dict(stored.dtypes)
+        retyped = {name: kind for name, kind in rows.dtypes if kinds.get(name, kind) != kind}
+        if retyped or not self._schema_file():
+            return self._change(change(stored.withColumns({name: named(name).cast(retyped[name]) for name in retyped})))
+        holders = [] if keys is None else self._holders(stored, keys)
+        paths = [f"{self.path}/{name}" for name in holders]
+        self._change(change(self.spark.read.schema(self.schema).parquet(*paths) if paths else stored.limit(0)), holders)
+
+    def _holders(self, stored: DataFrame, keys: DataFrame) -> list[str]:
+        present = stored.where(among(keys)).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        holding = join_on(present.distinct(), keys, keys.columns, "left_semi")
+        return [name for (name,) in holding.select("_file").distinct().collect()]
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small clusters into one task and splits a dominant one over many."""
+        if self.cluster_by is None:
+            return rows
+        keyed = rows.withColumn("_cluster", F.expr(self.cluster_by))
+        return keyed.hint("rebalance", "_cluster").sortWithinPartitions("_cluster").drop("_cluster")
+
+    def _change(self, rows: DataFrame, outgoing: Sequence[str] | None = None) -> None:
+        """Store ``rows``, which have all the table's columns, in place of the ``outgoing`` files, by default all."""
+        spark, change, schema_file = self.spark, uuid.uuid4().hex, self._schema_file()
+        folder = f"{self.path}/_changes/{change}"
+        rows.write.options(compression="zstd", **self.options).parquet(f"{folder}/in")
+        filesystem.write_text(spark, f"{folder}/in/{_SCHEMA_FILES}{change}", rows.schema.toNullable().json())
+        outgoing = filesystem.entries(spark, self.path) if outgoing is None else outgoing
+        switch = {
+            "change": change,
+            "in": [*filesystem.entries(spark, f"{folder}/in"), f"{_SCHEMA_FILES}{change}"],
+            "out": [*outgoing, schema_file] if schema_file else outgoing,
+        }
+        filesystem.write_text(spark, f"{folder}/{_SWITCH}", json.dumps(switch))
+        filesystem.rename(spark, f"{folder}/{_SWITCH}", f"{self.path}/{_SWITCH}")
+        self._finish_switch()
+
+    def _finish_switch(self) -> None:
+        """Carry out what is left of a recorded switch. No name is ever used twice, so repeating this is harmless."""
+        record = f"{self.path}/{_SWITCH}"
+        if filesystem.exists(self.spark, record):
+            switch = json.loads(filesystem.read_text(self.spark, record))
+            folder = f"{self.path}/_changes/{switch['change']}"
+            filesystem.move_remaining(self.spark, switch["out"], self.path, f"{folder}/out")
+            filesystem.move_remaining(self.spark, switch["in"], f"{folder}/in", self.path)
+            filesystem.rename(self.spark, record, f"{folder}/{_SWITCH}")
+
+
+def _with_comment(column: StructField, comment: str | None) -> StructField:
+    return StructField(column.name, column.dataType, metadata={"comment": comment} if comment else {})
 
 
 def _unite(first: DataFrame, second: DataFrame) -> DataFrame:

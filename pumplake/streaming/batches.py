@@ -43,10 +43,12 @@ def accumulate(
     """Add a batch's ``sums`` to the stored totals of their key.
 
     Each total remembers the last batch in it, and stays as it is if that is this batch. ``extremes`` are further
-    aggregates that repeats cannot disturb, and ``derived`` columns are computed from the new totals.
+    aggregates that repeats cannot disturb, and ``derived`` columns are computed from the new totals. The first
+    column of ``key`` should be the one that the table is clustered by.
     """
     totals = [F.expr(f"coalesce(max(if({BATCH} = {number}, {name}, null)), sum({name})) AS {name}") for name in sums]
     stamp = F.expr(f"max(coalesce({BATCH}, {number})) AS {BATCH}")
     unstamped = materialize(increments, "increments", table.spark).selectExpr("*", f"bigint(null) AS {BATCH}")
-    table.merge(unstamped, lambda rows: rows.groupBy(*key).agg(*totals, *extremes, stamp).withColumns(derived or {}))
+    groups, figures = [name for name in increments.columns if name in key], [*totals, *extremes, stamp]
+    table.merge(unstamped, key, lambda rows: rows.groupBy(*groups).agg(*figures).withColumns(derived or {}))
     table.publish()

@@ -1,19 +1,36 @@
 """Bronze and silver kept current between the daily jobs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pumplake.functions.columns import named
+from pumplake.operators.grid import GRID_STEP, Grid, series_spans
+from pumplake.operators.joins import join_on
+from pumplake.operators.pruning import among, during, stretches
 from pumplake.plans import bronze
 from pumplake.plans.attribution import RunPeriods
-from pumplake.plans.silver import RunSeries
+from pumplake.plans.silver import MIN_SERIES_ROWS, RunSeries
 from pumplake.schema import FIELD_NAME, RUN_KEY, SILVER_READINGS, TIME, WELL, sensor_columns
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table, by_day
 from pumplake.streaming.batches import BATCH, for_each_batch, remember
 
+# How far each run has come: its readings, the last one's instant, and when each sensor last had a value on the
+# grid. One more entry of ``last_known`` says when a grid point last had several rows.
+_PROGRESS = f"pozo string, numero_equipo long, n_pairs long, last_at long, last_known array<long>, {BATCH} long"
+
+# A run's *tail* starts at its last grid point, or at the last known value of a sensor that now reports again.
+_TAIL_START = f"""
+    least(last_at - {GRID_STEP} + 1, array_min(zip_with(last_known, new_known, (old, new) -> nvl2(new, old, null))))"""
+
+# Filled values no longer tell the order of one instant's rows, so a tail with such rows cannot be extended.
+_CAN_EXTEND = f"""n_pairs >= {MIN_SERIES_ROWS} AND new_first > last_at
+    AND coalesce(element_at(last_known, -1) < {_TAIL_START}, true)"""
+
 
 def ingest_files(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) -> DataStreamWriter:
     """Load each new file name's first sound delivery into bronze. The load log tells what became of each."""
@@ -34,17 +51,14 @@ def deduplicate(lake: Lake, readings: DataFrame) -> DataStreamWriter:
     """Store each distinct reading once, however late its copy comes. Undated rows go to the stream's quarantine.
 
     A state store would have to hold every reading ever seen. The table already does, so a batch is checked
-    against it, reading only the shards of the days that the batch mentions.
+    against it, reading only the hours that the batch mentions.
     """
     table, identity = distinct_readings(lake), [named(name) for name in [WELL, TIME, *sensor_columns(readings)]]
 
     def apply(batch: DataFrame, number: int) -> None:
         remember(lake, "deduplicate", "quarantine", batch.where(F.col(TIME).isNull()), number)
-        seen = batch.where(F.col(TIME).isNotNull()).select(*identity, F.lit(False).alias("_stored"))
-        if table.exists():
-            seen = table.read_beside(seen).select(*identity, F.lit(True).alias("_stored")).union(seen)
-        readings_seen = seen.groupBy(*identity).agg(F.bool_or("_stored").alias("_stored"))
-        table.append(readings_seen.where("NOT _stored").drop("_stored"))
+        new = materialize(batch.where(F.col(TIME).isNotNull()).select(*identity).distinct(), "readings", lake.spark)
+        table.append(new.subtract(table.read_matching(new.select(TIME, WELL))) if table.exists() else new)
         table.publish()
 
     return for_each_batch(lake, "deduplicate", readings, apply)
@@ -53,18 +67,70 @@ def deduplicate(lake: Lake, readings: DataFrame) -> DataStreamWriter:
 def refresh_silver(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStreamWriter:
     """Keep the silver readings of a refreshable lake equal to a full build from all the readings so far.
 
-    A late reading can shift its run's whole grid, so every run that a batch touches is rebuilt from the readings
-    received, and the other runs are left alone.
+    Readings that follow all of their run's earlier ones only extend it, from the last known values on. A late one
+    can shift the whole grid, so its run is rebuilt from the readings received. Other runs are left alone.
     """
-    table, periods = lake.silver(SILVER_READINGS), RunPeriods.of(runs)
+    table, periods, sensors = lake.silver(SILVER_READINGS), RunPeriods.of(runs), sensor_columns(readings)
+    progress = lake.silver("run_progress", WELL).create(_PROGRESS)
 
     def apply(batch: DataFrame, number: int) -> None:
-        received = remember(lake, "silver-refresh", "received", batch, number)
-        touched = periods.pair(received.where(F.col(BATCH) == number)).select(*RUN_KEY).distinct()
-        touched = materialize(touched, "touched-runs")
-        rebuilt = RunSeries(received.drop(BATCH), periods.only(touched)).grid().interpolated()
-        table.replace(touched, rebuilt)
+        received = remember(lake, "silver-refresh", "received", batch.sortWithinPartitions(WELL), number)
+        pairs = periods.pair(received.where(F.col(BATCH) == number)).select(*RUN_KEY, TIME, *map(named, sensors))
+        news = materialize(pairs.groupBy(*RUN_KEY).agg(*_summary(sensors)), "touched-runs")
+        touched = join_on(news, progress.read_matching(news.select(*RUN_KEY)), RUN_KEY, "left")
+        # Progress is stored last, so a run that already has this batch's number is done.
+        touched = materialize(touched.where(~F.col(BATCH).eqNullSafe(number)), "touched-runs")
+        follows = F.expr(_CAN_EXTEND).eqNullSafe(True)
+        extended, rebuilt = touched.where(follows), touched.where(~follows).select(*RUN_KEY)
+
+        written = pairs.limit(0)
+        if not (table.exists() and rebuilt.isEmpty()):
+            series = RunSeries(received.where(among(rebuilt)).drop(BATCH), periods.only(rebuilt))
+            written = materialize(series.grid().interpolated(), "rebuilt")
+            table.replace(rebuilt, written)
+        if not extended.isEmpty():
+            tails = materialize(_extended_tails(table, extended, pairs, sensors), "tails")
+            table.replace(tails.select(TIME, *RUN_KEY), tails)
+            written = written.union(tails)
         table.publish()
 
+        filled = [F.max(named(sensor)).alias(sensor) for sensor in sensors]
+        points = written.groupBy(*RUN_KEY, TIME).agg(*filled, F.expr("nullif(count(*), 1) AS _repeated"))
+        known = points.groupBy(*RUN_KEY).agg(_last_known([*sensors, "_repeated"]).alias("now_known"))
+        advanced = join_on(touched, known, RUN_KEY, "left").select(
+            *RUN_KEY,
+            F.expr("coalesce(n_pairs, 0) + new_pairs AS n_pairs"),
+            F.expr("greatest(last_at, new_last) AS last_at"),
+            F.when(follows, F.expr("zip_with(last_known, now_known, (one, other) -> greatest(one, other))"))
+            .otherwise(F.col("now_known"))
+            .alias("last_known"),
+            F.lit(number).cast("long").alias(BATCH),
+        )
+        progress.replace(touched.select(*RUN_KEY), advanced)
+
     values = readings.select(WELL, TIME, *map(named, sensor_columns(readings)))
     return for_each_batch(lake, "silver-refresh", values, apply)
+
+
+def _last_known(sensors: Sequence[str]) -> Column:
+    """Aggregate: for each sensor, the last instant in microseconds at which it has a value."""
+    instants = [F.max(F.when(named(sensor).isNotNull(), F.unix_micros(TIME))) for sensor in sensors]
+    return F.array(*instants).cast("array<long>")
+
+
+def _summary(sensors: Sequence[str]) -> list[Column]:
+    bounds = [F.min(F.unix_micros(TIME)).alias("new_first"), F.max(F.unix_micros(TIME)).alias("new_last")]
+    return [*bounds, F.count("*").alias("new_pairs"), _last_known(sensors).alias("new_known")]
+
+
+def _extended_tails(table: Table, runs: DataFrame, pairs: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The stored tails of ``runs``, continued with their new ``pairs``."""
+    ends = runs.selectExpr(*RUN_KEY, f"{_TAIL_START} AS _start", "last_at AS _end", "last_known AS _known")
+    at, start, end = F.unix_micros(TIME), F.col("_start"), F.col("_end")
+    stored = join_on(table.read().where(during(F.col(TIME), stretches(ends, start, end))), ends, RUN_KEY)
+    # A first attempt at this batch may have filled in the trailing nulls.
+    as_before = [F.when(at <= F.col("_known")[index], named(name)).alias(name) for index, name in enumerate(sensors)]
+    rows = stored.where(at.between(start, end)).select(*RUN_KEY, TIME, *as_before)
+    rows = materialize(rows.union(join_on(pairs, ends, RUN_KEY, "left_semi")), "tail-rows")
+    spans = materialize(series_spans(rows, RUN_KEY, TIME), "spans")
+    return Grid(join_on(rows, spans, RUN_KEY), spans, RUN_KEY, TIME, sensors).interpolated()

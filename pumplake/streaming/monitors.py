@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pumplake.functions.clock import DAY, HOUR, MINUTE, epoch_micros, truncate
 from pumplake.functions.columns import finite, is_finite
 from pumplake.operators.intervals import counts_within
+from pumplake.operators.pruning import stretches, touches
 from pumplake.operators.reshape import aggregate_sensors
 from pumplake.operators.series import sessions
 from pumplake.plans.attribution import RunPeriods
 from pumplake.schema import IDLE_CURRENT, RUN_KEY, STOP_END, STOP_START, TIME, WELL, sensor_columns
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
-from pumplake.sources.table import Table, by_day, by_hash
+from pumplake.sources.table import Table, by_day
 from pumplake.streaming.batches import BATCH, accumulate, for_each_batch, remember
 
 
@@ -24,15 +25,15 @@ def hourly_stats(lake: Lake) -> Table:
 
 
 def latest_values(lake: Lake) -> Table:
-    return lake.gold("latest_sensor_values", by_hash(WELL))
+    return lake.gold("latest_sensor_values", WELL)
 
 
 def run_coverage(lake: Lake) -> Table:
-    return lake.gold("live_run_coverage", by_hash(WELL))
+    return lake.gold("live_run_coverage", WELL)
 
 
 def overheat_alerts(lake: Lake) -> Table:
-    return lake.gold("overheat_alerts", by_hash(WELL))
+    return lake.gold("overheat_alerts", WELL)
 
 
 def stoppage_evidence(lake: Lake) -> Table:
@@ -59,7 +60,7 @@ def track_hourly_stats(lake: Lake, readings: DataFrame) -> DataStreamWriter:
             hourly_stats(lake),
             increments.where("value_count > 0"),
             number,
-            key=[WELL, "hour_start", "sensor"],
+            key=["hour_start", WELL, "sensor"],
             sums=["value_count", "value_sum"],
             extremes=[F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")],
             derived={"mean_value": F.expr("value_sum / value_count")},
@@ -82,7 +83,7 @@ def track_latest_values(lake: Lake, readings: DataFrame) -> DataStreamWriter:
         return winners.select(WELL, "sensor", "last.*")
 
     def apply(changed: DataFrame, _: int) -> None:
-        table.merge(materialize(changed, "latest-values", lake.spark), newest)
+        table.merge(materialize(changed, "latest-values", lake.spark), [WELL, "sensor"], newest)
         table.publish()
 
     known = board.where("last IS NOT NULL").select(WELL, "sensor", "last.*")
@@ -115,13 +116,17 @@ def track_overheating(
     Hot instants are rare and are all kept. The alerts of a batch's wells are regrouped from them, so a late
     reading that connects two episodes replaces both alerts with one.
     """
-    table = overheat_alerts(lake)
+    table, hot = overheat_alerts(lake), lake.silver("hot_instants", WELL)
     is_hot = F.col(TIME).isNotNull() & (F.col("temperatura") > limit) & is_finite("temperatura")
 
-    def apply(batch: DataFrame, number: int) -> None:
-        hot = remember(lake, "overheating", "hot-instants", batch, number)
-        wells = hot.where(F.col(BATCH) == number).select(WELL).distinct()
-        instants = hot.join(wells, WELL, "left_semi").groupBy(WELL, TIME).agg(F.max("temperatura").alias("peak"))
+    def hottest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(WELL, TIME).agg(F.max("temperatura").alias("temperatura"))
+
+    def apply(batch: DataFrame, _: int) -> None:
+        arrived = materialize(hottest(batch), "hot-instants", lake.spark)
+        hot.merge(arrived, [WELL], hottest)
+        wells = arrived.select(WELL).distinct()
+        instants = hot.read_matching(wells).withColumnRenamed("temperatura", "peak")
         episodes = sessions(instants, [WELL], TIME, "peak", silence).where(F.col("points") >= min_instants)
         table.replace(wells, episodes.withColumnsRenamed({"points": "instants", "peak": "peak_temperatura"}))
         table.publish()
@@ -133,7 +138,8 @@ def track_stoppage_evidence(lake: Lake, readings: DataFrame, stoppages: DataFram
     """Count the readings during each reported stoppage, and how many show an idle or a running pump.
 
     Either side may come first, so both are kept in a log. A batch adds only the new matches: its readings with
-    the reports known before, and its new reports with all the readings.
+    the reports known before, and its new reports with all the readings. Both are looked up by their times, so
+    the rest of the log is skipped.
     """
     current = F.col("current")
     counts = {
@@ -144,14 +150,17 @@ def track_stoppage_evidence(lake: Lake, readings: DataFrame, stoppages: DataFram
 
     def apply(batch: DataFrame, number: int) -> None:
         arrived, is_new = remember(lake, "stoppage-evidence", "arrivals", batch, number), F.col(BATCH) == number
-        known = arrived.where("start IS NOT NULL").groupBy(WELL, "start", "end").agg(F.min(BATCH).alias(BATCH))
-        currents = arrived.where("at IS NOT NULL")
-        of_earlier = counts_within(known.where(~is_new), currents.where(is_new), [WELL], F.col("at"), **counts)
-        of_new = counts_within(known.where(is_new), currents, [WELL], F.col("at"), **counts)
+        at, start, end = F.col("at"), F.col("start"), F.col("end")
+        recent = stretches(arrived.where(is_new), F.coalesce(at, start), F.coalesce(at, start))
+        reports = arrived.where(touches(start, end, recent)).groupBy(WELL, "start", "end")
+        known = materialize(reports.agg(F.min(BATCH).alias(BATCH)), "reports")
+        during_new = arrived.where(touches(at, at, stretches(known.where(is_new), start, end)))
+        of_earlier = counts_within(known.where(~is_new), arrived.where(is_new & at.isNotNull()), [WELL], at, **counts)
+        of_new = counts_within(known.where(is_new), during_new, [WELL], at, **counts)
         dates = {STOP_START: F.timestamp_micros("start"), STOP_END: F.timestamp_micros("end")}
-        key = [WELL, *dates]
-        increments = of_earlier.union(of_new).where("reading_count > 0").withColumns(dates).select(*key, *counts)
-        accumulate(stoppage_evidence(lake), increments, number, key, list(counts))
+        matched = of_earlier.union(of_new).where("reading_count > 0")
+        increments = matched.withColumns(dates).select(WELL, *dates, *counts)
+        accumulate(stoppage_evidence(lake), increments, number, [*dates, WELL], list(counts))
 
     dated = readings.select(WELL, F.unix_micros(TIME).alias("at"), finite("corriente").alias("current"))
     reports = stoppages.select(WELL, F.unix_micros(STOP_START).alias("start"), F.unix_micros(STOP_END).alias("end"))

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from pumplake.plans import bronze
 from pumplake.schema import LEDGER, LINEAGE, SILVER_READINGS, STOP_END, STOP_START, TIME, WELL
-from pumplake.session import overriding
 from pumplake.sources.deliveries import FAMILIES
 from pumplake.sources.lake import Lake
 from pumplake.sources.snapshot import SNAPSHOT_AS_OF, Snapshot
 from pumplake.streaming import layers, monitors
 from pumplake.streaming.batches import BATCH
-from pumplake.streaming.replay import in_waves, replay
+from pumplake.streaming.replay import in_waves, out_of_order, replay
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove re-sent readings from the stream. One row per distinct dated reading, whatever its lineage."""
     lake, readings = Lake.scratch(spark), Snapshot(spark, data_dir).readings
-    replay(partial(layers.deduplicate, lake), in_waves(readings, TIME))
+    replay(partial(layers.deduplicate, lake), out_of_order(readings))
     return layers.distinct_readings(lake).read()
 
 
@@ -66,11 +65,12 @@ def stream_hourly_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_values(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """A live board of every well's last known value per sensor, marked stale after a week of silence."""
-    lake = Lake.scratch(spark)
-    # Adaptive execution cannot resize a stream's state, so it gets one partition per core.
-    with overriding(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        replay(partial(monitors.track_latest_values, lake), _measurements(Snapshot(spark, data_dir)))
-    return monitors.live_board(lake, as_of)
+    # Adaptive execution cannot resize a stream's state, so a session of its own gives it one partition per core.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    lake = Lake.scratch(session)
+    replay(partial(monitors.track_latest_values, lake), _measurements(Snapshot(session, data_dir)))
+    return monitors.live_board(Lake(spark, lake.root, namespace=lake.namespace), as_of)
 
 
 def stream_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per episode of motor temperatures above 130 °C, merging episodes that late readings connect."""
     lake, readings = Lake.scratch(spark), Snapshot(spark, data_dir).readings
-    replay(partial(monitors.track_overheating, lake), in_waves(readings.select(WELL, TIME, "temperatura"), TIME))
+    replay(partial(monitors.track_overheating, lake), out_of_order(readings.select(WELL, TIME, "temperatura")))
     return monitors.overheat_alerts(lake).read()
 
 
@@ -95,11 +95,11 @@ def stream_readings_during_stoppages(spark: SparkSession, data_dir: str) -> Data
     snapshot, lake = Snapshot(spark, data_dir), Lake.scratch(spark)
     replay(
         partial(monitors.track_stoppage_evidence, lake),
-        in_waves(snapshot.readings.select(WELL, TIME, "corriente"), TIME),
+        out_of_order(snapshot.readings.select(WELL, TIME, "corriente")),
         in_waves(snapshot.stoppages.select(WELL, STOP_START, STOP_END, "ingestion_timestamp"), "ingestion_timestamp"),
     )
     return monitors.stoppage_evidence(lake).read().drop(BATCH)
 
 
 def _measurements(snapshot: Snapshot) -> list[DataFrame]:
-    return in_waves(snapshot.readings.drop(*LINEAGE), TIME)
+    return out_of_order(snapshot.readings.drop(*LINEAGE))

@@ -24,6 +24,11 @@ def in_waves(table: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
     return [table.where(wave) for wave in [F.col(order).isNull() | ~is_later[0], *middle, is_later[-1]]]
 
 
+def out_of_order(table: DataFrame, count: int = 3) -> list[DataFrame]:
+    """All of a table's rows in ``count`` parts chosen by a hash, so that most rows arrive after later ones."""
+    return [table.where(F.pmod(F.xxhash64("*"), F.lit(count)) == wave) for wave in range(count)]
+
+
 def replay(job: Callable[..., DataStreamWriter], *inputs: Sequence[DataFrame]) -> None:
     """Deliver each input's waves as files, and after every wave run ``job`` on the input streams until it stops.
 

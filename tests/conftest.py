@@ -26,7 +26,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            settings.SHARDS: "3",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,9 +3,9 @@
 import os
 
 from pumplake.plans import bronze
-from pumplake.schema import READINGS
+from pumplake.schema import READINGS, RUNS
 from pumplake.session import overriding
-from pumplake.sources.deliveries import READING_FILES, opened_only_since, read_deliveries
+from pumplake.sources.deliveries import READING_FILES, RUN_FILES, opened_only_since, read_deliveries
 from pumplake.sources.lake import Lake
 from tests.building import deliveries_frame, rows_of
 
@@ -67,3 +67,27 @@ def test_files_older_than_the_waiting_ones_are_not_opened(spark, tmp_path):
         opened = opened_only_since(deliveries, deliveries.where(f"file_name = '{TWO}'"))
         assert rows_of(opened, "file_name", "csv_text") == [(ONE, None), FIRST_DAY[1]]
         assert rows_of(opened_only_since(deliveries, deliveries.limit(0)), "csv_text") == [(None,), (None,)]
+
+
+def test_a_file_of_zero_bytes_is_broken(lake, tmp_path):
+    (tmp_path / ONE).touch()
+    (tmp_path / TWO).write_text(FIRST_DAY[1][1])
+    outcomes = rows_of(bronze.ingest(lake, str(tmp_path)), "file_name", "outcome", "problem")
+    assert outcomes == [(ONE, "broken", "no_header"), (TWO, "ingested", None)]
+
+
+def test_thousands_of_header_names_do_not_stop_a_load(lake):
+    headers = [",".join(f"s{well}_{number}" for number in range(100)) for well in range(21)]
+    wide = [(f"CAMPO-9{well}_all.csv", f"timestamp,{header}\n") for well, header in enumerate(headers)]
+    assert set(load(lake, [*wide, *FIRST_DAY])) == {"ingested"}
+    assert rows_of(lake.bronze(READINGS).read().select("pozo", "ts", "a", "b")) == FIRST_ROWS
+
+
+def test_extra_columns_widen_from_load_to_load_and_lose_no_cell(spark, lake):
+    def load_run(well: int, cells: str) -> list[tuple]:
+        text = f"fecha_entrada_operacion,fecha_salida_operacion,profundidad_m,etapas,nueva\n,,{cells}\n"
+        bronze.load(lake, deliveries_frame(spark, [(f"BEC_CAMPO-{well}_all.csv", text)], well), families=[RUN_FILES])
+        return rows_of(lake.bronze(RUNS).published(), "profundidad_m", "etapas", "nueva")
+
+    assert repr(load_run(1, "1200,+80,")) == "[(1200, 80, None)]"
+    assert repr(load_run(2, "1500 m,9.5,TRUE")) == "[('1200', 80.0, None), ('1500 m', 9.5, True)]"

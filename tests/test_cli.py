@@ -60,7 +60,11 @@ def test_a_daily_run_then_a_correction_then_a_report(spark, tmp_path, drop):
 
     corrected = "timestamp,presion\n2023-08-24 23:50:00-06:00,1\n2023-08-25 00:00:00-06:00,2\n"
     (drop / "SUR-139_all.csv").write_text(corrected)
+    (drop / "BEC_SUR-139_all.csv").write_text(RUNS.replace("\n4,", "\n3,").rstrip() + "2023-08-26 00:00:00-06:00\n")
     assert main(["refresh", *lake, *source]) == 0
+    assert rows_of(spark.table("daily_silver.equipos_silver"), "numero_equipo") == [(3,), (5,)]
+    assert rows_of(spark.table("daily_silver.eventos_silver"), "numero_equipo") == [(3,)]
+    assert rows_of(spark.table("daily_silver.pozos_silver"), "estado_actual") == [("inactivo",)]
     assert rows_of(spark.table("daily_gold.document_changes"), "id", "action") == [
         ("139-5-20230823", "delete"),
         ("139-5-20230824", "update"),

@@ -28,6 +28,8 @@ def test_a_file_is_refused_as_a_whole_and_with_the_reason(spark):
         (READINGS, "timestamp,a\nx,1\nx,1 \n", "bad_sensor_value"),
         (READINGS, 'a,timestamp\n"1,5",x\n', "bad_sensor_value"),
         (RUNS, RUN_HEADER + ",,-3\n,,007\n,,0\n", None),
+        (RUNS, RUN_HEADER + f",,{2**63 - 1}\n,,{-(2**63)}\n,,+00{10**18}\n,,{9 * 10**18}", None),
+        (RUNS, RUN_HEADER + f",,{2**63}", "bad_run_number"),
         (RUNS, RUN_HEADER + ",,3.0\n", "bad_run_number"),
         (RUNS, RUN_HEADER + ",," + "9" * 20, "bad_run_number"),
         (STOPPAGES, "fecha_paro,comentario\n", "missing_date_column"),
@@ -61,8 +63,3 @@ def test_comments_survive_a_round_trip_through_a_csv_writer(spark, monkeypatch):
     files = csv_files.sound_files(deliveries_frame(spark, [(STOPPAGES, text.getvalue())]))
     records = csv_files.typed_records(files, STOPPAGE_FILES, [])
     assert rows_of(records, "_record", "comentario") == [(place, each or None) for place, each in enumerate(comments)]
-
-
-def test_an_absurd_number_of_column_names_fails_the_load(spark):
-    with pytest.raises(ValueError, match="distinct column names"):
-        csv_files.distinct_names(spark.range(csv_files.MAX_COLUMNS + 1))

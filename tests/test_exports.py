@@ -2,14 +2,13 @@
 
 import json
 import math
-from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from pumplake.operators.numbering import with_serial
-from pumplake.plans import queries
+from pumplake.plans import export, legacy, queries
 from pumplake.schema import STANDARD_SENSORS
 from pumplake.sources.database import open_database
 from tests.building import NAN, frame, rows_of
@@ -19,7 +18,7 @@ from tests.comparing import assert_same_rows, stated
 @pytest.fixture
 def database(spark):
     with open_database(spark) as embedded:
-        yield replace(embedded, staged=True)
+        yield embedded
 
 
 def test_serial_numbers_have_no_gaps_and_ignore_the_partitioning(spark):
@@ -69,3 +68,37 @@ def test_envelopes_read_back_as_the_same_readings(spark, dirty):
     readings = pq.read_table(f"{dirty}/sensor_data.parquet").to_pylist()
     written = [summary(row, json.loads(row["raw_data"]), row["member_count"]) for row in envelopes]
     assert sorted(written) == sorted(summary(row, spelled(row), len(spelled(row))) for row in readings)
+
+
+def test_serial_numbers_go_on_across_loads(spark, lake, database):
+    def numbered(*notes):
+        return rows_of(export.number_stoppages(lake, frame(spark, "comentario string", zip(notes))))
+
+    first = numbered("a", "withdrawn", None)
+    files = set(lake.silver(export.NUMBERED_STOPPAGES).read().inputFiles())
+    assert numbered("a", "a", None) == numbered("a", "a", None) == [*first, (4, 2, "a")]
+    assert files < set(lake.silver(export.NUMBERED_STOPPAGES).read().inputFiles())
+
+    assert database.greatest("notes", "id") == 0
+    database.append("notes", frame(spark, "id long", [(4,), (2,)]), ["id"])
+    assert database.greatest("notes", "id") == 4
+
+
+def test_a_load_adds_numbered_stoppages_after_the_stored_ones(spark, samples):
+    folder = str(samples / "sf0.001")
+    numbered = queries.stoppages_append_serial(spark, folder)
+    ids, loads = zip(*rows_of(numbered, "id_evento", "load_number"))
+    assert list(ids) == list(range(1, len(ids) + 1)) and list(loads) == sorted(loads) and set(loads) == {1, 2}
+    first_load = numbered.where("load_number = 1").drop("load_number")
+    assert_same_rows(first_load, queries.stoppage_surrogate_keys(spark, folder))
+
+
+def test_a_json_number_too_large_for_a_double_is_still_a_number(spark):
+    payloads = ['{"a": 1e400}', '{"a": -1e400}', '{"a": "Infinity"}', r'{"a": "\"Infinity\""}']
+    parsed = legacy.from_envelopes(frame(spark, "pozo string, raw_data string", zip("1234", payloads)))
+    assert rows_of(parsed.select("pozo", "status", *legacy.sensor_values({"a": "a"}))) == [
+        ("1", "ok", math.inf),
+        ("2", "ok", -math.inf),
+        ("3", "bad_value", None),
+        ("4", "bad_value", None),
+    ]

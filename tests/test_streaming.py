@@ -1,11 +1,12 @@
 """Streams under late data, with a crash after the second batch is written but before it is committed."""
 
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pumplake.plans import bronze
+from pumplake.plans import bronze, silver
 from pumplake.schema import READINGS, SILVER_READINGS
 from pumplake.streaming import batches, layers, monitors, replay
 from tests.building import NAN, deliveries_frame, frame, minute, rows_of, runs_frame
@@ -68,6 +69,20 @@ def test_a_late_first_reading_shifts_its_runs_grid(spark, lake):
     assert stored == [(3, 1.0), (13, 2.0), (23, 3.0), (60, 5.0), (70, 6.0)]
 
 
+def test_extending_runs_equals_a_full_build(spark, lake):
+    random, schema = Random(6), "pozo string, ts timestamp, a double, b double"
+
+    def reading(well: int, wave: int) -> tuple:
+        values = [random.choice([None, random.random()]) for _ in "ab"]
+        return str(well), 100 * wave + random.choice([*range(0, 100, 10), 95]), *values
+
+    arrivals = [[reading(well, wave) for well in range(80) for _ in range(random.randrange(5))] for wave in range(3)]
+    runs = runs_frame(spark, [(str(well), well % 2 or None, 0, None) for well in range(80)])
+    replay.replay(partial(layers.refresh_silver, lake, runs=runs), [frame(spark, schema, rows) for rows in arrivals])
+    everything = frame(spark, schema, [row for rows in arrivals for row in rows])
+    assert rows_of(lake.silver(SILVER_READINGS).read()) == rows_of(silver.interpolated_readings(everything, runs))
+
+
 def test_late_readings_join_their_hour_once(spark, lake):
     arrivals = waves(spark, "a", [(0, 1.0), (70_000, 5.0)], [(59, 4.0), (59, 4.0), (60, 2.0), (1, NAN)])
     replay.replay(partial(monitors.track_hourly_stats, lake), arrivals)

@@ -3,11 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pumplake import settings
 from pumplake.session import overriding
-from pumplake.sources import scratch
+from pumplake.sources import filesystem, scratch
 from pumplake.sources.lake import Lake
-from pumplake.sources.table import by_hash
 from tests.building import frame, rows_of
 
 SCHEMA = "key long, value string"
@@ -20,12 +18,14 @@ def reopened(lake: Lake) -> Lake:
 
 @pytest.fixture
 def table(spark, lake):
-    table = lake.silver("keyed", by_hash("key"))
-    table.overwrite(frame(spark, SCHEMA, OLD))
+    """A table of three files."""
+    table = lake.silver("keyed", "key")
+    for start in range(0, len(OLD), 5):
+        table.append(frame(spark, SCHEMA, OLD[start : start + 5]))
     return table
 
 
-def test_replacing_a_key_leaves_the_other_shards_files_alone(spark, table):
+def test_replacing_a_key_leaves_the_other_files_alone(spark, table):
     before = set(table.read().inputFiles())
     table.replace(frame(spark, "key long", [(None,)]), frame(spark, SCHEMA, [(None, "new"), (20, "new"), (21, "new")]))
     assert rows_of(table.read()) == [(None, "new"), *OLD[1:], (20, "new"), (21, "new")]
@@ -45,15 +45,46 @@ def test_new_columns_reach_the_catalog(spark, table):
     assert rows_of(spark.table(table.name).where("key > 10")) == [(11, "old", None), (50, None, 1.5)]
 
 
-def test_merging_follows_the_stored_number_of_shards(spark, lake, table):
-    with overriding(spark, {settings.SHARDS: "7"}):
-        same = reopened(lake).silver("keyed", by_hash("key"))
-        changes = frame(spark, SCHEMA, [(3, "young"), (4, "young")])
-        same.merge(changes, lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")))
-    assert rows_of(same.read()) == [(key, "young" if key in (3, 4) else value) for key, value in OLD]
+def test_merging_rewrites_only_the_file_with_the_keys(spark, lake, table):
+    same, before = reopened(lake).silver("keyed", "key"), set(table.read().inputFiles())
+    changes = frame(spark, SCHEMA, [(2, "young"), (3, "young")])
+    same.merge(changes, ["key"], lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")))
+    assert rows_of(same.read()) == [(key, "young" if key in (2, 3) else value) for key, value in OLD]
+    assert len(before - set(same.read().inputFiles())) == 1
+
+
+@pytest.mark.parametrize("is_foreign", [False, True])
+def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, lake, is_foreign):
+    table = lake.silver("plain")
+    if is_foreign:
+        frame(spark, SCHEMA, OLD).write.parquet(table.path)
+    else:
+        table.overwrite(frame(spark, SCHEMA, OLD))
+    table.publish()
+    failing = spark.range(8).selectExpr("id AS key", "if(id = 7, raise_error('made-up failure'), 'new') AS value")
+    for change in (table.create_or_replace, lambda rows: table.replace(rows.select("key"), rows)):
+        with pytest.raises(Exception, match="made-up failure"):
+            change(failing)
+        assert rows_of(spark.table(table.name)) == rows_of(reopened(lake).silver("plain").read()) == OLD
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3, 4])
+def test_a_switch_that_stops_midway_is_finished_by_the_next_user(spark, lake, table, monkeypatch, moves):
+    allowed, move = iter(range(moves)), filesystem.move_remaining
+
+    def until_stopped(session, names, *folders):
+        for name in names:
+            if next(allowed, None) is None:
+                raise OSError("made-up stop")
+            move(session, [name], *folders)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(filesystem, "move_remaining", until_stopped)
+        table.replace(frame(spark, "key long", [(None,), (11,)]), frame(spark, SCHEMA, [(11, "new")]))
+    assert rows_of(reopened(lake).silver("keyed").published()) == [*OLD[1:-1], (11, "new")]
 
 
-def test_a_table_without_shards_can_still_change_by_key(spark, lake):
+def test_a_table_without_clusters_can_still_change_by_key(spark, lake):
     table = lake.silver("plain")
     table.overwrite(frame(spark, SCHEMA, OLD))
     table.replace(frame(spark, "key long", [(11,)]), frame(spark, SCHEMA, [(12, "new")]))
@@ -63,7 +94,7 @@ def test_a_table_without_shards_can_still_change_by_key(spark, lake):
 def test_an_origin_is_copied_on_the_first_change_and_never_written(spark, tmp_path):
     origin = str(tmp_path / "origin")
     frame(spark, SCHEMA, OLD).write.parquet(origin)
-    table = Lake.scratch(spark, origins={"keyed": origin}).bronze("keyed", by_hash("key"))
+    table = Lake.scratch(spark, origins={"keyed": origin}).bronze("keyed", "key")
     assert rows_of(table.published()) == OLD
     table.insert_missing(frame(spark, SCHEMA, [(1, "again"), (30, "new")]), ["key"])
     assert rows_of(table.read()) == [*OLD, (30, "new")]
