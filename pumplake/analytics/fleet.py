@@ -100,9 +100,9 @@ def reliability(runs: DataFrame, stoppages: DataFrame, as_of: datetime) -> DataF
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'model' WHEN 1 THEN 'brand' ELSE 'fleet' END AS level"),
             F.expr("sum(greatest(weight, 0)) AS runs"),
-            in_hours(exact_total(F.expr("weight * at"))).alias("exposure_hours"),
+            in_hours(exact_total(F.expr("cast(weight AS decimal(15)) * at"))).alias("exposure_hours"),
             F.expr("sum(weight * failed) AS failures"),
-            in_hours(exact_total(F.expr("weight * down"))).alias("down_hours"),
+            in_hours(exact_total(F.expr("cast(weight AS decimal(15)) * down"))).alias("down_hours"),
         )
         .where("runs > 0 OR level = 'fleet'")
         .selectExpr(

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumplake.analytics import diagnosis, downtime, fleet, sensors, timeseries
+from pumplake.analytics import diagnosis, downtime, fleet, production, sensors, timeseries
 from pumplake.plans import silver
 from pumplake.plans.attribution import RunPeriods
 from pumplake.sources.lake import Lake
@@ -128,6 +128,17 @@ def stoppage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime.episodes(Snapshot(spark, data_dir).stoppages)
 
 
+def daily_well_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well's produced volume per local day and in total so far, from its irregular flow readings."""
+    return production.daily_volumes(Snapshot(spark, data_dir).readings)
+
+
+def deferred_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow lost in each episode of downtime at the well's rate before it, to rank downtime by volume."""
+    snapshot = Snapshot(spark, data_dir)
+    return production.deferred_volumes(snapshot.stoppages, snapshot.readings)
+
+
 def monthly_well_availability(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Per well and month, the share of the time with a pump installed that was not lost, as a gold table."""
     snapshot = Snapshot(spark, data_dir)
