@@ -2,16 +2,87 @@
 
 from datetime import date, datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from pumplake.analytics import fleet, production
 from pumplake.plans import dictionary, gold
+from pumplake.reports import REPORTS
 from pumplake.schema import GOLD_DOCUMENTS, SILVER_READINGS
 from tests.building import NAN, frame, minute, rows_of, runs_frame
 
 FLOWS = "pozo string, ts timestamp, caudal double"
 STOPPAGES = "pozo string, fecha_inicio timestamp, fecha_fin timestamp, categoria_principal string"
 
+# A made-up field. Times are minutes after the local midnight that opens 2023-08-24.
+RUNS = [("1", 1, 0, 600), ("1", 2, 600, 1200), ("1", 3, 900, 1500), ("1", 4, 1560, 3000)]
+RUNS += [("1", 5, None, 9), ("2", 1, 9, 0)]
+READINGS = [("1", at, value) for at, value in [(None, 1.0), (-5, 1.0), (3, 2.0), (10, 4.0), (10, NAN), (10, 4.0)]]
+READINGS += [("1", 13, 7.0), ("1", 20, None), ("1", 20, 5.0), ("1", 30, 1.0), ("1", 700, 1.0)]
+STOPS = [
+    ("1", 540, 600, "programado", " Falla"),
+    ("1", 540, 600, "programado", "falla"),
+    ("1", 600, 660, " NO programado", "arena"),
+    ("1", 1380, 1560, "no programado", None),
+    ("1", 100, None, None, None),
+    ("1", 1530, 1520, None, None),
+    ("3", 660, 720, "no programado", "falla"),
+    ("3", None, 5, None, None),
+]
+AUGUST = date(2023, 8, 1)
+
+WORKED = {
+    "stoppage_episodes": [("1", 540, 660, 3, True), ("1", 1380, 1560, 1, True), ("3", 660, 720, 1, True)],
+    "concurrent_stoppages_peak": [(date(2023, 8, 24), 1, 540), (date(2023, 8, 25), 1, 1440)],
+    "worst_wells_by_month": [(AUGUST, 1, "1", 5, 2), (AUGUST, 2, "3", 1, 1)],
+    "downtime_pareto": [
+        (AUGUST, "arena", 1, 1, 1, 3, 1),
+        (AUGUST, "falla", 2, 2, 2, 2, pytest.approx(5 / 6)),
+        (AUGUST, "unknown", 1, 1, 3, 1, 0.5),
+    ],
+    "monthly_well_availability": [("1", AUGUST, 49, 4, pytest.approx(45 / 49))],
+    "stoppages_unassigned": [
+        ("1", None, None, 100, None, "unfinished"),
+        ("1", None, None, 1530, 1520, "outside_runs"),
+        ("1", "no programado", None, 1380, 1560, "outlasts_run"),
+        ("3", None, None, None, 5, "no_start"),
+        ("3", "no programado", "falla", 660, 720, "no_runs"),
+    ],
+    "run_interval_audit": [
+        ("1", 1, 0, 600, "valid", 0, None),
+        ("1", 2, 600, 1200, "valid", 1, 0),
+        ("1", 3, 900, 1500, "valid", 1, 0),
+        ("1", 4, 1560, 3000, "valid", 0, 3600),
+        ("1", 5, None, 9, "undated", None, None),
+        ("2", 1, 9, 0, "reversed", None, None),
+    ],
+    "pump_survival_curve": [("unknown", 0, 4, 3, 0, pytest.approx(0.25)), ("unknown", 1, 1, 1, 0, 0)],
+    "duplicate_readings": [("1", 10, 3, 2, "caudal"), ("1", 20, 2, 2, "")],
+    "readings_loss_audit": [("1", 11, 1, 1, 1, 6, 2)],
+    "grid_phase_audit": [("1", 1, 5, 180, 2, 0, 3), ("1", 2, 1, 0, 1, 0, 1)],
+    "resample_clock_mean": [
+        ("1", *bucket) for bucket in [(-10, 1, 1), (0, 1, 2), (10, 4, 5), (20, 2, 5), (30, 1, 1), (700, 1, 1)]
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def field(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("field")
+    tables = {
+        "sensor_data": frame(spark, FLOWS, READINGS),
+        "equipos": runs_frame(spark, RUNS).selectExpr("*", "' ' AS marca_bomba"),
+        "eventos": frame(spark, f"{STOPPAGES}, categoria_secundaria string", STOPS),
+    }
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", WORKED)
+def test_reports_on_a_small_field(spark, field, name):
+    assert rows_of(REPORTS[name](spark, field)) == WORKED[name]
+
 
 def test_volumes_on_the_day_of_25_hours(spark):
     def at(day: int, hour: int) -> datetime:
