@@ -59,7 +59,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     leaders = _grouped(docs, shingle_words, max_distance).where("key = leader").select("key")
     first = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-    keyed = docs.select(_key(), F.struct("*").alias("row")).withColumn("copy", F.row_number().over(first))
+    # The stored keys' fields are nullable. Were the join left to cast the key, it would shuffle the texts again.
+    key = _key().cast(leaders.schema["key"].dataType).alias("key")
+    keyed = docs.select(key, F.struct("*").alias("row")).withColumn("copy", F.row_number().over(first))
     return keyed.where("copy = 1").join(leaders, "key", "left_semi").select("row.*")
 
 

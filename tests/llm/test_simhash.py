@@ -84,6 +84,12 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(simhash.drop_near_duplicates(docs)) == [(*row, 1, 2) for row in kept]
 
 
+def test_texts_are_shuffled_once(strained, corpus, capsys):
+    simhash.drop_near_duplicates(strained.read.parquet(f"{corpus}/documents.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
 def test_a_table_without_rows(spark):
     assert records(simhash.drop_near_duplicates(documents(spark, []))) == []
 
