@@ -47,7 +47,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
-    """Each record with the ``offset`` of its frame, or a ``problem``. After damage, reading resumes at the next frame."""
+    """Each record with the ``offset`` of its frame, or a ``problem``. Reading then resumes at the next frame."""
     decompressor = zstandard.ZstdDecompressor()
     while archive.read(1):
         offset = archive.seek(-1, io.SEEK_CUR)
