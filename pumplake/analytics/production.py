@@ -54,7 +54,8 @@ def deferred_volumes(stoppages: DataFrame, readings: DataFrame) -> DataFrame:
     # Losses are counted in bands of one percent, so ranking the whole fleet takes no global sort.
     band = -F.floor(100 * F.least(F.log1p("loss"), F.lit(1000)))
     losses = rated.where("loss IS NOT NULL").groupBy("loss").count()
-    ranked = running(losses, [], band, sums={"greater": F.col("count")}, ties=[F.desc("loss")], inclusive=False, width=1)
+    greater = {"greater": F.col("count")}
+    ranked = running(losses, [], band, sums=greater, ties=[F.desc("loss")], inclusive=False, width=1)
     return rated.join(ranked.select("loss", "greater"), "loss", "left").selectExpr(
         WELL,
         "timestamp_micros(start) AS episode_start",

@@ -4,8 +4,6 @@ import csv
 import io
 from random import Random
 
-import pytest
-
 from pumplake.sources import csv_files
 from pumplake.sources.deliveries import READING_FILES, STOPPAGE_FILES, identify
 from tests.building import deliveries_frame, rows_of
