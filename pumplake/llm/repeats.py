@@ -1,9 +1,14 @@
 """Removing passages that occur earlier in the corpus, by content-defined chunking.
 
 A gear rolling hash decides where a text is cut into chunks. A cut depends only on the words near it, so an
-insertion changes the chunks around it and no others. Chunks are deduplicated by digest, and neighbouring repeated
-chunks form a *run*. A passage seldom begins or ends on a cut, so both edges of a run are then moved outward, word by
-word, for as long as they agree with the first occurrence.
+insertion changes the chunks around it and no others. Chunks are deduplicated by digest.
+
+A passage seldom begins or ends on a cut. But every *window*, a passage of the least length, holds a whole chunk that
+its own words determine, so equal windows have equal chunks. The windows of one chunk make up its *context*:
+
+- A chunk that occurs once clears all its windows.
+- A chunk that recurs in the context of its first occurrence repeats all its windows.
+- A chunk in differing contexts, as at a passage's edge, is *in doubt*. Only its windows are compared one by one.
 
 Words are separated by ASCII white space, whose kind and amount do not matter.
 """
@@ -14,11 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pumplake.llm.texts import map_each_text
+from pumplake.llm.texts import map_each_text, slices, utf8
 from pumplake.operators.joins import salted_join
 from pumplake.sources.scratch import materialize
 
@@ -29,16 +35,14 @@ GEAR_WORDS = 8
 REMOVED = "array<struct<start: long, end: long, n_words: long, source_id: long>>"
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_EDGE = ["source", "at", "outward"]
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut from each ``text`` the passages of at least ``min_words`` words that occur earlier in the corpus.
+    """Cut from each ``text`` exactly the words inside a passage of ``min_words`` words that occurs earlier.
 
     Earlier means in a document with a smaller integer ``doc_id``, or further up in the same one. The added column
-    ``removed`` lists the cuts: ``start`` and ``end`` in code points of the original, ``n_words``, and a ``source_id``
-    where the passage stays. Such a passage always holds a whole chunk, and goes whole unless the chunk at its edge
-    first occurs in other surroundings. Repeats of different origin that touch count as one passage.
+    ``removed`` lists the cuts: ``start`` and ``end`` in code points of the original, ``n_words``, and the ``source_id``
+    where the cut's first chunk first occurs. Passages that touch are one cut; shorter repeats stay even if they touch.
 
     Shorter and null texts, and rows without an id, stay as they are. A whole copy becomes empty. Rows with the same
     id and text are one document and are cut alike; different texts under one id go in order of their CRC-32.
@@ -50,15 +54,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # Both joins below take this frame whole, so the texts are shuffled once for the two of them.
     keyed = valid.select(key.alias("key"), F.struct("*").alias("row"))
 
-    edges = materialize(_edges(_repeated(_chunks(keyed, min_words))), "edges")
-    asked = materialize(edges.groupBy(*_EDGE).count(), "edge-counts")
-    beyond = _surroundings(keyed, asked, min_words)
-    compared = salted_join(edges, beyond, _EDGE, counts=asked, spread_by=["key"])
-    listed = F.collect_list(F.struct("start", "end", "outward", "beyond", "source.doc_id")).alias("edges")
-    marked = keyed.join(compared.groupBy("key").agg(listed), "key", "left")
+    listed = F.sort_array(F.collect_set(F.struct("start", "end", "in_doubt", "source_id"))).alias("contexts")
+    suspects = materialize(_recurring(_chunks(keyed, min_words)).groupBy("key").agg(listed), "contexts")
+    cleared = _first_windows(keyed.join(suspects.where(F.array_contains("contexts.in_doubt", True)), "key"), min_words)
+    marked = keyed.join(suspects.join(cleared, "key", "left"), "key", "left")
 
-    touched = F.when(F.col("edges").isNotNull(), F.col("row.text"))
-    cut = map_each_text(partial(_cut, min_words), f"text string, removed {REMOVED}", touched, F.col("edges"))
+    touched = F.when(F.col("contexts").isNotNull(), F.col("row.text"))
+    cut = map_each_text(partial(_cut, min_words), f"text string, removed {REMOVED}", touched, "contexts", "cleared")
     results = {"text": F.coalesce("text", "row.text")}
     names = [name for name in valid.columns if name.lower() != "removed"]
     return marked.select("row", F.inline(F.array(cut))).select(
@@ -74,106 +76,105 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk(text: bytes, min_words: int) -> list[tuple[int, int, int]]:
-    """The digest, first word and end of each chunk; none for a text of fewer than ``min_words`` words.
+def chunk(text: bytes, min_words: int) -> list[tuple[int, int, int, int]]:
+    """Each chunk's digest, and the digest, first word and end of its context; none for fewer than ``min_words`` words.
 
-    Each window of words is cut after the one with the least hash, and two windows fit into any passage. A very short
-    chunk would repeat by chance, so it takes in the words after it up to half a window.
+    Each stretch of words is cut after the one with the least hash. Two stretches fit into a window behind the words
+    whose hashes still depend on what came before, and the window's chunk starts at the cut of the first. A very short
+    chunk would repeat by chance, so it takes in the words after it up to half a stretch.
     """
-    words = text.split()
-    if len(words) < min_words:
+    line, spaces = _spaced(text)
+    n_words, stretch = len(spaces) - 1, (min_words - GEAR_WORDS) // 2
+    if n_words < min_words:
         return []
-    window = (min_words - GEAR_WORDS) // 2
-    line = b" ".join([b"", *words, b""])
-    data = np.frombuffer(line, np.uint8)
-    spaces = np.flatnonzero(data == ord(" "))
-
-    least, covered = gear_hashes(data)[spaces[1:] - 1].astype(np.int64) << 32 | np.arange(1, len(words) + 1), 1
-    while step := min(covered, window - covered):
+    hashes = gear_hashes(np.frombuffer(line, np.uint8))[spaces[1:] - 1]
+    least, covered = hashes.astype(np.int64) << 32 | np.arange(1, n_words + 1), 1
+    while step := min(covered, stretch - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    cuts = np.concatenate([[0], least & 0xFFFFFFFF, [len(words)]])
-    moves = cuts[:-1] != cuts[1:]
-    starts = np.minimum(cuts[:-1][moves], len(words) - window // 2)
-    ends = np.maximum(cuts[1:][moves], starts + window // 2)
+    cuts = least & 0xFFFFFFFF
+
+    of_window = cuts[GEAR_WORDS : GEAR_WORDS + n_words - min_words + 1]
+    changes = np.concatenate([[0], np.flatnonzero(of_window[1:] != of_window[:-1]) + 1, [len(of_window)]])
+    starts, context = of_window[changes[:-1]], (changes[:-1], changes[1:] + min_words - 1)
+    ends = np.maximum(cuts[np.searchsorted(cuts, starts, "right")], starts + stretch // 2)
+    columns = _digests(line, spaces, starts, ends), _digests(line, spaces, *context), *context
+    return list(zip(*(column.tolist() for column in columns)))
+
+
+def _spaced(text: bytes) -> tuple[bytes, np.ndarray]:
+    """The words between single spaces, and where those spaces are."""
+    line = b" ".join([b"", *text.split(), b""])
+    return line, np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
+
+
+def _digests(line: bytes, spaces: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     spans = map(slice, spaces[starts].tolist(), spaces[ends].tolist())
-    return list(zip((xxhash.xxh3_64_intdigest(line[span]) - 2**63 for span in spans), starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(line.__getitem__, spans)), np.uint64).view(np.int64)
 
 
 def _chunks(keyed: DataFrame, min_words: int) -> DataFrame:
-    returns = "array<struct<digest: long, start: int, end: int>>"
+    returns = "array<struct<digest: long, context: long, start: int, end: int>>"
     chunks = map_each_text(partial(chunk, min_words=min_words), returns, "row.text")
     return materialize(keyed.where("key.doc_id IS NOT NULL").select("key.*", F.inline(chunks)), "chunks")
 
 
-def _repeated(chunks: DataFrame) -> DataFrame:
-    """The chunks that are not the ``first`` with their digest."""
-    place = F.struct("doc_id", "crc", "start", "end")
-    by_digest = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    shared = materialize(by_digest.where("count > 1"), "shared-chunks")
+def _recurring(chunks: DataFrame) -> DataFrame:
+    """The contexts that repeat the first one of their chunk, and the others of such chunks as are ``in_doubt``."""
+    occurrence = F.struct("doc_id", "crc", "start", "context")
+    varies = F.min("context") != F.max("context")
+    summary = [F.min(occurrence).alias("first"), varies.alias("varies"), F.count("*").alias("count")]
+    shared = materialize(chunks.groupBy("digest").agg(*summary).where("count > 1"), "shared-chunks")
     found = salted_join(chunks, shared.drop("count"), ["digest"], counts=shared, spread_by=["doc_id", "start"])
-    return found.where(place != F.col("first"))
-
+    is_copy = (F.col("context") == F.col("first.context")) & (occurrence != F.col("first"))
+    judged = found.where(is_copy | F.col("varies")).withColumn("in_doubt", ~is_copy)
+    return judged.selectExpr("struct(doc_id, crc) AS key", "start", "end", "in_doubt", "first.doc_id AS source_id")
 
-def _edges(repeated: DataFrame) -> DataFrame:
-    """Two rows per run, one for each direction ``outward``, with the word ``at`` which the ``source`` has that edge."""
-    in_text = Window.partitionBy("doc_id", "crc").orderBy("start")
-    opens_run = F.col("start") > F.lag("end", 1, -1).over(in_text)
-    numbered = repeated.withColumn("opens", opens_run.cast("int")).withColumn("run", F.sum("opens").over(in_text))
-    placed = F.struct("start", "end", "first")
-    runs = numbered.groupBy("doc_id", "crc", "run").agg(F.min(placed).alias("head"), F.max(placed).alias("tail"))
-    sides = [
-        f"struct(struct({first}.doc_id, {first}.crc) AS source, {first}.{edge} AS at, {outward} AS outward)"
-        for first, edge, outward in [("head.first", "start", -1), ("tail.first", "end", 1)]
-    ]
-    return runs.selectExpr("struct(doc_id, crc) AS key", "head.start", "tail.end", f"inline(array({', '.join(sides)}))")
 
+def _first_windows(doubted: DataFrame, min_words: int) -> DataFrame:
+    """Per text, the starts of the windows in doubt that are ``cleared``, as no equal one comes earlier.
 
-def _surroundings(keyed: DataFrame, asked: DataFrame, reach: int) -> DataFrame:
-    """What lies ``beyond`` each edge in its source. An edge that many documents ask about is looked up once."""
+    Asking which windows come first, not which come later, takes no join, so a common window is never gathered.
+    """
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, seen = batch["row"].field("text").cast(pa.binary()), []
-            for text, edges in zip(texts, batch["edges"].to_pylist()):
-                words = text.as_py().split()
-                seen += [_word_digests(words, edge["at"], edge["outward"], reach) for edge in edges]
-            sources = batch["key"].take(batch["edges"].value_parent_indices())
-            columns = [sources, *batch["edges"].flatten().flatten(), pa.array(seen, pa.binary())]
-            yield pa.record_batch(columns, [*_EDGE, "beyond"])
-
-    listed = F.collect_list(F.struct("at", "outward")).alias("edges")
-    sources = keyed.join(asked.groupBy(F.col("source").alias("key")).agg(listed), "key")
-    found = sources.mapInArrow(look, "source struct<doc_id: long, crc: long>, at int, outward int, beyond binary")
-    return found.distinct()
-
-
-def _word_digests(words: list[bytes], at: int, outward: int, reach: int) -> bytes:
-    """Four bytes for each of the words beyond the edge before word ``at``, the nearest first."""
-    beyond = words[at : at + reach] if outward > 0 else words[max(at - reach, 0) : at][::-1]
-    return b"".join(map(xxhash.xxh32_digest, beyond))
-
-
-def _passages(words: list[bytes], edges: list[dict], min_words: int) -> list[list[int]]:
-    """The first word, end and source of the runs that are long enough once they are extended and merged."""
-    extended = []
-    for edge in edges:
-        start, end, outward = edge["start"], edge["end"], edge["outward"]
-        own = np.frombuffer(_word_digests(words, end if outward > 0 else start, outward, min_words), np.uint32)
-        theirs = np.frombuffer(edge["beyond"], np.uint32)
-        agreeing = int(np.cumprod(own[: len(theirs)] == theirs[: len(own)]).sum())
-        extended.append([start - agreeing * (outward < 0), end + agreeing * (outward > 0), edge["doc_id"]])
-    merged = []
-    for passage in sorted(extended):
-        if merged and passage[0] <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], passage[1])
-        else:
-            merged.append(passage)
-    return [passage for passage in merged if passage[1] - passage[0] >= min_words]
-
-
-def _cut(min_words: int, data: bytes, edges: list[dict] | None) -> tuple[str | None, list[tuple]]:
+            texts, contexts = batch["row"].field("text"), batch["contexts"]
+            for rows in slices(pc.binary_length(texts)):
+                found = map(partial(_windows_in_doubt, min_words), utf8(texts[rows]), contexts[rows].to_pylist())
+                starts, digests = zip(*found)
+                keys = batch["key"][rows].take(np.repeat(np.arange(len(starts)), list(map(len, starts))))
+                columns = [*keys.flatten(), np.concatenate(starts), np.concatenate(digests)]
+                yield pa.record_batch(columns, ["doc_id", "crc", "start", "digest"])
+
+    windows = doubted.mapInArrow(spell_out, "doc_id long, crc long, start long, digest long")
+    firsts = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "crc", "start")).alias("first")).select("first.*")
+    return firsts.groupBy(F.struct("doc_id", "crc").alias("key")).agg(F.collect_list("start").alias("cleared"))
+
+
+def _windows_in_doubt(min_words: int, text: bytes, contexts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The first words and the digests of the windows."""
+    doubted = [np.arange(each["start"], each["end"] - min_words + 1) for each in contexts if each["in_doubt"]]
+    starts = np.concatenate(doubted)
+    return starts, _digests(*_spaced(text), starts, starts + min_words)
+
+
+def _passages(contexts: list[dict], cleared: set[int], min_words: int) -> list[list[int]]:
+    """The first word, end and source of the stretches that the repeated windows of the sorted contexts cover."""
+    passages = []
+    for context in contexts:
+        windows = range(context["start"], context["end"] - min_words + 1)
+        # A context has fewer windows than a window has words, so its first and last repeat cover all between them.
+        if repeated := [start for start in windows if start not in cleared] if context["in_doubt"] else windows:
+            if passages and repeated[0] <= passages[-1][1]:
+                passages[-1][1] = repeated[-1] + min_words
+            else:
+                passages.append([repeated[0], repeated[-1] + min_words, context["source_id"]])
+    return passages
+
+
+def _cut(min_words: int, data: bytes, contexts: list | None, cleared: list | None) -> tuple[str | None, list[tuple]]:
     """The text without its repeated passages, or null if it has none, and the cuts."""
-    passages = _passages(data.split(), edges or [], min_words)
+    passages = _passages(contexts or [], set(cleared or []), min_words)
     if not passages:
         return None, []
     text = data.decode()

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pumplake.llm import queries, repeats
@@ -33,8 +34,8 @@ def test_gear_hashes_equal_the_rolling_definition():
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = words(1, 2000)
     before, after = (repeats.chunk(" ".join(own).encode(), 50) for own in (text, [*text[:700], "new", *text[700:]]))
-    assert len({end - start for _, start, end in before}) > 5
-    assert len({digest for digest, _, _ in before} - {digest for digest, _, _ in after}) <= 4
+    assert len({end - start for _, _, start, end in before}) > 5
+    assert len({digest for digest, *_ in before} - {digest for digest, *_ in after}) <= 4
 
 
 def test_every_passage_of_the_least_length_holds_a_whole_chunk():
@@ -79,9 +80,29 @@ def test_nulls_repeated_ids_and_clashing_columns(spark):
     assert records(repeats.remove_repeats(documents(spark, []))) == []
 
 
-def test_the_report_cuts_the_documents_that_brute_force_cuts(spark, corpus, corpus_rows):
+def test_short_repeats_that_touch_stay_and_a_later_source_counts(spark):
+    one, two, passage, sequel = prose(1, 40), prose(2, 40), prose(3, 60), prose(4, 3)
+    texts = [f"{one} {prose(5, 30)}", f"{prose(6, 30)} {two}", f"{one} {two}", passage]
+    texts += [f"x {passage} {sequel}", f"y {passage} {sequel} z"]
+    cleaned = [row["text"] for row in records(repeats.remove_repeats(documents(spark, texts)))]
+    assert cleaned == [*texts[:4], f"x {sequel}", "y z"]
+
+
+@pytest.mark.parametrize("min_words", [17, 50])
+def test_copies_of_edited_copies_go_exactly_as_by_brute_force(strained, min_words):
+    chance = random.Random(min_words)
+    texts = [words(0, 300), chance.choices("ab", k=300), words(1, 7) * 40]
+    for _ in range(300):
+        spliced = [word for donor in chance.choices(texts, k=3) for word in donor[chance.randrange(len(donor)) :][:120]]
+        texts.append([chance.choice("abc") if chance.random() < 0.02 else word for word in spliced])
+    texts = [" ".join(text) for text in chance.sample(texts, len(texts))]
+    rows = records(repeats.remove_repeats(documents(strained, texts).repartition(3), min_words))
+    assert [row["text"].split() for row in rows] == first_occurrences(texts, min_words)
+
+
+def test_the_report_cuts_the_words_that_brute_force_cuts(spark, corpus, corpus_rows):
     texts = [row["text"] for row in corpus_rows]
-    rows = records(queries.repeated_passages(spark, corpus))
-    lost = [len(text.split()) - len(left) for text, left in zip(texts, first_occurrences(texts))]
-    assert all(row["has_repeats"] for row, n_words in zip(rows, lost) if n_words)
-    assert sum(row["n_removed"] == n_words for row, n_words in zip(rows, lost)) > 0.97 * len(rows)
+    rows, remaining = records(queries.repeated_passages(spark, corpus)), first_occurrences(texts)
+    lost = [len(text.split()) - len(left) for text, left in zip(texts, remaining)]
+    assert [row["text"].split() for row in rows] == remaining
+    assert [(row["has_repeats"], row["n_removed"]) for row in rows] == [(n_words > 0, n_words) for n_words in lost]
