@@ -1,11 +1,14 @@
 """Bronze and silver kept current between the daily jobs."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pumplake.functions.clock import DAY
 from pumplake.functions.columns import named
 from pumplake.operators.grid import GRID_STEP, Grid, series_spans
 from pumplake.operators.joins import join_on
@@ -19,9 +22,15 @@ from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table, by_day
 from pumplake.streaming.batches import BATCH, for_each_batch, remember
 
-# How far each run has come: its readings, the last one's instant, and when each sensor last had a value on the
+# How far each run has come: its readings, their first and last instant, and when each sensor last had a value on the
 # grid. One more entry of ``last_known`` says when a grid point last had several rows.
-_PROGRESS = f"pozo string, numero_equipo long, n_pairs long, last_at long, last_known array<long>, {BATCH} long"
+_PROGRESS = f"""pozo string, numero_equipo long, n_pairs long, first_at long, last_at long, last_known array<long>,
+    {BATCH} long"""
+
+# How far before and after a run's late readings the ends of a patch are looked for. Results never depend on it.
+PATCH_REACH = DAY
+
+_KEEPS_GRID = f"n_pairs >= {MIN_SERIES_ROWS} AND new_first >= first_at"
 
 # A run's *tail* starts at its last grid point, or at the last known value of a sensor that now reports again.
 _TAIL_START = f"""
@@ -67,8 +76,9 @@ def deduplicate(lake: Lake, readings: DataFrame) -> DataStreamWriter:
 def refresh_silver(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStreamWriter:
     """Keep the silver readings of a refreshable lake equal to a full build from all the readings so far.
 
-    Readings that follow all of their run's earlier ones only extend it, from the last known values on. A late one
-    can shift the whole grid, so its run is rebuilt from the readings received. Other runs are left alone.
+    Readings that follow all of their run's earlier ones only extend it, from the last known values on. Late ones
+    are patched in between the known values around them. A run is rebuilt from all the readings received only if its
+    first reading moves, which can shift the grid, or if those values are out of reach. Other runs are left alone.
     """
     table, periods, sensors = lake.silver(SILVER_READINGS), RunPeriods.of(runs), sensor_columns(readings)
     progress = lake.silver("run_progress", WELL).create(_PROGRESS)
@@ -80,18 +90,23 @@ def refresh_silver(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStre
         touched = join_on(news, progress.read_matching(news.select(*RUN_KEY)), RUN_KEY, "left")
         # Progress is stored last, so a run that already has this batch's number is done.
         touched = materialize(touched.where(~F.col(BATCH).eqNullSafe(number)), "touched-runs")
-        follows = F.expr(_CAN_EXTEND).eqNullSafe(True)
-        extended, rebuilt = touched.where(follows), touched.where(~follows).select(*RUN_KEY)
+        follows, keeps_grid = (F.expr(test).eqNullSafe(True) for test in (_CAN_EXTEND, _KEEPS_GRID))
+        extended, late = touched.where(follows), touched.where(keeps_grid & ~follows)
 
-        written = pairs.limit(0)
+        pieces, rebuilt, written = [], touched.where(~follows).select(*RUN_KEY), pairs.limit(0)
+        if not extended.isEmpty():
+            pieces.append(_tail_rows(table, extended, pairs, sensors))
+        if not late.isEmpty():
+            pieces.append(patches := _patch_rows(received.drop(BATCH), periods, late, sensors))
+            rebuilt = materialize(join_on(rebuilt, patches.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti"), "runs")
         if not (table.exists() and rebuilt.isEmpty()):
             series = RunSeries(received.where(among(rebuilt)).drop(BATCH), periods.only(rebuilt))
             written = materialize(series.grid().interpolated(), "rebuilt")
             table.replace(rebuilt, written)
-        if not extended.isEmpty():
-            tails = materialize(_extended_tails(table, extended, pairs, sensors), "tails")
-            table.replace(tails.select(TIME, *RUN_KEY), tails)
-            written = written.union(tails)
+        if pieces:
+            revised = materialize(_interpolated(reduce(DataFrame.union, pieces), sensors), "revised")
+            table.replace(revised.select(TIME, *RUN_KEY), revised)
+            written = written.union(revised)
         table.publish()
 
         filled = [F.max(named(sensor)).alias(sensor) for sensor in sensors]
@@ -100,8 +115,9 @@ def refresh_silver(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStre
         advanced = join_on(touched, known, RUN_KEY, "left").select(
             *RUN_KEY,
             F.expr("coalesce(n_pairs, 0) + new_pairs AS n_pairs"),
+            F.expr("least(first_at, new_first) AS first_at"),
             F.expr("greatest(last_at, new_last) AS last_at"),
-            F.when(follows, F.expr("zip_with(last_known, now_known, (one, other) -> greatest(one, other))"))
+            F.when(keeps_grid, F.expr("zip_with(last_known, now_known, (one, other) -> greatest(one, other))"))
             .otherwise(F.col("now_known"))
             .alias("last_known"),
             F.lit(number).cast("long").alias(BATCH),
@@ -123,7 +139,7 @@ def _summary(sensors: Sequence[str]) -> list[Column]:
     return [*bounds, F.count("*").alias("new_pairs"), _last_known(sensors).alias("new_known")]
 
 
-def _extended_tails(table: Table, runs: DataFrame, pairs: DataFrame, sensors: Sequence[str]) -> DataFrame:
+def _tail_rows(table: Table, runs: DataFrame, pairs: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """The stored tails of ``runs``, continued with their new ``pairs``."""
     ends = runs.selectExpr(*RUN_KEY, f"{_TAIL_START} AS _start", "last_at AS _end", "last_known AS _known")
     at, start, end = F.unix_micros(TIME), F.col("_start"), F.col("_end")
@@ -131,6 +147,42 @@ def _extended_tails(table: Table, runs: DataFrame, pairs: DataFrame, sensors: Se
     # A first attempt at this batch may have filled in the trailing nulls.
     as_before = [F.when(at <= F.col("_known")[index], named(name)).alias(name) for index, name in enumerate(sensors)]
     rows = stored.where(at.between(start, end)).select(*RUN_KEY, TIME, *as_before)
-    rows = materialize(rows.union(join_on(pairs, ends, RUN_KEY, "left_semi")), "tail-rows")
+    return materialize(rows.union(join_on(pairs, ends, RUN_KEY, "left_semi")), "tail-rows")
+
+
+def _patch_rows(received: DataFrame, periods: RunPeriods, runs: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The pairs between the *firm* points next to the new readings of ``runs``; none if either is out of reach.
+
+    Nothing is interpolated across a firm point: it is an end of its run, or a grid point at which every sensor has a
+    value or has fallen silent for good.
+    """
+    states = runs.selectExpr(
+        *RUN_KEY,
+        "new_first AS _new_first",
+        "new_last AS _new_last",
+        "first_at AS _first",
+        "greatest(last_at, new_last) AS _last",
+        "zip_with(last_known, new_known, (old, new) -> greatest(old, new)) AS _known",
+    )
+    at, first, last = F.unix_micros(TIME), F.col("_first"), F.col("_last")
+    reach = F.col("_new_first") - PATCH_REACH, F.col("_new_last") + PATCH_REACH
+    nearby = received.where(among(states) & during(F.col(TIME), stretches(states, *reach)))
+    columns = [*RUN_KEY, TIME, *map(named, sensors)]
+    paired = join_on(periods.only(runs).pair(nearby).select(*columns), states, RUN_KEY)
+    rows = materialize(paired.where(at.between(*reach)), "nearby-rows")
+
+    settled = [named(name).isNotNull() | ~(at <= F.col("_known")[i]).eqNullSafe(True) for i, name in enumerate(sensors)]
+    is_firm = F.bool_and(reduce(and_, settled, (at - first) % GRID_STEP == 0))
+    points = rows.groupBy(*RUN_KEY, TIME).agg(
+        (F.bool_and(at == first) | is_firm & F.bool_and(at < F.col("_new_first"))).alias("opens"),
+        (F.bool_and(at == last) | is_firm & F.bool_and(at > F.col("_new_last"))).alias("closes"),
+    )
+    ends = [F.max(F.when(F.col("opens"), at)).alias("_start"), F.min(F.when(F.col("closes"), at)).alias("_end")]
+    bounded = join_on(rows, points.groupBy(*RUN_KEY).agg(*ends), RUN_KEY)
+    return materialize(bounded.where(at.between(F.col("_start"), F.col("_end"))).select(*columns), "patch-rows")
+
+
+def _interpolated(rows: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The silver rows of one stretch per run, given its stored pairs from a grid point on."""
     spans = materialize(series_spans(rows, RUN_KEY, TIME), "spans")
     return Grid(join_on(rows, spans, RUN_KEY), spans, RUN_KEY, TIME, sensors).interpolated()

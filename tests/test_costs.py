@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 import pytest
 
 from pumplake.plans import bronze
 from pumplake.schema import READINGS
+from pumplake.session import overriding
 from pumplake.sources.deliveries import READING_FILES
 from pumplake.sources.lake import Lake
 from pumplake.streaming import layers, monitors
@@ -28,6 +30,11 @@ def rows_handled(spark, action: Callable) -> int:
     return sum(attempt.inputRecords() + attempt.outputRecords() for attempt in attempts)
 
 
+def regular_readings(spark, first: int, count: int):
+    steps = spark.range(first, first + count, numPartitions=1)
+    return steps.selectExpr("'7' AS pozo", "timestamp_seconds(600 * id + 1700000400) AS ts", "double(id) AS a")
+
+
 def test_reloading_one_file(spark):
     def cost(n_files: int) -> int:
         lake, history = Lake.scratch(spark), spark.range(0, n_files * ROWS_PER_FILE, numPartitions=n_files)
@@ -41,10 +48,7 @@ def test_reloading_one_file(spark):
 
 @pytest.mark.parametrize("stream", ["deduplicate", "track_hourly_stats", "refresh_silver"])
 def test_streaming_one_reading(spark, lake, monkeypatch, stream):
-    def readings(first: int, count: int):
-        steps = spark.range(first, first + count, numPartitions=1)
-        return steps.selectExpr("'7' AS pozo", "timestamp_seconds(600 * id + 1700000400) AS ts", "double(id) AS a")
-
+    readings = partial(regular_readings, spark)
     module = layers if hasattr(layers, stream) else monitors
     monkeypatch.setattr(module, "for_each_batch", lambda lake, name, rows, apply: apply)
     runs = [runs_frame(spark, [("7", 1, 0, None)])] if stream == "refresh_silver" else []
@@ -53,3 +57,15 @@ def test_streaming_one_reading(spark, lake, monkeypatch, stream):
     apply(readings(0, history), 0)
     apply(readings(history, 2), 1)
     assert 0 < rows_handled(spark, lambda: apply(readings(history + 2, 1), 2)) < 200
+
+
+def test_streaming_one_late_reading(spark, monkeypatch):
+    def cost(n_files: int) -> int:
+        lake, runs = Lake.scratch(spark, refreshable=True), runs_frame(spark, [("7", 1, 0, None)])
+        apply = layers.refresh_silver(lake, regular_readings(spark, 0, 0), runs)
+        apply(regular_readings(spark, 0, n_files * ROWS_PER_FILE), 0)
+        return rows_handled(spark, lambda: apply(regular_readings(spark, ROWS_PER_FILE // 2, 1), 1))
+
+    monkeypatch.setattr(layers, "for_each_batch", lambda lake, name, rows, apply: apply)
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FILE)}):
+        assert 0 < cost(20) <= 1.1 * cost(2)

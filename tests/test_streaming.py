@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pumplake.operators.grid import GRID_STEP
 from pumplake.plans import bronze, silver
 from pumplake.schema import READINGS, SILVER_READINGS
 from pumplake.streaming import batches, layers, monitors, replay
@@ -83,6 +84,23 @@ def test_extending_runs_equals_a_full_build(spark, lake):
     assert rows_of(lake.silver(SILVER_READINGS).read()) == rows_of(silver.interpolated_readings(everything, runs))
 
 
+def test_patching_in_late_readings_equals_a_full_build(spark, lake, monkeypatch):
+    monkeypatch.setattr(layers, "PATCH_REACH", 5 * GRID_STEP)
+    random, schema = Random(7), "pozo string, ts timestamp, a double, b double"
+
+    def reading(well: int, until: int) -> tuple:
+        at = random.randrange(0, until, 10) + random.choice([0, 0, 0, 0, 0, 3])
+        shares = [0.8, 0.7 * (at < well % 4 * 120)]
+        return str(well), at, *[random.random() if random.random() < share else None for share in shares]
+
+    sizes = [(25, 300), (1, 300), (2, 340), (1, 500)]
+    arrivals = [[reading(well, until) for well in range(150) for _ in range(count)] for count, until in sizes]
+    runs = runs_frame(spark, [(str(well), well % 2 or None, 0, None) for well in [*range(150), 3, 4]])
+    replay.replay(partial(layers.refresh_silver, lake, runs=runs), [frame(spark, schema, rows) for rows in arrivals])
+    everything = frame(spark, schema, [row for rows in arrivals for row in rows])
+    assert rows_of(lake.silver(SILVER_READINGS).read()) == rows_of(silver.interpolated_readings(everything, runs))
+
+
 def test_late_readings_join_their_hour_once(spark, lake):
     arrivals = waves(spark, "a", [(0, 1.0), (70_000, 5.0)], [(59, 4.0), (59, 4.0), (60, 2.0), (1, NAN)])
     replay.replay(partial(monitors.track_hourly_stats, lake), arrivals)
