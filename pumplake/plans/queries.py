@@ -54,14 +54,13 @@ def scan_file_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the daily load: the deliveries that it would open, with their size.
+    """A dry run of the daily load: the deliveries that it would open. None is opened here.
 
     These are the newest deliveries of the valid names that the ledger does not know.
     """
     snapshot = Snapshot(spark, data_dir)
     waiting = bronze.triage(snapshot.deliveries, snapshot.ledger).where("outcome IS NULL")
-    size = F.octet_length("csv_text").cast("long").alias("size_bytes")
-    return waiting.select("delivery_id", "file_name", "bronze_table", WELL, "arrived_at", size)
+    return waiting.select("delivery_id", "file_name", "bronze_table", WELL, "arrived_at")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

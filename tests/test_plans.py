@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from pumplake.plans import gold, silver
+from pumplake.plans import gold, queries, silver
 from pumplake.plans.attribution import RunPeriods
+from pumplake.session import overriding
 from pumplake.sources.scratch import materialize
 from pumplake.sources.snapshot import Snapshot
 from tests.building import frame, runs_frame
@@ -40,6 +41,12 @@ def test_gold_scans_silver_once_per_table_and_never_shuffles_text(interpolated,
     assert plan.index("concat_ws") < plan.index("Exchange")
 
 
+def test_a_dry_run_reads_no_file_contents(spark, dirty, plan_of):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(queries.new_files_only(spark, dirty))
+    assert "arrived_at" in plan and "csv_text" not in plan
+
+
 def test_runs_that_are_too_large_to_broadcast_are_joined_by_well_and_day(strained, dirty, plan_of):
     snapshot = Snapshot(strained, dirty)
     plan = plan_of(RunPeriods.of(snapshot.runs).spans(snapshot.readings))
