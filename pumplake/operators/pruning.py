@@ -27,7 +27,8 @@ def among(keys: DataFrame) -> Column:
     # Hexadecimal needs no escaping, and the whole list reaches the JVM as one text.
     values = [value for (value,) in keys.select(F.hex(column.cast("string"))).distinct().take(LISTED_KEYS + 1)]
     if len(values) > LISTED_KEYS:
-        return F.lit(True)
+        bounds = keys.select(F.min(column), F.max(column)).first()
+        return column.between(*bounds) | column.isNull()
     listed = ", ".join(f"cast(string(X'{value}') AS {kind})" for value in values if value is not None)
     is_listed = F.expr(f"{quoted(name)} IN ({listed})") if listed else F.lit(False)
     return is_listed | column.isNull() if None in values else is_listed

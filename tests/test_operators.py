@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from pumplake.operators import pruning
 from pumplake.operators.curves import thin
 from pumplake.operators.graph import connected_components, shared_item_groups
 from pumplake.operators.nearest import nearest_in_other_groups
@@ -88,3 +89,10 @@ def test_thinning_does_not_depend_on_the_size_of_slices(spark, strained):
     one, other = (rows_of(thin(each, ["key"], "ts", "value", 1.0, piece_points=1000)) for each in series)
     assert one == other
     assert {0, 1019, 1020, 2999} <= {at for _, at, _, kept in one if kept}
+
+
+@pytest.mark.parametrize(("most_listed", "passed"), [(10, "bce"), (2, "bcde")])
+def test_keys_too_many_to_list_are_covered_by_their_range(spark, monkeypatch, most_listed, passed):
+    monkeypatch.setattr(pruning, "LISTED_KEYS", most_listed)
+    stored, keys = (frame(spark, "name string", zip([None, *names])) for names in ("abcdef", "bce"))
+    assert rows_of(stored.where(pruning.among(keys))) == list(zip([None, *passed]))
