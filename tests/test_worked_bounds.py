@@ -75,6 +75,12 @@ def test_a_constant_sensor_has_no_correlation(report):
     ]
 
 
+def test_a_change_of_speed_needs_a_gain_above_two(report):
+    readings = [(30, 51), *((60 * hour, value) for hour, value in enumerate([49, 50, 50, 0, 60, 60, 60, 61, 61, 61]))]
+    periods = report("speed_change_points", readings, sensors="frecuencia")
+    assert periods == [("1", 0, 120, 3, 50), ("1", 240, 540, 6, 60.5)]
+
+
 def test_a_gap_of_an_hour_is_bridged_and_a_longer_one_is_not(report):
     aligned = report("interpolate_gap_limited", [(5, 0), (5, 2), (65, 7), (126, 9), (130, 4)], columns="ts caudal")
     assert aligned == [*((at, approx(0.5 + at / 10)) for at in range(10, 70, 10)), (130, 4)]
