@@ -46,7 +46,7 @@ def _daily(lake: Lake, drop: str, as_of: datetime, zone: str, field: str) -> int
 
 def _refresh(lake: Lake, drop: str, as_of: datetime, zone: str, threshold: float, field: str) -> None:
     """Reload re-delivered files and recompute the silver and gold rows of their wells only."""
-    wells = refresh.reload_wells(lake, read_deliveries(lake.spark, drop), field)
+    wells = refresh.reload_wells(lake, read_deliveries(lake.spark, drop, large_by_path=True), field)
     changes = refresh.merge_documents(lake, wells, refresh.refresh_silver(lake, wells, as_of), zone, threshold)
     changes.groupBy("action").count().show()
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.pumplake.sliceRows"
 BROADCAST_BYTES = "spark.pumplake.broadcastBytes"
+WHOLE_FILE_BYTES = "spark.pumplake.wholeFileBytes"
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -17,3 +18,8 @@ def slice_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed size of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest file of a drop folder that one task parses. A larger one is split over many."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(64 * 2**20)))

@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one schema by position to all the files of a read, and cannot refuse a file as a
 whole. Here a file stays one row while it is checked, so its verdict needs no shuffle, and is split into
-records afterwards. A single file must therefore fit in a task's memory.
+records afterwards. ``large_files`` cuts a file that is too large for one task into smaller ones.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +15,8 @@ from pumplake.functions.parsing import INTEGER, NUMBER, parse_instant
 from pumplake.schema import FIELD_NAME, READINGS, RUN_NUMBER, RUNS, WELL
 from pumplake.sources.deliveries import FAMILIES, READING_FILES, Family, identify
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # A quote is special only at the start of a cell. Quantifiers are possessive, so matching never backtracks.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
@@ -32,7 +34,7 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     for a sound one. All three are null for a null text.
     """
     split = (
-        deliveries.withColumn("_text", F.concat(F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}")), F.lit("\n")))
+        deliveries.withColumn("_text", F.concat(F.ltrim("csv_text", F.lit(BYTE_ORDER_MARK)), F.lit("\n")))
         .withColumn("_lines", _records(F.col("_text")))
         .withColumns({"header": cells(F.get("_lines", 0)), "records": F.expr("slice(_lines, 2, array_size(_lines))")})
     )
@@ -53,6 +55,16 @@ def cells(record: Column) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def is_closed(text: Column) -> Column:
+    """Whether a text that starts with a record and ends in a line feed leaves no quote open."""
+    return ~text.contains('"') | text.rlike(rf"\A(?:{_RECORD}{_LINE_END})*+\z")
+
+
+def first_record(text: Column) -> Column:
+    """The first non-empty record of a text that ends in a line feed; null if none is complete."""
+    return F.nullif(F.regexp_extract(text, rf"\A(?:{_LINE_END})*+({_RECORD}){_LINE_END}", 1), F.lit(""))
+
+
 def date_headers() -> Column:
     """The date headers that a file of the row's ``bronze_table`` must have."""
     return F.coalesce(*[F.when(F.col("bronze_table") == each.table, F.lit(list(each.dates))) for each in FAMILIES])
@@ -134,14 +146,13 @@ def _all_records_match(text: Column, cell_patterns: Column) -> Column:
 def _problem() -> Column:
     """A sound file is scanned once, by a pattern made from its header. Only a broken one is examined further."""
     text, header = F.col("_text"), F.col("header")
-    is_closed = text.rlike(rf"\A(?:{_RECORD}{_LINE_END})*+\z")
     return (
         F.when(text.isNull(), None)
-        .when(header.isNull(), F.when(is_closed, "no_header").otherwise("open_quote"))
+        .when(header.isNull(), F.when(is_closed(text), "no_header").otherwise("open_quote"))
         .when(F.array_size(F.array_distinct(header)) < F.array_size(header), "repeated_header_name")
         .when(F.array_size(F.array_except(date_headers(), header)) > 0, "missing_date_column")
         .when(_all_records_match(text, F.transform(header, _cell_pattern)), None)
-        .when(~is_closed, "open_quote")
+        .when(~is_closed(text), "open_quote")
         .when(~_all_records_match(text, F.array_repeat(F.lit(_CELL), F.array_size(header))), "record_too_long")
         .when(F.col("bronze_table") == RUNS, "bad_run_number")
         .otherwise("bad_sensor_value")

@@ -1,6 +1,7 @@
 """Deliveries: the files that arrive in the drop folder, and what their names say about them.
 
-A delivery is a row of ``delivery_id``, ``file_name``, ``arrived_at`` and ``csv_text``.
+A delivery is a row of ``delivery_id``, ``file_name``, ``arrived_at`` and ``csv_text``. For a bronze load, a file that
+is too large for one task has a ``large_path`` in place of its text.
 """
 
 import re
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pumplake import settings
 from pumplake.functions.clock import NEVER
 from pumplake.schema import (
     FIELD_NAME,
@@ -30,6 +32,8 @@ from pumplake.sources.filesystem import empty_files, qualified
 
 DELIVERY_SCHEMA = "delivery_id long, file_name string, arrived_at timestamp_ltz, csv_text string"
 
+LARGE_PATH = "large_path"
+
 
 @dataclass(frozen=True)
 class Family:
@@ -114,22 +118,27 @@ def is_table(drop_folder: str) -> bool:
     return drop_folder.rstrip("/").endswith(".parquet")
 
 
-def read_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
-    """The deliveries in a folder or a table. Files whose names begin with a dot or an underscore are unfinished."""
+def read_deliveries(spark: SparkSession, drop_folder: str, *, large_by_path: bool = False) -> DataFrame:
+    """The deliveries in a folder or a table. Files whose names begin with a dot or an underscore are unfinished.
+
+    With ``large_by_path``, a folder's large files are left for the bronze load to read in parts.
+    """
     if is_table(drop_folder):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(drop_folder)
     # Spark's readers pass over files of zero bytes, which must be reported as broken.
     empty = small_frame(spark, empty_files(spark, drop_folder), "path string, millis long")
-    visible = empty.where("path NOT RLIKE '/[._][^/]*$'").selectExpr("path", "timestamp_millis(millis)", "''")
-    return _as_deliveries(_files(spark.read, drop_folder).union(visible), drop_folder)
+    visible = empty.where("path NOT RLIKE '/[._][^/]*$'")
+    blank = visible.selectExpr("path", "timestamp_millis(millis) AS arrived_at", "'' AS csv_text")
+    files = _files(spark.read, drop_folder, large_by_path)
+    return _as_deliveries(files.unionByName(blank, allowMissingColumns=True), drop_folder)
 
 
 def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:
-    """Like ``read_deliveries``, as a stream. Files must appear whole, as each path is read only once."""
+    """The deliveries for a bronze load, as a stream. Files must appear whole, as each path is read only once."""
     if is_table(drop_folder):
         return spark.readStream.schema(DELIVERY_SCHEMA).parquet(drop_folder)
     reader = spark.readStream.schema("path string, modificationTime timestamp_ltz, length long, content binary")
-    return _as_deliveries(_files(reader, drop_folder), drop_folder)
+    return _as_deliveries(_files(reader, drop_folder, large_by_path=True), drop_folder)
 
 
 def opened_only_since(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -143,11 +152,16 @@ def opened_only_since(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
     return deliveries.where(is_recent).unionByName(older, allowMissingColumns=True)
 
 
-def _files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _files(reader: DataFrameReader | DataStreamReader, folder: str, large_by_path: bool) -> DataFrame:
     files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.selectExpr("path", "_metadata.file_modification_time AS arrived_at", "string(content) AS csv_text")
+    listed = ["path", "_metadata.file_modification_time AS arrived_at"]
+    if not large_by_path:
+        return files.selectExpr(*listed, "string(content) AS csv_text")
+    is_large = F.col("length") > settings.whole_file_bytes(files.sparkSession)
+    small = files.where(~is_large).selectExpr(*listed, "string(content) AS csv_text", f"string(null) AS {LARGE_PATH}")
+    return small.union(files.where(is_large).selectExpr(*listed, "null", "path"))
 
 
 def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
     file_name = F.substr("path", F.lit(len(qualified(files.sparkSession, folder)) + 2)).alias("file_name")
-    return files.select(F.xxhash64("path", "arrived_at").alias("delivery_id"), file_name, "arrived_at", "csv_text")
+    return files.select(F.xxhash64("path", "arrived_at").alias("delivery_id"), file_name, "*").drop("path")

@@ -28,11 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that, which cuts lineage and pins random values.
 
-    The table is read by the session of ``rows`` unless another ``reader`` is given.
+    The table is read by the session of ``rows`` unless another ``reader`` is given. ``options`` go to the writer.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
