@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _listed(spark: SparkSession, path: str, prefix: str = ""):
+    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in path)
+    filesystem, pattern = _resolve(spark, f"{literal}/{prefix or '[^_.]'}*")
+    return filesystem.globStatus(pattern) or []
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark reports it."""
     filesystem, location = _resolve(spark, path)
@@ -24,9 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def entries(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder, if it exists, that begin with ``prefix``; without one, all that are not hidden."""
-    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in path)
-    filesystem, pattern = _resolve(spark, f"{literal}/{prefix or '[^_.]'}*")
-    return sorted(entry.getPath().getName() for entry in filesystem.globStatus(pattern) or [])
+    return sorted(entry.getPath().getName() for entry in _listed(spark, path, prefix))
+
+
+def small_files(spark: SparkSession, path: str, limit: int) -> dict[str, int]:
+    """The names and sizes of a folder's files that are not hidden and have fewer than ``limit`` bytes."""
+    small = (entry for entry in _listed(spark, path) if entry.getLen() < limit and entry.isFile())
+    return {entry.getPath().getName(): entry.getLen() for entry in small}
 
 
 def empty_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:

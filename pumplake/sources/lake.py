@@ -74,6 +74,10 @@ class Lake:
         """Where a stream that writes to this lake keeps its checkpoint or another ``part`` of its memory."""
         return f"{self.root}/streams/{stream}/{part}"
 
+    def stream_log(self, stream: str, part: str) -> Table:
+        """A table in a stream's own folder, outside the catalog."""
+        return Table(self.spark, name=f"{stream}/{part}", path=self.stream_folder(stream, part))
+
     def model(self, name: str) -> str:
         """Where a fitted model is stored."""
         return f"{self.root}/models/{name}"

@@ -9,7 +9,7 @@ Files that go out are kept below ``_changes`` for a retention policy to clear. A
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ from pumplake.operators.joins import join_on
 from pumplake.operators.pruning import among
 from pumplake.sources import filesystem
 
+# Compaction aims at files of this size, and leaves alone those that have a quarter of it.
+FILE_BYTES = 64 * 2**20
+
 _SWITCH = "_switch.json"
 _SCHEMA_FILES = "_schema-"
 
@@ -119,6 +122,19 @@ class Table:
 
         self._rewrite(stale, rows, change)
 
+    def compact(self) -> None:
+        """Merge the small files that many changes leave. Within a cluster, rows stay in the order of their writing."""
+        small = filesystem.small_files(self.spark, self.path, FILE_BYTES // 4) if self._schema_file() else {}
+        if len(small) < 2:
+            return
+        rows = self._read_files(small)
+        written = [F.col(f"_metadata.{name}") for name in ("file_modification_time", "file_name", "row_index")]
+        order = {f"_order{place}": value for place, value in enumerate([F.expr(self.cluster_by or "0"), *written])}
+        merged = rows.withColumns(order).repartitionByRange(sum(small.values()) // FILE_BYTES + 1, *order)
+        self._change(merged.sortWithinPartitions(*order).drop(*order), list(small))
+        if self._registered:
+            self.publish()
+
     def publish(self) -> None:
         """Register the folder in the catalog with its current columns and their descriptions. No data is copied."""
         catalog, location, short_name = self.spark.catalog, self._location(), self.name.rpartition(".")[2]
@@ -159,8 +175,10 @@ class Table:
         if retyped or not self._schema_file():
             return self._change(change(stored.withColumns({name: named(name).cast(retyped[name]) for name in retyped})))
         holders = [] if keys is None else self._holders(stored, keys)
-        paths = [f"{self.path}/{name}" for name in holders]
-        self._change(change(self.spark.read.schema(self.schema).parquet(*paths) if paths else stored.limit(0)), holders)
+        self._change(change(self._read_files(holders) if holders else stored.limit(0)), holders)
+
+    def _read_files(self, names: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in names])
 
     def _holders(self, stored: DataFrame, keys: DataFrame) -> list[str]:
         present = stored.where(among(keys)).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pumplake.session import small_frame
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table
 
 BATCH = "_batch"
 
+# After this many batches a stream merges the small files that they have left.
+COMPACT_EVERY = 32
+
 
 def for_each_batch(
     lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
@@ -21,14 +25,25 @@ def for_each_batch(
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
+def tidy(number: int, *tables: Table) -> None:
+    """Compact the tables if it is due at this batch. Call it before reading them, as it replaces their files."""
+    if number and number % COMPACT_EVERY == 0:
+        for table in tables:
+            table.compact()
+
+
 def remember(lake: Lake, stream: str, part: str, rows: DataFrame, number: int) -> DataFrame:
-    """Store a batch's rows as one partition of a stream's log, in place of any earlier attempt at that batch.
+    """Store a batch's rows in a stream's log, in place of any earlier attempt at that batch.
 
     Returns the whole log, with each row's batch number in ``_batch``.
     """
-    folder = lake.stream_folder(stream, part)
-    rows.write.parquet(f"{folder}/{BATCH}={number}", mode="overwrite", compression="zstd")
-    return lake.spark.read.schema(rows.schema).parquet(folder)
+    log, stamped = lake.stream_log(stream, part), rows.withColumn(BATCH, F.lit(number).cast("long"))
+    tidy(number, log)
+    if log.exists() and not log.read().where(F.col(BATCH) == number).isEmpty():
+        log.replace(small_frame(lake.spark, [(number,)], f"{BATCH} long"), stamped)
+    else:
+        log.append(stamped)
+    return log.read()
 
 
 def accumulate(
@@ -46,6 +61,7 @@ def accumulate(
     aggregates that repeats cannot disturb, and ``derived`` columns are computed from the new totals. The first
     column of ``key`` should be the one that the table is clustered by.
     """
+    tidy(number, table)
     totals = [F.expr(f"coalesce(max(if({BATCH} = {number}, {name}, null)), sum({name})) AS {name}") for name in sums]
     stamp = F.expr(f"max(coalesce({BATCH}, {number})) AS {BATCH}")
     unstamped = materialize(increments, "increments", table.spark).selectExpr("*", f"bigint(null) AS {BATCH}")

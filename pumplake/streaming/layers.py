@@ -16,11 +16,12 @@ from pumplake.operators.pruning import among, during, stretches
 from pumplake.plans import bronze
 from pumplake.plans.attribution import RunPeriods
 from pumplake.plans.silver import MIN_SERIES_ROWS, RunSeries
-from pumplake.schema import FIELD_NAME, RUN_KEY, SILVER_READINGS, TIME, WELL, sensor_columns
+from pumplake.schema import FIELD_NAME, LEDGER, RUN_KEY, SILVER_READINGS, TIME, WELL, sensor_columns
+from pumplake.sources.deliveries import FAMILIES
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table, by_day
-from pumplake.streaming.batches import BATCH, for_each_batch, remember
+from pumplake.streaming.batches import BATCH, for_each_batch, remember, tidy
 
 # How far each run has come: its readings, their first and last instant, and when each sensor last had a value on the
 # grid. One more entry of ``last_known`` says when a grid point last had several rows.
@@ -44,7 +45,8 @@ _CAN_EXTEND = f"""n_pairs >= {MIN_SERIES_ROWS} AND new_first > last_at
 def ingest_files(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) -> DataStreamWriter:
     """Load each new file name's first sound delivery into bronze. The load log tells what became of each."""
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
+        tidy(number, *map(lake.bronze, [LEDGER, bronze.LOAD_LOG, *(family.table for family in FAMILIES)]))
         staged = bronze.stage_first_sound(lake, batch, field)
         bronze.write_rows(lake, staged)
         bronze.record(lake, staged)
@@ -65,6 +67,7 @@ def deduplicate(lake: Lake, readings: DataFrame) -> DataStreamWriter:
     table, identity = distinct_readings(lake), [named(name) for name in [WELL, TIME, *sensor_columns(readings)]]
 
     def apply(batch: DataFrame, number: int) -> None:
+        tidy(number, table)
         remember(lake, "deduplicate", "quarantine", batch.where(F.col(TIME).isNull()), number)
         new = materialize(batch.where(F.col(TIME).isNotNull()).select(*identity).distinct(), "readings", lake.spark)
         table.append(new.subtract(table.read_matching(new.select(TIME, WELL))) if table.exists() else new)
@@ -84,6 +87,7 @@ def refresh_silver(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStre
     progress = lake.silver("run_progress", WELL).create(_PROGRESS)
 
     def apply(batch: DataFrame, number: int) -> None:
+        tidy(number, table, progress)
         received = remember(lake, "silver-refresh", "received", batch.sortWithinPartitions(WELL), number)
         pairs = periods.pair(received.where(F.col(BATCH) == number)).select(*RUN_KEY, TIME, *map(named, sensors))
         news = materialize(pairs.groupBy(*RUN_KEY).agg(*_summary(sensors)), "touched-runs")

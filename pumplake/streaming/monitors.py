@@ -17,7 +17,7 @@ from pumplake.schema import IDLE_CURRENT, RUN_KEY, STOP_END, STOP_START, TIME, W
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table, by_day
-from pumplake.streaming.batches import BATCH, accumulate, for_each_batch, remember
+from pumplake.streaming.batches import BATCH, accumulate, for_each_batch, remember, tidy
 
 
 def hourly_stats(lake: Lake) -> Table:
@@ -82,7 +82,8 @@ def track_latest_values(lake: Lake, readings: DataFrame) -> DataStreamWriter:
         winners = rows.groupBy(WELL, "sensor").agg(F.max(F.struct("latest_ts", "latest_value")).alias("last"))
         return winners.select(WELL, "sensor", "last.*")
 
-    def apply(changed: DataFrame, _: int) -> None:
+    def apply(changed: DataFrame, number: int) -> None:
+        tidy(number, table)
         table.merge(materialize(changed, "latest-values", lake.spark), [WELL, "sensor"], newest)
         table.publish()
 
@@ -122,7 +123,8 @@ def track_overheating(
     def hottest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(WELL, TIME).agg(F.max("temperatura").alias("temperatura"))
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
+        tidy(number, table, hot)
         arrived = materialize(hottest(batch), "hot-instants", lake.spark)
         hot.merge(arrived, [WELL], hottest)
         wells = arrived.select(WELL).distinct()

@@ -11,7 +11,7 @@ from pumplake.schema import READINGS
 from pumplake.session import overriding
 from pumplake.sources.deliveries import READING_FILES
 from pumplake.sources.lake import Lake
-from pumplake.streaming import layers, monitors
+from pumplake.streaming import batches, layers, monitors
 from tests.building import deliveries_frame, runs_frame
 
 ROWS_PER_FILE = 2000
@@ -69,3 +69,12 @@ def test_streaming_one_late_reading(spark, monkeypatch):
     monkeypatch.setattr(layers, "for_each_batch", lambda lake, name, rows, apply: apply)
     with overriding(spark, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FILE)}):
         assert 0 < cost(20) <= 1.1 * cost(2)
+
+
+def test_a_streams_log_keeps_few_files_in_order_of_arrival(spark, lake, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 4)
+    for number in [*range(9), 8]:
+        log = batches.remember(lake, "counting", "received", regular_readings(spark, 10 * number, 10), number)
+    merged, _ = sorted(log.inputFiles(), key=lambda file: -spark.read.parquet(file).count())
+    assert [row.a for row in spark.read.parquet(merged).collect()] == list(range(80))
+    assert sorted(row.a for row in log.collect()) == list(range(90))

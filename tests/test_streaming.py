@@ -15,7 +15,7 @@ from tests.building import NAN, deliveries_frame, frame, minute, rows_of, runs_f
 
 @pytest.fixture(autouse=True)
 def crash_once(monkeypatch):
-    """Makes every stream apply its second batch twice, with a failure and a restart in between."""
+    """Makes every stream apply its second batch twice, with a failure and a restart in between, and compact often."""
     applied = []
 
     def for_each_batch(lake, name, stream, apply, mode="append"):
@@ -36,6 +36,7 @@ def crash_once(monkeypatch):
     monkeypatch.setattr(layers, "for_each_batch", for_each_batch)
     monkeypatch.setattr(monitors, "for_each_batch", for_each_batch)
     monkeypatch.setattr(replay, "catch_up", catch_up)
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 1)
     yield
     assert applied[:3] == [0, 1, 1]
 

@@ -111,3 +111,13 @@ def test_scratch_lies_in_the_clusters_checkpoint_folder(spark):
     with overriding(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with overriding(spark, {"spark.checkpoint.dir": "hdfs://cluster/shared/"}):
             assert scratch.scratch_folder(spark, "spans").startswith("hdfs://cluster/shared/spans-")
+
+
+def test_compaction_merges_small_files_and_leaves_large_ones(spark, table, monkeypatch):
+    monkeypatch.setattr("pumplake.sources.table.FILE_BYTES", 40_000)
+    small = set(table.read().inputFiles())
+    table.append(spark.range(100, 5000, numPartitions=1).selectExpr("id AS key", "sha(string(id)) AS value"))
+    large, rows = set(table.read().inputFiles()) - small, rows_of(table.published())
+    table.compact()
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) == len(large) + 1
+    assert rows_of(spark.table(table.name)) == rows
