@@ -1,4 +1,8 @@
-"""Reading and writing folders of ``.warc.zst`` web archives. Each archive is the work of one task."""
+"""Reading and writing folders of ``.warc.zst`` web archives.
+
+A task writes one archive. It reads either whole small ones, or a *split*: the frames that start in one range of a large
+archive's bytes.
+"""
 
 import io
 import string
@@ -13,13 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pumplake.llm import warc_format
 from pumplake.llm.texts import SLICE_BYTES, slices
+from pumplake.llm.warc_format import FrameReader, Position
 from pumplake.operators.joins import salted_join
 from pumplake.sources.filesystem import entries, rename
 from pumplake.sources.scratch import materialize
@@ -38,9 +43,16 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 
 DICTIONARY_BYTES = 64 * 2**10
 
+_POSITION = "struct<offset: long, dictionary_at: long>"
+
 
 def read_archives(
-    spark: SparkSession, folder: str, *, max_record_bytes: int = 2**30, whole_file_bytes: int = 256 * 2**20
+    spark: SparkSession,
+    folder: str,
+    *,
+    max_record_bytes: int = 2**30,
+    whole_file_bytes: int = 256 * 2**20,
+    split_bytes: int = 128 * 2**20,
 ) -> DataFrame:
     """One row per record of the archives below ``folder``, with the ``path`` and ``offset`` of its frame.
 
@@ -48,22 +60,26 @@ def read_archives(
     length that its HTTP header states. A damaged or invalid record, or one above ``max_record_bytes``, gives a row
     with a ``problem`` and no payload, and the records after it are still read.
 
-    Spark hands over archives of up to ``whole_file_bytes`` in one piece. Larger ones are streamed, so they must lie
-    on a file system that pyarrow can open too.
+    Spark hands over archives of up to ``whole_file_bytes`` in one piece. Larger ones are streamed by one task per
+    ``split_bytes``, with the same result, so they must lie on a file system that pyarrow can open too.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
-            with _open(path.as_py(), content) as archive:
-                records = warc_format.read_records(archive, max_record_bytes)
+        for path, content, start, end in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            with _open(path.as_py(), content.as_buffer()) as archive:
+                records = warc_format.read_records(archive, max_record_bytes, Position(**start.as_py()), end.as_py())
                 for some in _portions(records, lambda record: 1024 + len(record.get("payload", b""))):
                     yield pa.RecordBatch.from_pylist([{"path": path.as_py(), **record} for record in some], schema)
 
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    small = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
-    large = files.where(F.col("length") > whole_file_bytes).select("path", F.lit(None).cast("binary"))
-    return small.union(large).mapInArrow(decode, RECORDS)
+    is_small, beginning = F.col("length") <= whole_file_bytes, F.struct(*map(F.lit, Position())).cast(_POSITION)
+    work = files.where(is_small).select("path", "content", beginning.alias("start"), "length")
+    cuts = files.where(~is_small).selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes})) AS cut")
+    if not cuts.isEmpty():
+        splits = _with_starts(cuts, split_bytes, max_record_bytes)
+        work = work.union(_one_per_task(splits).selectExpr("path", "null", "start", f"cut + {split_bytes}"))
+    return work.mapInArrow(decode, RECORDS)
 
 
 def pages_of(records: DataFrame) -> DataFrame:
@@ -106,9 +122,48 @@ def write_archives(
         rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
 
 
-def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
-    if content.is_valid:
-        return io.BufferedReader(pa.BufferReader(content.as_buffer()))
+def _with_starts(cuts: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Add to each ``path`` and ``cut`` the ``start`` at which a reader of the whole archive would pass that byte.
+
+    Each split guesses its start by a magic number and walks to its end. A payload can hold that number too, so a split
+    that does not start where the one before it ended is walked again from there, until all of them connect.
+    """
+    fields = f"path string, cut long, start {_POSITION}, reached {_POSITION}"
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def walk(path: str, cut: int, due: dict | None) -> dict:
+        with _open(path) as archive:
+            reader = FrameReader(archive, max_record_bytes, Position(**due or {}))
+            if due is None:
+                reader.jump_to(cut)
+            start = reader.position
+            reader.skip_to(cut + split_bytes)
+            return {"path": path, "cut": cut, "start": start, "reached": reader.position}
+
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([walk(**split) for split in batch.to_pylist()], schema)
+
+    def walked(splits: DataFrame) -> DataFrame:
+        return _one_per_task(splits.select("path", "cut", "due")).mapInArrow(walk_all, fields)
+
+    due = F.coalesce(F.lag("reached").over(Window.partitionBy("path").orderBy("cut")), "start")
+    splits = walked(cuts.withColumn("due", F.lit(None).cast(_POSITION)))
+    while True:
+        splits = materialize(splits, "splits").withColumn("due", due)
+        astray = splits.where("start != due")
+        if astray.isEmpty():
+            return splits.select("path", "cut", "start")
+        splits = splits.where("start = due").drop("due").union(walked(astray))
+
+
+def _one_per_task(splits: DataFrame) -> DataFrame:
+    return splits.repartitionByRange(splits.count(), "path", "cut")
+
+
+def _open(path: str, content: pa.Buffer | None = None) -> BinaryIO:
+    if content is not None:
+        return io.BufferedReader(pa.BufferReader(content))
     filesystem, location = FileSystem.from_uri(quote(path, safe=":/@"))
     return io.BufferedReader(filesystem.open_input_file(location), SLICE_BYTES)
 

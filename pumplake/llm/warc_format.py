@@ -3,10 +3,11 @@
 import base64
 import hashlib
 import io
+import math
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -31,6 +32,66 @@ class Damage(ValueError):
     """What is wrong with a frame or a record."""
 
 
+class Position(NamedTuple):
+    """Where a frame starts, and where the dictionary in force there does; -1 if there is none."""
+
+    offset: int = 0
+    dictionary_at: int = -1
+
+
+class FrameReader:
+    """Goes through an archive's frames from ``start`` on. After damage it resumes at the next data frame."""
+
+    def __init__(self, archive: BinaryIO, max_record_bytes: int, start: Position = Position()):
+        self._archive, self._max_bytes = archive, max_record_bytes
+        self._decompressor, self._dictionary_at = zstandard.ZstdDecompressor(), -1
+        if start.dictionary_at >= 0:
+            archive.seek(start.dictionary_at)
+            self.skip_to(start.dictionary_at + 1)
+        archive.seek(start.offset)
+
+    @property
+    def position(self) -> Position:
+        return Position(self._archive.tell(), self._dictionary_at)
+
+    def frames(self, end: float) -> Iterator[tuple[int, bytes | None, str | None]]:
+        """The offset of each data frame that starts before ``end``, with its content or else its problem."""
+        while (offset := self._archive.tell()) < end and self._archive.read(1):
+            try:
+                if (content := self._frame(offset)) is not None:
+                    yield offset, content, None
+            except (Damage, zstandard.ZstdError) as error:
+                yield offset, None, str(error) if isinstance(error, Damage) else "corrupt frame"
+                _seek_data_frame(self._archive, offset + 1)
+
+    def skip_to(self, end: int) -> None:
+        """Pass over the frames that start before ``end``."""
+        for _ in self.frames(end):
+            pass
+
+    def jump_to(self, offset: int) -> None:
+        """From the archive's start, go to what looks like the first frame from ``offset`` on. It may lie in another."""
+        if offset:
+            self.skip_to(1)
+            _seek_data_frame(self._archive, offset)
+
+    def _frame(self, offset: int) -> bytes | None:
+        archive, max_bytes = self._archive, self._max_bytes
+        archive.seek(offset)
+        magic, length = struct.unpack("<II", _take(archive, 8))
+        if magic == DATA_FRAME:
+            archive.seek(offset)
+            return _expand(self._decompressor, _data_frame(archive, max_bytes), max_bytes)
+        if magic == DICTIONARY_FRAME and length <= max_bytes:
+            self._decompressor, self._dictionary_at = _with_dictionary(_take(archive, length), max_bytes), offset
+        elif magic >> 4 == EXTENSION_FRAME >> 4:
+            archive.seek(length - 1, io.SEEK_CUR)
+            _take(archive, 1)
+        else:
+            raise Damage("not a frame")
+        return None
+
+
 def sha1_label(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -46,27 +107,12 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
-    """Each record with the ``offset`` of its frame, or a ``problem``. Reading then resumes at the next frame."""
-    decompressor = zstandard.ZstdDecompressor()
-    while archive.read(1):
-        offset = archive.seek(-1, io.SEEK_CUR)
-        try:
-            magic, length = struct.unpack("<II", _take(archive, 8))
-            if magic == DATA_FRAME:
-                archive.seek(offset)
-                frame = _data_frame(archive, max_record_bytes)
-                yield {"offset": offset, **_parse(_expand(decompressor, frame, max_record_bytes))}
-            elif magic == DICTIONARY_FRAME and length <= max_record_bytes:
-                decompressor = _with_dictionary(_take(archive, length), max_record_bytes)
-            elif magic >> 4 == EXTENSION_FRAME >> 4:
-                archive.seek(length - 1, io.SEEK_CUR)
-                _take(archive, 1)
-            else:
-                raise Damage("not a frame")
-        except (Damage, zstandard.ZstdError) as error:
-            yield {"offset": offset, "problem": str(error) if isinstance(error, Damage) else "corrupt frame"}
-            _seek_data_frame(archive, offset + 1)
+def read_records(
+    archive: BinaryIO, max_record_bytes: int, start: Position = Position(), end: float = math.inf
+) -> Iterator[dict]:
+    """Each record from ``start`` on with the ``offset`` of its frame, or a ``problem``, until that reaches ``end``."""
+    for offset, content, problem in FrameReader(archive, max_record_bytes, start).frames(end):
+        yield {"offset": offset, **({"problem": problem} if problem else _parse(content))}
 
 
 def _take(archive: BinaryIO, length: int) -> bytes:

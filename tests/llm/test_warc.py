@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 
 import pyarrow.parquet as pq
@@ -94,6 +95,30 @@ def test_round_trip_with_revisits(spark, tmp_path):
     assert magic == 0x184D2A5D and plain.count(b"WARC/1.1\r\n") == len(rows)
 
 
+def test_splits_read_what_one_reader_does(spark, tmp_path):
+    examples = [RECORD + prose(seed, 30).encode() for seed in range(200)]
+    first, second = (zstandard.train_dictionary(size, examples, k=200, d=8) for size in (1000, 2000))
+
+    def section(dictionary: zstandard.ZstdCompressionDict, count: int) -> bytes:
+        head = struct.pack("<II", 0x184D2A5D, len(dictionary.as_bytes())) + dictionary.as_bytes()
+        return head + zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD) * count
+
+    # A payload that is itself an archive, in a frame that stores it uncompressed, so its frames look like real ones.
+    inner = packed(RECORD) * 20
+    outer = RECORD.replace(b": 5", b": %d" % len(inner)).replace(b"hello", inner)
+    nested = zstandard.FRAME_HEADER + b"\x00\x38" + (len(outer) << 3 | 1).to_bytes(3, "little") + outer
+    damage = packed(RECORD)[:-30] + random.Random(0).randbytes(2500)
+    archive = section(first, 40) + nested + packed(RECORD) * 9 + damage + packed(RECORD) + section(second, 20)
+    (tmp_path / "large.warc.zst").write_bytes(archive)
+    (tmp_path / "small.warc.zst").write_bytes(packed(RECORD))
+
+    split = warc.read_archives(spark, str(tmp_path), whole_file_bytes=1000, split_bytes=1500)
+    read = records(split.withColumn("task", F.spark_partition_id()), "path", "offset")
+    assert len({row.pop("task") for row in read}) > 4
+    assert read == records(warc.read_archives(spark, str(tmp_path)), "path", "offset")
+    assert [row["payload"] for row in read] == [*[b"hello"] * 40, inner, *[b"hello"] * 9, None, *[b"hello"] * 22]
+
+
 def test_null_and_repeated_ids_and_odd_addresses(spark, tmp_path):
     rows = [(None, None, "x"), *[(2, "a b\r\nWARC-Type: é", "x")] * 2, (3, "", None), (4, "u", "")]
     warc.write_archives(frame(spark, PAGES, rows), f"{tmp_path}/odd")
