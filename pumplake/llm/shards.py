@@ -16,14 +16,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumplake import settings
 from pumplake.llm.texts import columns_except
 from pumplake.llm.transfers import Transfer, plan_transfers
+from pumplake.operators.joins import salted_join
 from pumplake.session import small_frame
 from pumplake.sources.scratch import materialize
 
 FILE_BYTES = 128 * 2**20
 BLOCKS_PER_FILE = 1024
 
+# No row of a lookup table here takes more than this, apart from its path.
+_ROW_BYTES = 32
+
 _OWN_COLUMNS = ["size", "shard", "slot", "_block", "_range"]
 
 
@@ -81,7 +86,7 @@ class ShardSet:
             stored = self.spark.read.schema(stored.schema).parquet(*[unquote(place[0]) for place in places])
         origin = stored.metadataColumn("_metadata")
         rows = stored.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("row", "path", "position")
-        return rows.join(F.broadcast(small_frame(self.spark, places, f"path string, {columns}")), "path")
+        return rows.join(_per_file(self.spark, places, columns), "path")
 
 
 def write_shards(docs: DataFrame, folder: str, n_shards: int, file_bytes: int = FILE_BYTES) -> ShardSet:
@@ -95,14 +100,18 @@ def write_shards(docs: DataFrame, folder: str, n_shards: int, file_bytes: int =
         raise ValueError("There must be at least one shard.")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size")
     rows = docs.select(F.struct(*columns_except(docs, _OWN_COLUMNS), size), F.xxhash64("text")).toDF("row", "key")
-    groups = materialize(rows.groupBy("key").agg(F.sum("row.size").alias("size")), "text-sizes")
+    groups = materialize(rows.groupBy("key").agg(F.sum("row.size").alias("size"), F.count("*").alias("count")), "texts")
     (total,) = groups.selectExpr("coalesce(sum(size), 0)").first()
     n_files = n_shards * (total // (n_shards * file_bytes) + 1)
 
     # Fewer than two texts per file can be this heavy.
-    heavy = F.broadcast(groups.where(F.col("size") > total / n_files / 2).select("key", F.lit(True).alias("heavy")))
+    heavy = groups.where(F.col("size") > total / n_files / 2).select("key", F.lit(True).alias("heavy"))
+    if _may_broadcast(docs.sparkSession, 2 * n_files):
+        flagged = rows.join(F.broadcast(heavy), "key", "left")
+    else:
+        flagged = salted_join(rows, heavy, ["key"], counts=groups, spread_by=["row.doc_id"], how="left")
     block = F.pmod(F.xxhash64("key", F.when(F.col("heavy"), F.col("row.doc_id"))), F.lit(n_files * BLOCKS_PER_FILE))
-    blocked = rows.join(heavy, "key", "left").select("row.*", block.alias("_block"))
+    blocked = flagged.select("row.*", block.alias("_block"))
     file = F.expr(f"int(_block div {BLOCKS_PER_FILE})")
     return _store(blocked.repartitionById(n_files, file).withColumn("shard", file % n_shards), folder)
 
@@ -112,13 +121,14 @@ def reshard(
 ) -> tuple[ShardSet, list[Transfer]]:
     """Fit a set into new ``capacities`` in bytes; return the new set, kept in a new ``folder``, and the plan.
 
-    Only files that lose a block are read and written, and no document is shuffled. Blocks move whole, so a shard can
-    miss its planned size by about one small block per transfer. ``zones`` is as in ``plan_transfers``.
+    Only files that lose a block are read and written, and their documents are shuffled only if the plan is too large
+    to broadcast. Blocks move whole, so a shard can miss its planned size by about one small block per transfer.
+    ``zones`` is as in ``plan_transfers``.
     """
     transfers = plan_transfers(old.sizes, capacities, zones)
     quotas = _file_quotas(old.files, transfers)
     places = [(path, number, min(quota)) for number, (path, quota) in enumerate(quotas.items())]
-    affected = F.broadcast(small_frame(old.spark, places, "path string, file int, whole_to int"))
+    affected = _per_file(old.spark, places, "file int, whole_to int")
     divided = {number: quota for number, quota in enumerate(quotas.values()) if len(quota) > 1}
 
     def deal(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -133,13 +143,25 @@ def reshard(
     # A transfer ends inside one file at most, so this holds BLOCKS_PER_FILE rows per transfer however large the corpus.
     blocks = old.manifest.join(affected, "path").where(F.col("file").isin(list(divided)))
     dealt = blocks.select("file", "block", "n_bytes").groupBy("file")
-    moves = F.broadcast(dealt.applyInPandas(deal, "file int, block long, block_to int"))
+    moves = dealt.applyInPandas(deal, "file int, block long, block_to int")
+    if _may_broadcast(old.spark, len(divided) * BLOCKS_PER_FILE):
+        moves = F.broadcast(moves)
 
     rows = old._rows(places, "file int, whole_to int").withColumn("block", F.col("row._block"))
     moved = rows.join(moves, ["file", "block"], "left").selectExpr("row.*", "coalesce(block_to, whole_to) AS shard")
     return _store(moved, folder, untouched=old.manifest.join(affected, "path", "left_anti")), transfers
 
 
+def _may_broadcast(spark: SparkSession, n_rows: int, text_bytes: int = 0) -> bool:
+    return n_rows * _ROW_BYTES + text_bytes <= settings.broadcast_bytes(spark)
+
+
+def _per_file(spark: SparkSession, places: list[tuple], columns: str) -> DataFrame:
+    """A lookup table by ``path``. Files are of bounded size, so a join is balanced even without a broadcast."""
+    table = small_frame(spark, places, f"path string, {columns}")
+    return F.broadcast(table) if _may_broadcast(spark, len(places), sum(len(place[0]) for place in places)) else table
+
+
 def _file_quotas(files: Sequence[ShardFile], transfers: Sequence[Transfer]) -> dict[str, Counter]:
     """The bytes that each affected file owes to each shard, its own included. Shards give from their last file on."""
     owed = defaultdict(deque)

@@ -41,9 +41,9 @@ def test_capacities_must_hold_everything():
         plan_transfers({0: 10}, [4, 5])
 
 
-def test_growing_and_shrinking(spark, tmp_path):
+def test_growing_and_shrinking(any_scale, tmp_path):
     texts = [*(prose(number % 1500, 10 + number % 50) for number in range(2000)), *[prose(-1, 40)] * 1000, *ODD_TEXTS]
-    old = shards.write_shards(documents(spark, texts), f"{tmp_path}/old set", 3, file_bytes=60_000)
+    old = shards.write_shards(documents(any_scale, texts), f"{tmp_path}/old set", 3, file_bytes=60_000)
     grown, plan = shards.reshard(old, old.equal_capacities(4), f"{tmp_path}/grown")
     total = old.sizes.total()
     shrunk, _ = shards.reshard(grown, [total * 3 // 4 + 1, total // 4], f"{tmp_path}/shrunk")
