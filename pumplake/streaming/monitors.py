@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pumplake.functions.clock import DAY, HOUR, MINUTE, epoch_micros, truncate
 from pumplake.functions.columns import finite, is_finite
 from pumplake.operators.intervals import counts_within
-from pumplake.operators.pruning import stretches, touches
+from pumplake.operators.joins import lookup_join
+from pumplake.operators.pruning import during, stretches, touches
 from pumplake.operators.reshape import aggregate_sensors
 from pumplake.operators.series import sessions
 from pumplake.plans.attribution import RunPeriods
@@ -19,6 +20,8 @@ from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table, by_day
 from pumplake.streaming.batches import BATCH, accumulate, for_each_batch, remember, tidy
 
+_ALERTS = "pozo string, first_ts timestamp_ltz, last_ts timestamp_ltz, instants long, peak_temperatura double"
+
 
 def hourly_stats(lake: Lake) -> Table:
     return lake.gold("hourly_sensor_stats", by_day("hour_start"))
@@ -114,11 +117,13 @@ def track_overheating(
 ) -> DataStreamWriter:
     """Keep one alert per episode of motor temperatures above ``limit``.
 
-    Hot instants are rare and are all kept. The alerts of a batch's wells are regrouped from them, so a late
-    reading that connects two episodes replaces both alerts with one.
+    Hot instants are rare and are all kept. Those around a batch's own are regrouped, so a late reading that connects
+    two episodes replaces both alerts with one. The rest of a well's history is not read.
     """
-    table, hot = overheat_alerts(lake), lake.silver("hot_instants", WELL)
+    table, hot = overheat_alerts(lake), lake.silver("hot_instants", by_day(TIME))
     is_hot = F.col(TIME).isNotNull() & (F.col("temperatura") > limit) & is_finite("temperatura")
+    # An episode that is too short for an alert lies wholly within this reach of any instant that joins it.
+    reach, at, start, end = min_instants * silence, F.unix_micros(TIME), F.col("_start"), F.col("_end")
 
     def hottest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(WELL, TIME).agg(F.max("temperatura").alias("temperatura"))
@@ -126,11 +131,19 @@ def track_overheating(
     def apply(batch: DataFrame, number: int) -> None:
         tidy(number, table, hot)
         arrived = materialize(hottest(batch), "hot-instants", lake.spark)
-        hot.merge(arrived, [WELL], hottest)
-        wells = arrived.select(WELL).distinct()
-        instants = hot.read_matching(wells).withColumnRenamed("temperatura", "peak")
+        hot.merge(arrived, [TIME, WELL], hottest)
+        spans = arrived.groupBy(WELL).agg((F.min(at) - reach).alias("_start"), (F.max(at) + reach).alias("_end"))
+        first, last = F.unix_micros("first_ts"), F.unix_micros("last_ts")
+        stale = table.create(_ALERTS).read().join(spans, WELL).where((first <= end) & (last >= start))
+        widened = spans.union(stale.select(WELL, first, last)).groupBy(WELL)
+        spans = materialize(widened.agg(F.min(start).alias("_start"), F.max(end).alias("_end")), "hot-spans")
+
+        nearby = hot.read().where(during(F.col(TIME), stretches(spans, start, end)))
+        spanned = lookup_join(nearby.withColumn("_day", F.expr(by_day(TIME))), spans, [WELL], "_day")
+        instants = spanned.where(at.between(start, end)).withColumnRenamed("temperatura", "peak")
         episodes = sessions(instants, [WELL], TIME, "peak", silence).where(F.col("points") >= min_instants)
-        table.replace(wells, episodes.withColumnsRenamed({"points": "instants", "peak": "peak_temperatura"}))
+        alerts = episodes.withColumnsRenamed({"points": "instants", "peak": "peak_temperatura"})
+        table.replace(stale.select("first_ts", WELL), alerts)
         table.publish()
 
     return for_each_batch(lake, "overheating", readings.where(is_hot).select(WELL, TIME, "temperatura"), apply)

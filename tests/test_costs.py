@@ -78,3 +78,13 @@ def test_a_streams_log_keeps_few_files_in_order_of_arrival(spark, lake, monkeypa
     merged, _ = sorted(log.inputFiles(), key=lambda file: -spark.read.parquet(file).count())
     assert [row.a for row in spark.read.parquet(merged).collect()] == list(range(80))
     assert sorted(row.a for row in log.collect()) == list(range(90))
+
+
+def test_streaming_one_hot_reading(spark, lake, monkeypatch):
+    def hot_readings(first: int, count: int):
+        return regular_readings(spark, first, count).selectExpr("pozo", "ts", "140D AS temperatura")
+
+    monkeypatch.setattr(monitors, "for_each_batch", lambda lake, name, rows, apply: apply)
+    apply, history = monitors.track_overheating(lake, hot_readings(0, 0)), 10 * ROWS_PER_FILE
+    apply(hot_readings(0, history), 0)
+    assert 0 < rows_handled(spark, lambda: apply(hot_readings(history + 100, 1), 1)) < 200

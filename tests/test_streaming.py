@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pumplake.operators.grid import GRID_STEP
+from pumplake.operators.series import sessions
 from pumplake.plans import bronze, silver
 from pumplake.schema import READINGS, SILVER_READINGS
 from pumplake.streaming import batches, layers, monitors, replay
@@ -131,6 +132,20 @@ def test_a_late_reading_merges_two_alerts(spark, lake):
     assert rows_of(monitors.overheat_alerts(lake).read()) == [("7", 0, 80, 7, 150.0)]
 
 
+def test_regrouping_around_new_instants_equals_grouping_them_all(spark, lake):
+    random, schema = Random(2), "pozo string, ts timestamp, temperatura double"
+
+    def burst(well: str) -> list[tuple]:
+        start = random.randrange(0, 300, 10)
+        return [(well, start + 10 * random.randrange(12), random.uniform(131, 150)) for _ in range(random.randrange(7))]
+
+    arrivals = [[row for well in range(200) for row in burst(str(well))] for _ in range(4)]
+    replay.replay(partial(monitors.track_overheating, lake), [frame(spark, schema, rows) for rows in arrivals])
+    instants = frame(spark, schema, sum(arrivals, [])).groupBy("pozo", "ts").max().toDF("pozo", "ts", "peak")
+    episodes = sessions(instants, ["pozo"], "ts", "peak", 3 * GRID_STEP).where("points >= 3")
+    assert rows_of(monitors.overheat_alerts(lake).read()) == rows_of(episodes)
+
+
 def test_either_side_of_a_stoppage_may_arrive_first(spark, lake):
     readings = waves(spark, "corriente", [(0, 0.0), (10, 40.0)], [(15, None), (20, 0.5), (3000, 0.0)])
     reports = [
