@@ -53,7 +53,7 @@ def _refresh(lake: Lake, drop: str, as_of: datetime, zone: str, threshold: float
 
 def _watch(lake: Lake, drop: str, every: str | None, field: str) -> None:
     """Load files into bronze as they arrive, without reading earlier ones again."""
-    writer = layers.ingest_files(lake, stream_deliveries(lake.spark, drop), field)
+    writer = layers.ingest_files(lake, stream_deliveries(lake.spark, drop), field, drop)
     if every:
         writer.trigger(processingTime=every).start().awaitTermination()
     else:

@@ -125,12 +125,19 @@ def read_deliveries(spark: SparkSession, drop_folder: str, *, large_by_path: boo
     """
     if is_table(drop_folder):
         return spark.read.schema(DELIVERY_SCHEMA).parquet(drop_folder)
-    # Spark's readers pass over files of zero bytes, which must be reported as broken.
+    files = _as_deliveries(_files(spark.read, drop_folder, large_by_path), drop_folder)
+    return with_empty_files(files, drop_folder)
+
+
+def with_empty_files(deliveries: DataFrame, drop_folder: str) -> DataFrame:
+    """Add a folder's files of zero bytes. Spark's readers pass over them, but they must be reported as broken."""
+    if is_table(drop_folder):
+        return deliveries
+    spark = deliveries.sparkSession
     empty = small_frame(spark, empty_files(spark, drop_folder), "path string, millis long")
     visible = empty.where("path NOT RLIKE '/[._][^/]*$'")
     blank = visible.selectExpr("path", "timestamp_millis(millis) AS arrived_at", "'' AS csv_text")
-    files = _files(spark.read, drop_folder, large_by_path)
-    return _as_deliveries(files.unionByName(blank, allowMissingColumns=True), drop_folder)
+    return deliveries.unionByName(_as_deliveries(blank, drop_folder), allowMissingColumns=True)
 
 
 def stream_deliveries(spark: SparkSession, drop_folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pumplake.plans import bronze
 from pumplake.plans.attribution import RunPeriods
 from pumplake.plans.silver import MIN_SERIES_ROWS, RunSeries
 from pumplake.schema import FIELD_NAME, LEDGER, RUN_KEY, SILVER_READINGS, TIME, WELL, sensor_columns
-from pumplake.sources.deliveries import FAMILIES
+from pumplake.sources.deliveries import FAMILIES, with_empty_files
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.sources.table import Table, by_day
@@ -42,12 +42,17 @@ _CAN_EXTEND = f"""n_pairs >= {MIN_SERIES_ROWS} AND new_first > last_at
     AND coalesce(element_at(last_known, -1) < {_TAIL_START}, true)"""
 
 
-def ingest_files(lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME) -> DataStreamWriter:
-    """Load each new file name's first sound delivery into bronze. The load log tells what became of each."""
+def ingest_files(
+    lake: Lake, deliveries: DataFrame, field: str = FIELD_NAME, drop_folder: str | None = None
+) -> DataStreamWriter:
+    """Load each new file name's first sound delivery into bronze. The load log tells what became of each.
+
+    Given the ``drop_folder`` that they come from, its files of zero bytes are logged too.
+    """
 
     def apply(batch: DataFrame, number: int) -> None:
         tidy(number, *map(lake.bronze, [LEDGER, bronze.LOAD_LOG, *(family.table for family in FAMILIES)]))
-        staged = bronze.stage_first_sound(lake, batch, field)
+        staged = bronze.stage_first_sound(lake, with_empty_files(batch, drop_folder) if drop_folder else batch, field)
         bronze.write_rows(lake, staged)
         bronze.record(lake, staged)
 

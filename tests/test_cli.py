@@ -91,6 +91,11 @@ def test_watching_a_folder_loads_what_has_arrived(spark, tmp_path, drop):
         ("SUR-139_all.csv", 6),
     ]
 
+    (drop / "SUR-140_all.csv").touch()
+    assert main(["watch", *lake, "--drop", str(drop), "--field", "SUR"]) == 0
+    refused = spark.table("watched_bronze.load_log").where("outcome = 'broken'")
+    assert rows_of(refused, "file_name", "problem") == [("SUR-140_all.csv", "no_header")]
+
 
 def test_every_report_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
