@@ -66,5 +66,5 @@ def accumulate(
     stamp = F.expr(f"max(coalesce({BATCH}, {number})) AS {BATCH}")
     unstamped = materialize(increments, "increments", table.spark).selectExpr("*", f"bigint(null) AS {BATCH}")
     groups, figures = [name for name in increments.columns if name in key], [*totals, *extremes, stamp]
-    table.merge(unstamped, key, lambda rows: rows.groupBy(*groups).agg(*figures).withColumns(derived or {}))
+    table.regroup(unstamped, key, lambda rows: rows.groupBy(*groups).agg(*figures).withColumns(derived or {}))
     table.publish()
