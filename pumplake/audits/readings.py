@@ -1,11 +1,12 @@
 """What happens to bronze readings on their way into silver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import SECOND, periods
 from pumplake.functions.columns import delivered_name, named
-from pumplake.operators.grid import GRID_STEP, on_grid
+from pumplake.operators.grid import GRID_STEP
+from pumplake.operators.joins import interval_join
 from pumplake.plans.attribution import RunPeriods
 from pumplake.plans.silver import MIN_SERIES_ROWS, RunSeries
 from pumplake.schema import RUN_KEY, TIME, WELL, sensor_columns
@@ -16,27 +17,40 @@ FATES = ["undated", "outside_runs", "short_run", "off_grid", "kept"]
 
 
 def loss_by_rule(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each well's readings counted by their fate. One that lies in several runs takes the best of its fates."""
-    run_periods = RunPeriods.of(runs)
-    instants = readings.groupBy(WELL, TIME).agg(F.count("*").alias("copies"))
-    progress = (
-        F.when(F.col(TIME).isNull(), 0)
-        .when(F.col("_span_rows").isNull(), 1)
-        .when(F.col("_span_rows") < MIN_SERIES_ROWS, 2)
-        .when(~on_grid(TIME), 3)
-        .otherwise(4)
+    """Each well's readings counted by their fate. One that lies in several runs takes the best of its fates.
+
+    A reading meets at most one stretch, which speaks for all its runs, so readings are never grouped by instant.
+    """
+    at, first, last = F.unix_micros(TIME), F.col("_from"), F.col("_until")
+    fate = (
+        F.when(at.isNull(), "undated")
+        .when(first.isNull(), "outside_runs")
+        .when(F.array_size("_phases") == 0, "short_run")
+        .when(~F.array_contains("_phases", F.pmod(at, F.lit(GRID_STEP))), "off_grid")
+        .otherwise("kept")
     )
-    counts = [F.expr(f"sum(if(fate = {index}, copies, 0)) AS {name}") for index, name in enumerate(FATES)]
     return (
-        run_periods.with_spans(run_periods.spans(readings))
-        .pair(instants, how="left")
-        .groupBy(WELL, TIME, "copies")
-        .agg(F.max(progress).alias("fate"))
+        interval_join(readings.select(WELL, TIME), _run_stretches(readings, runs), [WELL], at, first, last, how="left")
+        .select(WELL, fate.alias("fate"))
         .groupBy(WELL)
-        .agg(F.sum("copies").alias("total_rows"), *counts)
+        .agg(F.count("*").alias("total_rows"), *[F.count_if(F.col("fate") == name).alias(name) for name in FATES])
     )
 
 
+def _run_stretches(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """The time that runs with readings cover, cut wherever one of them starts or ends.
+
+    ``_phases`` holds the offsets from the clock of the grids that lie over a stretch.
+    """
+    every_run = RunPeriods.of(runs)
+    spanned = every_run.with_spans(materialize(every_run.spans(readings), "spans")).periods.where("_start <= _end")
+    cuts = spanned.selectExpr(WELL, "explode(array(_start, _end + 1)) AS _from").distinct()
+    pieces = cuts.withColumn("_until", F.lead("_from").over(Window.partitionBy(WELL).orderBy("_from")) - 1).dropna()
+    covered = interval_join(pieces, spanned, [WELL], *map(F.col, ["_from", "_start", "_end"]), small=every_run.is_small)
+    phase = F.expr(f"if(_span_rows >= {MIN_SERIES_ROWS}, pmod(_span_first, {GRID_STEP}), null)")
+    return materialize(covered.groupBy(WELL, "_from", "_until").agg(F.collect_set(phase).alias("_phases")), "stretches")
+
+
 def repeated_instants(readings: DataFrame) -> DataFrame:
     """Instants that a well reported more than once, with their variants and the sensors that disagree.
 

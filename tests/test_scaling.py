@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumplake import settings
+from pumplake.audits.readings import loss_by_rule
 from pumplake.session import SMALL_SPLITS, small_splits
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.streaming import monitors
-from tests.building import MIDNIGHT, rows_of
+from tests.building import MIDNIGHT, rows_of, runs_frame
 
 WELLS, STEPS, TASK_ROWS = 20, 288, 500
 SIZE = WELLS * STEPS
@@ -71,3 +72,15 @@ def test_overlapping_uses_of_small_splits_put_the_settings_back(narrow):
         one.__exit__(None, None, None)
         assert current() == SMALL_SPLITS
     assert current() == before
+
+
+@pytest.fixture
+def runs(narrow) -> DataFrame:
+    return runs_frame(narrow, [(str(well), 1, 0, None) for well in range(WELLS)])
+
+
+def test_the_loss_audit_shuffles_no_readings(narrow, readings, runs):
+    overlapping = runs_frame(narrow, [("0", 1, 10, 30), ("0", 2, 20, 40), ("0", 3, 40, 40), ("0", 4, 60, 65)])
+    found, both = [], runs.where("pozo != '0'").union(overlapping)
+    assert rows_shuffled(narrow, lambda: found.extend(rows_of(loss_by_rule(readings, both)))) < SIZE / 10
+    assert found[:2] == [("0", STEPS, 0, STEPS - 5, 1, 0, 4), ("1", STEPS, 0, 0, 0, 0, STEPS)]
