@@ -84,7 +84,7 @@ class Grid:
         )
         if self._has_slices:
             # The anchors need the rows too, and must not pair the readings a second time.
-            self._rows = materialize(self._rows, "on-grid")
+            self._rows = materialize(self._rows, "on-grid", compression="zstd")
 
     def resampled(self) -> DataFrame:
         """Every on-grid row, plus one row of nulls for each empty grid point."""

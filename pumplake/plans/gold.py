@@ -11,7 +11,8 @@ from pumplake.functions.columns import assign_columns, delivered_name, named
 from pumplake.functions.formatting import decimal_text
 from pumplake.operators.joins import lookup_join
 from pumplake.operators.quality import not_null_results, unique_result
-from pumplake.operators.reshape import aggregate_sensors, sensor_names
+from pumplake.operators.reshape import aggregate_sensors
+from pumplake.operators.spreading import in_ranges
 from pumplake.schema import (
     FIELD_ZONE,
     GOLD_COVERAGE,
@@ -65,7 +66,8 @@ def covered_readings(silver: DataFrame, coverage: DataFrame) -> DataFrame:
     sensors = sensor_columns(silver)
     rows = silver.select(*RUN_KEY, TIME, utc_day(TIME).alias("fecha"), _values(sensors))
     return (
-        _with_covered(rows, coverage, sensors)
+        _with_flags(rows, coverage, sensors)
+        .withColumn("covered", _covered(sensors))
         .selectExpr(*RUN_KEY, TIME, "inline(arrays_zip(covered, values)) AS (sensor, valor)")
         .where("sensor IS NOT NULL")
     )
@@ -85,15 +87,19 @@ def reading_line(clock: Column, sensor: Column, value: Column) -> Column:
 def daily_documents(silver: DataFrame, coverage: DataFrame, zone: str = FIELD_ZONE) -> DataFrame:
     """One document per numbered run and local day, with a line per silver row and well-covered sensor.
 
-    Lines are ordered by instant, sensor and text. A day's rows are shuffled once, as numbers, and meet the
-    coverage as one row. They become text, ten times as large, only on their way to the output.
+    Lines are ordered by instant, sensor and text. A day's rows are shuffled once, as plain numbers, into ranges of
+    wells and days that a task can group in memory. They become text, ten times as large, only on their way to the
+    output. ``silver`` is read several times, so it should be a stored table.
     """
     sensors = sensor_columns(silver)
-    row = F.struct(F.col(TIME).alias("at"), wall_clock(TIME, zone).alias("clock"), _values(sensors))
+    columns = [f"_value{index}" for index in range(len(sensors))]
+    dated = silver.select(*RUN_KEY, TIME, local_day(TIME, zone), *map(named, sensors))
+    flagged = _with_flags(dated.toDF(*RUN_KEY, "at", "fecha", *columns), coverage, sensors)
+    in_time = F.sort_array(F.collect_list(F.struct("at", wall_clock("at", zone).alias("clock"), _values(columns))))
     days = (
-        silver.select(*RUN_KEY, local_day(TIME, zone).alias("fecha"), row.alias("row"))
-        .groupBy("fecha", *RUN_KEY)
-        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        in_ranges(flagged, silver.count(), WELL, "fecha")
+        .groupBy(WELL, "fecha", RUN_NUMBER, "flags")
+        .agg(in_time.alias("rows"), _covered(sensors).alias("covered"))
     )
 
     def lines(row: Column) -> Column:
@@ -108,9 +114,7 @@ def daily_documents(silver: DataFrame, coverage: DataFrame, zone: str = FIELD_ZO
     repeats = F.filter("rows", lambda row, index: row["at"] == F.get("rows", index - 1)["at"])
     in_order = F.when(F.array_size(repeats) == 0, F.flatten(F.transform("rows", lines)))
     content = F.concat_ws("\n", in_order.otherwise(F.sort_array(F.flatten(F.transform("rows", pieces)))["text"]))
-    return _with_covered(days, coverage, sensors).select(
-        document_id(F.col("fecha")).alias("id"), content.alias("content"), *RUN_KEY, "fecha"
-    )
+    return days.select(document_id(F.col("fecha")).alias("id"), content.alias("content"), *RUN_KEY, "fecha")
 
 
 def line_count(content: Column | str) -> Column:
@@ -147,9 +151,15 @@ def _values(sensors: Sequence[str]) -> Column:
     return F.array(*map(named, sensors)).cast("array<double>").alias("values")
 
 
-def _with_covered(days: DataFrame, coverage: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """The rows of numbered runs with a well-covered sensor. ``covered`` has each sensor's name, or null if not."""
-    listed = coverage.where(F.col("sensor").isin([delivered_name(sensor) for sensor in sensors]))
-    per_run = listed.groupBy(*RUN_KEY).agg(F.collect_set("sensor").alias("listed"))
-    covered = F.transform(sensor_names(sensors), lambda name: F.when(F.array_contains("listed", name), name))
-    return lookup_join(days, per_run.select(*RUN_KEY, covered.alias("covered")), RUN_KEY, spread_by="fecha")
+def _with_flags(rows: DataFrame, coverage: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The rows of numbered runs with a well-covered sensor. ``flags`` has a digit per sensor, 1 if it is one."""
+    names = [delivered_name(sensor) for sensor in sensors]
+    digits = [F.max((F.col("sensor") == name).cast("int")).cast("string") for name in names]
+    per_run = coverage.where(F.col("sensor").isin(names)).groupBy(*RUN_KEY).agg(F.concat(*digits).alias("flags"))
+    return lookup_join(rows, per_run, RUN_KEY, spread_by="fecha")
+
+
+def _covered(sensors: Sequence[str]) -> Column:
+    """Each sensor's name if ``flags`` marks it, else null."""
+    names = [F.when(F.substring("flags", i, 1) == "1", delivered_name(sensor)) for i, sensor in enumerate(sensors, 1)]
+    return F.array(*names).cast("array<string>")

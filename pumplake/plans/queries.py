@@ -395,7 +395,8 @@ def lake_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_documents(lake: Lake, snapshot: Snapshot, zone: str = FIELD_ZONE) -> DataFrame:
     """Write a snapshot's two gold tables into ``lake`` and return the documents."""
-    _, documents = gold.write_tables(lake, materialize(_interpolated(snapshot), "silver-readings"), zone)
+    readings = materialize(_interpolated(snapshot), "silver-readings", compression="zstd")
+    _, documents = gold.write_tables(lake, readings, zone)
     return documents
 
 

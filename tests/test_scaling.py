@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pumplake import settings
 from pumplake.audits.readings import loss_by_rule
+from pumplake.plans import gold
 from pumplake.session import SMALL_SPLITS, small_splits
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
@@ -84,3 +85,13 @@ def test_the_loss_audit_shuffles_no_readings(narrow, readings, runs):
     found, both = [], runs.where("pozo != '0'").union(overlapping)
     assert rows_shuffled(narrow, lambda: found.extend(rows_of(loss_by_rule(readings, both)))) < SIZE / 10
     assert found[:2] == [("0", STEPS, 0, STEPS - 5, 1, 0, 4), ("1", STEPS, 0, 0, 0, 0, STEPS)]
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+def test_documents_are_built_in_tasks_of_bounded_size(readings):
+    numbered = readings.selectExpr("*", "1L AS numero_equipo")
+    sizes = task_sizes(gold.daily_documents(numbered, gold.sensor_coverage(numbered)))
+    assert sum(sizes) == 2 * WELLS and max(sizes) * STEPS / 2 <= 2 * TASK_ROWS
