@@ -137,7 +137,7 @@ def write_tables(
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the coverage table and then the documents, which depend on it; return both as stored."""
     coverage = lake.gold(GOLD_COVERAGE).create_or_replace(sensor_coverage(silver, threshold))
-    return coverage, lake.documents().create_or_replace(daily_documents(silver, coverage, zone))
+    return coverage, lake.documents().create_or_replace(daily_documents(silver, coverage, zone), arranged=True)
 
 
 def build(lake: Lake, zone: str = FIELD_ZONE, threshold: float = MIN_VALID_SHARE) -> DataFrame:

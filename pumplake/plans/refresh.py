@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumplake.functions.columns import named
+from pumplake.operators.joins import as_lookup
 from pumplake.plans import bronze, gold, silver
 from pumplake.schema import (
     FIELD_NAME,
@@ -92,7 +93,7 @@ def merge_documents(
     """
     wells, documents = wells.select(WELL), lake.documents()
     coverage = materialize(gold.sensor_coverage(readings, threshold), "coverage")
-    found = document_changes(documents.read_matching(wells), gold.daily_documents(readings, coverage, zone))
+    found = document_changes(documents.read_matching(as_lookup(wells)), gold.daily_documents(readings, coverage, zone))
     changes = lake.documents(DOCUMENT_CHANGES).create_or_replace(found)
     written = changes.where("action != 'delete'").select("id", "content", *RUN_KEY, "fecha")
     replacements = [(lake.gold(GOLD_COVERAGE), wells, coverage), (documents, changes.select(WELL, "id"), written)]
@@ -103,14 +104,17 @@ def merge_documents(
 def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """What turns the old documents into the new ones: an 'insert', 'update' or 'delete' per differing id.
 
-    Old texts are reduced to a digest before the shuffle.
+    Old texts are reduced to digests, which are brought to the new texts. Deletions are found from the ids alone.
     """
     identity = ["id", *RUN_KEY, "fecha"]
     digest = F.sha2("content", 256)
-    before = old.select(*identity, digest.alias("old_digest"), gold.line_count("content").alias("old_lines"))
+    digests = old.select(*identity, digest.alias("old_digest"), gold.line_count("content").alias("old_lines"))
+    before = materialize(digests, "digests")
+    written = new.join(as_lookup(before), identity, "left")
+    gone = before.join(new.select(*identity), identity, "left_anti")
     action = F.when(F.col("old_digest").isNull(), "insert").when(F.col("content").isNull(), "delete")
     return (
-        before.join(new, identity, "full")
+        written.unionByName(gone, allowMissingColumns=True)
         .where(~F.col("old_digest").eqNullSafe(digest))
         .select(*identity, action.otherwise("update").alias("action"), "content", "old_lines")
     )

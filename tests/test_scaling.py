@@ -14,7 +14,7 @@ from pumplake.session import SMALL_SPLITS, small_splits
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
 from pumplake.streaming import monitors
-from tests.building import MIDNIGHT, rows_of, runs_frame
+from tests.building import MIDNIGHT, frame, rows_of, runs_frame
 
 WELLS, STEPS, TASK_ROWS = 20, 288, 500
 SIZE = WELLS * STEPS
@@ -95,3 +95,15 @@ def test_documents_are_built_in_tasks_of_bounded_size(readings):
     numbered = readings.selectExpr("*", "1L AS numero_equipo")
     sizes = task_sizes(gold.daily_documents(numbered, gold.sensor_coverage(numbered)))
     assert sum(sizes) == 2 * WELLS and max(sizes) * STEPS / 2 <= 2 * TASK_ROWS
+
+
+def test_documents_are_clustered_and_kept_without_shuffling_their_text(narrow, readings):
+    numbered, lake = readings.selectExpr("*", "1L AS numero_equipo"), Lake.scratch(narrow, refreshable=True)
+    unclustered = rows_shuffled(narrow, lambda: gold.write_tables(Lake.scratch(narrow), numbered))
+    clustered = rows_shuffled(narrow, lambda: gold.write_tables(lake, numbered))
+    assert clustered == unclustered + gold.sensor_coverage(numbered).count()
+
+    documents, stale = lake.documents(), frame(narrow, "pozo string, id string", [("0", "0-1-20230824")])
+    stages = stages_of(narrow, lambda: documents.replace(stale, documents.read().limit(0)))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 3000
+    assert documents.read().count() == 2 * WELLS - 1
