@@ -3,17 +3,24 @@
 A document is lines of numbers and shares no word with a question. The index therefore holds each document's
 *measures*, read back from its lines, and a document is relevant if it meets all that a question states.
 
-A question meets only the documents of its *scope* and months. The scope is its wells, if it names any. Otherwise, if
-it asks about one measure, it is each day's best documents by that measure, however large the fleet. Only the remaining
-questions are compared, in blocks, with the whole fleet.
+A question meets only the documents of its *scope*. The scope is its wells, if it names any. Otherwise, if it asks about
+one measure, it is each day's best documents by that measure, however large the fleet. Only the remaining questions are
+compared with the whole fleet. A large scope is cut into blocks, and of each block only a question's best documents ever
+become rows.
 """
 
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pumplake.models.questions import EARLIEST, LATEST, REQUEST, sensor_vocabulary, understand
+from pumplake.operators.joins import join_on
+from pumplake.operators.spreading import spread
 from pumplake.schema import RUN_KEY, RUN_NUMBER, WELL
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
@@ -22,8 +29,14 @@ from pumplake.sources.table import Table
 # What a failed gauge reports.
 FAILED_GAUGE = -999
 
+# A block has about this many of a scope's documents at most, and meets about as many of its questions at a time.
+BLOCK_ROWS = 50_000
+
+# A document's measures, or a question's conditions, take about the room of this many readings.
+_ROW_WEIGHT = 8
+
 _DOCUMENT = ["id", *RUN_KEY, "fecha"]
-_BLOCK = ["scope", "month", "block"]
+_BLOCK = ["scope", "block", "turn"]
 _CLOCK_WIDTH = len("yyyy-MM-dd HH:mm | ")
 
 # A ranking is a sign and a measure. A document without the measure lies below all that have it.
@@ -67,16 +80,9 @@ def search(lake: Lake, questions: DataFrame, top: int = 10) -> DataFrame:
     requests = materialize(_requests(questions, index), "requests")
     candidates = materialize(_candidates(index, requests, top), "candidates")
 
-    in_months = F.expr("month BETWEEN first_day div 100 AND last_day div 100")
-    scoped = requests.drop("question").withColumn("scope", F.explode("scopes"))
-    asking = scoped.join(candidates.select(*_BLOCK).distinct(), "scope").where(in_months)
-    relevant = asking.join(candidates, _BLOCK).where(f"""
-        day BETWEEN first_day AND last_day AND (run IS NULL OR run = string({RUN_NUMBER}))
-        AND forall(conditions, each -> coalesce(measures[each.measure] > each.limit, false) = each.wanted)
-        AND (record IS NULL OR measures[record] IS NOT NULL)""")
     best_first = Window.partitionBy("question_id").orderBy(F.desc("score"), F.desc("fecha"), "id")
     hits = (
-        relevant.selectExpr("question_id", "record", *_DOCUMENT, f"{_SCORE} AS score")
+        _finalists(requests, candidates, top)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
         .withColumn("best", F.first("score").over(best_first))
@@ -104,15 +110,79 @@ def _requests(questions: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _candidates(index: DataFrame, requests: DataFrame, top: int) -> DataFrame:
-    """The documents of every scope, in blocks. There are four rankings per sensor at most, and a few more."""
+    """The documents of every scope. There are four rankings per sensor at most, and a few more."""
     asked = requests.where("array_contains(scopes, ranking)").select("ranking").distinct()
     rankings = F.lit([ranking for (ranking,) in asked.collect()]).cast("array<string>")
-    of_day = Window.partitionBy("ranking", "fecha").orderBy(F.expr(_SCORE).desc(), "id")
-    placed = index.withColumn("ranking", F.explode(rankings)).withColumn("place", F.row_number().over(of_day))
-    n_blocks = index.sparkSession.sparkContext.defaultParallelism
+    scored = index.withColumn("ranking", F.explode(rankings)).selectExpr(*_DOCUMENT, "ranking", f"{_SCORE} AS score")
+    of_day = Window.partitionBy("ranking", "fecha").orderBy(F.desc("score"), "id")
+    leaders = scored.withColumn("place", F.row_number().over(of_day)).where(F.col("place") <= top)
     return (
-        index.selectExpr("*", f"{WELL} AS scope", "0 AS block")
-        .union(placed.where(F.col("place") <= top).selectExpr(*index.columns, "ranking", "0"))
-        .union(index.selectExpr("*", "'fleet'", f"pmod(hash(id), {n_blocks})"))
-        .selectExpr("*", "year(fecha) * 100 + month(fecha) AS month", "month * 100 + day(fecha) AS day")
+        index.selectExpr("*", f"{WELL} AS scope")
+        .union(join_on(index, leaders, _DOCUMENT).selectExpr(*index.columns, "ranking"))
+        .union(index.selectExpr("*", "'fleet'"))
+        .selectExpr("*", "(year(fecha) * 100 + month(fecha)) * 100 + day(fecha) AS day")
+        .dropna(subset=["scope", "day"])
     )
+
+
+def _finalists(requests: DataFrame, candidates: DataFrame, top: int) -> DataFrame:
+    """Each question's ``top`` relevant documents in every block of its scopes, with their ``score``."""
+    stated = ["question_id", "run", "first_day", "last_day", "conditions", "record", "ranking"]
+    scoped = requests.select(*stated, F.explode("scopes").alias("scope"))
+    blocks, turns = _parts_of_scope(candidates), _parts_of_scope(scoped)
+    asking = scoped.withColumn("turn", F.pmod(F.hash("question_id"), turns))
+    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    offered = candidates.withColumn("block", F.pmod(F.hash("id"), blocks))
+    offered = offered.withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1)))
+
+    size = _ROW_WEIGHT * (asking.count() + offered.count())
+    questions, documents = (spread(side, size, *_BLOCK).groupBy(*_BLOCK) for side in (asking, offered))
+    fields = [*requests.select("question_id", "record").schema, *candidates.select(*_DOCUMENT).schema]
+    schema = StructType(fields).add("score", "double").toNullable()
+    return questions.cogroup(documents).applyInArrow(lambda asked, block: _best_of_block(asked, block, top), schema)
+
+
+def _parts_of_scope(rows: DataFrame) -> Column:
+    """Into how many parts the ``rows`` of a row's scope are cut. Only the few large scopes are collected."""
+    large = rows.groupBy("scope").count().where(F.col("count") > BLOCK_ROWS).collect()
+    return F.coalesce(*[F.when(F.col("scope") == scope, -(-size // BLOCK_ROWS)) for scope, size in large], F.lit(1))
+
+
+def _best_of_block(asked: pa.Table, block: pa.Table, top: int) -> pa.Table:
+    """Test each question against the block's columns at once. In them, NaN marks a measure that a document lacks."""
+    block = block.sort_by([("day", "descending"), ("id", "ascending")])
+    age = -block["day"].to_numpy().astype(np.int64)
+
+    @cache
+    def measure(name: str) -> np.ndarray:
+        return pc.map_lookup(block["measures"], pa.scalar(name, block["measures"].type.key_type), "first").to_numpy()
+
+    @cache
+    def in_run(run: str) -> np.ndarray:
+        return pc.equal(block[RUN_NUMBER].cast(pa.string()), run).fill_null(False).to_numpy()
+
+    questions, documents, scores = [], [], []
+    for place, request in enumerate(asked.to_pylist() if len(block) else []):
+        days = slice(age.searchsorted(-request["last_day"]), age.searchsorted(-request["first_day"], "right"))
+        meets = np.ones(len(age[days]), bool)
+        if request["run"] is not None:
+            meets &= in_run(request["run"])[days]
+        for condition in request["conditions"]:
+            meets &= (measure(condition["measure"])[days] > condition["limit"]) == condition["wanted"]
+        if request["record"] is not None:
+            meets &= ~np.isnan(measure(request["record"])[days])
+        found = days.start + np.flatnonzero(meets)
+        level = measure(request["ranking"][1:])[found]
+        score = np.where(np.isnan(level), -np.inf, level) * (1 if request["ranking"][0] == "+" else -1)
+        if len(found) > top > 0:
+            contends = score >= np.partition(score, -top)[-top]
+            found, score = found[contends], score[contends]
+        best = np.argsort(-score, kind="stable")[:top]
+        questions += [place] * len(best)
+        documents += found[best].tolist()
+        scores += score[best].tolist()
+
+    askers = asked.select(["question_id", "record"]).take(pa.array(questions, pa.int64()))
+    answers = block.select(_DOCUMENT).take(pa.array(documents, pa.int64()))
+    columns = [*askers.columns, *answers.columns, pa.array(scores, pa.float64())]
+    return pa.table(columns, names=[*askers.column_names, *_DOCUMENT, "score"])

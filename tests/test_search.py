@@ -61,3 +61,22 @@ def test_the_report_answers_from_the_snapshots_documents(spark, samples):
     assert rows_of(hits.select("question_id").distinct()) == rows_of(asked, "question_id")
     found = {name for (name,) in rows_of(hits.where("status = 'answered'"), "id")}
     assert found and found <= set(stated("gold_document_chunks", folder)["id"].to_pylist())
+
+
+def test_a_block_yields_only_each_questions_best_documents(spark, lake, monkeypatch):
+    rows = [(f"d{n:02}", f"2022-03-08 00:00 | temperatura: {n // 4}.0", str(n), 1, date(2022, 3, 8)) for n in range(40)]
+    schema = "id string, content string, pozo string, numero_equipo long, fecha date"
+    search.build_index(lake, frame(spark, schema, rows))
+    asked = [(number, "Days of run 1 with temperature above 0") for number in range(25)]
+    finalists, sizes = search._finalists, []
+
+    def counting(*arguments):
+        sizes.append((found := finalists(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(search, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(search, "_finalists", counting)
+    hits = search.search(lake, frame(spark, "question_id long, question string", asked), top=5)
+    best = list(enumerate(["d36", "d37", "d38", "d39", "d32"], 1))
+    assert rows_of(hits, "question_id", "rank", "id") == [(number, *hit) for number, _ in asked for hit in best]
+    assert sizes == [len(asked) * 2 * 5]
