@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pumplake.functions.clock import DAY, HOUR, local_day, truncate
-from pumplake.functions.columns import finite
+from pumplake.functions.columns import finite, named
 from pumplake.operators.curves import align_to_clock, level_segments, thin
 from pumplake.operators.grid import GRID_STEP
 from pumplake.operators.reshape import aggregate_sensors
 from pumplake.operators.rolling import trailing_stats
+from pumplake.operators.spreading import spread
 from pumplake.plans.gold import MIN_VALID_SHARE, valid_share
 from pumplake.schema import FIELD_ZONE, RUN_KEY, TIME, WELL, sensor_columns
 
@@ -19,11 +20,13 @@ VITAL_SENSORS = ["corriente", "presion", "temperatura"]
 
 def clock_means(readings: DataFrame, step: int = GRID_STEP) -> DataFrame:
     """Each well's mean finite values per clock-aligned bucket. Empty buckets are not filled."""
-    means = [F.avg(finite(sensor)).alias(sensor) for sensor in sensor_columns(readings)]
+    sensors, bucket = sensor_columns(readings), truncate(TIME, step).alias("_bucket")
+    dated = readings.where(F.col(TIME).isNotNull()).select(WELL, bucket, *map(named, sensors))
     return (
-        readings.where(F.col(TIME).isNotNull())
-        .groupBy(WELL, truncate(TIME, step).alias("bucket_start"))
-        .agg(F.count("*").alias("row_count"), *means)
+        spread(dated, readings.count(), WELL, "_bucket")
+        .groupBy(WELL, "_bucket")
+        .agg(F.count("*").alias("row_count"), *[F.avg(finite(sensor)).alias(sensor) for sensor in sensors])
+        .withColumnRenamed("_bucket", "bucket_start")
     )
 
 

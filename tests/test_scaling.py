@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumplake import settings
+from pumplake.analytics import timeseries
 from pumplake.audits.readings import loss_by_rule
 from pumplake.plans import gold
 from pumplake.session import SMALL_SPLITS, small_splits
@@ -107,3 +108,8 @@ def test_documents_are_clustered_and_kept_without_shuffling_their_text(narrow, r
     stages = stages_of(narrow, lambda: documents.replace(stale, documents.read().limit(0)))
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 3000
     assert documents.read().count() == 2 * WELLS - 1
+
+
+def test_clock_means_are_taken_in_tasks_of_bounded_size(readings):
+    sizes = task_sizes(timeseries.clock_means(readings))
+    assert sum(sizes) == SIZE and max(sizes) <= 2 * TASK_ROWS
