@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pumplake.functions.clock import HOUR, periods
 from pumplake.functions.columns import is_finite
 from pumplake.operators.slices import Slice, map_slices, result_schema, result_table
+from pumplake.operators.spreading import spread
 
 # Gains closer than this count as equal, so that floating-point noise never decides a cut.
 GAIN_TOLERANCE = 1e-9
@@ -61,13 +62,16 @@ def thin(
         at, values = (piece.sort_by("at")[name].to_numpy() for name in ("at", "value"))
         return result_table(dict(zip(keys, key)), fields, [[at, values, _kept(at, values, tolerance)]])
 
-    at = F.unix_micros(time)
-    usable = rows.where(at.isNotNull() & is_finite(column))
-    points = usable.groupBy(*keys, periods(at, HOUR).alias("hour"), at.alias("at")).agg(F.max(column).alias("value"))
+    at, size = F.unix_micros(time), rows.count()
+    usable = rows.where(at.isNotNull() & is_finite(column)).select(*keys, periods(at, HOUR), at, column)
+    by_hour = spread(usable.toDF(*keys, "hour", "at", "value"), size, *keys, "hour")
+    points = by_hour.groupBy(*keys, "hour", "at").agg(F.max("value").alias("value"))
     earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("hour")) - F.col("count")
-    pieces = points.groupBy(*keys, "hour").count().withColumn("piece", periods(earlier, piece_points))
-    pieced = points.join(pieces, [*keys, "hour"]).select(*keys, "piece", "at", "value")
-    marked = pieced.groupBy(*keys, "piece").applyInArrow(mark, result_schema(rows, keys, fields))
+    hours = spread(points.groupBy(*keys, "hour").count(), size, *keys)
+    pieces = spread(hours.withColumn("piece", periods(earlier, piece_points)), size, *keys, "hour")
+    pieced = points.join(pieces.hint("shuffle_hash"), [*keys, "hour"]).select(*keys, "piece", "at", "value")
+    by_piece = spread(pieced, size, *keys, "piece").groupBy(*keys, "piece")
+    marked = by_piece.applyInArrow(mark, result_schema(rows, keys, fields))
     return marked.select(*keys, F.timestamp_micros("at").alias(time), F.col("value").alias(column), "kept")
 
 

@@ -113,3 +113,10 @@ def test_documents_are_clustered_and_kept_without_shuffling_their_text(narrow, r
 def test_clock_means_are_taken_in_tasks_of_bounded_size(readings):
     sizes = task_sizes(timeseries.clock_means(readings))
     assert sum(sizes) == SIZE and max(sizes) <= 2 * TASK_ROWS
+
+
+def test_series_are_thinned_in_tasks_of_bounded_size(readings):
+    thinned = timeseries.thinned(readings, "a")
+    sizes = task_sizes(thinned)
+    assert sum(sizes) == SIZE and max(sizes) <= 4 * TASK_ROWS
+    assert rows_of(thinned.where("kept").groupBy("a").count()) == [(0, WELLS), (STEPS - 1, WELLS)]
