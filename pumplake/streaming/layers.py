@@ -13,10 +13,12 @@ from pumplake.functions.columns import named
 from pumplake.operators.grid import GRID_STEP, Grid, series_spans
 from pumplake.operators.joins import join_on
 from pumplake.operators.pruning import among, during, stretches
+from pumplake.operators.spreading import in_ranges
 from pumplake.plans import bronze
 from pumplake.plans.attribution import RunPeriods
 from pumplake.plans.silver import MIN_SERIES_ROWS, RunSeries
 from pumplake.schema import FIELD_NAME, LEDGER, RUN_KEY, SILVER_READINGS, TIME, WELL, sensor_columns
+from pumplake.session import small_splits
 from pumplake.sources.deliveries import FAMILIES, with_empty_files
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
@@ -67,15 +69,22 @@ def deduplicate(lake: Lake, readings: DataFrame) -> DataStreamWriter:
     """Store each distinct reading once, however late its copy comes. Undated rows go to the stream's quarantine.
 
     A state store would have to hold every reading ever seen. The table already does, so a batch is checked
-    against it, reading only the hours that the batch mentions.
+    against it, reading only the hours that the batch mentions. One shuffle into ranges of time brings together a
+    reading's copies, both new and stored, and also clusters the new files.
     """
     table, identity = distinct_readings(lake), [named(name) for name in [WELL, TIME, *sensor_columns(readings)]]
 
     def apply(batch: DataFrame, number: int) -> None:
         tidy(number, table)
         remember(lake, "deduplicate", "quarantine", batch.where(F.col(TIME).isNull()), number)
-        new = materialize(batch.where(F.col(TIME).isNotNull()).select(*identity).distinct(), "readings", lake.spark)
-        table.append(new.subtract(table.read_matching(new.select(TIME, WELL))) if table.exists() else new)
+        arrived = materialize(batch.where(F.col(TIME).isNotNull()).select(*identity), "readings", lake.spark)
+        copies = arrived.withColumn("_is_new", F.lit(True))
+        if table.exists():
+            copies = copies.union(table.read().where(among(arrived.select(TIME))).select(*identity, F.lit(False)))
+        grouped = in_ranges(copies, copies.count(), TIME, WELL).groupBy(*identity)
+        new = grouped.agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+        with small_splits(lake.spark):
+            table.append(new.sortWithinPartitions(F.expr(table.cluster_by)), arranged=True)
         table.publish()
 
     return for_each_batch(lake, "deduplicate", readings, apply)

@@ -14,7 +14,7 @@ from pumplake.plans import gold
 from pumplake.session import SMALL_SPLITS, small_splits
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
-from pumplake.streaming import monitors
+from pumplake.streaming import layers, monitors
 from tests.building import MIDNIGHT, frame, rows_of, runs_frame
 
 WELLS, STEPS, TASK_ROWS = 20, 288, 500
@@ -120,3 +120,12 @@ def test_series_are_thinned_in_tasks_of_bounded_size(readings):
     sizes = task_sizes(thinned)
     assert sum(sizes) == SIZE and max(sizes) <= 4 * TASK_ROWS
     assert rows_of(thinned.where("kept").groupBy("a").count()) == [(0, WELLS), (STEPS - 1, WELLS)]
+
+
+def test_copies_meet_the_stored_readings_in_one_shuffle(narrow, readings, monkeypatch):
+    monkeypatch.setattr(layers, "for_each_batch", lambda lake, name, rows, apply: apply)
+    lake = Lake.scratch(narrow)
+    apply = layers.deduplicate(lake, readings)
+    apply(readings.where("a % 2 = 0"), 0)
+    assert rows_shuffled(narrow, lambda: apply(readings, 1)) < 1.6 * SIZE
+    assert rows_of(layers.distinct_readings(lake).read()) == rows_of(readings)
