@@ -8,7 +8,7 @@ from pumplake.analytics.timeseries import covered_days
 from pumplake.functions.clock import DAY, MINUTE, SECOND, elapsed, local_day, periods
 from pumplake.functions.columns import finite, is_unplanned, named
 from pumplake.operators.intervals import without_overlap
-from pumplake.operators.joins import fits_broadcast, interval_join
+from pumplake.operators.joins import fits_broadcast, interval_join, on_days
 from pumplake.operators.reshape import aggregate_sensors
 from pumplake.operators.rolling import stats_before
 from pumplake.operators.running import totals_as_of
@@ -42,8 +42,14 @@ def flag_stopped(readings: DataFrame, stoppages: DataFrame) -> DataFrame:
     small = fits_broadcast(reports, [WELL])
     closed = reports.withColumn("end", F.expr("end - 1"))
     trimmed = without_overlap(closed, [WELL], small).withColumnsRenamed({"start": "_start", "end": "_end"})
-    first, last = F.col("_start"), F.col("_end")
-    joined = interval_join(readings, trimmed, [WELL], F.unix_micros(TIME), first, last, how="left", small=small)
+    at, first, last = F.unix_micros(TIME), F.col("_start"), F.col("_end")
+    if not small:
+        # A join by day reads both sides twice, and must not work either of them out a second time.
+        readings = materialize(readings, "unflagged", compression="zstd")
+        by_day = on_days(materialize(trimmed, "trimmed-reports"), readings, [WELL], at, first, last)
+        read_days = readings.select(WELL, periods(at, DAY).alias("_day")).distinct()
+        trimmed = materialize(by_day.join(read_days, [WELL, "_day"]), "report-days")
+    joined = interval_join(readings, trimmed, [WELL], at, first, last, how="left", small=small)
     return joined.select(*map(named, readings.columns), first.isNotNull().alias("stopped"), "stopped_since")
 
 

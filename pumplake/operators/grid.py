@@ -20,6 +20,7 @@ from pumplake import settings
 from pumplake.functions.clock import DAY, MINUTE
 from pumplake.functions.columns import quoted
 from pumplake.operators.reshape import aggregate_sensors, repeat_rows
+from pumplake.operators.spreading import spread
 from pumplake.sources.scratch import materialize
 
 GRID_STEP = 10 * MINUTE
@@ -73,7 +74,8 @@ class Grid:
         is_crowded = f"_span_near_grid > {most_rows}"
         width = f"least(ceil((_span_last - _span_first + 1) / _span_near_grid * {most_rows}), {DAY})"
         pieces = f"sum((_span_last - _span_first) div {step} div {most_rows})"
-        self._has_slices, self._most_pieces = spans.selectExpr(f"bool_or({is_crowded})", pieces).first()
+        totals = spans.selectExpr(f"bool_or({is_crowded})", pieces, "coalesce(sum(_span_near_grid), 0)")
+        self._has_slices, self._most_pieces, self._size = totals.first()
         self._partition = [*keys, "_slice"] if self._has_slices else self._keys
         self._rows = rows.where(on_grid(time, step)).selectExpr(
             *keys,
@@ -123,8 +125,8 @@ class Grid:
             pieces = gaps.selectExpr("*", f"explode(sequence({most}L, _empty_points, {most}L)) AS _skipped")
             # Adaptive execution would merge these few rows into one task, so their number of tasks is stated.
             tasks = min(self._most_pieces, rows.sparkSession.sparkContext.defaultParallelism)
-            spread = pieces.repartition(tasks, *self._keys, "_at", "_skipped")
-            rest = repeat_rows(spread, f"least(_empty_points + 1 - _skipped, {most})", "_ahead")
+            dealt = pieces.repartition(tasks, *self._keys, "_at", "_skipped")
+            rest = repeat_rows(dealt, f"least(_empty_points + 1 - _skipped, {most})", "_ahead")
             rows = rows.unionByName(rest.withColumn("_ahead", F.expr("_skipped + _ahead")).drop("_skipped"))
         instant = f"timestamp_micros(_at + _ahead * {self._step})"
         return rows.selectExpr(*self._keys, instant, *values).toDF(*self._keys, self._time, *self._columns)
@@ -158,7 +160,7 @@ class Grid:
                 f"lead({value}) IGNORE NULLS OVER ({in_order}) AS _right{index}",
                 f"lead({if_known}) IGNORE NULLS OVER ({in_order}) AS _right_position{index}",
             ]
-        bracketed = self._positioned(rows).selectExpr("*", *found)
+        bracketed = self._positioned(spread(rows, self._size, *self._partition)).selectExpr("*", *found)
         return bracketed.where("_anchor_positions IS NULL") if self._has_slices else bracketed
 
     def _anchors(self) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pumplake import settings
 from pumplake.analytics import timeseries
+from pumplake.analytics.diagnosis import flag_stopped
 from pumplake.audits.readings import loss_by_rule
-from pumplake.plans import gold
+from pumplake.plans import gold, silver
 from pumplake.session import SMALL_SPLITS, small_splits
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
@@ -129,3 +130,15 @@ def test_copies_meet_the_stored_readings_in_one_shuffle(narrow, readings, monkey
     apply(readings.where("a % 2 = 0"), 0)
     assert rows_shuffled(narrow, lambda: apply(readings, 1)) < 1.6 * SIZE
     assert rows_of(layers.distinct_readings(lake).read()) == rows_of(readings)
+
+
+def test_flagging_with_many_reports_interpolates_once(narrow, readings, runs):
+    grid, found = silver.interpolated_readings(readings, runs), []
+    narrow.conf.set(settings.BROADCAST_BYTES, "-1")
+    reports = frame(narrow, "pozo string, fecha_inicio timestamp, fecha_fin timestamp", [("0", 0, 20), ("0", 10, 1e6)])
+
+    def flag() -> None:
+        found.extend(rows_of(flag_stopped(grid, reports).groupBy("stopped_since").count()))
+
+    assert rows_shuffled(narrow, flag) < 2.2 * SIZE
+    assert found == [(None, SIZE - STEPS), (0, 2), (10, STEPS - 2)]
