@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pumplake.functions.clock import periods
 from pumplake.functions.columns import finite
 from pumplake.operators.reshape import sensor_names
+from pumplake.operators.spreading import spread
 
 
 def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], length: int) -> DataFrame:
     """For each key and distinct instant: ``window_rows``, and ``<column>_mean`` and ``_max`` of finite values.
 
-    The window holds the rows later than the instant minus ``length`` microseconds, up to the instant itself.
+    The window holds the rows later than the instant minus ``length`` microseconds, up to the instant itself. Only
+    the plain values are shuffled, once, to the two periods that need them; they are summed per instant there.
     """
     sums, maxima, figures = {"window_rows": "count(*)"}, {}, {}
     for i, column in enumerate(columns):
@@ -27,9 +29,10 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, columns: Seq
         maxima[f"max{i}"] = f"max(value{i})"
         figures.update({f"{column}_mean": f"try_divide(sum{i}, count{i})", f"{column}_max": f"max{i}"})
 
-    instants = _per_phase(_placed(rows, keys, time, columns, length), keys, {**sums, **maxima})
+    copies = spread(_in_two_periods(_placed(rows, keys, time, columns, length)), 2 * rows.count(), "period", *keys)
+    instants = _per_phase(copies, [*keys, "lagged"], {**sums, **maxima})
     return (
-        _trailing(_in_two_periods(instants), keys, sums, maxima)
+        _trailing(instants, keys, sums, maxima)
         .where("NOT lagged")
         .selectExpr(*keys, f"timestamp_micros(period * {length} + phase)", "window_rows", *figures.values())
         .toDF(*keys, time, "window_rows", *figures)

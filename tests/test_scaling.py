@@ -142,3 +142,9 @@ def test_flagging_with_many_reports_interpolates_once(narrow, readings, runs):
 
     assert rows_shuffled(narrow, flag) < 2.2 * SIZE
     assert found == [(None, SIZE - STEPS), (0, 2), (10, STEPS - 2)]
+
+
+def test_trailing_windows_shuffle_a_reading_once_per_period(narrow, readings):
+    windows, found = timeseries.trailing_day(readings, ["a"]), []
+    assert rows_shuffled(narrow, lambda: found.extend(rows_of(windows))) == 2 * SIZE
+    assert len(found) == SIZE and found[200] == ("0", 2000, 144, 128.5, 200.0)
