@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pumplake.functions.clock import DAY, day_start, local_day, local_month, periods
 from pumplake.operators.running import running
+from pumplake.operators.spreading import spread
 
 
 def _with_reach(intervals: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -45,15 +46,17 @@ def counts_within(
     days = F.sequence(periods(F.col("start"), DAY), periods(F.col("end") - 1, DAY))
     pieces = intervals.withColumn("_day", F.explode(days))
     bounds = pieces.selectExpr("*", "inline(array(struct(start AS _at, -1 AS _sign), struct(end AS _at, 1 AS _sign)))")
+    size, day = facts.count(), [*keys, "_day"]
+    wanted = spread(pieces.select(*day), size, *day).distinct()
     marks = (
-        facts.withColumns({"_at": at, "_day": periods(at, DAY)})
-        .join(pieces, [*keys, "_day"], "left_semi")
+        spread(facts.withColumns({"_at": at, "_day": periods(at, DAY)}), size, *day)
+        .join(wanted.hint("shuffle_hash"), day)
         .groupBy(*keys, "_day", "_at")
         .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
     )
     before = Window.partitionBy(*keys, "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        bounds.unionByName(marks, allowMissingColumns=True)
+        spread(bounds.unionByName(marks, allowMissingColumns=True), size, *day)
         .withColumns({name: F.zeroifnull(F.sum(name).over(before)) * F.col("_sign") for name in conditions})
         .where("_sign IS NOT NULL")
         .groupBy(*intervals.columns)

@@ -11,6 +11,7 @@ from pumplake import settings
 from pumplake.analytics import timeseries
 from pumplake.analytics.diagnosis import flag_stopped
 from pumplake.audits.readings import loss_by_rule
+from pumplake.operators.intervals import counts_within
 from pumplake.plans import gold, silver
 from pumplake.session import SMALL_SPLITS, small_splits
 from pumplake.sources.lake import Lake
@@ -148,3 +149,12 @@ def test_trailing_windows_shuffle_a_reading_once_per_period(narrow, readings):
     windows, found = timeseries.trailing_day(readings, ["a"]), []
     assert rows_shuffled(narrow, lambda: found.extend(rows_of(windows))) == 2 * SIZE
     assert len(found) == SIZE and found[200] == ("0", 2000, 144, 128.5, 200.0)
+
+
+def test_facts_are_counted_in_more_tasks_as_they_grow(narrow, readings):
+    at, found = F.unix_micros("ts"), []
+    spans = materialize(readings.groupBy("pozo").agg(F.min(at).alias("start"), F.max(at).alias("end")), "spans")
+    counts = counts_within(spans, readings, ["pozo"], at, low=F.col("a") < 200)
+    stages = stages_of(narrow, lambda: found.extend(rows_of(counts, "low")))
+    shares = [stage.shuffleReadRecords() / stage.numTasks() for stage in stages]
+    assert found == [(200,)] * WELLS and max(shares) <= 1.1 * TASK_ROWS
