@@ -20,7 +20,7 @@ from pumplake import settings
 from pumplake.functions.clock import DAY, MINUTE
 from pumplake.functions.columns import quoted
 from pumplake.operators.reshape import aggregate_sensors, repeat_rows
-from pumplake.operators.spreading import spread
+from pumplake.operators.spreading import in_ranges, spread
 from pumplake.sources.scratch import materialize
 
 GRID_STEP = 10 * MINUTE
@@ -92,13 +92,16 @@ class Grid:
         """Every on-grid row, plus one row of nulls for each empty grid point."""
         return self._grid_rows([f"if(_ahead = 0, {value}, null)" for value in self._values])
 
-    def interpolated(self) -> DataFrame:
-        """The resampled rows with each null between two values filled in; leading and trailing nulls stay."""
+    def interpolated(self, clustered: bool = False) -> DataFrame:
+        """The resampled rows with each null between two values filled in; leading and trailing nulls stay.
+
+        If ``clustered``, every task takes a range of the keys, so a table can store the rows without another shuffle.
+        """
         filled = """
             if(_position + _ahead = _left_position{0}, _left{0},
                _left{0} + (_position + _ahead - _left_position{0})
                           * ((_right{0} - _left{0}) / (_right_position{0} - _left_position{0})))"""
-        return self._grid_rows([filled.format(index) for index in range(len(self._values))])
+        return self._grid_rows([filled.format(index) for index in range(len(self._values))], clustered)
 
     def fill_counts(self) -> DataFrame:
         """Per series and column (``sensor``): ``total_rows``, ``measured``, ``interpolated``, ``longest_fill``.
@@ -116,9 +119,9 @@ class Grid:
             longest_fill=f"max({fill})",
         )
 
-    def _grid_rows(self, values: Sequence[str]) -> DataFrame:
+    def _grid_rows(self, values: Sequence[str], clustered: bool = False) -> DataFrame:
         """Each reported row and the empty points ``_ahead`` of it, with the given SQL for the value columns."""
-        bracketed, most = self._bracketed(), self._most_rows
+        bracketed, most = self._bracketed(clustered), self._most_rows
         rows = repeat_rows(bracketed, f"least(_empty_points + 1, {most})", "_ahead")
         if self._most_pieces:
             gaps = bracketed.where(f"_empty_points >= {most}")
@@ -142,7 +145,7 @@ class Grid:
             .selectExpr("*", f"(_at - pmod(_at, {self._step})) div {self._step} + _repeats AS _position")
         )
 
-    def _bracketed(self) -> DataFrame:
+    def _bracketed(self, clustered: bool = False) -> DataFrame:
         """The reported rows with the ``_empty_points`` that follow each, and with two known values per column.
 
         ``_left<i>`` is the nearest one at or before the row and ``_right<i>`` the nearest after it.
@@ -160,7 +163,8 @@ class Grid:
                 f"lead({value}) IGNORE NULLS OVER ({in_order}) AS _right{index}",
                 f"lead({if_known}) IGNORE NULLS OVER ({in_order}) AS _right_position{index}",
             ]
-        bracketed = self._positioned(spread(rows, self._size, *self._partition)).selectExpr("*", *found)
+        deal = in_ranges if clustered else spread
+        bracketed = self._positioned(deal(rows, self._size, *self._partition)).selectExpr("*", *found)
         return bracketed.where("_anchor_positions IS NULL") if self._has_slices else bracketed
 
     def _anchors(self) -> DataFrame:

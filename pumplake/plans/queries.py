@@ -413,7 +413,10 @@ def _stoppages_by_run(snapshot: Snapshot) -> DataFrame:
 
 
 def _store_silver_readings(lake: Lake, snapshot: Snapshot) -> DataFrame:
-    return lake.silver(SILVER_READINGS).create_or_replace(_interpolated(snapshot))
+    table = lake.silver(SILVER_READINGS)
+    by_well = table.cluster_by == WELL
+    rows = silver.interpolated_readings(snapshot.readings, snapshot.runs, by_well=by_well)
+    return table.create_or_replace(rows, arranged=by_well)
 
 
 def _reload_bronze(lake: Lake, snapshot: Snapshot) -> DataFrame:

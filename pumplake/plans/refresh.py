@@ -58,18 +58,17 @@ def reload_wells(
 
 
 def recompute_readings(lake: Lake, wells: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """The silver readings that ``wells`` have according to bronze as it is now."""
-    readings, runs = concurrently(
-        lake.spark, lambda name: lake.bronze(name).read_matching(wells.select(WELL)), [READINGS, RUNS]
-    )
-    return materialize(silver.interpolated_readings(readings, runs, sensors), "recomputed")
+    """The silver readings that ``wells`` have according to bronze as it is now, arranged by well."""
+    wanted = as_lookup(wells.select(WELL))
+    readings, runs = concurrently(lake.spark, lambda name: lake.bronze(name).read_matching(wanted), [READINGS, RUNS])
+    return materialize(silver.interpolated_readings(readings, runs, sensors, by_well=True), "recomputed")
 
 
 def refresh_readings(lake: Lake, wells: DataFrame) -> DataFrame:
     """Replace the silver readings of ``wells`` and return their new rows. Runs that no longer qualify lose theirs."""
     table = lake.silver(SILVER_READINGS)
     rows = recompute_readings(lake, wells, sensor_columns(table.read()))
-    _replace(table, wells.select(WELL), rows)
+    _replace(table, wells.select(WELL), rows, arranged=True)
     return rows
 
 
@@ -120,6 +119,6 @@ def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _replace(table: Table, stale: DataFrame, rows: DataFrame) -> None:
-    table.replace(stale, rows)
+def _replace(table: Table, stale: DataFrame, rows: DataFrame, arranged: bool = False) -> None:
+    table.replace(stale, rows, arranged)
     table.publish()

@@ -59,10 +59,17 @@ class RunSeries:
 
 
 def interpolated_readings(
-    readings: DataFrame, runs: DataFrame, sensors: Sequence[str] | None = None, step: int = GRID_STEP
+    readings: DataFrame,
+    runs: DataFrame,
+    sensors: Sequence[str] | None = None,
+    step: int = GRID_STEP,
+    by_well: bool = False,
 ) -> DataFrame:
-    """Each run's readings on a regular grid from its first reading, with the gaps interpolated."""
-    return RunSeries(readings, RunPeriods.of(runs), step).grid(sensors).interpolated()
+    """Each run's readings on a regular grid from its first reading, with the gaps interpolated.
+
+    With ``by_well`` they come arranged for a table that is clustered by well.
+    """
+    return RunSeries(readings, RunPeriods.of(runs), step).grid(sensors).interpolated(by_well)
 
 
 def run_status(end: Column | str, as_of: datetime) -> Column:

@@ -12,7 +12,8 @@ from pumplake.analytics import timeseries
 from pumplake.analytics.diagnosis import flag_stopped
 from pumplake.audits.readings import loss_by_rule
 from pumplake.operators.intervals import counts_within
-from pumplake.plans import gold, silver
+from pumplake.plans import gold, refresh, silver
+from pumplake.schema import READINGS, RUNS, SILVER_READINGS
 from pumplake.session import SMALL_SPLITS, small_splits
 from pumplake.sources.lake import Lake
 from pumplake.sources.scratch import materialize
@@ -158,3 +159,13 @@ def test_facts_are_counted_in_more_tasks_as_they_grow(narrow, readings):
     stages = stages_of(narrow, lambda: found.extend(rows_of(counts, "low")))
     shares = [stage.shuffleReadRecords() / stage.numTasks() for stage in stages]
     assert found == [(200,)] * WELLS and max(shares) <= 1.1 * TASK_ROWS
+
+
+def test_refreshing_wells_shuffles_only_their_readings_and_those_once(narrow, readings, runs):
+    lake = Lake.scratch(narrow, refreshable=True)
+    lake.bronze(READINGS).overwrite(readings)
+    lake.bronze(RUNS).overwrite(runs)
+    before = rows_of(lake.silver(SILVER_READINGS).overwrite(silver.interpolated_readings(readings, runs)))
+    half = runs.where("int(pozo) % 2 = 0").select("pozo")
+    assert rows_shuffled(narrow, lambda: refresh.refresh_readings(lake, half)) < 0.6 * SIZE
+    assert rows_of(lake.silver(SILVER_READINGS).read()) == before
