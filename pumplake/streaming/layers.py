@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pumplake.functions.clock import DAY
 from pumplake.functions.columns import named
 from pumplake.operators.grid import GRID_STEP, Grid, series_spans
-from pumplake.operators.joins import join_on
+from pumplake.operators.joins import as_lookup, join_on
 from pumplake.operators.pruning import among, during, stretches
-from pumplake.operators.spreading import in_ranges
+from pumplake.operators.spreading import in_ranges, spread
 from pumplake.plans import bronze
 from pumplake.plans.attribution import RunPeriods
 from pumplake.plans.silver import MIN_SERIES_ROWS, RunSeries
@@ -119,16 +119,17 @@ def refresh_silver(lake: Lake, readings: DataFrame, runs: DataFrame) -> DataStre
             rebuilt = materialize(join_on(rebuilt, patches.select(*RUN_KEY).distinct(), RUN_KEY, "left_anti"), "runs")
         if not (table.exists() and rebuilt.isEmpty()):
             series = RunSeries(received.where(among(rebuilt)).drop(BATCH), periods.only(rebuilt))
-            written = materialize(series.grid().interpolated(), "rebuilt")
-            table.replace(rebuilt, written)
+            written = materialize(series.grid().interpolated(clustered=True), "rebuilt")
+            table.replace(rebuilt, written, arranged=True)
         if pieces:
-            revised = materialize(_interpolated(reduce(DataFrame.union, pieces), sensors), "revised")
-            table.replace(revised.select(TIME, *RUN_KEY), revised)
+            spans, revised = _interpolated(reduce(DataFrame.union, pieces), sensors)
+            table.replace_spans(spans, RUN_KEY, TIME, revised)
             written = written.union(revised)
         table.publish()
 
-        filled = [F.max(named(sensor)).alias(sensor) for sensor in sensors]
-        points = written.groupBy(*RUN_KEY, TIME).agg(*filled, F.expr("nullif(count(*), 1) AS _repeated"))
+        instants = spread(written.select(*RUN_KEY, TIME), written.count(), *RUN_KEY, TIME).groupBy(*RUN_KEY, TIME)
+        repeated = instants.agg(F.count("*").alias("_repeated")).where("_repeated > 1")
+        points = written.unionByName(repeated, allowMissingColumns=True)
         known = points.groupBy(*RUN_KEY).agg(_last_known([*sensors, "_repeated"]).alias("now_known"))
         advanced = join_on(touched, known, RUN_KEY, "left").select(
             *RUN_KEY,
@@ -161,11 +162,12 @@ def _tail_rows(table: Table, runs: DataFrame, pairs: DataFrame, sensors: Sequenc
     """The stored tails of ``runs``, continued with their new ``pairs``."""
     ends = runs.selectExpr(*RUN_KEY, f"{_TAIL_START} AS _start", "last_at AS _end", "last_known AS _known")
     at, start, end = F.unix_micros(TIME), F.col("_start"), F.col("_end")
-    stored = join_on(table.read().where(during(F.col(TIME), stretches(ends, start, end))), ends, RUN_KEY)
+    lookup = as_lookup(ends)
+    stored = join_on(table.read().where(during(F.col(TIME), stretches(ends, start, end))), lookup, RUN_KEY)
     # A first attempt at this batch may have filled in the trailing nulls.
     as_before = [F.when(at <= F.col("_known")[index], named(name)).alias(name) for index, name in enumerate(sensors)]
     rows = stored.where(at.between(start, end)).select(*RUN_KEY, TIME, *as_before)
-    return materialize(rows.union(join_on(pairs, ends, RUN_KEY, "left_semi")), "tail-rows")
+    return materialize(rows.union(join_on(pairs, lookup, RUN_KEY, "left_semi")), "tail-rows")
 
 
 def _patch_rows(received: DataFrame, periods: RunPeriods, runs: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -186,7 +188,7 @@ def _patch_rows(received: DataFrame, periods: RunPeriods, runs: DataFrame, senso
     reach = F.col("_new_first") - PATCH_REACH, F.col("_new_last") + PATCH_REACH
     nearby = received.where(among(states) & during(F.col(TIME), stretches(states, *reach)))
     columns = [*RUN_KEY, TIME, *map(named, sensors)]
-    paired = join_on(periods.only(runs).pair(nearby).select(*columns), states, RUN_KEY)
+    paired = join_on(periods.only(runs).pair(nearby).select(*columns), as_lookup(states), RUN_KEY)
     rows = materialize(paired.where(at.between(*reach)), "nearby-rows")
 
     settled = [named(name).isNotNull() | ~(at <= F.col("_known")[i]).eqNullSafe(True) for i, name in enumerate(sensors)]
@@ -200,7 +202,8 @@ def _patch_rows(received: DataFrame, periods: RunPeriods, runs: DataFrame, senso
     return materialize(bounded.where(at.between(F.col("_start"), F.col("_end"))).select(*columns), "patch-rows")
 
 
-def _interpolated(rows: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    """The silver rows of one stretch per run, given its stored pairs from a grid point on."""
+def _interpolated(rows: DataFrame, sensors: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The spans and the silver rows of one stretch per run, given its stored pairs from a grid point on."""
     spans = materialize(series_spans(rows, RUN_KEY, TIME), "spans")
-    return Grid(join_on(rows, spans, RUN_KEY), spans, RUN_KEY, TIME, sensors).interpolated()
+    grid = Grid(join_on(rows, as_lookup(spans), RUN_KEY), spans, RUN_KEY, TIME, sensors)
+    return spans, materialize(grid.interpolated(clustered=True), "revised")

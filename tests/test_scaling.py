@@ -169,3 +169,12 @@ def test_refreshing_wells_shuffles_only_their_readings_and_those_once(narrow, re
     half = runs.where("int(pozo) % 2 = 0").select("pozo")
     assert rows_shuffled(narrow, lambda: refresh.refresh_readings(lake, half)) < 0.6 * SIZE
     assert rows_of(lake.silver(SILVER_READINGS).read()) == before
+
+
+def test_extending_every_run_shuffles_none_of_the_stored_history(narrow, readings, runs, monkeypatch):
+    monkeypatch.setattr(layers, "for_each_batch", lambda lake, name, rows, apply: apply)
+    lake = Lake.scratch(narrow, refreshable=True)
+    apply, is_last = layers.refresh_silver(lake, readings, runs), F.col("a") == STEPS - 1
+    apply(readings.where(~is_last), 0)
+    assert rows_shuffled(narrow, lambda: apply(readings.where(is_last), 1)) < SIZE / 4
+    assert rows_of(lake.silver(SILVER_READINGS).read(), *readings.columns) == rows_of(readings)
